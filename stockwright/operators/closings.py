@@ -41,6 +41,10 @@ def unstocked_orders(needs: DataFrame) -> DataFrame:
     )
 
 
+def _fully_stocked(rows: DataFrame, needs: DataFrame) -> DataFrame:
+    return rows.join(needs.where(F.col("quantity_on_hand").isNull()), "order_id", "left_anti")
+
+
 def worst_postings(needs: DataFrame) -> DataFrame:
     """The least favourable change that closing each order can make to each account.
 
@@ -59,7 +63,7 @@ def worst_postings(needs: DataFrame) -> DataFrame:
     # An account that starts at zero or more stays so, and then only a debit can fail.
     can_fail = (F.col("change") < 0) | (F.col("balance") < 0)
     return (
-        join_summary(needs, unstocked_orders(needs), "order_id", "left_anti")
+        _fully_stocked(needs, needs)
         .select(
             "order_id",
             "units",
@@ -100,8 +104,7 @@ def first_attempts(attempts: DataFrame) -> DataFrame:
 
 def first_passed(attempts: DataFrame, needs: DataFrame, refused: DataFrame) -> DataFrame:
     """The attempt that closed each order, given the turns that a settlement `refused`."""
-    stocked = join_summary(attempts, unstocked_orders(needs), "order_id", "left_anti")
-    return first_attempts(stocked.join(refused, TURN, "left_anti"))
+    return first_attempts(_fully_stocked(attempts, needs).join(refused, TURN, "left_anti"))
 
 
 def close_orders(attempts: DataFrame, needs: DataFrame) -> DataFrame:

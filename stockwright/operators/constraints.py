@@ -1,5 +1,6 @@
 """The store's integrity rules, and finding the rows that break them. Files enforce none."""
 
+from collections.abc import Iterable
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -7,91 +8,110 @@ from pyspark.sql import functions as F
 
 from stockwright.functions import text
 from stockwright.functions.statuses import STATUSES
+from stockwright.operators.joins import join_summary, stack
+from stockwright.sources.schemas import primary_key
 
 
 class ForeignKey(NamedTuple):
     """`column` of `table` holds the id of a row in `parent`, where it has the same name."""
 
-    name: str
     table: str
     column: str
     parent: str
     cascades: bool = False
 
+    @property
+    def name(self) -> str:
+        return rule_name(self.table, f"{self.column}_fkey")
+
 
 # Deleting an order takes its lines and history along. Every other key blocks the deletion.
 FOREIGN_KEYS = (
-    ForeignKey("products_category_id_fkey", "products", "category_id", "categories"),
-    ForeignKey("inventory_product_id_fkey", "inventory", "product_id", "products"),
-    ForeignKey("inventory_warehouse_id_fkey", "inventory", "warehouse_id", "warehouses"),
-    ForeignKey("orders_customer_id_fkey", "shop_orders", "customer_id", "customers"),
-    ForeignKey("orders_warehouse_id_fkey", "shop_orders", "warehouse_id", "warehouses"),
-    ForeignKey("order_items_order_id_fkey", "order_items", "order_id", "shop_orders", True),
-    ForeignKey("order_items_product_id_fkey", "order_items", "product_id", "products"),
-    ForeignKey(
-        "order_status_history_order_id_fkey", "order_status_history", "order_id", "shop_orders", True
-    ),
+    ForeignKey("products", "category_id", "categories"),
+    ForeignKey("inventory", "product_id", "products"),
+    ForeignKey("inventory", "warehouse_id", "warehouses"),
+    ForeignKey("shop_orders", "customer_id", "customers"),
+    ForeignKey("shop_orders", "warehouse_id", "warehouses"),
+    ForeignKey("order_items", "order_id", "shop_orders", cascades=True),
+    ForeignKey("order_items", "product_id", "products"),
+    ForeignKey("order_status_history", "order_id", "shop_orders", cascades=True),
 )
 
 # The only columns of store tables that may be null.
 OPTIONAL_COLUMNS = ("description", "old_status")
 
 
-def unique_keys() -> dict[str, tuple[str, list[Column]]]:
-    """The natural keys by name: their table and the values that must not repeat together."""
-    return {
-        "categories_name_key": ("categories", [F.lower("name")]),
-        "customers_email_key": ("customers", [F.lower("email")]),
-        "products_sku_key": ("products", [F.col("sku")]),
-        "warehouses_code_key": ("warehouses", [F.col("code")]),
-        "order_items_order_product_key": ("order_items", [F.col("order_id"), F.col("product_id")]),
-    }
+def rule_name(table: str, rule: str) -> str:
+    """Rules are named after their table; those of `shop_orders` begin with plain `orders`."""
+    return f"{table.removeprefix('shop_')}_{rule}"
 
 
-def value_rules() -> dict[str, dict[str, Column]]:
-    """What must hold for every row, by table and name of the rule."""
-    on_hand, reserved = F.col("quantity_on_hand"), F.col("quantity_reserved")
+def not_null_rules(table: str, columns: Iterable[str]) -> dict[str, Column]:
     return {
-        "categories": {"categories_name_not_blank": ~text.is_blank("name")},
-        "warehouses": {
-            "warehouses_code_format": text.matches("code", text.WAREHOUSE_CODE_FORMAT),
-            "warehouses_name_not_blank": ~text.is_blank("name"),
-            "warehouses_country_code_format": text.matches(
-                "country_code", text.COUNTRY_CODE_FORMAT
-            ),
-        },
-        "products": {
-            "products_sku_format": text.matches("sku", text.SKU_FORMAT),
-            "products_name_not_blank": ~text.is_blank("name"),
-            "products_price_non_negative": F.col("price") >= 0,
-        },
-        "customers": {
-            "customers_email_format": text.matches("email", text.EMAIL_FORMAT),
-            "customers_first_name_not_blank": ~text.is_blank("first_name"),
-            "customers_last_name_not_blank": ~text.is_blank("last_name"),
-        },
-        "inventory": {
-            "inventory_on_hand_non_negative": on_hand >= 0,
-            "inventory_reserved_non_negative": reserved >= 0,
-            "inventory_reserved_within_on_hand": reserved <= on_hand,
-        },
-        "shop_orders": {
-            "orders_status_valid": F.col("status").isin(*STATUSES),
-            "orders_total_amount_non_negative": F.col("total_amount") >= 0,
-        },
-        "order_items": {
-            "order_items_quantity_positive": F.col("quantity") > 0,
-            "order_items_unit_price_non_negative": F.col("unit_price") >= 0,
-        },
-        "order_status_history": {
-            "order_status_history_status_changed": ~F.equal_null("old_status", "new_status"),
-        },
+        rule_name(table, f"{column}_not_null"): F.col(column).isNotNull()
+        for column in columns
+        if column not in OPTIONAL_COLUMNS
     }
 
 
-def broken_rules(rules: dict[str, Column]) -> Column:
-    """The names of the rules that a row breaks. A rule that comes out null is not broken."""
-    return F.array_compact(F.array(*(F.when(~holds, name) for name, holds in rules.items())))
+def value_rules(table: str) -> dict[str, Column]:
+    """What must hold for every row of a table, by name. A rule that comes out null holds."""
+    match table:
+        case "categories":
+            rules = {"name_not_blank": ~text.is_blank("name")}
+        case "warehouses":
+            rules = {
+                "code_format": text.matches("code", text.WAREHOUSE_CODE_FORMAT),
+                "name_not_blank": ~text.is_blank("name"),
+                "country_code_format": text.matches("country_code", text.COUNTRY_CODE_FORMAT),
+            }
+        case "products":
+            rules = {
+                "sku_format": text.matches("sku", text.SKU_FORMAT),
+                "name_not_blank": ~text.is_blank("name"),
+                "price_non_negative": F.col("price") >= 0,
+            }
+        case "customers":
+            rules = {
+                "email_format": text.matches("email", text.EMAIL_FORMAT),
+                "first_name_not_blank": ~text.is_blank("first_name"),
+                "last_name_not_blank": ~text.is_blank("last_name"),
+            }
+        case "inventory":
+            on_hand, reserved = F.col("quantity_on_hand"), F.col("quantity_reserved")
+            rules = {
+                "on_hand_non_negative": on_hand >= 0,
+                "reserved_non_negative": reserved >= 0,
+                "reserved_within_on_hand": reserved <= on_hand,
+            }
+        case "shop_orders":
+            rules = {
+                "status_valid": F.col("status").isin(*STATUSES),
+                "total_amount_non_negative": F.col("total_amount") >= 0,
+            }
+        case "order_items":
+            rules = {
+                "quantity_positive": F.col("quantity") > 0,
+                "unit_price_non_negative": F.col("unit_price") >= 0,
+            }
+        case "order_status_history":
+            rules = {"status_changed": ~F.equal_null("old_status", "new_status")}
+        case _:
+            raise KeyError(table)
+    return {rule_name(table, rule): holds for rule, holds in rules.items()}
+
+
+def unique_keys(table: str, with_primary: bool = False) -> dict[str, list[Column]]:
+    """The values that must not repeat together in a table, by name."""
+    natural = {
+        "categories": {"name_key": [F.lower("name")]},
+        "warehouses": {"code_key": [F.col("code")]},
+        "products": {"sku_key": [F.col("sku")]},
+        "customers": {"email_key": [F.lower("email")]},
+        "order_items": {"order_product_key": [F.col("order_id"), F.col("product_id")]},
+    }
+    primary = {"pkey": [F.col(name) for name in primary_key(table)]} if with_primary else {}
+    return {rule_name(table, rule): key for rule, key in (primary | natural.get(table, {})).items()}
 
 
 def violations(table: DataFrame, rules: dict[str, Column], *columns: Column | str) -> DataFrame:
@@ -99,9 +119,8 @@ def violations(table: DataFrame, rules: dict[str, Column], *columns: Column | st
     breaks_any = F.lit(False)
     for holds in rules.values():
         breaks_any |= ~holds
-    return table.where(breaks_any).select(
-        F.explode(broken_rules(rules)).alias("constraint_name"), *columns
-    )
+    names = F.array_compact(F.array(*(F.when(~holds, name) for name, holds in rules.items())))
+    return table.where(breaks_any).select(F.explode(names).alias("constraint_name"), *columns)
 
 
 def repeated_keys(table: DataFrame, key: list[Column]) -> DataFrame:
@@ -121,6 +140,24 @@ def repeated_keys(table: DataFrame, key: list[Column]) -> DataFrame:
     )
 
 
+def with_key_taken(rows: DataFrame, table: DataFrame, key: Column, is_sound: Column) -> DataFrame:
+    """Add `key_taken` to new rows: `table` has the key, or a sound row with a smaller row_id."""
+    claims = [
+        table.select(key.alias("_key"), F.lit(True).alias("_stored")),
+        rows.where(is_sound).select(key.alias("_key"), "row_id"),
+    ]
+    holders = (
+        stack(claims)
+        .groupBy("_key")
+        .agg(F.max("_stored").alias("_stored"), F.min("row_id").alias("_first"))
+    )
+    return (
+        join_summary(rows.withColumn("_key", key), holders, "_key")
+        .withColumn("key_taken", F.col("_stored") | (F.col("_first") < F.col("row_id")))
+        .drop("_key", "_stored", "_first")
+    )
+
+
 def rows_per_parent(table: DataFrame, key: ForeignKey) -> DataFrame:
     """How many rows name each parent id. Counting before any join keeps a hot id harmless."""
     return table.groupBy(key.column).agg(F.count("*").alias("row_count"))

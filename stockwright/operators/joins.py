@@ -12,10 +12,12 @@ def join_summary(
 ) -> DataFrame:
     """Join rows, whose key may be hot, to the result of an aggregation by that key.
 
-    Adaptive execution splits a skewed join only if both sides come straight from a shuffle. An
-    aggregate is already partitioned by its key and would get none, so it is rebalanced first.
+    Adaptive execution splits a skewed join only if both sides come straight from a shuffle, and
+    an aggregate that is already partitioned by the key would get none. Passing its key through
+    `greatest` hides that partitioning. It costs nothing where the summary is broadcast.
     """
-    return rows.join(summary.hint("rebalance"), key, how)
+    names = [key] if isinstance(key, str) else key
+    return rows.join(summary.withColumns({n: F.greatest(n, n) for n in names}), names, how)
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:

@@ -21,14 +21,13 @@ def decide_together(
     Status requests go first on equal ids, and know only the orders that are in `book`.
     """
     lines = order_intake.checked_lines(calls, customers, stockroom)
-    hopeful = order_intake.candidates(lines)
     checked = lifecycle.checked_requests(status_requests, book.shop_orders)
     attempts = materialize(lifecycle.closing_attempts(checked))
     needs = closings.needs_of(attempts, book.order_items, stockroom.inventory)
 
     postings = [
-        stock.reserving_postings(hopeful, stock.AVAILABLE_UNITS),
-        stock.reserving_postings(hopeful, stock.RESERVED_UNITS),
+        stock.reserving_postings(lines.where("queues"), stock.AVAILABLE_UNITS),
+        stock.reserving_postings(lines.where("queues"), stock.RESERVED_UNITS),
         closings.worst_postings(needs),
     ]
     at_risk = materialize(contested(stack(postings)))
@@ -38,5 +37,5 @@ def decide_together(
 
     updates = lifecycle.conclude(checked, closings.first_passed(attempts, needs, refused), needs)
     movements = materialize(updates.movements)
-    intake = order_intake.conclude(lines, hopeful, refused, book, releases=movements)
+    intake = order_intake.conclude(lines, refused, book, releases=movements)
     return intake, updates._replace(movements=movements)

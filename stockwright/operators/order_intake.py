@@ -7,7 +7,7 @@ not an order, which lets both kinds compete for the same stock.
 
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockwright import errors
@@ -17,7 +17,7 @@ from stockwright.functions.statuses import PENDING
 from stockwright.operators import stock
 from stockwright.operators.history import creation_rows
 from stockwright.operators.identity import last_ids
-from stockwright.operators.joins import join_summary, stack
+from stockwright.operators.joins import stack
 from stockwright.operators.ordered import in_order, running_sum
 from stockwright.operators.payloads import read_payloads
 from stockwright.operators.reservations import argument_refusal
@@ -25,6 +25,8 @@ from stockwright.operators.settlement import contested, settle
 from stockwright.sources.schemas import STOCK_KEY
 from stockwright.sources.scratch import materialize
 
+_CALL = ["request_id", "requested_at", "is_order", "customer_id", "warehouse_id"]
+
 
 class OrderBook(NamedTuple):
     """The three tables that an order is written to, or new rows for them."""
@@ -82,16 +84,17 @@ def take_in(
     """Decide distinct calls in request_id order, starting from the stored inventory."""
     lines = checked_lines(calls, customers, stockroom)
     # Stock only falls here, so a call with a line that does not fit at the start need not queue.
-    hopeful = candidates(lines, hopeless=F.col("quantity") > stock.available())
-    refused = settle(contested(stock.reserving_postings(hopeful)))
-    return conclude(lines, hopeful, refused, book)
+    lines = lines.withColumn("queues", F.col("queues") & F.col("fits_at_start"))
+    refused = settle(contested(stock.reserving_postings(lines.where("queues"))))
+    return conclude(lines, refused, book)
 
 
 def checked_lines(calls: DataFrame, customers: DataFrame, stockroom: stock.Stockroom) -> DataFrame:
     """One stored row per line, with every refusal that does not depend on other calls.
 
     `refusal` concerns the whole call, which then has one row and no product; `line_refusal`
-    concerns the line.
+    concerns the line. A call `queues` if only a lack of stock can still stop it, and it
+    `fits_at_start` if the stored inventory covers all of its lines.
     """
     known = customers.select("customer_id", F.lit(True).alias("customer_known"))
     stranger = refuse(
@@ -100,95 +103,48 @@ def checked_lines(calls: DataFrame, customers: DataFrame, stockroom: stock.Stock
         "customer %s does not exist",
         "customer_id",
     )
-    call = ["request_id", "requested_at", "is_order", "customer_id", "warehouse_id", "refusal"]
     items = F.when(F.col("refusal").isNull(), F.col("items"))
     lines = (
         calls.join(known, "customer_id", "left")
         .withColumn("refusal", F.coalesce("refusal", stranger))
-        .select(*call, F.posexplode_outer(items).alias("line_index", "item"))
-        .select(*call, "line_index", "item.product_id", "item.quantity")
+        .select(*_CALL, "refusal", F.posexplode_outer(items).alias("line_index", "item"))
+        .select(*_CALL, "refusal", "line_index", "item.product_id", "item.quantity")
+    )
+    # The lines of a call all come from one row of the feed, which bounds this window.
+    whole_call = Window.partitionBy("request_id")
+    unpriceable = _pricing_refusal(
+        F.sum(line_total("price")).over(whole_call), F.min("price").over(whole_call)
     )
+    is_sound = F.bool_and(F.coalesce("refusal", "line_refusal").isNull()).over(whole_call)
+    fits = F.bool_and(F.col("quantity") <= stock.available()).over(whole_call)
     return materialize(
         stock.with_stock(lines, stockroom)
         .withColumn("line_refusal", stock.unsaleable_refusal())
+        .withColumns({"queues": is_sound & unpriceable.isNull(), "fits_at_start": fits})
         .drop("product_active", "warehouse_active")
     )
 
 
-def _pricing_refusal() -> Column:
-    """An aggregate over one call's lines: an order whose amounts cannot be stored."""
-    is_order = F.bool_or("is_order")
+def _pricing_refusal(total: Column, lowest_price: Column) -> Column:
+    """An order whose amounts cannot be stored."""
+    is_order = F.col("is_order")
     return F.coalesce(
-        refuse(
-            is_order & (F.sum(line_total("price")) >= MONEY_LIMIT),
-            errors.OUT_OF_RANGE,
-            "numeric field overflow",
-        ),
-        refuse(is_order & (F.min("price") < 0), errors.CHECK_VIOLATION, "a price is negative"),
-    )
-
-
-def candidates(lines: DataFrame, hopeless: Column | bool = False) -> DataFrame:
-    """The lines of calls that only other calls can stop: no refusal and no `hopeless` line."""
-    faulty = F.col("refusal").isNotNull() | F.col("line_refusal").isNotNull() | hopeless
-    stopped = (
-        lines.groupBy("request_id")
-        .agg((F.bool_or(faulty) | _pricing_refusal().isNotNull()).alias("stopped"))
-        .where("stopped")
+        refuse(is_order & (total >= MONEY_LIMIT), errors.OUT_OF_RANGE, "numeric field overflow"),
+        refuse(is_order & (lowest_price < 0), errors.CHECK_VIOLATION, "a price is negative"),
     )
-    wanted = lines.select("request_id", *STOCK_KEY, "quantity", *stock.QUANTITIES)
-    return materialize(join_summary(wanted, stopped, "request_id", "left_anti"))
 
 
 def conclude(
-    lines: DataFrame,
-    hopeful: DataFrame,
-    refused: DataFrame,
-    book: OrderBook,
-    releases: DataFrame | None = None,
+    lines: DataFrame, refused: DataFrame, book: OrderBook, releases: DataFrame | None = None
 ) -> Intake:
     """Spell out a settlement: give every call its reason or its ids, and build the new rows.
 
     `releases` is a stored table of (turn, product_id, warehouse_id, released_units) for
     cancellations that were served in between.
     """
-    served = materialize(_with_available_before(lines, hopeful, refused, releases))
-    line_refusal = F.coalesce("refusal", "line_refusal", stock.shortage_refusal())
-    calls = served.groupBy("request_id", "requested_at", "is_order", "customer_id", "warehouse_id").agg(
-        F.coalesce(
-            F.min_by(line_refusal, F.when(line_refusal.isNotNull(), F.nvl("line_index", F.lit(0)))),
-            _pricing_refusal(),
-        ).alias("refusal"),
-        F.sum(line_total("price")).alias("total"),
-        F.count("*").alias("line_count"),
-        F.min(F.col("available_before") - F.col("quantity")).alias("remaining"),
-    )
-
+    served = materialize(_with_available_before(lines, refused, releases))
     last_order_id, last_item_id, last_history_id = last_ids(*book)
-    accepted = F.col("refusal").isNull()
-    is_created = accepted & F.col("is_order")
-    numbered = in_order(
-        calls,
-        [],
-        ["request_id"],
-        no_larger_than=served,
-        order_no=running_sum(is_created.cast("int")),
-        lines_so_far=running_sum(F.when(is_created, F.col("line_count"))),
-    )
-    decisions = materialize(
-        numbered.select(
-            "request_id",
-            "requested_at",
-            "is_order",
-            "customer_id",
-            "warehouse_id",
-            "refusal.*",
-            F.when(is_created, F.col("order_no") + last_order_id).alias("order_id"),
-            F.when(is_created, F.col("total").cast(MONEY)).alias("total_amount"),
-            F.when(accepted & ~F.col("is_order"), F.col("remaining")).alias("remaining"),
-            (F.col("lines_so_far") - F.col("line_count") + last_item_id + 1).alias("first_item_id"),
-        )
-    )
+    decisions = materialize(_decisions(served, last_order_id))
 
     accepted_lines = served.where("accepted").select(
         "request_id",
@@ -202,24 +158,17 @@ def conclude(
         {"status": F.lit(PENDING), "created_at": F.col("requested_at")}
     )
     items = accepted_lines.join(
-        orders.select("request_id", "order_id", "first_item_id"), "request_id"
-    ).withColumn("order_item_id", F.col("first_item_id") + F.col("line_index"))
+        orders.select("request_id", "order_id", "lines_before"), "request_id"
+    ).withColumn("order_item_id", last_item_id + F.col("lines_before") + F.col("line_index") + 1)
     history = creation_rows(orders, F.col("order_id") - last_order_id + last_history_id)
-    return Intake(decisions.drop("first_item_id"), accepted_lines, OrderBook(orders, items, history))
+    return Intake(decisions.drop("lines_before"), accepted_lines, OrderBook(orders, items, history))
 
 
 def _with_available_before(
-    lines: DataFrame, hopeful: DataFrame, refused: DataFrame, releases: DataFrame | None
+    lines: DataFrame, refused: DataFrame, releases: DataFrame | None
 ) -> DataFrame:
     """All lines with whether their call was `accepted` and what was available at its turn."""
-    outbid = refused.where(F.col("tie") == stock.STOCK_TIE).select(F.col("turn").alias("request_id"))
-    winners = hopeful.select("request_id").distinct().join(outbid, "request_id", "left_anti")
-    timeline = (
-        join_summary(lines, winners.withColumn("accepted", F.lit(True)), "request_id")
-        .fillna({"accepted": False})
-        .withColumn("tie", F.lit(stock.STOCK_TIE))
-        .withColumn("taken", F.when(F.col("accepted"), F.col("quantity")).otherwise(0))
-    )
+    timeline = stock.with_accepted(lines, refused).withColumn("tie", F.lit(stock.STOCK_TIE))
     bound = lines
     if releases is not None:
         given_back = releases.select(
@@ -229,15 +178,39 @@ def _with_available_before(
             (-F.col("released_units")).alias("taken"),
         )
         timeline, bound = stack([timeline, given_back]), stack([lines, releases])
-    summed = in_order(
-        timeline,
-        STOCK_KEY,
-        ["request_id", "tie"],
-        no_larger_than=bound,
-        taken_so_far=running_sum("taken"),
+    return (
+        stock.with_available_before(timeline, ["request_id", "tie"], no_larger_than=bound)
+        .where(F.col("accepted").isNotNull())
+        .drop("tie", "taken", "queues", "fits_at_start", *stock.QUANTITIES)
+    )
+
+
+def _decisions(served: DataFrame, last_order_id: int) -> DataFrame:
+    """One row per call. Its failing line with the lowest product id gives the reason."""
+    line_refusal = F.coalesce("refusal", "line_refusal", stock.shortage_refusal())
+    failing_index = F.when(line_refusal.isNotNull(), F.coalesce("line_index", F.lit(0)))
+    calls = served.groupBy(*_CALL).agg(
+        F.min_by(line_refusal, failing_index).alias("refusal"),
+        F.sum(line_total("price")).alias("total"),
+        F.min("price").alias("lowest_price"),
+        F.count("*").alias("line_count"),
+        F.min(F.col("available_before") - F.col("quantity")).alias("remaining"),
     )
-    return summed.where(F.col("tie") == stock.STOCK_TIE).select(
-        *(name for name in lines.columns if name not in stock.QUANTITIES),
-        "accepted",
-        (stock.available() - F.col("taken_so_far") + F.col("taken")).alias("available_before"),
+    refusal = F.coalesce("refusal", _pricing_refusal(F.col("total"), F.col("lowest_price")))
+    accepted = F.col("refusal").isNull()
+    is_created = accepted & F.col("is_order")
+    return in_order(
+        calls.withColumn("refusal", refusal),
+        [],
+        ["request_id"],
+        no_larger_than=served,
+        order_no=running_sum(is_created.cast("int")),
+        lines_so_far=running_sum(F.when(is_created, F.col("line_count"))),
+    ).select(
+        *_CALL,
+        "refusal.*",
+        F.when(is_created, F.col("order_no") + last_order_id).alias("order_id"),
+        F.when(is_created, F.col("total").cast(MONEY)).alias("total_amount"),
+        F.when(accepted & ~F.col("is_order"), F.col("remaining")).alias("remaining"),
+        (F.col("lines_so_far") - F.col("line_count")).alias("lines_before"),
     )

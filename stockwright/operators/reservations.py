@@ -40,37 +40,24 @@ def decide_reservations(requests: DataFrame, stockroom: stock.Stockroom) -> Data
     """
     refusal = F.coalesce(argument_refusal(), stock.unsaleable_refusal())
     located = stock.with_stock(requests.select("request_id", *_ARGUMENTS), stockroom)
-    checked = materialize(located.withColumn("refusal", refusal))
-
     # Stock only falls here, so what does not fit at the start never has to queue.
-    has_a_chance = F.col("refusal").isNull() & (F.col("quantity") <= stock.available())
-    postings = contested(stock.reserving_postings(checked.where(has_a_chance)))
-    outbid = settle(postings, queue=["warehouse_id", "subject_id"]).select(
-        F.col("turn").alias("request_id"), F.lit(True).alias("outbid")
-    )
+    queues = F.col("refusal").isNull() & (F.col("quantity") <= stock.available())
+    checked = materialize(located.withColumn("refusal", refusal).withColumn("queues", queues))
 
-    taken = F.when(F.col("ok"), F.col("quantity")).otherwise(0)
-    served = in_order(
-        checked.join(outbid, "request_id", "left").withColumn(
-            "ok", has_a_chance & F.col("outbid").isNull()
-        ),
-        STOCK_KEY,
-        ["request_id"],
-        no_larger_than=checked,
-        taken_so_far=running_sum(taken),
-    )
-    left_over = stock.available() - F.col("taken_so_far")
+    postings = contested(stock.reserving_postings(checked.where("queues")))
+    served = stock.with_accepted(checked, settle(postings, queue=["warehouse_id", "subject_id"]))
+    remaining = F.when(F.col("accepted"), F.col("available_before") - F.col("quantity"))
     return (
-        served.withColumn("available_before", left_over + taken)
+        stock.with_available_before(served, ["request_id"], no_larger_than=checked)
         .withColumn("refusal", F.coalesce("refusal", stock.shortage_refusal()))
         .select(
             "request_id",
             *_ARGUMENTS,
-            "ok",
+            F.col("accepted").alias("ok"),
             "refusal.*",
             "price",
             stock.available().alias("available_at_start"),
-            F.when(F.col("ok"), left_over).alias("remaining"),
+            remaining.alias("remaining"),
         )
     )
 

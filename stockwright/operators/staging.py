@@ -16,6 +16,7 @@ from stockwright.functions.money import MONEY, fits_money, line_total
 from stockwright.functions.refusals import refuse
 from stockwright.functions.statuses import PENDING, STATUSES, status_in
 from stockwright.functions.times import instant, parse_instant
+from stockwright.operators.constraints import with_key_taken
 from stockwright.operators.history import creation_rows
 from stockwright.operators.identity import last_ids, with_new_ids
 from stockwright.operators.joins import join_summary, stack
@@ -76,24 +77,6 @@ def _find(rows: DataFrame, wanted: Column, table: DataFrame, key: Column, *extra
     return join_summary(rows.withColumn("_key", wanted), first, "_key").drop("_key")
 
 
-def _with_key_taken(rows: DataFrame, table: DataFrame, key: Column, is_sound: Column) -> DataFrame:
-    """Add `key_taken`: the key is in `table`, or an earlier sound row has claimed it."""
-    claims = [
-        table.select(key.alias("_key"), F.lit(True).alias("_stored")),
-        rows.where(is_sound).select(key.alias("_key"), "row_id"),
-    ]
-    holders = (
-        stack(claims)
-        .groupBy("_key")
-        .agg(F.max("_stored").alias("_stored"), F.min("row_id").alias("_first"))
-    )
-    return (
-        join_summary(rows.withColumn("_key", key), holders, "_key")
-        .withColumn("key_taken", F.col("_stored") | (F.col("_first") < F.col("row_id")))
-        .drop("_key", "_stored", "_first")
-    )
-
-
 def _numbered(checked: DataFrame, table: DataFrame, import_rows: DataFrame) -> DataFrame:
     (last_id,) = last_ids(table)
     is_accepted = F.col("refusal").isNull()
@@ -146,7 +129,7 @@ def check_products(
         _unmatched("category_id", "category"),
     )
     checked = (
-        _with_key_taken(rows, products, F.col("sku"), is_sound)
+        with_key_taken(rows, products, F.col("sku"), is_sound)
         .withColumn("refusal", refusal)
         .fillna({"is_active": True})
     )
@@ -203,7 +186,7 @@ def check_customers(import_rows: DataFrame, customers: DataFrame, as_of: datetim
         {"refusal": fault, "created_at": _time_or(as_of)}
     )
     in_use = refuse(F.col("key_taken"), errors.UNIQUE_VIOLATION, 'email "%s" is in use', "email")
-    checked = _with_key_taken(rows, customers, F.lower("email"), F.col("refusal").isNull())
+    checked = with_key_taken(rows, customers, F.lower("email"), F.col("refusal").isNull())
     return _numbered(
         checked.withColumn("refusal", F.coalesce("refusal", in_use)), customers, import_rows
     )

@@ -146,6 +146,28 @@ def reserving_postings(lines: DataFrame, measure: int = AVAILABLE_UNITS) -> Data
     )
 
 
+def with_accepted(lines: DataFrame, refused: DataFrame) -> DataFrame:
+    """Add `accepted`, if a line `queues` and its turn is not `refused`, and the units `taken`."""
+    outbid = refused.where(F.col("tie") == STOCK_TIE).select(
+        F.col("turn").alias("request_id"), F.lit(True).alias("outbid")
+    )
+    return (
+        lines.join(outbid, "request_id", "left")
+        .withColumn("accepted", F.col("queues") & F.col("outbid").isNull())
+        .withColumn("taken", F.when(F.col("accepted"), F.col("quantity")).otherwise(0))
+        .drop("outbid")
+    )
+
+
+def with_available_before(lines: DataFrame, turn: list[str], no_larger_than: DataFrame) -> DataFrame:
+    """Add what was `available_before` each line, once the earlier ones have `taken` theirs."""
+    summed = in_order(
+        lines, STOCK_KEY, turn, no_larger_than=no_larger_than, taken_so_far=running_sum("taken")
+    )
+    available_before = available() - F.col("taken_so_far") + F.col("taken")
+    return summed.withColumn("available_before", available_before).drop("taken_so_far")
+
+
 def moved_stock(inventory: DataFrame, movements: DataFrame, how: str = "inner") -> DataFrame:
     """Inventory rows after movements: the touched ones, or with `how="left"` all of them.
 
@@ -189,6 +211,13 @@ def reserve_open_demand(
     )
 
 
+def catalogue(products: DataFrame, categories: DataFrame) -> DataFrame:
+    """Products as they are listed, with the name of their `category`; null if it is unknown."""
+    names = categories.select("category_id", F.col("name").alias("category"))
+    listed = ["product_id", "sku", "name", "category", "price", "is_active"]
+    return products.join(names, "category_id", "left").select(listed)
+
+
 def with_total_stock(products: DataFrame, inventory: DataFrame) -> DataFrame:
     """Add each product's `warehouse_count` and its quantities summed over all warehouses."""
     totals = inventory.groupBy("product_id").agg(

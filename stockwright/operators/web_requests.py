@@ -25,9 +25,9 @@ MAX_ITEMS = 100
 MAX_LIMIT = 100
 DEFAULT_LIMIT = 10
 
-_BODY_NUMBERS = "struct<customerId:string,warehouseId:string,productId:string,quantity:string>"
-_ITEM_NUMBERS = "struct<items:array<struct<productId:string,quantity:string>>>"
-_ITEM_NAMES = "struct<items:array<map<string,string>>>"
+_BODY = "customerId string, warehouseId string, productId string, quantity string, items string"
+_ITEM_NUMBERS = "array<struct<productId:string,quantity:string>>"
+_ITEM_NAMES = "array<map<string,string>>"
 
 
 def route() -> Column:
@@ -93,44 +93,38 @@ def _line(numbers: Column) -> Column:
 def _with_arguments(routed: DataFrame) -> DataFrame:
     """Add every argument that the route takes, null where it is missing or invalid."""
     posted = F.when(on_route("reserve", "create_order"), F.col("body"))
-    order_body = F.when(on_route("create_order"), F.col("body"))
-    numbers, path_id = F.col("numbers"), F.col("path_id")
+    # No valid value holds an escaped quote. Without them, a string cannot pass for a list of items.
+    unquoted = F.regexp_replace(posted, r'\\(["\\]|u0022)', "?")
+    fields = F.col("fields")
+    items_text = F.when(opens_with(fields["items"], "["), fields["items"])
     is_report = on_route("best_selling")
     written = routed.withColumns(
         {
             "posted": posted,
-            "numbers": parse_json(posted, _BODY_NUMBERS),
-            "item_numbers": parse_json(order_body, _ITEM_NUMBERS)["items"],
-            "item_names": parse_json(order_body, _ITEM_NAMES)["items"],
+            "fields": parse_json(unquoted, _BODY),
             "path_id": F.split_part("url_path", F.lit("/"), F.lit(4)),
             "pair_count": F.regexp_count("url_query", F.lit("&")) + 1,
             "start": F.when(is_report, _query_value("start")),
             "end": F.when(is_report, _query_value("end")),
             "limit_text": F.when(is_report, _query_value("limit")),
+            "warehouse_text": F.when(on_route("availability"), _query_value("warehouseId")),
         }
-    ).withColumns(
-        {
-            "customer_id": F.when(on_route("customer_orders"), path_id).otherwise(
-                numbers["customerId"]
-            ),
-            "warehouse_id": F.when(on_route("availability"), _query_value("warehouseId")).otherwise(
-                numbers["warehouseId"]
-            ),
-        }
-    )
-    items = F.when(on_route("reserve"), F.array(_line(numbers))).otherwise(
-        F.sort_array(F.transform("item_numbers", _line))
     )
+
+    path_id = F.col("path_id")
+    customer_text = F.when(on_route("customer_orders"), path_id).otherwise(fields["customerId"])
     limit_text = F.coalesce("limit_text", F.lit(str(DEFAULT_LIMIT)))
+    order_lines = F.sort_array(F.transform(parse_json(items_text, _ITEM_NUMBERS), _line))
     return written.withColumns(
         {
-            "customer_id": parse_positive(F.col("customer_id"), MAX_ID),
+            "customer_id": parse_positive(customer_text, MAX_ID),
             "product_id": F.when(on_route("availability"), parse_positive(path_id, MAX_ID)),
-            "warehouse_id": parse_positive(F.col("warehouse_id"), MAX_ID),
+            "warehouse_id": parse_positive(F.nvl("warehouse_text", fields["warehouseId"]), MAX_ID),
             "start": parse_date(F.col("start")),
             "end": parse_date(F.col("end")),
             "limit": F.when(is_report, parse_positive(limit_text, MAX_LIMIT).cast("int")),
-            "items": items,
+            "items": F.when(on_route("reserve"), F.array(_line(fields))).otherwise(order_lines),
+            "item_names": parse_json(items_text, _ITEM_NAMES),
         }
     )
 

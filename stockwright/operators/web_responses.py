@@ -43,6 +43,15 @@ def as_json_lines(responses: DataFrame) -> DataFrame:
     return responses.select(F.format_string(template, "request_id", "http_status", "body").alias("value"))
 
 
+def classified_refusals(decisions: DataFrame) -> DataFrame:
+    """The refused requests among any decisions, with the web error that their code stands for."""
+    return (
+        decisions.where(F.col("sqlstate").isNotNull())
+        .withColumn("error", as_web_error(F.col("sqlstate"), F.col("message")))
+        .select("request_id", "sqlstate", "error.http_status", "error.error_code", "message")
+    )
+
+
 def _or_refused(requests: DataFrame, refusal: Column) -> DataFrame:
     """Let a refusal by the store become the error of requests that were well formed."""
     refused = as_web_error(F.col("_refusal.sqlstate"), F.col("_refusal.message"))

@@ -1,14 +1,15 @@
-"""Audits of values, keys and status changes. A sound store gives no rows."""
+"""Audits of values, keys and status changes."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stockwright import errors
 from stockwright.functions.statuses import is_allowed_change
 from stockwright.operators import constraints
 from stockwright.operators.history import with_status_before
 from stockwright.operators.joins import stack
 from stockwright.operators.staging import REQUIRED_COLUMNS, REQUIRED_LINE_FIELDS
-from stockwright.sources.schemas import id_column
+from stockwright.sources.schemas import STORE_SCHEMAS, id_column
 from stockwright.sources.store import Store
 
 
@@ -22,12 +23,12 @@ def audit_check_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack(
         constraints.violations(
             store.read(table),
-            rules,
+            constraints.value_rules(table),
             F.lit(table).alias("table_name"),
             F.col(id_column(table)).alias("row_id"),
             "warehouse_id" if table == "inventory" else F.lit(0).alias("warehouse_id"),
         )
-        for table, rules in constraints.value_rules().items()
+        for table in STORE_SCHEMAS
     )
 
 
@@ -63,7 +64,8 @@ def audit_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
         constraints.repeated_keys(store.read(table), key).select(
             F.lit(name).alias("constraint_name"), "*"
         )
-        for name, (table, key) in constraints.unique_keys().items()
+        for table in STORE_SCHEMAS
+        for name, key in constraints.unique_keys(table).items()
     )
 
 
@@ -78,6 +80,44 @@ def audit_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def audit_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the rows that break each of the store's rules, listing also the rules that hold.
+
+    It covers required columns, value rules, primary, natural and foreign keys. Of the rows that
+    share a key, all but one count.
+    """
+    store = Store(spark, data_dir)
+
+    def scores(table: str, rows: DataFrame, rules: list[tuple[str, str, Column]]) -> DataFrame:
+        entries = (
+            F.struct(F.lit(table), F.lit(name), F.lit(sqlstate), F.coalesce(count, F.lit(0)))
+            for name, sqlstate, count in rules
+        )
+        return rows.agg(F.array(*entries).alias("entries")).select(F.inline("entries"))
+
+    parts = []
+    for table in STORE_SCHEMAS:
+        rows = store.read(table)
+        row_rules = {
+            errors.NOT_NULL_VIOLATION: constraints.not_null_rules(table, rows.columns),
+            errors.CHECK_VIOLATION: constraints.value_rules(table),
+        }
+        counts = [
+            (name, sqlstate, F.count_if(~holds))
+            for sqlstate, rules in row_rules.items()
+            for name, holds in rules.items()
+        ]
+        parts.append(scores(table, rows, counts))
+        for name, key in constraints.unique_keys(table, with_primary=True).items():
+            surplus = name, errors.UNIQUE_VIOLATION, F.sum(F.col("row_count") - 1)
+            parts.append(scores(table, constraints.repeated_keys(rows, key), [surplus]))
+    for key in constraints.FOREIGN_KEYS:
+        orphans = constraints.orphans(store.read(key.table), store.read(key.parent), key)
+        unmatched = key.name, errors.FOREIGN_KEY_VIOLATION, F.sum("row_count")
+        parts.append(scores(key.table, orphans, [unmatched]))
+    return stack(parts).toDF("table_name", "constraint_name", "sqlstate", "violating_rows")
+
+
 def audit_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find history rows that break the life cycle or do not follow from the row before.
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from stockwright import errors
 from stockwright.functions.statuses import CANCELLED
 from stockwright.functions.times import instant
+from stockwright.operators import edits
 from stockwright.operators.constraints import FOREIGN_KEYS, rows_per_parent
 from stockwright.operators.joins import stack
 from stockwright.sources.schemas import id_column
@@ -52,17 +53,35 @@ def purge_cancelled_orders(
     The three tables are rewritten and published together. Returns one row per deleted row.
     """
     store = Store(spark, data_dir, output_dir)
-    orders = store.read("shop_orders")
     is_purged = (F.col("status") == CANCELLED) & (F.col("created_at") < instant(before))
-    purged = orders.where(is_purged)
-    kept, deleted = {"shop_orders": orders.where(~is_purged)}, {"shop_orders": purged}
-    for key in FOREIGN_KEYS:
-        if key.cascades:
-            rows = store.read(key.table)
-            kept[key.table] = rows.join(purged, key.column, "left_anti")
-            deleted[key.table] = rows.join(purged, key.column, "left_semi")
-    store.publish({table: whole(rows) for table, rows in kept.items()})
+    deleted = _delete(store, "shop_orders", store.read("shop_orders").where(is_purged))
     return stack(
-        rows.select(F.lit(table).alias("table_name"), F.col(id_column(table)).alias("row_id"), "order_id")
+        rows.select(F.lit(table), id_column(table), "order_id").toDF(
+            "table_name", "row_id", "order_id"
+        )
         for table, rows in deleted.items()
     )
+
+
+def delete_inactive_products(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Delete the products that are no longer for sale, unless stock or an order line names them.
+
+    Returns every inactive product. Those that had to stay have the key that holds them.
+    """
+    store = Store(spark, data_dir, output_dir)
+    inactive = store.read("products").where(~F.col("is_active")).select("product_id", "sku")
+    checked = edits.check_deletes("products", inactive, store.read)
+    _delete(store, "products", checked.where(F.col("refusal").isNull()))
+    return checked.select("product_id", "sku", "refusal.*").withColumnRenamed(
+        "message", "constraint_name"
+    )
+
+
+def _delete(store: Store, table: str, rows: DataFrame) -> dict[str, DataFrame]:
+    """Publish the store without the rows and their dependants, and return all that went."""
+    deleted = edits.cascade(table, rows, store.read)
+    left = edits.remainder(table, rows, store.read)
+    store.publish({name: whole(frame) for name, frame in left.items()})
+    return deleted

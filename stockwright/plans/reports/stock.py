@@ -11,12 +11,11 @@ from stockwright.functions.times import AS_OF, instant
 from stockwright.operators import sales, stock
 from stockwright.operators.roster import Roster
 from stockwright.plans.tables import stockroom
+from stockwright.plans.views import SUMMARY_VIEW
 from stockwright.sources.feeds import of_kind
 from stockwright.sources.schemas import STOCK_KEY
 from stockwright.sources.store import Store
 
-SUMMARY_VIEW = "product_inventory_summary"
-
 
 def product_availability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer all stock lookups from the stored inventory, telling unknown ids from empty shelves.
@@ -41,12 +40,9 @@ def product_inventory_summary(
     The whole summary is also registered as the temporary view `product_inventory_summary`. With
     a filter, only the inventory rows of the matching products are summed.
     """
-    products, categories, inventory = Store(spark, data_dir).read_all(
-        "products", "categories", "inventory"
-    )
-    catalogue = products.join(
-        categories.select("category_id", F.col("name").alias("category")), "category_id", "left"
-    ).select("product_id", "sku", "name", "category", "price", "is_active")
+    store = Store(spark, data_dir)
+    products, categories, inventory = store.read_all("products", "categories", "inventory")
+    catalogue = stock.catalogue(products, categories)
     stock.with_total_stock(catalogue, inventory).createOrReplaceTempView(SUMMARY_VIEW)
 
     wanted = {"product_id": product_id, "sku": sku, "category": category}

@@ -10,7 +10,8 @@ from stockwright.operators.joins import stack
 from stockwright.operators.mixed import decide_together
 from stockwright.operators.payloads import read_payloads
 from stockwright.operators.reservations import reserved_units
-from stockwright.plans.tables import new_orders, order_book, stock_changes, stockroom
+from stockwright.operators.web_responses import classified_refusals
+from stockwright.plans.tables import intake_changes, order_book, stock_changes, stockroom, take_in
 from stockwright.sources.feeds import not_yet_in, of_kind
 from stockwright.sources.schemas import columns_of
 from stockwright.sources.scratch import materialize
@@ -51,11 +52,7 @@ def serve_orders(store: Store, stock_requests: DataFrame) -> dict[str, Change]:
     """The changes that the order requests not yet decided make to the store."""
     intake = _take_in(store, not_yet_in(store, DECISIONS, of_kind(stock_requests, "order")))
     decisions = intake.decisions.drop("is_order", "remaining")
-    return (
-        {DECISIONS: appended(decisions)}
-        | new_orders(intake.new_rows)
-        | stock_changes(store, reserved_units(intake.lines))
-    )
+    return {DECISIONS: appended(decisions)} | intake_changes(store, intake)
 
 
 def order_results(store: Store) -> DataFrame:
@@ -63,8 +60,14 @@ def order_results(store: Store) -> DataFrame:
 
 
 def _take_in(store: Store, requests: DataFrame) -> order_intake.Intake:
-    calls = order_intake.order_calls(requests)
-    return order_intake.take_in(calls, store.read("customers"), stockroom(store), order_book(store))
+    return take_in(store, order_intake.order_calls(requests))
+
+
+def classify_order_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each refused order request its message, HTTP status and error code."""
+    store = Store(spark, data_dir)
+    intake = _take_in(store, of_kind(store.read("stock_requests"), "order"))
+    return classified_refusals(intake.decisions)
 
 
 def created_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,15 +110,19 @@ def replay_mixed_requests(
     )
 
     created = intake.new_rows
-    changes = materialize(
+    creations = created.order_status_history.drop("history_id").join(
+        created.shop_orders.select("order_id", "request_id"), "order_id"
+    )
+    new_history = materialize(
         history.with_history_ids(
-            lifecycle.real_changes(updates.decisions),
-            stack([book.order_status_history, created.order_status_history]),
-            ["request_id"],
+            stack([creations, lifecycle.real_changes(updates.decisions)]),
+            book.order_status_history,
+            ["request_id", "order_id"],
+            no_larger_than=stack([intake.decisions, updates.decisions]),
         )
     )
     orders = [
-        history.changed_orders(book.shop_orders, changes),
+        history.changed_orders(book.shop_orders, new_history),
         created.shop_orders.select(columns_of("shop_orders")),
     ]
     kind = F.when(F.col("is_order"), "order").when(~F.col("is_order"), "reserve").otherwise("status")
@@ -127,7 +134,7 @@ def replay_mixed_requests(
         | {
             "shop_orders": merged(stack(orders), ["order_id"]),
             "order_items": appended(created.order_items),
-            "order_status_history": appended(stack([created.order_status_history, changes])),
+            "order_status_history": appended(new_history),
             MIXED_DECISIONS: appended(decisions),
         }
     )

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from stockwright import errors
 from stockwright.functions.money import MONEY_SUM
-from stockwright.functions.refusals import as_web_error
 from stockwright.operators import stock
 from stockwright.operators.reservations import decide_reservations, reserved_units
+from stockwright.operators.web_responses import classified_refusals
 from stockwright.plans.tables import stock_changes, stockroom
 from stockwright.sources.feeds import not_yet_in, of_kind
 from stockwright.sources.schemas import STOCK_KEY
@@ -49,12 +49,7 @@ def _dry_run(store: Store) -> DataFrame:
 
 def classify_reservation_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each refused reservation its message, HTTP status and error code."""
-    return (
-        _dry_run(Store(spark, data_dir))
-        .where(~F.col("ok"))
-        .withColumn("error", as_web_error(F.col("sqlstate"), F.col("message")))
-        .select("request_id", "sqlstate", "error.http_status", "error.error_code", "error.message")
-    )
+    return classified_refusals(_dry_run(Store(spark, data_dir)))
 
 
 def availability_between_reservations(spark: SparkSession, data_dir: str) -> DataFrame:

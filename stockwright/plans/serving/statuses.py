@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from stockwright.functions.statuses import CANCELLED, PENDING
 from stockwright.functions.times import AS_OF, instant
 from stockwright.operators import closings, history, lifecycle, stock
-from stockwright.plans.tables import status_changes, stock_changes
+from stockwright.operators.web_responses import classified_refusals
+from stockwright.plans.tables import decided_statuses, status_changes, stock_changes
 from stockwright.sources.feeds import not_yet_in
 from stockwright.sources.schemas import STOCK_KEY
 from stockwright.sources.scratch import materialize
@@ -35,15 +36,11 @@ def update_order_statuses(
 def serve_statuses(store: Store, status_requests: DataFrame) -> dict[str, Change]:
     """The changes that the status requests not yet decided make to the store."""
     updates = _decide(store, not_yet_in(store, DECISIONS, status_requests))
-    return decided_statuses(store, updates.decisions) | stock_changes(store, updates.movements)
-
-
-def decided_statuses(store: Store, decisions: DataFrame) -> dict[str, Change]:
-    """Stored decisions as changes to the decision log, the orders and their history."""
-    changes = history.with_history_ids(
-        lifecycle.real_changes(decisions), store.read("order_status_history"), ["request_id"]
+    return (
+        {DECISIONS: appended(updates.decisions)}
+        | decided_statuses(store, updates.decisions)
+        | stock_changes(store, updates.movements)
     )
-    return {DECISIONS: appended(decisions)} | status_changes(store, changes)
 
 
 def status_results(store: Store) -> DataFrame:
@@ -64,6 +61,12 @@ def inventory_after_status_updates(spark: SparkSession, data_dir: str) -> DataFr
     )
 
 
+def classify_status_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each refused status request its message, HTTP status and error code."""
+    store = Store(spark, data_dir)
+    return classified_refusals(_decide(store, store.read("status_requests")).decisions)
+
+
 def record_direct_status_changes(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame
 
-from stockwright.operators import history
-from stockwright.operators.order_intake import OrderBook
+from stockwright.operators import history, lifecycle, order_intake
+from stockwright.operators.order_intake import Intake, OrderBook
+from stockwright.operators.reservations import reserved_units
 from stockwright.operators.stock import Stockroom, moved_stock
 from stockwright.sources.schemas import STOCK_KEY
 from stockwright.sources.store import Change, Store, appended, merged
@@ -17,6 +18,16 @@ def order_book(store: Store) -> OrderBook:
     return OrderBook(*store.read_all(*OrderBook._fields))
 
 
+def take_in(store: Store, calls: DataFrame) -> Intake:
+    """Order intake against the store's current tables."""
+    return order_intake.take_in(calls, store.read("customers"), stockroom(store), order_book(store))
+
+
+def intake_changes(store: Store, intake: Intake) -> dict[str, Change]:
+    """The orders that an intake creates and the stock that it reserves."""
+    return new_orders(intake.new_rows) | stock_changes(store, reserved_units(intake.lines))
+
+
 def new_orders(rows: OrderBook) -> dict[str, Change]:
     """Orders, their lines and their creation history, to be appended."""
     return {table: appended(frame) for table, frame in rows._asdict().items()}
@@ -31,3 +42,9 @@ def status_changes(store: Store, changes: DataFrame) -> dict[str, Change]:
     """New history rows, to be appended, and their orders in the last status, to be merged."""
     orders = history.changed_orders(store.read("shop_orders"), changes)
     return {"shop_orders": merged(orders, ["order_id"]), "order_status_history": appended(changes)}
+
+
+def decided_statuses(store: Store, decisions: DataFrame) -> dict[str, Change]:
+    """The `status_changes` that stored decisions on status requests lead to."""
+    changes, recorded = lifecycle.real_changes(decisions), store.read("order_status_history")
+    return status_changes(store, history.with_history_ids(changes, recorded, ["request_id"]))

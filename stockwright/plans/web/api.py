@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 from stockwright.operators import order_intake, sales, stock
 from stockwright.operators import web_responses as responses
 from stockwright.operators.joins import stack
-from stockwright.operators.reservations import reserved_units
 from stockwright.operators.web_requests import on_route, read_web_requests, route
-from stockwright.plans.tables import new_orders, order_book, stock_changes, stockroom
+from stockwright.plans.tables import intake_changes, stockroom, take_in
 from stockwright.sources.feeds import not_yet_in
 from stockwright.sources.scratch import materialize
 from stockwright.sources.store import Store, appended, whole
@@ -86,7 +85,7 @@ def answer_write_requests(
     """
     store = Store(spark, data_dir, output_dir)
     requests = _checked(not_yet_in(store, "write_log", _logged(store, *WRITE_ROUTES)))
-    intake = _take_in(store, requests)
+    intake = take_in(store, responses.write_calls(requests))
     log = _publish_writes(store, "write", intake, responses.write_responses(requests, intake.decisions))
     result = F.from_json("body", "quantityAvailable bigint, orderId bigint")
     return log.select(
@@ -110,7 +109,7 @@ def replay_api_traffic(
     store = Store(spark, data_dir, output_dir)
     requests = _checked(not_yet_in(store, "replay_log", store.read("api_requests").distinct()))
     writes = requests.where(on_route(*WRITE_ROUTES))
-    intake = _take_in(store, writes)
+    intake = take_in(store, responses.write_calls(writes))
 
     lookups = requests.where(on_route("availability"))
     seen = stock.after_earlier_reservations(
@@ -146,11 +145,6 @@ def _ranked_reports(store: Store, requests: DataFrame) -> DataFrame:
     return responses.with_ranking(reports, rankings)
 
 
-def _take_in(store: Store, writes: DataFrame) -> order_intake.Intake:
-    calls = responses.write_calls(writes)
-    return order_intake.take_in(calls, store.read("customers"), stockroom(store), order_book(store))
-
-
 def _publish_reads(store: Store, table: str, answered: DataFrame) -> DataFrame:
     """Publish responses as JSON lines, and return them with a body only where all went well."""
     answered = materialize(answered)
@@ -168,7 +162,5 @@ def _publish_writes(
         f"{name}_log": appended(answered),
         f"{name}_responses": appended(responses.as_json_lines(answered), file_format="text"),
     }
-    store.publish(
-        new_orders(intake.new_rows) | stock_changes(store, reserved_units(intake.lines)) | records
-    )
+    store.publish(intake_changes(store, intake) | records)
     return store.read(f"{name}_log")

@@ -7,6 +7,7 @@ a job's changes or none, and a stopped job leaves only folders that nobody reads
 """
 
 import json
+import logging
 import uuid
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -23,6 +24,8 @@ from stockwright.sources import files
 from stockwright.sources.schemas import FEED_SCHEMAS, SCHEMAS, columns_of
 from stockwright.sources.scratch import shared_folder
 
+logger = logging.getLogger(__name__)
+
 DELETED = "_deleted"
 # This many changes of one generation are rewritten as one, so streams leave few folders to read.
 _FOLDERS_PER_GENERATION = 8
@@ -87,6 +90,11 @@ class Store:
             self._output_dir = files.absolute(self.spark, folder)
         return self._output_dir
 
+    @property
+    def location(self) -> str:
+        """The folder to open for reading the store as it is now."""
+        return self.output_dir if self._version else self.data_dir
+
     def has(self, table: str) -> bool:
         return table in self._tables
 
@@ -131,6 +139,7 @@ class Store:
         content = json.dumps({"version": version, "tables": tables, "batches": batches}, indent=1)
         files.create_text(self.spark, f"{output_dir}/_versions/{version:010d}.json", content)
         self._version, self._tables, self._batches = version, tables, batches
+        logger.info("published %s as version %s of %s", ", ".join(changes), version, output_dir)
 
     def _plain_tables(self) -> dict:
         return {

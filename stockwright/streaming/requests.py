@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from stockwright.operators import lifecycle, stock
 from stockwright.operators.joins import added_to
 from stockwright.plans.serving import orders, reservations, statuses
+from stockwright.plans.tables import decided_statuses
 from stockwright.sources.feeds import not_yet_in
-from stockwright.sources.store import Change, Store, merged, whole
+from stockwright.sources.store import Change, Store, appended, merged, whole
 from stockwright.streaming.runner import publish_batches, read_stream
 
 INVENTORY_SUMMARY = "inventory_summary"
@@ -54,7 +55,7 @@ def stream_status_updates(
 def _serve_statuses(store: Store, batch: DataFrame) -> dict[str, Change]:
     requests = not_yet_in(store, statuses.DECISIONS, batch).distinct()
     decisions = lifecycle.decide_statuses_without_stock(requests, store.read("shop_orders"))
-    return statuses.decided_statuses(store, decisions)
+    return {statuses.DECISIONS: appended(decisions)} | decided_statuses(store, decisions)
 
 
 def stream_inventory_summary(
