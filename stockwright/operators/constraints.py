@@ -129,6 +129,7 @@ def repeated_keys(table: DataFrame, key: list[Column]) -> DataFrame:
     parts = {f"part_{index}": part for index, part in enumerate(key)}
     return (
         table.withColumns(parts)
+        .dropna(subset=list(parts))
         .groupBy(*parts)
         .agg(
             F.count("*").alias("row_count"),

@@ -7,21 +7,19 @@ of the others. The result is the same as that of the plain window, wherever the
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from stockwright.session import SLICE_ROWS
 from stockwright.sources.scratch import materialize
 
-# Slices grow beyond their set size before there are more than this many. That bounds the sample,
-# the cut points and the slice summaries, whatever the size of the data.
-MAX_SLICES = 8192
-SAMPLES_PER_SLICE = 16
+# Slices grow beyond their set size before there are more than this many. That bounds the list of
+# hot groups and the slice summaries, whatever the size of the data, so both can be broadcast.
+MAX_SLICES = 50_000
+_SAMPLES_PER_SLICE = 32
 
-_EXACT_TIMES = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+Order = Sequence[Column | str]
 
 
 @dataclass(frozen=True)
@@ -98,7 +96,7 @@ def following(column: str) -> Running:
 def in_order(
     frame: DataFrame,
     keys: Sequence[str],
-    order: Sequence[Column | str],
+    order: Order,
     *,
     no_larger_than: DataFrame | None = None,
     **outputs: Running,
@@ -114,17 +112,23 @@ def in_order(
     """
     row_count = (frame if no_larger_than is None else no_larger_than).count()
     slice_rows = max(SLICE_ROWS.get(frame.sparkSession), row_count // MAX_SLICES)
-    if row_count > 2 * slice_rows:
-        if no_larger_than is not None:
-            frame = materialize(frame)
-        place = F.struct(_tuple(keys or [F.lit(0)]).alias("group"), _tuple(order).alias("order"))
-        cuts = _cut_points(frame, place, row_count, slice_rows)
-        if cuts:
-            return _across_slices(frame, keys, order, place, cuts, outputs)
-    rows = Window.partitionBy(*keys).orderBy(*order)
-    return frame.withColumns(
-        {name: step.combine(step.within_slice(rows), F.lit(None)) for name, step in outputs.items()}
+    if row_count <= 2 * slice_rows:
+        return _in_one_piece(frame, keys, order, outputs)
+    if not keys:
+        return _in_slices(frame, keys, order, outputs, row_count // slice_rows)
+
+    if no_larger_than is not None:
+        frame = materialize(frame)
+    hot_groups = _hot_groups(frame, keys, slice_rows)
+    slice_count = hot_groups.agg(F.sum("slices")).first()[0]
+    if not slice_count:
+        return _in_one_piece(frame, keys, order, outputs)
+    hot, cold = (
+        frame.join(F.broadcast(hot_groups), _tuple(keys) == F.col("_group"), how)
+        for how in ("left_semi", "left_anti")
     )
+    sliced = _in_slices(hot, keys, order, outputs, slice_count)
+    return sliced.unionByName(_in_one_piece(cold, keys, order, outputs))
 
 
 def values_at(
@@ -148,57 +152,42 @@ def values_at(
     )
 
 
-def sorted_sample(frame: DataFrame, value: Column, row_count: int, size: int) -> DataFrame:
-    """About `size` of the frame's values, and never more than twice that, as a sorted `value`."""
-    values = frame.select(value.alias("value"))
-    drawn = values.sample(fraction=min(1.0, size / row_count), seed=0)
-    return drawn.orderBy("value").limit(2 * size)
-
-
-def _tuple(parts: Sequence[Column | str]) -> Column:
+def _tuple(parts: Order) -> Column:
     columns = (F.col(part) if isinstance(part, str) else part for part in parts)
     return F.struct(*(column.alias(f"_{index}") for index, column in enumerate(columns)))
 
 
-def _cut_points(frame: DataFrame, place: Column, row_count: int, slice_rows: int) -> list[str]:
-    """Ascending places, as JSON, at which groups of more than about two slices are cut."""
-    sample = sorted_sample(frame, place, row_count, row_count // slice_rows * SAMPLES_PER_SLICE)
-    texts = sample.select(F.to_json("value.group", _EXACT_TIMES), F.to_json("value", _EXACT_TIMES))
-    cuts = []
-    for _, members in groupby(texts.collect(), key=lambda row: row[0]):
-        places = [row[1] for row in members]
-        cuts += places[SAMPLES_PER_SLICE : 1 - SAMPLES_PER_SLICE : SAMPLES_PER_SLICE]
-    return cuts
+def _in_one_piece(
+    frame: DataFrame, keys: Sequence[str], order: Order, outputs: dict[str, Running]
+) -> DataFrame:
+    rows = Window.partitionBy(*keys).orderBy(*order)
+    return frame.withColumns(
+        {name: step.combine(step.within_slice(rows), F.lit(None)) for name, step in outputs.items()}
+    )
 
 
-def _across_slices(
-    frame: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[Column | str],
-    place: Column,
-    cuts: list[str],
-    outputs: dict[str, Running],
-) -> DataFrame:
-    cut_type = ArrayType(frame.select(place).schema[0].dataType)
-    cut_array = F.from_json(F.lit(f"[{','.join(cuts)}]"), cut_type, _EXACT_TIMES)
-
-    # A row's slice is the number of cuts at or before it, found by binary search.
-    number = F.col("_slice")
-    sliced = frame.withColumn("_slice", F.lit(0))
-    for bit in reversed(range(len(cuts).bit_length())):
-        further = number + 2**bit
-        reached = F.get(cut_array, further - 1) <= place
-        sliced = sliced.withColumn("_slice", F.when(reached, further).otherwise(number))
-
-    # Only groups that border on a cut have summaries: at most two rows per cut to broadcast.
-    group = place["group"]
-    is_cut = (F.get(cut_array, number - 1)["group"] == group) | (
-        F.get(cut_array, number)["group"] == group
+def _hot_groups(frame: DataFrame, keys: Sequence[str], slice_rows: int) -> DataFrame:
+    """A stored table of each `_group` that fills two or more `slices`, going by a sample."""
+    fraction = min(1.0, _SAMPLES_PER_SLICE / slice_rows)
+    return materialize(
+        frame.select(_tuple(keys).alias("_group"))
+        .sample(fraction=fraction, seed=0)
+        .groupBy("_group")
+        .agg(F.floor(F.count("*") / (fraction * slice_rows)).alias("slices"))
+        .where(F.col("slices") >= 2)
     )
-    summaries = (
-        sliced.where(is_cut)
-        .groupBy(*keys, "_slice")
-        .agg(*(step.slice_summary(place["order"]).alias(name) for name, step in outputs.items()))
+
+
+def _in_slices(
+    frame: DataFrame, keys: Sequence[str], order: Order, outputs: dict[str, Running], count: int
+) -> DataFrame:
+    # Range partitioning finds the cuts. Writing the slice numbers down fixes them for both reads.
+    count = max(count, frame.sparkSession.sparkContext.defaultParallelism)
+    ranges = frame.repartitionByRange(count, *keys, *order)
+    sliced = materialize(ranges.withColumn("_slice", F.spark_partition_id()))
+
+    summaries = sliced.groupBy(*keys, "_slice").agg(
+        *(step.slice_summary(_tuple(order)).alias(name) for name, step in outputs.items())
     )
     slices = Window.partitionBy(*keys).orderBy("_slice")
     carried = summaries.select(

@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockwright.operators.joins import join_summary, stack
-from stockwright.operators.ordered import in_order, running_sum, sorted_sample
+from stockwright.operators.ordered import in_order, running_sum
 from stockwright.session import QUEUE_ROWS
 from stockwright.sources.scratch import materialize
 
@@ -116,12 +116,10 @@ def _by_bounds(waiting: DataFrame) -> DataFrame:
 
 def _earlier_half(waiting: DataFrame, count: int, queue: list[str]) -> DataFrame:
     """Verdicts for all requests before the median turn, which depend on no later ones."""
-    turn = F.struct(*TURN)
-    sample = sorted_sample(waiting, turn, count, _MEDIAN_SAMPLE_SIZE).collect()
-    middle = sample[len(sample) // 2].value
-    earlier = waiting.where(
-        turn < F.struct(*(F.lit(middle[name]).cast("long").alias(name) for name in TURN))
-    )
+    drawn = waiting.select(TURN).sample(fraction=min(1.0, _MEDIAN_SAMPLE_SIZE / count), seed=0)
+    sample = sorted(drawn.collect())
+    turn, tie = sample[len(sample) // 2]
+    earlier = waiting.where((F.col("turn") < turn) | (F.col("turn") == turn) & (F.col("tie") < tie))
     verdicts = _verdicts(materialize(contested(earlier)), queue)
     return earlier.select(TURN).distinct().join(verdicts, TURN, "left").fillna({"accepted": True})
 

@@ -6,9 +6,11 @@ from datetime import UTC, datetime
 from decimal import Decimal
 from pathlib import Path
 
+import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from stockwright.plans.statements import sql_statements
 from stockwright.sources.schemas import SCHEMAS
 
 NOON = datetime(2026, 3, 15, 12, tzinfo=UTC)
@@ -79,9 +81,9 @@ def arrow_table(table, rows):
     return pa.Table.from_pylist(filled, schema)
 
 
-def write_tables(folder, **tables):
+def write_tables(folder, skip=None, **tables):
     Path(folder).mkdir(parents=True, exist_ok=True)
-    for table in SCHEMAS:
+    for table in SCHEMAS.keys() - {skip}:
         pq.write_table(arrow_table(table, tables.get(table, [])), f"{folder}/{table}.parquet")
     return str(folder)
 
@@ -90,6 +92,17 @@ def read_tables(folder):
     return {table: pq.read_table(f"{folder}/{table}.parquet").to_pylist() for table in SCHEMAS}
 
 
+def expected_by_sql(job_name, folder):
+    """The rows that DuckDB gives for a job's SQL statement."""
+    with duckdb.connect() as connection:
+        connection.execute("SET TimeZone = 'UTC'")
+        for table in SCHEMAS:
+            connection.execute(f"CREATE VIEW {table} AS FROM '{folder}/{table}.parquet'")
+        cursor = connection.execute(sql_statements()[job_name])
+        names = [column[0] for column in cursor.description]
+        return [dict(zip(names, row)) for row in cursor.fetchall()]
+
+
 def dicts(frame):
     """A DataFrame's rows, with instants in UTC."""
     return [

@@ -1,14 +1,10 @@
 """Every job that has a plain SQL statement returns the same rows as DuckDB does for it."""
 
-import duckdb
 import pytest
 
 from stockwright.jobs import JOBS
 from stockwright.plans.statements import sql_statements
-from stockwright.sources.schemas import SCHEMAS
-from tests.tables import assert_same_rows
-
-STATEMENTS = sql_statements()
+from tests.tables import assert_same_rows, expected_by_sql
 
 # Jobs that take another path once a group outgrows its limit.
 SKEW_AWARE = [
@@ -30,30 +26,23 @@ SKEW_AWARE = [
 
 
 def check_against_sql(spark, name, folder):
-    with duckdb.connect() as connection:
-        connection.execute("SET TimeZone = 'UTC'")
-        for table in SCHEMAS:
-            connection.execute(f"CREATE VIEW {table} AS FROM '{folder}/{table}.parquet'")
-        cursor = connection.execute(STATEMENTS[name])
-        columns, expected = [column[0] for column in cursor.description], cursor.fetchall()
-    result = JOBS[name](spark, folder)
-    assert result.columns == columns
+    expected, result = expected_by_sql(name, folder), JOBS[name](spark, folder)
+    assert result.columns == list(expected[0])
     assert_same_rows(result, expected)
-    return expected
 
 
-@pytest.mark.parametrize("name", STATEMENTS)
+@pytest.mark.parametrize("name", sql_statements())
 def test_job_matches_its_statement(spark, data_dir, name):
-    assert check_against_sql(spark, name, data_dir)
+    check_against_sql(spark, name, data_dir)
 
 
 @pytest.mark.parametrize("name", SKEW_AWARE)
 def test_job_matches_its_statement_when_groups_are_split(spark, messy_dir, tiny_limits, name):
-    assert check_against_sql(spark, name, messy_dir)
+    check_against_sql(spark, name, messy_dir)
 
 
 @pytest.mark.parametrize(
     "name", ["monthly_category_best_sellers", "product_abc_classes", "typical_customer"]
 )
 def test_ranking_matches_its_statement_when_it_is_split(spark, sample_dir, tiny_limits, name):
-    assert check_against_sql(spark, name, sample_dir)
+    check_against_sql(spark, name, sample_dir)
