@@ -35,6 +35,7 @@ def _add_arguments(command: argparse.ArgumentParser, job: Job) -> None:
             default=parameter.default,
             help=None if parameter.default in (None, ...) else "default: %(default)s",
         )
+    command.add_argument("--master", help="such as local[8]; by default spark-submit decides")
     command.add_argument("--result-dir", help="write the whole result to this new folder")
     command.add_argument("--result-format", choices=["parquet", "json", "csv"], default="parquet")
 
@@ -42,11 +43,12 @@ def _add_arguments(command: argparse.ArgumentParser, job: Job) -> None:
 def main(argv: Sequence[str] | None = None) -> None:
     parser = build_parser()
     arguments = vars(parser.parse_args(argv))
-    name, folder, file_format = map(arguments.pop, ["job", "result_dir", "result_format"])
+    job, master = JOBS[arguments.pop("job")], arguments.pop("master")
+    folder, file_format = arguments.pop("result_dir"), arguments.pop("result_format")
     logging.basicConfig(format="%(message)s")
     logging.getLogger("stockwright").setLevel(logging.INFO)
     try:
-        result = JOBS[name](SparkSession.getActiveSession() or build_session(), **arguments)
+        result = job(SparkSession.getActiveSession() or build_session(master), **arguments)
     except Refused as refusal:
         parser.exit(1, f"refused with {refusal}\n")
     if folder:

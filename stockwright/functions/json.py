@@ -8,7 +8,7 @@ _OUTPUT = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'"}
 
 
 def parse_json(text: Column, schema: str) -> Column:
-    """`from_json` without Spark's extensions. Read scalars as strings to see how they were written."""
+    """`from_json` without Spark's extensions. A scalar read as a string shows its spelling."""
     return F.from_json(text, schema, _STRICT)
 
 
@@ -19,12 +19,12 @@ def is_json(text: Column) -> Column:
     array, before a marker that it cannot contain, shows whether the parser got through all of it.
     """
     marker = F.md5(text)
-    values = parse_json(F.concat(F.lit("["), text, F.lit(',"'), marker, F.lit('"]')), "array<string>")
-    return F.coalesce(F.get(values, 1) == marker, F.lit(False))
+    wrapped = F.concat(F.lit("["), text, F.lit(',"'), marker, F.lit('"]'))
+    return F.coalesce(F.get(parse_json(wrapped, "array<string>"), 1) == marker, F.lit(False))
 
 
 def opens_with(text: Column, bracket: str) -> Column:
-    """Whether a JSON text is an array (`[`) or an object (`{`). `from_json` takes one for the other."""
+    """Whether JSON is an array (`[`) or an object (`{`). `from_json` takes one for the other."""
     return text.rlike(rf"\A[ \t\r\n]*\{bracket}")
 
 

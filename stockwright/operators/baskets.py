@@ -139,7 +139,9 @@ def partner_counts(members: DataFrame, profiles: DataFrame) -> DataFrame:
         F.expr("shiftleft(1L, int(rank & 63))").alias("bit"),
     )
     bitmaps = materialize(
-        members.join(bits, "product_id").groupBy("order_id", "word").agg(F.bit_or("bit").alias("bits"))
+        members.join(bits, "product_id")
+        .groupBy("order_id", "word")
+        .agg(F.bit_or("bit").alias("bits"))
     )
     widest = profiles.select("product_id", F.col("widest.order_id").alias("widest_id"))
     added = F.col("others").bitwiseAND(F.bitwise_not(F.coalesce("bits", F.lit(0))))

@@ -119,7 +119,8 @@ def movements_of(closed: DataFrame, needs: DataFrame) -> DataFrame:
         name: F.when(F.col("new_status") == status, F.col("units")).otherwise(0)
         for name, status in [("released_units", CANCELLED), ("shipped_units", SHIPPED)]
     }
-    return needs.join(closed, "order_id").withColumns(units).select("order_id", "turn", *STOCK_KEY, *units)
+    moved = needs.join(closed, "order_id").withColumns(units)
+    return moved.select("order_id", "turn", *STOCK_KEY, *units)
 
 
 def closing_refusal(failed: Column) -> Column:

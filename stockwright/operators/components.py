@@ -45,5 +45,5 @@ def _small_star(edges: DataFrame) -> DataFrame:
 def _is_stars(edges: DataFrame) -> bool:
     """Whether every node that has a smaller neighbour has no other edge."""
     ends = edges.select(F.posexplode(F.array("low", "high")).alias("is_high", "node"))
-    nodes = ends.groupBy("node").agg(F.max("is_high").alias("is_high"), F.count("*").alias("degree"))
-    return nodes.where((F.col("is_high") == 1) & (F.col("degree") > 1)).count() == 0
+    is_inner = (F.max("is_high") == 1) & (F.count("*") > 1)
+    return ends.groupBy("node").agg(is_inner.alias("is_inner")).where("is_inner").count() == 0

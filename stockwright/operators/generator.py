@@ -92,10 +92,11 @@ class Generator:
     def _products(self) -> DataFrame:
         number = F.col("product_id")
         material = self._one_of(_MATERIALS, "material", "product_id")
+        good = self._one_of(_GOODS, "good", "product_id")
         return self._ids("product_id", self.size).withColumns(
             {
                 "sku": F.format_string("GEN-%06d", number),
-                "name": F.concat_ws(" ", material, self._one_of(_GOODS, "good", "product_id"), number),
+                "name": F.concat_ws(" ", material, good, number),
                 "description": F.lit(None).cast("string"),
                 "price": self._price(number),
                 "is_active": F.lit(True),
@@ -118,6 +119,7 @@ class Generator:
         count = ORDERS_PER_CUSTOMER * self.size
         # Each order falls somewhere in its own equal slot of the period.
         elapsed = (F.col("order_id") - 1 + self._uniform("time", "order_id")) / count
+        buyer = 1 + F.floor(self.size * self._uniform("buyer", "order_id") ** 1.5)
         status = (
             F.when(
                 F.col("created_at") >= instant(RECENT_FROM),
@@ -137,7 +139,7 @@ class Generator:
                 {
                     "created_at": _between(FIRST_ORDER, AS_OF, elapsed),
                     "line_count": (1 + self._below(MAX_LINES, "lines", "order_id")).cast("int"),
-                    "customer_id": 1 + F.floor(self.size * self._uniform("buyer", "order_id") ** 1.5),
+                    "customer_id": buyer,
                 }
             )
             .withColumns(
@@ -169,4 +171,5 @@ def _lines_of(orders: DataFrame) -> DataFrame:
 def _between(start: datetime, end: datetime, fraction: Column) -> Column:
     """The instant `fraction` of the way from `start` to just before `end`."""
     span = epoch_micros(end) - epoch_micros(start)
-    return F.timestamp_micros(epoch_micros(start) + F.least(F.floor(fraction * span), F.lit(span - 1)))
+    elapsed = F.least(F.floor(fraction * span), F.lit(span - 1))
+    return F.timestamp_micros(epoch_micros(start) + elapsed)

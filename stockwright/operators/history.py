@@ -57,17 +57,16 @@ def direct_changes(edits: DataFrame, orders: DataFrame) -> DataFrame:
         .distinct()
         .join(orders.select("order_id", "status"), "order_id")
     )
-    return (
-        in_order(valid, ["order_id"], ["request_id"], no_larger_than=edits, last=previous("new_status"))
-        .select(
-            "request_id",
-            "order_id",
-            F.coalesce("last", "status").alias("old_status"),
-            "new_status",
-            F.col("requested_at").alias("changed_at"),
-        )
-        .where(F.col("old_status") != F.col("new_status"))
+    chained = in_order(
+        valid, ["order_id"], ["request_id"], no_larger_than=edits, last_edit=previous("new_status")
     )
+    return chained.select(
+        "request_id",
+        "order_id",
+        F.coalesce("last_edit", "status").alias("old_status"),
+        "new_status",
+        F.col("requested_at").alias("changed_at"),
+    ).where(F.col("old_status") != F.col("new_status"))
 
 
 def changed_orders(orders: DataFrame, changes: DataFrame) -> DataFrame:

@@ -123,7 +123,9 @@ def _with_status_before(checked: DataFrame, closed: DataFrame) -> DataFrame:
     )
     milestones = stack([_payments(checked), closed, deliveries]).groupBy("order_id").agg(*turns)
 
-    reached = (F.when(F.col(f"{status}_at") < F.col("request_id"), status) for status in _LATEST_FIRST)
+    reached = (
+        F.when(F.col(f"{status}_at") < F.col("request_id"), status) for status in _LATEST_FIRST
+    )
     out_of_order = refuse(
         (F.col("status_before") != F.col("new_status"))
         & ~statuses.is_allowed_change("status_before", "new_status"),

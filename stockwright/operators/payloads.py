@@ -63,7 +63,7 @@ def read_payloads(requests: DataFrame) -> DataFrame:
 
     line_no = F.col("faulty_line")
     line = F.get(typed, line_no - 1)
-    unreadable = typed.isNull() | F.array_contains(F.zip_with("written", typed, _is_unreadable), True)
+    unreadable = F.array_contains(F.zip_with("written", typed, _is_unreadable), True)
     faults = {
         "null_argument": (
             any_null("customer_id", "warehouse_id", "items_json"),
@@ -71,7 +71,7 @@ def read_payloads(requests: DataFrame) -> DataFrame:
         ),
         "not_array": (~is_array, F.lit("items must be a non-empty JSON array")),
         "bad_element": (
-            unreadable,
+            typed.isNull() | unreadable,
             F.lit('items must be objects with integer "product_id" and "quantity"'),
         ),
         "missing_field": (
@@ -80,7 +80,7 @@ def read_payloads(requests: DataFrame) -> DataFrame:
         ),
         "bad_quantity": (
             line_no > 0,
-            F.format_string("item %s: quantity must be positive, got %s", line_no, line["quantity"]),
+            F.format_string("item %s: quantity must be positive, got %s", line_no, line.quantity),
         ),
         "duplicate_product": (F.col("repeated").isNotNull(), repeated_product_message("repeated")),
     }

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from stockwright import errors
 from stockwright.functions.refusals import any_null, refuse
 from stockwright.operators import stock
-from stockwright.operators.ordered import in_order, running_sum
 from stockwright.operators.settlement import contested, settle
 from stockwright.sources.schemas import STOCK_KEY
 from stockwright.sources.scratch import materialize

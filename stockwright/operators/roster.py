@@ -21,4 +21,5 @@ class Roster:
     def repeat(self, rows: DataFrame) -> DataFrame:
         """Each row once for every row of the roster, such as a product for every warehouse."""
         indexes = F.sequence(F.lit(0), F.lit(max(self.size - 1, 0)))
-        return self.pick(rows.withColumn("_index", F.explode(indexes)), F.col("_index")).drop("_index")
+        copies = rows.withColumn("_index", F.explode(indexes))
+        return self.pick(copies, F.col("_index")).drop("_index")

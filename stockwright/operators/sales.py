@@ -16,7 +16,9 @@ from stockwright.sources.scratch import materialize
 _BLOCK_DAYS = (1, 8, 64, 512)
 
 
-def sold_lines(orders: DataFrame, order_items: DataFrame, *order_columns: Column | str) -> DataFrame:
+def sold_lines(
+    orders: DataFrame, order_items: DataFrame, *order_columns: Column | str
+) -> DataFrame:
     """All lines of paid, shipped or delivered orders, with the given columns of their order."""
     return order_items.join(orders.where(is_sold()).select("order_id", *order_columns), "order_id")
 
@@ -46,7 +48,12 @@ def top_sellers(sales: DataFrame, keys: Sequence[str], limit: int) -> DataFrame:
 
 
 def best_sellers(
-    orders: DataFrame, order_items: DataFrame, products: DataFrame, start: date, end: date, limit: int
+    orders: DataFrame,
+    order_items: DataFrame,
+    products: DataFrame,
+    start: date,
+    end: date,
+    limit: int,
 ) -> DataFrame:
     """The `limit` products with the most units sold on the UTC days `start` to `end`."""
     if start is None or end is None or limit is None:
@@ -58,21 +65,18 @@ def best_sellers(
     if limit < 1:
         raise errors.Refused(errors.INVALID_ARGUMENT, f"limit must be at least 1, got {limit}")
 
-    top = (
+    rank = F.row_number().over(Window.orderBy(*best_first())).alias("sales_rank")
+    # The second limit restores the order after the join, and bounds the rows that are ranked.
+    return (
         sold_lines(orders.where(on_days("created_at", start, end)), order_items)
         .groupBy("product_id")
         .agg(*sales_of_lines())
         .orderBy(*best_first())
         .limit(limit)
-        .withColumn("sales_rank", F.row_number().over(Window.orderBy(*best_first())))
-    )
-    # An outer join cannot broadcast its outer side, so the catalogue is narrowed first.
-    named = products.select("product_id", "sku", "name").join(top, "product_id", "left_semi")
-    return (
-        top.join(named, "product_id", "left")
-        .select("sales_rank", "product_id", "sku", "name", "units_sold", "revenue")
-        .orderBy("sales_rank")
+        .join(products.select("product_id", "sku", "name"), "product_id", "left")
+        .orderBy(*best_first())
         .limit(limit)
+        .select(rank, "product_id", "sku", "name", "units_sold", "revenue")
     )
 
 

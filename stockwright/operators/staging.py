@@ -96,7 +96,7 @@ def quarantined(checked: DataFrame, import_rows: DataFrame) -> DataFrame:
 
 
 def _read_products(import_rows: DataFrame, categories: DataFrame, as_of: datetime) -> DataFrame:
-    """Staged products with their category's id, their price in cents, and any fault in a value."""
+    """Staged products with their category's id, the price to the cent, and any faulty value."""
     price = F.col("price").try_cast(MONEY)
     refusal = F.coalesce(
         _missing_value("product"),
@@ -139,9 +139,10 @@ def check_products(
 def check_product_updates(
     import_rows: DataFrame, categories: DataFrame, as_of: datetime
 ) -> DataFrame:
-    """Staged products as a catalogue to merge: skus may be in use, and `is_active` may stay null."""
+    """Staged products as updates: a sku may be in use, and `is_active` may stay null."""
     refusal = F.coalesce("refusal", _unmatched("category_id", "category"))
-    return materialize(_read_products(import_rows, categories, as_of).withColumn("refusal", refusal))
+    rows = _read_products(import_rows, categories, as_of)
+    return materialize(rows.withColumn("refusal", refusal))
 
 
 def merge_products(products: DataFrame, updates: DataFrame) -> DataFrame:
@@ -160,11 +161,10 @@ def merge_products(products: DataFrame, updates: DataFrame) -> DataFrame:
     )
 
     (last_id,) = last_ids(products)
-    unknown = latest.join(products.select("sku").distinct(), "sku", "left_anti")
+    skus_in_use = products.select("sku").distinct()
+    unknown = latest.join(skus_in_use, "sku", "left_anti").select("sku", "staged.*")
     inserted = (
-        with_new_ids(
-            unknown.select("sku", "staged.*"), "product_id", last_id, ["row_id"], F.lit(True), latest
-        )
+        with_new_ids(unknown, "product_id", last_id, ["row_id"], F.lit(True), no_larger_than=latest)
         .fillna({"is_active": True})
         .withColumn("action", F.lit("inserted"))
     )

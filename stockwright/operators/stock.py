@@ -1,5 +1,6 @@
 """Looking up stock, the rules for taking it, and booking what was taken or given back."""
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -52,28 +53,24 @@ def with_stock(rows: DataFrame, stockroom: Stockroom) -> DataFrame:
     )
 
 
-def unknown_refusal() -> Column:
-    """For rows from `with_stock`: the product, or else the warehouse, does not exist."""
+def _product_then_warehouse(fails: Callable[[Column], Column], sqlstate: str, fault: str) -> Column:
     return F.coalesce(
         *(
-            refuse(
-                F.col(f"{noun}_active").isNull(),
-                errors.NOT_FOUND,
-                f"{noun} %s does not exist",
-                f"{noun}_id",
-            )
+            refuse(fails(F.col(f"{noun}_active")), sqlstate, f"{noun} %s {fault}", f"{noun}_id")
             for noun in ("product", "warehouse")
         )
     )
 
 
+def unknown_refusal() -> Column:
+    """For rows from `with_stock`: the product, or else the warehouse, does not exist."""
+    return _product_then_warehouse(F.isnull, errors.NOT_FOUND, "does not exist")
+
+
 def unsaleable_refusal() -> Column:
     """For rows from `with_stock`: either is unknown, or else either is inactive."""
-    inactive = (
-        refuse(~F.col(f"{noun}_active"), errors.NOT_ACTIVE, f"{noun} %s is not active", f"{noun}_id")
-        for noun in ("product", "warehouse")
-    )
-    return F.coalesce(unknown_refusal(), *inactive)
+    inactive = _product_then_warehouse(lambda active: ~active, errors.NOT_ACTIVE, "is not active")
+    return F.coalesce(unknown_refusal(), inactive)
 
 
 def shortage_refusal() -> Column:
@@ -159,7 +156,9 @@ def with_accepted(lines: DataFrame, refused: DataFrame) -> DataFrame:
     )
 
 
-def with_available_before(lines: DataFrame, turn: list[str], no_larger_than: DataFrame) -> DataFrame:
+def with_available_before(
+    lines: DataFrame, turn: list[str], no_larger_than: DataFrame
+) -> DataFrame:
     """Add what was `available_before` each line, once the earlier ones have `taken` theirs."""
     summed = in_order(
         lines, STOCK_KEY, turn, no_larger_than=no_larger_than, taken_so_far=running_sum("taken")

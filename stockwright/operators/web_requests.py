@@ -56,7 +56,7 @@ def read_web_requests(requests: DataFrame) -> DataFrame:
     typed = _with_arguments(requests.withColumn("route", route()))
     url = F.concat_ws("?", "url_path", "url_query")
     faults = F.coalesce(
-        *(F.when(on_route(*routes) & applies, message) for routes, applies, message in _shape_rules())
+        *(F.when(on_route(*routes) & fault, message) for routes, fault, message in _shape_rules())
     )
     error = (
         F.when(

@@ -40,7 +40,8 @@ def order_document(*leading: str) -> Column:
 def as_json_lines(responses: DataFrame) -> DataFrame:
     """One line of text per response: {"requestId":…,"status":…,"body":…}."""
     template = '{"requestId":%s,"status":%s,"body":%s}'
-    return responses.select(F.format_string(template, "request_id", "http_status", "body").alias("value"))
+    line = F.format_string(template, "request_id", "http_status", "body")
+    return responses.select(line.alias("value"))
 
 
 def classified_refusals(decisions: DataFrame) -> DataFrame:
@@ -111,9 +112,11 @@ def customer_order_responses(
     listed = sales.with_item_count(stored, order_items.join(stored, "order_id", "left_semi"))
     listed = listed.withColumn("request_id", F.lit(None).cast("long"))
     if created is not None:
-        listed = stack([listed, created.select(listed.columns).join(known, "customer_id", "left_semi")])
+        asked_for = created.join(known, "customer_id", "left_semi")
+        listed = stack([listed, asked_for.select(listed.columns)])
 
-    entry = F.struct("created_at", "order_id", "request_id", json_text(order_document()).alias("text"))
+    text = json_text(order_document()).alias("text")
+    entry = F.struct("created_at", "order_id", "request_id", text)
     listings = listed.groupBy("customer_id").agg(
         F.sort_array(F.collect_list(entry), asc=False).alias("entries")
     )
@@ -148,10 +151,11 @@ def rankings_for(
 ) -> DataFrame:
     """A stored table of each requested date range with its `ranking`, as long as a limit can be."""
     ranges = reports.where(is_valid()).select(DATE_RANGE).distinct()
-    top = sales.top_sellers(sales.sales_per_range(ranges, orders, order_items), DATE_RANGE, MAX_LIMIT)
+    sold = sales.sales_per_range(ranges, orders, order_items)
     place = F.struct("sales_rank", "product_id", "sku", "name", "units_sold", "revenue")
     return materialize(
-        top.join(products, "product_id", "left")
+        sales.top_sellers(sold, DATE_RANGE, MAX_LIMIT)
+        .join(products, "product_id", "left")
         .groupBy(DATE_RANGE)
         .agg(F.sort_array(F.collect_list(place)).alias("ranking"))
     )
@@ -194,7 +198,8 @@ def write_calls(requests: DataFrame) -> DataFrame:
 def write_responses(requests: DataFrame, decisions: DataFrame) -> DataFrame:
     """Responses to reservations and orders, given the decisions of order intake."""
     outcomes = decisions.select("request_id", "sqlstate", "message", "order_id", "remaining")
-    decided = _or_refused(requests.join(outcomes, "request_id", "left"), F.struct("sqlstate", "message"))
+    decided = requests.join(outcomes, "request_id", "left")
+    decided = _or_refused(decided, F.struct("sqlstate", "message"))
     line = F.get("items", 0)
     reservation = document(
         product_id=line["product_id"],

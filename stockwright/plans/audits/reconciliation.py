@@ -44,7 +44,8 @@ def reconcile_order_totals(
 
 def reconcile_reservations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find stock whose reserved units differ from open orders, and open demand without stock."""
-    inventory, orders, items = Store(spark, data_dir).read_all("inventory", "shop_orders", "order_items")
+    store = Store(spark, data_dir)
+    inventory, orders, items = store.read_all("inventory", "shop_orders", "order_items")
     reserved, demand = F.col("quantity_reserved"), F.col("open_quantity")
     problem = (
         F.when(reserved.isNull(), "no_inventory_row")
@@ -64,7 +65,8 @@ def reconcile_order_history(spark: SparkSession, data_dir: str) -> DataFrame:
     orders, history = Store(spark, data_dir).read_all("shop_orders", "order_status_history")
     is_creation = F.col("old_status").isNull()
     logs = history.groupBy("order_id").agg(
-        latest_row()["new_status"].alias("last_status"), F.count_if(is_creation).alias("creation_rows")
+        latest_row()["new_status"].alias("last_status"),
+        F.count_if(is_creation).alias("creation_rows"),
     )
     creations = (
         history.where(is_creation)
@@ -93,4 +95,5 @@ def customers_without_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the customers who have never ordered. A cancelled order is an order too."""
     customers, orders = Store(spark, data_dir).read_all("customers", "shop_orders")
     buyers = orders.select("customer_id").distinct()
-    return customers.join(buyers, "customer_id", "left_anti").select("customer_id", "email", "created_at")
+    idle = customers.join(buyers, "customer_id", "left_anti")
+    return idle.select("customer_id", "email", "created_at")

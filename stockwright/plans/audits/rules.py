@@ -39,10 +39,11 @@ def audit_required_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """
 
     def gap(missing: Column, column_name: str, line_no: Column) -> Column:
-        return F.when(missing, F.struct(F.lit(column_name).alias("column_name"), line_no.alias("line_no")))
+        place = F.struct(F.lit(column_name).alias("column_name"), line_no.alias("line_no"))
+        return F.when(missing, place)
 
     def gaps_of_line(line: Column, index: Column) -> Column:
-        return F.array(*(gap(line[name].isNull(), name, index + 1) for name in REQUIRED_LINE_FIELDS))
+        return F.array([gap(line[name].isNull(), name, index + 1) for name in REQUIRED_LINE_FIELDS])
 
     entity = F.col("entity")
     own_gaps = F.array(

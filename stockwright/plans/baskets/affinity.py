@@ -57,7 +57,7 @@ def product_basket_rank(
 def frequent_product_sets(
     spark: SparkSession, data_dir: str, min_orders: int = 10, max_size: int = 4
 ) -> DataFrame:
-    """Find sets of two to `max_size` products that share `min_orders` orders, as ideas for bundles."""
+    """Find candidates for bundles: two to `max_size` products that share `min_orders` orders."""
     return baskets.frequent_sets(_members(spark, data_dir), min_orders, max_size).select(
         F.concat_ws(",", "products").alias("product_ids"),
         F.size("products").alias("set_size"),

@@ -23,7 +23,7 @@ def reload_dataset(
 
     Categories and warehouses stay as they are. The other tables start empty, with ids from 1, and
     take products, customers, stock counts and orders in turn; open orders then reserve their
-    stock. Rejected rows go to `reload_quarantine`. Returns each table's row count and control total.
+    stock. Rejected rows go to `reload_quarantine`. Returns row counts and control totals.
     """
     store = Store(spark, data_dir, output_dir)
     rows, categories, warehouses = store.read_all("import_rows", "categories", "warehouses")
@@ -35,7 +35,9 @@ def reload_dataset(
     customers = staging.accepted(staged_customers).select(columns_of("customers"))
     staged_counts = staging.check_stock_counts(rows, products, warehouses, empty["inventory"])
     empty_book = OrderBook(*(empty[table] for table in OrderBook._fields))
-    staged_orders, book = staging.check_orders(rows, customers, warehouses, products, empty_book, as_of)
+    staged_orders, book = staging.check_orders(
+        rows, customers, warehouses, products, empty_book, as_of
+    )
     counted = staging.merge_counts(empty["inventory"], staging.accepted(staged_counts))
 
     checked = stack(
@@ -90,5 +92,11 @@ def generate_large_dataset(
     tables = Generator(spark, size, seed).tables(*store.read_all("categories", "warehouses"))
     store.publish({table: whole(frame) for table, frame in tables.items()})
     return tables["shop_orders"].select(
-        "order_id", "customer_id", "warehouse_id", "status", "created_at", "line_count", "total_amount"
+        "order_id",
+        "customer_id",
+        "warehouse_id",
+        "status",
+        "created_at",
+        "line_count",
+        "total_amount",
     )

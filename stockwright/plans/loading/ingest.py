@@ -15,7 +15,7 @@ from stockwright.operators import staging
 from stockwright.operators.stock import QUANTITIES, available
 from stockwright.plans.tables import new_orders, order_book
 from stockwright.sources.feeds import not_yet_in
-from stockwright.sources.schemas import STOCK_KEY
+from stockwright.sources.schemas import STOCK_KEY, columns_of
 from stockwright.sources.scratch import materialize
 from stockwright.sources.store import Change, Store, appended, whole
 
@@ -31,7 +31,8 @@ def ingest_products(
     rows = _waiting(store, "product")
     checked = staging.check_products(rows, *store.read_all("products", "categories"), as_of)
     changes = {"products": appended(staging.accepted(checked))}
-    return _load(store, "product", checked, changes, ["product_id", "category_id", "price", "is_active"])
+    logged = ["product_id", "category_id", "price", "is_active"]
+    return _load(store, "product", checked, changes, logged)
 
 
 def ingest_customers(
@@ -57,8 +58,9 @@ def ingest_orders(
     """
     store = Store(spark, data_dir, output_dir)
     lookups = store.read_all("customers", "warehouses", "products")
-    checked, rows = staging.check_orders(_waiting(store, "order"), *lookups, order_book(store), as_of)
-    return _load(store, "order", checked, new_orders(rows), store.read("shop_orders").columns)
+    rows = _waiting(store, "order")
+    checked, created = staging.check_orders(rows, *lookups, order_book(store), as_of)
+    return _load(store, "order", checked, new_orders(created), columns_of("shop_orders"))
 
 
 def merge_stock_counts(
@@ -72,9 +74,8 @@ def merge_stock_counts(
     rows, *tables, inventory = store.read_all("import_rows", "products", "warehouses", "inventory")
     checked = staging.check_stock_counts(rows, *tables, inventory)
     result = materialize(staging.merge_counts(inventory, staging.accepted(checked)))
-    store.publish(
-        {"inventory": whole(result), "stock_quarantine": whole(staging.quarantined(checked, rows))}
-    )
+    rejected = staging.quarantined(checked, rows)
+    store.publish({"inventory": whole(result), "stock_quarantine": whole(rejected)})
     return result.select(*STOCK_KEY, *QUANTITIES, available(), "action")
 
 
@@ -89,9 +90,8 @@ def upsert_products(
     rows, products, categories = store.read_all("import_rows", "products", "categories")
     checked = staging.check_product_updates(rows, categories, as_of)
     result = materialize(staging.merge_products(products, staging.accepted(checked)))
-    store.publish(
-        {"products": whole(result), "catalogue_quarantine": whole(staging.quarantined(checked, rows))}
-    )
+    rejected = staging.quarantined(checked, rows)
+    store.publish({"products": whole(result), "catalogue_quarantine": whole(rejected)})
     return result.select("product_id", "sku", "category_id", "name", "price", "is_active", "action")
 
 

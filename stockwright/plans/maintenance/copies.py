@@ -49,7 +49,8 @@ def append_orders_by_date(spark: SparkSession, store_dir: str, orders: DataFrame
 
 def read_orders_by_date(spark: SparkSession, store_dir: str, first: date, last: date) -> DataFrame:
     """The copy's orders of a range of UTC days. Other months and row groups are skipped."""
-    return layout.between_days(Store(spark, store_dir).read(ORDERS_BY_DATE), "created_at", first, last)
+    copy = Store(spark, store_dir).read(ORDERS_BY_DATE)
+    return layout.between_days(copy, "created_at", first, last)
 
 
 def cluster_orders_by_customer(
@@ -68,8 +69,9 @@ def cluster_orders_by_customer(
     # Spark cuts each customer to a page in every task before the shuffle.
     rank = F.row_number().over(Window.partitionBy("customer_id").orderBy(*sales.newest_first()))
     counts = copy.groupBy("customer_id").agg(F.count("*").alias("customer_order_count"))
+    listed = ["order_id", "status", "total_amount", "created_at"]
     return (
-        copy.select("customer_id", rank.alias("order_rank"), "order_id", "status", "total_amount", "created_at")
+        copy.select("customer_id", rank.alias("order_rank"), *listed)
         .where(F.col("order_rank") <= page_size)
         .join(counts, "customer_id")
     )

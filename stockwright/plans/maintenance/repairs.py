@@ -21,7 +21,8 @@ def rebuild_reservations(
     Demand without an inventory row creates none. Returns the whole new inventory.
     """
     store = Store(spark, data_dir, output_dir)
-    rebuilt = materialize(reserve_open_demand(*store.read_all("inventory", "shop_orders", "order_items")))
+    inventory, orders, items = store.read_all("inventory", "shop_orders", "order_items")
+    rebuilt = materialize(reserve_open_demand(inventory, orders, items))
     store.publish({"inventory": whole(rebuilt)})
     return rebuilt.select(*STOCK_KEY, *QUANTITIES, available(), "changed")
 
@@ -82,7 +83,8 @@ def derive_line_totals(
     total = F.col("line_total")
     lines = store.read("order_items").withColumn("line_total", line_total().try_cast(MONEY))
     too_large = lines.where(total.isNull()).withColumn("sqlstate", F.lit(errors.OUT_OF_RANGE))
-    tables = {"priced_order_items": lines.where(total.isNotNull()), "line_total_quarantine": too_large}
+    priced = lines.where(total.isNotNull())
+    tables = {"priced_order_items": priced, "line_total_quarantine": too_large}
     store.publish({table: whole(rows) for table, rows in tables.items()})
     return stack(store.read_all(*tables)).select("order_item_id", "order_id", total, "sqlstate")
 
@@ -90,7 +92,7 @@ def derive_line_totals(
 def merge_duplicate_customers(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Merge accounts whose emails differ only in case into the oldest id, moving their orders.
+    """Merge accounts whose emails differ only in case into the smallest id, moving their orders.
 
     Returns the removed accounts, each with its survivor and what was moved.
     """
@@ -108,12 +110,9 @@ def merge_duplicate_customers(
         .select("customer_id", "survivor_id")
     )
     moved = orders.join(removed, "customer_id")
-    store.publish(
-        {
-            "customers": whole(customers.join(removed, "customer_id", "left_anti")),
-            "shop_orders": merged(moved.withColumn("customer_id", F.col("survivor_id")), ["order_id"]),
-        }
-    )
+    survivors = customers.join(removed, "customer_id", "left_anti")
+    reassigned = moved.withColumn("customer_id", F.col("survivor_id"))
+    store.publish({"customers": whole(survivors), "shop_orders": merged(reassigned, ["order_id"])})
     totals = moved.groupBy("customer_id").agg(
         F.count("*").alias("moved_orders"), F.sum("total_amount").alias("moved_amount")
     )

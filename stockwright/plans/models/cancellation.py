@@ -38,7 +38,8 @@ def predict_order_cancellation(
     orders by their total alone.
     """
     store = Store(spark, data_dir, output_dir)
-    examples = materialize(_examples(*store.read_all("shop_orders", "order_items", "customers"), cutoff))
+    orders, items, customers = store.read_all("shop_orders", "order_items", "customers")
+    examples = materialize(_examples(orders, items, customers, cutoff))
     is_past = F.col("label").isNotNull()
     overall_rate = examples.agg(F.avg("label")).first()[0]
     if overall_rate in (None, 0, 1):
@@ -60,7 +61,7 @@ def predict_order_cancellation(
 
 
 def area_under_roc(rows: DataFrame, outcome: str, scores: list[str]) -> DataFrame:
-    """One row with the exact area for each score column. Ties count half, null outcomes not at all."""
+    """One row with each score column's exact area. Ties count half, null outcomes not at all."""
     histogram = materialize(
         rows.unpivot(outcome, scores, "ranking", "score")
         .groupBy("ranking", "score")
@@ -70,20 +71,26 @@ def area_under_roc(rows: DataFrame, outcome: str, scores: list[str]) -> DataFram
     wins = F.sum(F.col("hits") * (F.col("misses_so_far") - F.col("misses") / 2))
     area = F.try_divide(wins, F.sum("hits").cast("double") * F.sum("misses"))
     areas = ranked.groupBy("ranking").agg(area.alias("area"))
-    return areas.agg(*(F.max(F.when(F.col("ranking") == name, F.col("area"))).alias(name) for name in scores))
+    return areas.agg(
+        *(F.max(F.when(F.col("ranking") == name, F.col("area"))).alias(name) for name in scores)
+    )
 
 
-def _examples(orders: DataFrame, items: DataFrame, customers: DataFrame, cutoff: datetime) -> DataFrame:
+def _examples(
+    orders: DataFrame, items: DataFrame, customers: DataFrame, cutoff: datetime
+) -> DataFrame:
     """The orders to learn from, which alone have a `label`, and the orders to score."""
     status = F.col("status")
     was_cancelled = F.when(status.isin(CANCELLED, DELIVERED), status == CANCELLED)
     is_past = F.col("created_at") < instant(cutoff)
     seconds = F.unix_seconds("created_at")
-    account_days = F.greatest((seconds - F.unix_seconds("signed_up_at")) / SECONDS_PER_DAY, F.lit(0))
+    account_days = F.greatest(seconds - F.unix_seconds("signed_up_at"), F.lit(0)) / SECONDS_PER_DAY
+    sign_ups = customers.select("customer_id", F.col("created_at").alias("signed_up_at"))
+    fold = F.when(is_past, F.pmod(F.xxhash64("order_id"), F.lit(_FOLDS))).otherwise(_FOLDS)
     return (
         orders.where(~is_past | was_cancelled.isNotNull())
         .join(items.groupBy("order_id").agg(F.count("*").alias("line_count")), "order_id", "left")
-        .join(customers.select("customer_id", F.col("created_at").alias("signed_up_at")), "customer_id", "left")
+        .join(sign_ups, "customer_id", "left")
         .select(
             "order_id",
             "customer_id",
@@ -91,7 +98,7 @@ def _examples(orders: DataFrame, items: DataFrame, customers: DataFrame, cutoff:
             "total_amount",
             was_cancelled.alias("was_cancelled"),
             F.when(is_past, was_cancelled.cast("double")).alias("label"),
-            F.when(is_past, F.pmod(F.xxhash64("order_id"), F.lit(_FOLDS))).otherwise(_FOLDS).alias("fold"),
+            fold.alias("fold"),
             F.pmod(floor_div(seconds, 3600), F.lit(24)).alias("hour"),
             F.log1p(F.greatest(F.col("total_amount").cast("double"), F.lit(0))).alias("log_total"),
             F.log1p(F.coalesce("line_count", F.lit(0))).alias("log_lines"),
@@ -127,5 +134,6 @@ def _fitted_probability(training: DataFrame) -> Column:
     features = [*_MEASURES, *(f"{group}_odds" for group in _GROUPS)]
     vectors = VectorAssembler(inputCols=features, outputCol="features").transform(training)
     model = LogisticRegression(regParam=0.001, maxIter=30, tol=1e-4).fit(vectors)
-    terms = (F.col(name) * float(weight) for name, weight in zip(features, model.coefficients.toArray()))
+    weights = model.coefficients.toArray().tolist()
+    terms = (F.col(name) * weight for name, weight in zip(features, weights))
     return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))

@@ -63,7 +63,8 @@ def _series(
     in_view = (created_at >= instant(cutoff - timedelta(days * periods))) & (
         created_at < instant(cutoff + timedelta(days))
     )
-    periods_ago = -floor_div(F.unix_micros(created_at) - epoch_micros(cutoff), days * MICROS_PER_DAY)
+    since_cutoff = F.unix_micros(created_at) - epoch_micros(cutoff)
+    periods_ago = -floor_div(since_cutoff, days * MICROS_PER_DAY)
     lines = materialize(
         sold_lines(orders.where(in_view), items, periods_ago.alias("ago")).select(
             "product_id", "ago", "quantity"
@@ -83,8 +84,8 @@ def _series(
 def _level(target: int, decay: float) -> Column:
     """The smoothed units of the periods before the one that lies `target` periods ago."""
     weights = [decay**age for age in range(_MEMORY)]
-    terms = (f"past_{target + 1 + age} * {weight / sum(weights)}D" for age, weight in enumerate(weights))
-    return F.expr(" + ".join(terms))
+    shares = enumerate((weight / sum(weights) for weight in weights), start=target + 1)
+    return F.expr(" + ".join(f"past_{period} * {share}D" for period, share in shares))
 
 
 def _forecast(level: Column, scale: float, offset: float) -> Column:

@@ -12,6 +12,7 @@ logger = logging.getLogger(__name__)
 
 def report_quality(store: Store, table: str, metric: str, figures: DataFrame) -> None:
     """Publish and log one row of figures: the `model`'s and the `baseline`'s."""
-    store.publish({table: whole(figures.select(F.lit(metric).alias("metric"), "model", "baseline"))})
+    report = figures.select(F.lit(metric).alias("metric"), "model", "baseline")
+    store.publish({table: whole(report)})
     row = store.read(table).first()
     logger.info("%s, %s: model %s, baseline %s", table, metric, row.model, row.baseline)

@@ -20,6 +20,7 @@ from stockwright.sources.store import Store
 PURCHASE = ["customer_id", "product_id"]
 # Everyone's taste starts out as the general one, with the weight of this many purchases.
 _PRIOR_PURCHASES = 3.0
+_PLACES_PER_PAGE = 100_000
 
 
 def recommend_products(
@@ -40,7 +41,7 @@ def recommend_products(
         "shop_orders", "order_items", "customers", "products"
     )
     is_past = F.col("created_at") < instant(cutoff)
-    bought = materialize(sold_lines(orders.where(is_past), items, "customer_id").select(PURCHASE).distinct())
+    bought = materialize(_purchases(orders.where(is_past), items))
     charts = _charts(bought, products)
     tastes = materialize(
         bought.join(products.select("product_id", "category_id"), "product_id", "left")
@@ -51,21 +52,27 @@ def recommend_products(
     candidates = materialize(_candidates(tastes, charts, count).join(bought, PURCHASE, "left_anti"))
     suggestions = materialize(_best(candidates, F.desc("score"), count))
 
-    later = sold_lines(orders.where(~is_past), items, "customer_id").select(PURCHASE).distinct()
-    popular = _best(candidates, F.col("overall_rank"), count)
-    hits = stack([suggestions.withColumn("model", F.col("customer_id")), popular.withColumn("baseline", F.col("customer_id"))])
-    figures = hits.join(later, PURCHASE, "left_semi").agg(
-        *(F.count_distinct(name).alias(name) for name in ("model", "baseline"))
+    lists = {"model": suggestions, "baseline": _best(candidates, F.col("overall_rank"), count)}
+    figures = (
+        stack(rows.withColumn(name, F.col("customer_id")) for name, rows in lists.items())
+        .join(_purchases(orders.where(~is_past), items), PURCHASE, "left_semi")
+        .agg(*(F.count_distinct(name).alias(name) for name in lists))
     )
     report_quality(store, "recommendation_quality", "customers who bought a suggestion", figures)
     return suggestions
 
 
+def _purchases(orders: DataFrame, items: DataFrame) -> DataFrame:
+    return sold_lines(orders, items, "customer_id").select(PURCHASE).distinct()
+
+
 def _charts(bought: DataFrame, products: DataFrame) -> DataFrame:
     """Each active product's rank and share of buyers, overall and within its category."""
     buyers = bought.groupBy("product_id").agg(F.count("*").alias("buyers"))
-    active = products.where("is_active").join(buyers, "product_id", "left").select(
-        "product_id", "category_id", F.coalesce("buyers", F.lit(0)).alias("buyers")
+    active = (
+        products.where("is_active")
+        .join(buyers, "product_id", "left")
+        .select("product_id", "category_id", F.coalesce("buyers", F.lit(0)).alias("buyers"))
     )
     most_bought = [-F.col("buyers"), "product_id"]
     for chart, keys in [("overall", []), ("category", ["category_id"])]:
@@ -87,14 +94,21 @@ def _candidates(tastes: DataFrame, charts: DataFrame, count: int) -> DataFrame:
     """
 
     def head_of(chart: str, rows: DataFrame, *keys: str) -> DataFrame:
-        places = F.explode(F.sequence(F.lit(1), F.col("purchases") + count)).alias(f"{chart}_rank")
-        return rows.select("customer_id", *keys, places).join(charts, [*keys, f"{chart}_rank"])
+        # Places are listed a page at a time, so a customer who has bought it all is spread out.
+        last, page = F.col("purchases") + count, F.col("page")
+        pages = F.sequence(F.lit(1), last, F.lit(_PLACES_PER_PAGE))
+        places = F.sequence(page, F.least(page + _PLACES_PER_PAGE - 1, last))
+        return (
+            rows.withColumn("page", F.explode(pages))
+            .repartition("customer_id", "page")
+            .select("customer_id", *keys, F.explode(places).alias(f"{chart}_rank"))
+            .join(charts, [*keys, f"{chart}_rank"])
+        )
 
     totals = tastes.groupBy("customer_id").agg(F.sum("purchases").alias("purchases"))
     heads = stack([head_of("overall", totals), head_of("category", tastes, "category_id")])
-    score = F.coalesce("purchases", F.lit(0)) * F.col("category_share") + _PRIOR_PURCHASES * F.col(
-        "overall_share"
-    )
+    own_taste = F.coalesce("purchases", F.lit(0)) * F.col("category_share")
+    score = own_taste + _PRIOR_PURCHASES * F.col("overall_share")
     return (
         heads.join(tastes, ["customer_id", "category_id"], "left")
         .select(*PURCHASE, "overall_rank", score.alias("score"))

@@ -25,10 +25,9 @@ def segment_customers(
     """
     customers, orders = Store(spark, data_dir).read_all("customers", "shop_orders")
     recency = F.datediff(utc_date(instant(as_of)), utc_date("last_order_at"))
-    buyers = materialize(
-        purchase_totals(customers, orders).withColumn("recency_days", recency).select("customer_id", *_TRAITS)
-    )
-    logs = {f"_{name}": F.log1p(F.greatest(F.col(name).cast("double"), F.lit(0))) for name in _TRAITS}
+    totals = purchase_totals(customers, orders).withColumn("recency_days", recency)
+    buyers = materialize(totals.select("customer_id", *_TRAITS))
+    logs = {f"scaled_{name}": F.log1p(F.greatest(name, F.lit(0))) for name in _TRAITS}
     moments = buyers.agg(*(F.array(F.avg(log), F.stddev_pop(log)) for log in logs.values())).first()
     scaled = {
         name: (log - mean) / deviation
@@ -41,5 +40,5 @@ def segment_customers(
     points = VectorAssembler(inputCols=list(scaled), outputCol="features").transform(
         buyers.withColumns(scaled)
     )
-    model = KMeans(k=segments, seed=seed, maxIter=100, tol=0.01, predictionCol="segment").fit(points)
-    return model.transform(points).select(*buyers.columns, "segment")
+    k_means = KMeans(k=segments, seed=seed, maxIter=100, tol=0.01, predictionCol="segment")
+    return k_means.fit(points).transform(points).select(*buyers.columns, "segment")

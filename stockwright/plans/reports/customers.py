@@ -25,9 +25,8 @@ def customer_orders(
     For one customer the rows are also sorted, and a null or unknown id raises `Refused`. A
     customer without orders has no rows.
     """
-    customers, orders, items = Store(spark, data_dir).read_all(
-        "customers", "shop_orders", "order_items"
-    )
+    store = Store(spark, data_dir)
+    customers, orders, items = store.read_all("customers", "shop_orders", "order_items")
     if customer_id is ...:
         return _listing(orders.join(customers, "customer_id", "left_semi"), items, orders)
 
@@ -45,7 +44,13 @@ def _listing(orders: DataFrame, items: DataFrame, stored: DataFrame) -> DataFram
         orders, ["customer_id"], sales.newest_first(), no_larger_than=stored, order_rank=position()
     )
     return sales.with_item_count(ranked, items).select(
-        "customer_id", "order_rank", "order_id", "status", "total_amount", "item_count", "created_at"
+        "customer_id",
+        "order_rank",
+        "order_id",
+        "status",
+        "total_amount",
+        "item_count",
+        "created_at",
     )
 
 

@@ -22,19 +22,17 @@ def approx_distinct_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
     Each category and month gets one HyperLogLog sketch, and the cumulative figure merges the
     sketches of all months up to it, so no customer id is shuffled for the count.
     """
-    orders, items, products = Store(spark, data_dir).read_all("shop_orders", "order_items", "products")
-    so_far = Window.partitionBy("category_id").orderBy("sales_month")
+    store = Store(spark, data_dir)
+    orders, items, products = store.read_all("shop_orders", "order_items", "products")
+    months_so_far = Window.partitionBy("category_id").orderBy("sales_month")
+    buyers_to_date = F.hll_union_agg("buyers").over(months_so_far)
     return (
         sold_lines(orders, items, "customer_id", utc_month("created_at").alias("sales_month"))
         .join(products.select("product_id", "category_id"), "product_id")
         .groupBy("category_id", "sales_month")
         .agg(F.count("*").alias("line_count"), distinct_sketch("customer_id").alias("buyers"))
-        .withColumns(
-            {
-                "buyers_estimate": F.hll_sketch_estimate("buyers"),
-                "buyers_to_date_estimate": F.hll_sketch_estimate(F.hll_union_agg("buyers").over(so_far)),
-            }
-        )
+        .withColumn("buyers_estimate", F.hll_sketch_estimate("buyers"))
+        .withColumn("buyers_to_date_estimate", F.hll_sketch_estimate(buyers_to_date))
         .drop("buyers")
     )
 
@@ -45,7 +43,9 @@ def approx_order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFram
     Every estimate is the total of a real order.
     """
     orders = Store(spark, data_dir).read("shop_orders")
-    in_cents = F.percentile_approx(cents("total_amount"), list(_QUANTILES.values()), _QUANTILE_ACCURACY)
+    in_cents = F.percentile_approx(
+        cents("total_amount"), list(_QUANTILES.values()), _QUANTILE_ACCURACY
+    )
     amounts = (
         (F.col("cents")[index].cast("decimal(14,0)") / 100).cast(MONEY).alias(name)
         for index, name in enumerate(_QUANTILES)

@@ -41,11 +41,12 @@ def status_snapshot_diff(
     An order that changed and changed back is not listed.
     """
     history = Store(spark, data_dir).read(HISTORY)
+    old_status = latest_row(F.col("changed_at") < instant(earlier))["new_status"]
     return (
         history.where(F.col("changed_at") < instant(later))
         .groupBy("order_id")
-        .agg(latest_row(F.col("changed_at") < instant(earlier)).alias("old"), latest_row().alias("new"))
-        .select("order_id", F.col("old.new_status").alias("old_status"), "new.new_status", "new.changed_at")
+        .agg(old_status.alias("old_status"), latest_row().alias("last"))
+        .select("order_id", "old_status", "last.new_status", "last.changed_at")
         .where(~F.equal_null("old_status", "new_status"))
     )
 
@@ -58,13 +59,14 @@ def time_in_status(spark: SparkSession, data_dir: str) -> DataFrame:
     history, orders = Store(spark, data_dir).read_all(HISTORY, "shop_orders")
     arrivals = with_status_before(history).where(~F.equal_null("status_before", "new_status"))
     micros = F.unix_micros("left_at") - F.unix_micros("changed_at")
+    chained = in_order(
+        arrivals, ["order_id"], CHRONOLOGY, no_larger_than=history, left_at=following("changed_at")
+    )
     stays = (
-        in_order(
-            arrivals, ["order_id"], CHRONOLOGY, no_larger_than=history, left_at=following("changed_at")
-        )
-        .where(F.col("left_at").isNotNull())
+        chained.where(F.col("left_at").isNotNull())
         .join(orders.select("order_id", "warehouse_id"), "order_id")
-        .withColumns({"status": F.col("new_status"), "seconds": floor_div(micros, MICROS_PER_SECOND)})
+        .withColumnRenamed("new_status", "status")
+        .withColumn("seconds", floor_div(micros, MICROS_PER_SECOND))
     )
     percentiles = {"median_seconds": (1, 2), "p90_seconds": (9, 10), "max_seconds": (1, 1)}
     return values_at(stays, ["warehouse_id", "status"], "seconds", **percentiles).select(
@@ -119,10 +121,12 @@ def daily_order_backlog(
     Each history row moves its order out of the status of the row before and into its own. The
     moves are summed per day and then accumulated, so no order is ever repeated per day.
     """
-    history, orders, warehouses = Store(spark, data_dir).read_all(HISTORY, "shop_orders", "warehouses")
+    store = Store(spark, data_dir)
+    history, orders, warehouses = store.read_all(HISTORY, "shop_orders", "warehouses")
 
     def entered(*wanted: str) -> Column:
-        return status_in("new_status", wanted).cast("int") - status_in("status_before", wanted).cast("int")
+        is_in, was_in = status_in("new_status", wanted), status_in("status_before", wanted)
+        return is_in.cast("int") - was_in.cast("int")
 
     moves = {
         "pending_orders": entered(PENDING),

@@ -43,7 +43,8 @@ def sales_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     A dimension that is summed over is null. An order that spans categories counts once in their
     subtotal. Lines of unknown products are left out.
     """
-    orders, items, products = Store(spark, data_dir).read_all("shop_orders", "order_items", "products")
+    store = Store(spark, data_dir)
+    orders, items, products = store.read_all("shop_orders", "order_items", "products")
     month = utc_month("created_at").alias("sales_month")
     lines = items.join(products.select("product_id", "category_id"), "product_id")
 
@@ -68,7 +69,8 @@ def monthly_category_best_sellers(spark: SparkSession, data_dir: str, limit: int
 
     `previous_rank` may lie beyond the limit, and is null if the product did not sell that month.
     """
-    orders, items, products = Store(spark, data_dir).read_all("shop_orders", "order_items", "products")
+    store = Store(spark, data_dir)
+    orders, items, products = store.read_all("shop_orders", "order_items", "products")
     monthly = materialize(
         sales.sold_lines(orders, items, utc_month("created_at").alias("sales_month"))
         .groupBy("sales_month", "product_id")
@@ -98,7 +100,8 @@ def product_abc_classes(
     A product is in class A while those before it hold less than `a_percent` of all positive
     revenue, then in B up to `b_percent`. The rest, and all that earned nothing, are in C.
     """
-    orders, items, products = Store(spark, data_dir).read_all("shop_orders", "order_items", "products")
+    store = Store(spark, data_dir)
+    orders, items, products = store.read_all("shop_orders", "order_items", "products")
     earned = sales.sold_lines(orders, items).groupBy("product_id").agg(*sales.sales_of_lines())
     revenues = products.join(earned, "product_id", "left").select(
         "product_id", money_or_zero("revenue").alias("revenue")
@@ -135,9 +138,11 @@ def price_history(spark: SparkSession, data_dir: str) -> DataFrame:
     A period is a run of consecutive lines with one price, in orders of any status. It is valid
     until the next period starts.
     """
-    orders, items, products = Store(spark, data_dir).read_all("shop_orders", "order_items", "products")
+    store = Store(spark, data_dir)
+    orders, items, products = store.read_all("shop_orders", "order_items", "products")
+    dated = items.join(orders, "order_id")
     lines = in_order(
-        items.join(orders, "order_id").select("product_id", "created_at", "order_item_id", "unit_price"),
+        dated.select("product_id", "created_at", "order_item_id", "unit_price"),
         ["product_id"],
         ["created_at", "order_item_id"],
         no_larger_than=items,

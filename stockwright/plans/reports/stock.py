@@ -95,7 +95,8 @@ def inventory_valuation(
 
     Stock is idle if its warehouse has not sold the product for `idle_days`.
     """
-    inventory, products, orders, items = Store(spark, data_dir).read_all(
+    store = Store(spark, data_dir)
+    inventory, products, orders, items = store.read_all(
         "inventory", "products", "shop_orders", "order_items"
     )
     recent = orders.where(F.col("created_at") >= instant(as_of - timedelta(idle_days)))
@@ -137,10 +138,10 @@ def assortment_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
             F.min_by("warehouse_id", F.struct(-available, "warehouse_id")).alias("best_source_id"),
         )
     )
-    assortment = products.where("is_active").select("product_id").join(sources, "product_id", "left")
+    assortment = products.where("is_active").select("product_id")
     return (
         Roster(warehouses.where("is_active").select("warehouse_id"))
-        .repeat(assortment)
+        .repeat(assortment.join(sources, "product_id", "left"))
         .join(shelves, STOCK_KEY, "left")
         .where(available.isNull() | (available <= 0))
         .select(
@@ -157,14 +158,15 @@ def alternative_warehouses(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Orders do not compete here: each is compared with the stored stock on its own.
     """
-    orders, items, inventory, warehouses = Store(spark, data_dir).read_all(
+    store = Store(spark, data_dir)
+    orders, items, inventory, warehouses = store.read_all(
         "shop_orders", "order_items", "inventory", "warehouses"
     )
     open_orders = orders.where(is_open()).select("order_id", "warehouse_id")
     needs = sales.units_per_product(items.join(open_orders, "order_id"), "warehouse_id")
-    offers = _in_active_warehouses(inventory, warehouses).withColumnRenamed("warehouse_id", "other_id")
+    offers = _in_active_warehouses(inventory, warehouses)
     covered = (
-        needs.join(offers, "product_id")
+        needs.join(offers.withColumnRenamed("warehouse_id", "other_id"), "product_id")
         .where(F.col("other_id") != F.col("warehouse_id"))
         .where(F.col("quantity_available") >= F.col("units"))
         .groupBy("order_id", "other_id")

@@ -1,24 +1,19 @@
-"""Serving order requests, alone or in one sequence with reservations and status changes."""
+"""Serving order requests whose lines come as JSON."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockwright import errors
 from stockwright.functions.money import MONEY, line_total
-from stockwright.operators import history, lifecycle, order_intake
-from stockwright.operators.joins import stack
-from stockwright.operators.mixed import decide_together
+from stockwright.operators import order_intake
 from stockwright.operators.payloads import read_payloads
-from stockwright.operators.reservations import reserved_units
 from stockwright.operators.web_responses import classified_refusals
-from stockwright.plans.tables import intake_changes, order_book, stock_changes, stockroom, take_in
+from stockwright.plans.tables import intake_changes, take_in
 from stockwright.sources.feeds import not_yet_in, of_kind
-from stockwright.sources.schemas import columns_of
 from stockwright.sources.scratch import materialize
-from stockwright.sources.store import Change, Store, appended, merged, whole
+from stockwright.sources.store import Change, Store, appended, whole
 
 DECISIONS = "order_decisions"
-MIXED_DECISIONS = "request_decisions"
 
 
 def validate_order_payloads(
@@ -29,11 +24,11 @@ def validate_order_payloads(
     Faulty requests are published whole as `order_payload_quarantine`.
     """
     store = Store(spark, data_dir, output_dir)
-    checked = materialize(read_payloads(of_kind(store.read("stock_requests"), "order")).drop("items"))
+    requests = of_kind(store.read("stock_requests"), "order")
+    checked = materialize(read_payloads(requests).drop("items"))
     faulty = checked.where(F.col("problem").isNotNull())
-    store.publish(
-        {"order_payload_quarantine": whole(faulty.withColumn("sqlstate", F.lit(errors.INVALID_ARGUMENT)))}
-    )
+    faulty = faulty.withColumn("sqlstate", F.lit(errors.INVALID_ARGUMENT))
+    store.publish({"order_payload_quarantine": whole(faulty)})
     return checked.select("request_id", "problem", "line_no", "product_id")
 
 
@@ -85,57 +80,3 @@ def created_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
         line_total().cast(MONEY).alias("line_total"),
         "available_after",
     )
-
-
-def replay_mixed_requests(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
-    """Serve reservations, orders and status changes in one sequence, against one shared stock.
-
-    Stock that a cancellation frees goes to later requests. All tables are published together with
-    the decisions, and a request that has one is not served again. Returns every decision so far.
-    """
-    store = Store(spark, data_dir, output_dir)
-    book = order_book(store)
-    feeds = [store.read("stock_requests"), store.read("status_requests").withColumn("kind", F.lit("status"))]
-    stock_requests, status_requests = (
-        not_yet_in(store, MIXED_DECISIONS, feed, ["request_id", "kind"]) for feed in feeds
-    )
-    calls = [
-        order_intake.order_calls(of_kind(stock_requests, "order")),
-        order_intake.reservation_calls(of_kind(stock_requests, "reserve")),
-    ]
-    intake, updates = decide_together(
-        stack(calls), status_requests.distinct(), store.read("customers"), stockroom(store), book
-    )
-
-    created = intake.new_rows
-    creations = created.order_status_history.drop("history_id").join(
-        created.shop_orders.select("order_id", "request_id"), "order_id"
-    )
-    new_history = materialize(
-        history.with_history_ids(
-            stack([creations, lifecycle.real_changes(updates.decisions)]),
-            book.order_status_history,
-            ["request_id", "order_id"],
-            no_larger_than=stack([intake.decisions, updates.decisions]),
-        )
-    )
-    orders = [
-        history.changed_orders(book.shop_orders, new_history),
-        created.shop_orders.select(columns_of("shop_orders")),
-    ]
-    kind = F.when(F.col("is_order"), "order").when(~F.col("is_order"), "reserve").otherwise("status")
-    decisions = stack([intake.decisions, updates.decisions]).select(
-        kind.alias("kind"), "request_id", F.col("sqlstate").isNull().alias("ok"), "sqlstate", "message"
-    )
-    store.publish(
-        stock_changes(store, stack([reserved_units(intake.lines), updates.movements]))
-        | {
-            "shop_orders": merged(stack(orders), ["order_id"]),
-            "order_items": appended(created.order_items),
-            "order_status_history": appended(new_history),
-            MIXED_DECISIONS: appended(decisions),
-        }
-    )
-    return store.read(MIXED_DECISIONS).drop("message")

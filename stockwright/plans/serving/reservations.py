@@ -70,7 +70,7 @@ def unmet_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     With `restock_units` more available at the start, the pair would have served every request.
     """
     ok, quantity = F.col("ok"), F.col("quantity")
-    refused_units = F.col("refused_units")
+    wanted_units = F.col("granted_units") + F.col("refused_units")
     return (
         _dry_run(Store(spark, data_dir))
         .where(ok | (F.col("sqlstate") == errors.INSUFFICIENT_STOCK))
@@ -82,11 +82,7 @@ def unmet_demand(spark: SparkSession, data_dir: str) -> DataFrame:
             F.min(F.when(~ok, F.col("request_id"))).alias("first_refused_id"),
         )
         .where(F.col("refused_requests") > 0)
-        .withColumns(
-            {
-                "lost_revenue": (refused_units * F.col("price")).cast(MONEY_SUM),
-                "restock_units": F.col("granted_units") + refused_units - F.col("available_at_start"),
-            }
-        )
+        .withColumn("lost_revenue", (F.col("refused_units") * F.col("price")).cast(MONEY_SUM))
+        .withColumn("restock_units", wanted_units - F.col("available_at_start"))
         .drop("price", "available_at_start")
     )

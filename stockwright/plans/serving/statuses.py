@@ -44,7 +44,9 @@ def serve_statuses(store: Store, status_requests: DataFrame) -> dict[str, Change
 
 
 def status_results(store: Store) -> DataFrame:
-    return store.read(DECISIONS).select("request_id", "order_id", "outcome", "sqlstate", "previous_status")
+    return store.read(DECISIONS).select(
+        "request_id", "order_id", "outcome", "sqlstate", "previous_status"
+    )
 
 
 def _decide(store: Store, requests: DataFrame) -> lifecycle.StatusUpdates:
@@ -53,7 +55,7 @@ def _decide(store: Store, requests: DataFrame) -> lifecycle.StatusUpdates:
 
 
 def inventory_after_status_updates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Preview the whole inventory after all status requests, with the units released and shipped."""
+    """Preview the inventory after all status requests, with the units released and shipped."""
     store = Store(spark, data_dir)
     movements = _decide(store, store.read("status_requests")).movements
     return stock.moved_stock(store.read("inventory"), movements, "left").select(
@@ -76,10 +78,13 @@ def record_direct_status_changes(
     run has applied are skipped.
     """
     store = Store(spark, data_dir, output_dir)
-    feed, orders, recorded = store.read_all("status_requests", "shop_orders", "order_status_history")
+    feed, orders, recorded = store.read_all(
+        "status_requests", "shop_orders", "order_status_history"
+    )
     edits = not_yet_in(store, APPLIED_EDITS, feed)
+    changes = history.direct_changes(edits, orders)
     changes = materialize(
-        history.with_history_ids(history.direct_changes(edits, orders), recorded, ["request_id"], feed)
+        history.with_history_ids(changes, recorded, ["request_id"], no_larger_than=feed)
     )
     applied = {APPLIED_EDITS: appended(edits.select("request_id").distinct())}
     store.publish(status_changes(store, changes) | applied)
@@ -101,8 +106,8 @@ def expire_pending_orders(
     orders, items, inventory, recorded = store.read_all(
         "shop_orders", "order_items", "inventory", "order_status_history"
     )
-    overdue = (F.col("status") == PENDING) & (F.col("created_at") < instant(as_of - timedelta(days)))
-    attempts = orders.where(overdue).select(
+    is_old = F.col("created_at") < instant(as_of - timedelta(days))
+    attempts = orders.where((F.col("status") == PENDING) & is_old).select(
         F.unix_micros("created_at").alias("turn"),
         F.col("order_id").alias("tie"),
         "order_id",

@@ -27,7 +27,8 @@ def validate_api_requests(
     """
     store = Store(spark, data_dir, output_dir)
     feed = store.read("api_requests")
-    requests = materialize(read_web_requests(feed.distinct()).select(*feed.columns, "route", "error.*"))
+    requests = read_web_requests(feed.distinct())
+    requests = materialize(requests.select(*feed.columns, "route", "error.*"))
     refused = requests.where(F.col("error_code").isNotNull()).drop("sqlstate")
     store.publish({"api_request_quarantine": whole(refused)})
     return requests.select("request_id", "route", "error_code")
@@ -38,8 +39,9 @@ def answer_availability_requests(
 ) -> DataFrame:
     """Answer the requests for a product's stock in a warehouse from the stored inventory."""
     store = Store(spark, data_dir, output_dir)
-    answers = stock.look_up(read_web_requests(_logged(store, "availability")), stockroom(store))
-    return _publish_reads(store, "availability_responses", responses.availability_responses(answers))
+    lookups = read_web_requests(_logged(store, "availability"))
+    answered = responses.availability_responses(stock.look_up(lookups, stockroom(store)))
+    return _publish_reads(store, "availability_responses", answered)
 
 
 def answer_customer_order_requests(
@@ -66,12 +68,10 @@ def answer_best_selling_requests(
     reports = _ranked_reports(store, _checked(_logged(store, "best_selling")))
     lines = responses.as_json_lines(responses.best_seller_responses(reports))
     store.publish({"best_selling_responses": whole(lines, file_format="text")})
-    return (
-        reports.select("request_id", "error.error_code", F.inline_outer("ranking"))
-        .fillna(0, ["sales_rank"])
-        .select(
-            "request_id", "sales_rank", "error_code", "product_id", "sku", "name", "units_sold", "revenue"
-        )
+    places = reports.select("request_id", "error.error_code", F.inline_outer("ranking"))
+    rank = F.coalesce("sales_rank", F.lit(0)).alias("sales_rank")
+    return places.select(
+        "request_id", rank, "error_code", "product_id", "sku", "name", "units_sold", "revenue"
     )
 
 
@@ -86,7 +86,8 @@ def answer_write_requests(
     store = Store(spark, data_dir, output_dir)
     requests = _checked(not_yet_in(store, "write_log", _logged(store, *WRITE_ROUTES)))
     intake = take_in(store, responses.write_calls(requests))
-    log = _publish_writes(store, "write", intake, responses.write_responses(requests, intake.decisions))
+    answered = responses.write_responses(requests, intake.decisions)
+    log = _publish_writes(store, "write", intake, answered)
     result = F.from_json("body", "quantityAvailable bigint, orderId bigint")
     return log.select(
         "request_id",
@@ -127,7 +128,8 @@ def replay_api_traffic(
         responses.best_seller_responses(_ranked_reports(store, requests)),
         listings,
     ]
-    return _publish_writes(store, "replay", intake, stack(answered)).withColumnRenamed("body", "response")
+    log = _publish_writes(store, "replay", intake, stack(answered))
+    return log.withColumnRenamed("body", "response")
 
 
 def _logged(store: Store, *routes: str) -> DataFrame:
@@ -141,8 +143,8 @@ def _checked(raw: DataFrame) -> DataFrame:
 
 def _ranked_reports(store: Store, requests: DataFrame) -> DataFrame:
     reports = responses.checked_reports(requests.where(on_route("best_selling")))
-    rankings = responses.rankings_for(reports, *store.read_all("shop_orders", "order_items", "products"))
-    return responses.with_ranking(reports, rankings)
+    orders, items, products = store.read_all("shop_orders", "order_items", "products")
+    return responses.with_ranking(reports, responses.rankings_for(reports, orders, items, products))
 
 
 def _publish_reads(store: Store, table: str, answered: DataFrame) -> DataFrame:

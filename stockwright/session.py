@@ -1,5 +1,6 @@
 """Spark sessions, and the settings that bound how much work one task may get."""
 
+import os
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -9,6 +10,28 @@ SQL_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Spark's default, INT96, has no min/max statistics, so time filters could skip nothing.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # State per order is never expired, so it must not live on the executors' heaps.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+}
+
+# Options that can only be given when a session starts.
+SESSION_OPTIONS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
+    # One batch of a stream generates more classes than the 100 that Spark keeps for the next.
+    "spark.sql.codegen.cache.maxEntries": "5000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+# On one machine, inputs are small and the fixed cost of each task is most of the time.
+LOCAL_OPTIONS = {
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+    "spark.buffer.pageSize": "2m",
+    "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.shuffle.partitions": str(os.cpu_count()),
 }
 
 
@@ -38,12 +61,15 @@ def apply_defaults(spark: SparkSession) -> None:
             spark.conf.set(key, value)
 
 
+def is_local(master: str) -> bool:
+    return master.split("[")[0] == "local"
+
+
 def build_session(master: str | None = None, options: dict[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Without `master`, spark-submit decides where it runs."""
-    builder = SparkSession.builder.appName("stockwright")
+    builder = SparkSession.builder.appName("stockwright").config(map=SESSION_OPTIONS)
     if master:
-        builder = builder.master(master)
-    fixed = {"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false"}
-    spark = builder.config(map=fixed | (options or {})).getOrCreate()
+        builder = builder.master(master).config(map=LOCAL_OPTIONS if is_local(master) else {})
+    spark = builder.config(map=options or {}).getOrCreate()
     apply_defaults(spark)
     return spark

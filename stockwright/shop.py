@@ -6,6 +6,7 @@ Use the jobs in `stockwright.plans` for volume. A refused call raises `Refused`
 
 import json
 from datetime import UTC, date, datetime
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -20,9 +21,10 @@ from stockwright.plans.reports.customers import customer_orders
 from stockwright.plans.reports.history import order_history
 from stockwright.plans.reports.sales import best_selling_products
 from stockwright.plans.views import register_views
-from stockwright.sources.schemas import FEED_SCHEMAS
+from stockwright.sources import files
+from stockwright.sources.schemas import FEED_SCHEMAS, STORE_SCHEMAS
 from stockwright.sources.scratch import materialize
-from stockwright.sources.store import Store, appended, whole
+from stockwright.sources.store import Store, appended, empty_table, whole
 
 
 class Shop:
@@ -32,6 +34,17 @@ class Shop:
         self.spark = spark
         self.store = Store(spark, data_dir, output_dir)
 
+    @classmethod
+    def create(cls, spark: SparkSession, folder: str) -> Self:
+        """Start a store with eight empty tables in a folder that is new or empty."""
+        if files.list_names(spark, folder):
+            raise FileExistsError(folder)
+        shop = cls(spark, folder, folder)
+        shop.store.publish(
+            {table: whole(empty_table(spark, schema)) for table, schema in STORE_SCHEMAS.items()}
+        )
+        return shop
+
     def sql(self, query: str, **parameters) -> DataFrame:
         """Run Spark SQL over the current tables and the views of `register_views`."""
         register_views(self.store)
@@ -106,7 +119,7 @@ class Shop:
         return inserted
 
     def delete(self, table: str, condition: Column | str) -> None:
-        """Delete all matching rows, an order with its lines and history, or none if one is in use."""
+        """Delete the matching rows and their dependants, or none if other rows still need one."""
         matching = self.store.read(table).where(condition)
         checked = edits.check_deletes(table, matching, self.store.read)
         left = edits.remainder(table, _all_accepted(checked, matching.columns[0]), self.store.read)
@@ -115,7 +128,9 @@ class Shop:
     def _request(self, feed: str, **arguments) -> DataFrame:
         """One request, made now, with the argument types of a feed."""
         schema = StructType.fromDDL(FEED_SCHEMAS[feed])
-        typed = {name: F.lit(value).cast(schema[name].dataType) for name, value in arguments.items()}
+        typed = {
+            name: F.lit(value).cast(schema[name].dataType) for name, value in arguments.items()
+        }
         now = {"requested_at": instant(datetime.now(UTC))}
         return self.spark.range(1, numPartitions=1).toDF("request_id").withColumns(now | typed)
 

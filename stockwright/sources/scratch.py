@@ -1,11 +1,17 @@
 """Intermediate tables, kept in the cluster's shared folder so that they outlive any executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stockwright.session import is_local
 from stockwright.sources import files
 
+_cleanup: ContextVar[ExitStack | None] = ContextVar("scratch_cleanup", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a local session may do without one."""
@@ -13,7 +19,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if context.master.split("[")[0] != "local":
+    if not is_local(context.master):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="stockwright-"))
     return context.getCheckpointDir()
@@ -27,6 +33,16 @@ def materialize(frame: DataFrame, session: SparkSession | None = None) -> DataFr
     true size, so that it is broadcast only if it is really small.
     """
     spark = session or frame.sparkSession
-    path = f"{files.make_temporary_folder(spark, shared_folder(spark))}/rows"
-    frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    folder = files.TemporaryFolder(spark, shared_folder(spark))
+    if cleanup := _cleanup.get():
+        cleanup.callback(folder.remove)
+    frame.write.parquet(f"{folder.path}/rows")
+    return spark.read.schema(frame.schema).parquet(f"{folder.path}/rows")
+
+
+@contextmanager
+def short_lived() -> Iterator[None]:
+    """Remove the tables materialized inside the block when it ends, not with the application."""
+    with ExitStack() as cleanup:
+        cleanup.callback(_cleanup.reset, _cleanup.set(cleanup))
+        yield

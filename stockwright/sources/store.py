@@ -11,7 +11,7 @@ import logging
 import uuid
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark import inheritable_thread_target
@@ -76,11 +76,11 @@ class Store:
         self._output_dir = output_dir and files.absolute(spark, str(output_dir))
 
         source = self._newest_version(self.data_dir)
-        self._tables = source["tables"] if source else self._plain_tables()
+        self._tables = self._inputs = source["tables"] if source else self._plain_tables()
         self._version, self._batches = 0, {}
         own = self._output_dir and self._newest_version(self._output_dir)
         if own:
-            self._tables = own["tables"] | {name: self._tables[name] for name in FEED_SCHEMAS}
+            self._tables = own["tables"] | {name: self._inputs[name] for name in FEED_SCHEMAS}
             self._version, self._batches = own["version"], own["batches"]
 
     @property
@@ -106,6 +106,15 @@ class Store:
         """Where the table's current files are, oldest first."""
         return [part["path"] for part in self._tables[table]["parts"]]
 
+    def input_path(self, table: str) -> str:
+        """The one file or folder that holds a table of `data_dir`, for reading it as a stream."""
+        first, *changes = self._inputs[table]["parts"]
+        if changes:
+            raise ValueError(f"{table} in {self.data_dir} has changes, so it is not one folder")
+        if not files.exists(self.spark, first["path"]):
+            raise FileNotFoundError(first["path"])
+        return first["path"]
+
     def read(self, table: str) -> DataFrame:
         entry = self._tables[table]
         rows = self._latest_rows(entry["schema"], entry["parts"])
@@ -165,13 +174,14 @@ class Store:
         columns = columns_of(table) if table in SCHEMAS else rows.drop(DELETED).columns
         schema = SCHEMAS.get(table) or rows.select(columns).schema.toNullable().toDDL()
         if change.key:
-            columns = [*columns, DELETED if DELETED in rows.columns else F.lit(False).alias(DELETED)]
-        change = replace(change, rows=rows.select(columns))
+            deleted = F.col(DELETED) if DELETED in rows.columns else F.lit(False)
+            columns = [*columns, deleted.alias(DELETED)]
 
-        parts = self._tables[table]["parts"] if change.keeps_earlier_rows and self.has(table) else []
+        builds_on_table = change.keeps_earlier_rows and self.has(table)
+        parts = self._tables[table]["parts"] if builds_on_table else []
         kept, generation = _parts_to_keep(parts)
         layers = [(self._scan(schema, part), part["key"]) for part in parts[len(kept) :]]
-        layers.append((change.rows, list(change.key)))
+        layers.append((rows.select(columns), list(change.key)))
         _overlay(layers).write.save(path, change.file_format, partitionBy=list(change.partition_by))
         part = {
             "path": path,

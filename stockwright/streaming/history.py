@@ -23,13 +23,20 @@ _PAYMENT_EVENTS = "unpaid_order_events"
 _WATCHED_ORDERS = "unpaid_order_watch"
 _CLOCK = "unpaid_order_clock"
 
-_UNITS_BY_MOVEMENT = {"reserve": "reserved_units", "release": "released_units", "ship": "shipped_units"}
+_UNITS_BY_MOVEMENT = {
+    "reserve": "reserved_units",
+    "release": "released_units",
+    "ship": "shipped_units",
+}
 
 
 def stream_current_order_status(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Keep a table of each order's latest status. A late, older row never overwrites a newer one."""
+    """Keep a table of each order's latest status, which a late, older row never overwrites."""
     store = Store(spark, data_dir, output_dir)
     latest = (
         read_stream(store, HISTORY, files_per_batch)
@@ -54,7 +61,10 @@ def stream_current_order_status(
 
 
 def stream_open_demand(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Follow the units reserved, released, shipped and still open per product and warehouse.
 
@@ -71,24 +81,30 @@ def stream_open_demand(
 
 
 def _add_demand(store: Store, moves: DataFrame) -> dict[str, Change]:
-    orders, items = (
-        within_range(table, moves, "order_id") for table in store.read_all("shop_orders", "order_items")
-    )
+    orders = within_range(store.read("shop_orders"), moves, "order_id")
+    items = within_range(store.read("order_items"), moves, "order_id")
     times_moved = moves.groupBy("order_id").agg(
         *(F.count_if(F.col("movement") == kind).alias(kind) for kind in _UNITS_BY_MOVEMENT)
     )
     reserved, released, shipped = map(F.col, _UNITS_BY_MOVEMENT.values())
+    units = (
+        F.sum(F.col(kind) * F.col("quantity")).alias(name)
+        for kind, name in _UNITS_BY_MOVEMENT.items()
+    )
     deltas = (
         join_summary(items, times_moved.join(orders, "order_id"), "order_id", "inner")
         .groupBy(STOCK_KEY)
-        .agg(*(F.sum(F.col(kind) * F.col("quantity")).alias(name) for kind, name in _UNITS_BY_MOVEMENT.items()))
+        .agg(*units)
         .withColumn("open_units", reserved - released - shipped)
     )
     return {OPEN_DEMAND: merged(new_totals(store, OPEN_DEMAND, deltas, STOCK_KEY), STOCK_KEY)}
 
 
 def stream_unpaid_order_alerts(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Keep a table of the orders that were still pending a day after they were placed.
 
@@ -109,10 +125,8 @@ def _update_alerts(store: Store, batch: DataFrame) -> dict[str, Change]:
     earlier = earlier.join(events.select("order_id").distinct(), "order_id", "left_semi")
     touched = materialize(_payment_deadlines(stack([events, earlier])))
 
-    ticks = batch.select("changed_at")
-    clock = materialize(
-        stack([ticks, store.read_or_empty(_CLOCK, ticks.schema)]).agg(F.max("changed_at").alias("changed_at"))
-    )
+    ticks = stack([batch, store.read_or_empty(_CLOCK, "changed_at timestamp")])
+    clock = materialize(ticks.agg(F.max("changed_at").alias("changed_at")))
     is_due = F.col("deadline") < clock.scalar()
     in_time = F.coalesce(F.col("resolved_at") <= F.col("deadline"), F.lit(False))
 
@@ -131,7 +145,8 @@ def _update_alerts(store: Store, batch: DataFrame) -> dict[str, Change]:
 def _payment_deadlines(events: DataFrame) -> DataFrame:
     """When each order was placed as pending, its deadline, and when it first left after that."""
     is_placed, changed_at = F.col("is_placed"), F.col("changed_at")
-    placed = events.where(is_placed).groupBy("order_id").agg(F.min(changed_at).alias("pending_since"))
+    pending_since = F.min(changed_at).alias("pending_since")
+    placed = events.where(is_placed).groupBy("order_id").agg(pending_since)
     deadline = F.timestamp_micros(F.unix_micros("pending_since") + MICROS_PER_DAY)
     leaves = ~is_placed & (changed_at >= F.col("pending_since"))
     return (
@@ -144,5 +159,5 @@ def _payment_deadlines(events: DataFrame) -> DataFrame:
 def _keep_only(table: DataFrame, orders: DataFrame, belongs: Column) -> Change:
     """Put those of the orders that belong in a table there, and take the others out of it."""
     leaving = orders.where(~belongs).join(table, "order_id", "left_semi")
-    rows = [orders.where(belongs).withColumn(DELETED, F.lit(False)), leaving.withColumn(DELETED, F.lit(True))]
-    return merged(stack(rows), ["order_id"])
+    rows = stack([orders.where(belongs), leaving]).withColumn(DELETED, ~belongs)
+    return merged(rows, ["order_id"])

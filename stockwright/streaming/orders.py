@@ -23,13 +23,20 @@ WEEKLY_KEY = ["week_start", "product_id"]
 WEEKLY_PLACES = 10
 
 
+def _arrivals(store: Store, files_per_batch: int | None) -> DataFrame:
+    orders = read_stream(store, "shop_orders", files_per_batch)
+    return orders.select("order_id", "status", "created_at")
+
+
 def stream_order_creations(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Record each arriving order's first status in a history table that starts empty."""
     store = Store(spark, data_dir, output_dir)
-    orders = read_stream(store, "shop_orders", files_per_batch)
-    publish_batches(store, CREATION_HISTORY, orders.select("order_id", "status", "created_at"), _record)
+    publish_batches(store, CREATION_HISTORY, _arrivals(store, files_per_batch), _record)
     return store.read(CREATION_HISTORY).select(
         "order_id", "history_id", "old_status", "new_status", "changed_at"
     )
@@ -42,22 +49,28 @@ def _record(store: Store, orders: DataFrame) -> dict[str, Change]:
 
 
 def stream_daily_sales(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Maintain sales per UTC day and product as orders arrive, late ones included."""
     store = Store(spark, data_dir, output_dir)
-    orders = read_stream(store, "shop_orders", files_per_batch)
-    publish_batches(store, LIVE_DAILY_SALES, orders.select("order_id", "status", "created_at"), _add_days)
+    publish_batches(store, LIVE_DAILY_SALES, _arrivals(store, files_per_batch), _add_days)
     return store.read(LIVE_DAILY_SALES).drop(MONTH)
 
 
 def _add_days(store: Store, orders: DataFrame) -> dict[str, Change]:
-    deltas = sales.sales_per_day(orders, within_range(store.read("order_items"), orders, "order_id"))
+    items = within_range(store.read("order_items"), orders, "order_id")
+    deltas = sales.sales_per_day(orders, items)
     return {LIVE_DAILY_SALES: merged_days(new_totals(store, LIVE_DAILY_SALES, deltas, DAILY_KEY))}
 
 
 def stream_weekly_best_sellers(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Keep the ten best-selling products of each week, from Monday in UTC, current.
 
@@ -65,8 +78,7 @@ def stream_weekly_best_sellers(
     that a batch touches are ranked again.
     """
     store = Store(spark, data_dir, output_dir)
-    orders = read_stream(store, "shop_orders", files_per_batch)
-    publish_batches(store, WEEKLY_BEST_SELLERS, orders.select("order_id", "status", "created_at"), _rank_weeks)
+    publish_batches(store, WEEKLY_BEST_SELLERS, _arrivals(store, files_per_batch), _rank_weeks)
     return store.read(WEEKLY_BEST_SELLERS)
 
 

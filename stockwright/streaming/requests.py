@@ -20,7 +20,10 @@ INVENTORY_SUMMARY = "inventory_summary"
 
 
 def stream_reserve_stock(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Decide reservations as they arrive, publishing each batch's decisions with its inventory."""
     store = Store(spark, data_dir, output_dir)
@@ -30,7 +33,10 @@ def stream_reserve_stock(
 
 
 def stream_create_orders(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Take in orders as they arrive, with ids and stock carried from batch to batch."""
     store = Store(spark, data_dir, output_dir)
@@ -40,7 +46,10 @@ def stream_create_orders(
 
 
 def stream_status_updates(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Check status requests against the life cycle as they arrive, leaving stock aside.
 
@@ -59,7 +68,10 @@ def _serve_statuses(store: Store, batch: DataFrame) -> dict[str, Change]:
 
 
 def stream_inventory_summary(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Keep every product's total stock current while reservations arrive.
 
@@ -69,8 +81,10 @@ def stream_inventory_summary(
     store = Store(spark, data_dir, output_dir)
     if not store.has(INVENTORY_SUMMARY):
         products, inventory = store.read_all("products", "inventory")
-        totals = stock.with_total_stock(products.select("product_id"), inventory).select(
-            "product_id", *stock.QUANTITIES, stock.available(), F.lit(0).cast("long").alias("accepted_requests")
+        totals = (
+            stock.with_total_stock(products.select("product_id"), inventory)
+            .drop("warehouse_count")
+            .withColumn("accepted_requests", F.lit(0).cast("long"))
         )
         store.publish({INVENTORY_SUMMARY: whole(totals)})
     feed = read_stream(store, "stock_requests", files_per_batch)

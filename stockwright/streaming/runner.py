@@ -9,7 +9,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from stockwright.sources.schemas import SCHEMAS
-from stockwright.sources.scratch import materialize
+from stockwright.sources.scratch import materialize, short_lived
 from stockwright.sources.store import Change, Store, empty_table
 
 
@@ -19,7 +19,8 @@ def read_stream(store: Store, table: str, files_per_batch: int | None = None) ->
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A stream takes a folder or a pattern, and the pattern also fits a table that is one file.
-    return reader.parquet(f"{store.data_dir}/{{{table}}}.parquet")
+    parent, name = store.input_path(table).rsplit("/", 1)
+    return reader.parquet(f"{parent}/{{{name}}}")
 
 
 def publish_batches(
@@ -36,10 +37,11 @@ def publish_batches(
     """
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        # Even a replayed batch must be computed, or a stateful stream would not save its state.
-        rows = materialize(batch, store.spark)
-        if not store.has_batch(name, batch_id):
-            store.publish(changes_of(store, rows), batch=(name, batch_id))
+        with short_lived():
+            # Even a replayed batch must be computed, or a stateful stream would not save its state.
+            rows = materialize(batch, store.spark)
+            if not store.has_batch(name, batch_id):
+                store.publish(changes_of(store, rows), batch=(name, batch_id))
 
     query = (
         stream.writeStream.foreachBatch(publish)

@@ -171,7 +171,9 @@ class SequentialShop:
         require(f"{before}>{status}" in STEPS, "JD003")
         if moves_stock and status in ("shipped", "cancelled"):
             warehouse, after = order["warehouse_id"], {}
-            require(all((product, warehouse) in self.stock for product in self.units[order_id]), "22000")
+            require(
+                all((product, warehouse) in self.stock for product in self.units[order_id]), "22000"
+            )
             for product, units in self.units[order_id].items():
                 row = self.stock[product, warehouse]
                 reserved = row["quantity_reserved"] - units

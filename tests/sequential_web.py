@@ -77,7 +77,9 @@ class SequentialWeb(SequentialShop):
 
     def respond(self, request):
         route, path_ids = route_of(request)
-        body, fault, message = attempt(getattr(self, f"on_{route or 'nothing'}"), request, *path_ids)
+        body, fault, message = attempt(
+            getattr(self, f"on_{route or 'nothing'}"), request, *path_ids
+        )
         status, code = ERRORS.get(fault, (201 if route == "create_order" else 200, None))
         return {
             "request_id": request["request_id"],
@@ -115,7 +117,7 @@ class SequentialWeb(SequentialShop):
 
     def on_availability(self, request, path_id):
         place = number(path_id), number(*exactly(query_of(request), "warehouseId"))
-        keys = ["productId", "warehouseId", "quantityOnHand", "quantityReserved", "quantityAvailable"]
+        keys = "productId warehouseId quantityOnHand quantityReserved quantityAvailable".split()
         return dict(zip(keys, place + self.look_up(*place)))
 
     def on_best_selling(self, request):
@@ -126,7 +128,9 @@ class SequentialWeb(SequentialShop):
         return {"start": start, "end": end, "limit": limit, "products": products}
 
     def on_reserve(self, request):
-        product, warehouse, units = exactly(body_of(request), "productId", "warehouseId", "quantity")
+        product, warehouse, units = exactly(
+            body_of(request), "productId", "warehouseId", "quantity"
+        )
         line = number(product), number(warehouse), number(units, 2**31 - 1)
         keys = ["productId", "warehouseId", "reservedQuantity", "quantityAvailable"]
         return dict(zip(keys, (*line, self.reserve(*line))))

@@ -68,7 +68,10 @@ def test_loaded_orders_get_lines_and_history_with_new_ids(spark, messy_dir, outp
 
 @pytest.mark.parametrize(
     ("job", "quarantine"),
-    [(ingest.merge_stock_counts, "stock_quarantine"), (ingest.upsert_products, "catalogue_quarantine")],
+    [
+        (ingest.merge_stock_counts, "stock_quarantine"),
+        (ingest.upsert_products, "catalogue_quarantine"),
+    ],
 )
 def test_merging_the_same_rows_again_changes_nothing(spark, messy_dir, output_dir, job, quarantine):
     merged = dicts(job(spark, messy_dir, output_dir))
@@ -78,15 +81,23 @@ def test_merging_the_same_rows_again_changes_nothing(spark, messy_dir, output_di
     assert set(reasons) >= {("23502",), ("23503",), ("23514",)}
 
 
-def test_a_reload_equals_the_single_loads_into_an_empty_store(spark, data_dir, make_store, tmp_path):
+def test_a_reload_equals_the_single_loads_into_an_empty_store(
+    spark, data_dir, make_store, tmp_path
+):
     tables, stepwise, reloaded = read_tables(data_dir), tmp_path / "stepwise", tmp_path / "reloaded"
-    bare = make_store(**{name: tables[name] for name in ("categories", "warehouses", "import_rows")})
+    bare = make_store(
+        **{name: tables[name] for name in ("categories", "warehouses", "import_rows")}
+    )
     steps = [ingest.ingest_products, ingest.ingest_customers, ingest.merge_stock_counts]
     for step in [*steps, ingest.ingest_orders, rebuild_reservations]:
         step(spark, bare, stepwise)
 
     summary = {row[0]: row[1:] for row in tuples(reload_dataset(spark, data_dir, reloaded))}
-    controlled = {"products": "price", "inventory": "quantity_reserved", "shop_orders": "total_amount"}
+    controlled = {
+        "products": "price",
+        "inventory": "quantity_reserved",
+        "shop_orders": "total_amount",
+    }
     for table in STORE_SCHEMAS:
         expected = dicts(Store(spark, stepwise).read(table))
         assert_same_rows(Store(spark, reloaded).read(table), expected)
@@ -112,16 +123,19 @@ def test_a_generated_store_is_sound(spark, seed_dir, output_dir, size):
     counts = [store.read(table).count() for table in ("products", "customers", "inventory")]
     assert (counts, len(orders)) == ([size, size, 3 * size], 10 * size)
     assert_same_rows(store.read("shop_orders"), orders)
-    line_counts = store.read("order_items").groupBy("order_id").agg(F.count("*").alias("line_count"))
-    assert_same_rows(line_counts, orders)
+    line_counts = store.read("order_items").groupBy("order_id").count()
+    assert_same_rows(line_counts.toDF("order_id", "line_count"), orders)
 
 
 def test_generated_orders_have_the_stated_distributions(spark, seed_dir):
-    orders = sorted(dicts(generate_large_dataset(spark, seed_dir, size=5000)), key=lambda row: row["order_id"])
+    orders = sorted(
+        dicts(generate_large_dataset(spark, seed_dir, size=5000)), key=lambda row: row["order_id"]
+    )
     times = [order["created_at"] for order in orders]
     assert [order["order_id"] for order in orders] == list(range(1, 50_001))
     assert times == sorted(times)
-    assert datetime(2024, 1, 1, tzinfo=UTC) <= times[0] < times[-1] < datetime(2026, 9, 24, tzinfo=UTC)
+    assert times[0] >= datetime(2024, 1, 1, tzinfo=UTC)
+    assert times[-1] < datetime(2026, 9, 24, tzinfo=UTC)
 
     recent = 14 / 997
     shares = {

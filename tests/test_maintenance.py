@@ -19,7 +19,11 @@ from tests.tables import assert_same_rows, dicts, expected_by_sql, read_tables,
 
 
 def parquet_files(store, table):
-    return [path for folder in store.folders(table) for path in Path(urlparse(folder).path).rglob("*.parquet")]
+    return [
+        path
+        for folder in store.folders(table)
+        for path in Path(urlparse(folder).path).rglob("*.parquet")
+    ]
 
 
 @pytest.mark.parametrize(
@@ -46,7 +50,9 @@ def test_an_expired_order_is_not_cancelled_again(spark, messy_dir, output_dir):
 
 
 def test_a_purge_removes_the_listed_rows_and_no_others(spark, messy_dir, output_dir):
-    listed = set(tuples(deletes.purge_cancelled_orders(spark, messy_dir, output_dir).drop("order_id")))
+    listed = set(
+        tuples(deletes.purge_cancelled_orders(spark, messy_dir, output_dir).drop("order_id"))
+    )
     for table in ("shop_orders", "order_items", "order_status_history", "inventory"):
         before = tuples(Store(spark, messy_dir).read(table))
         kept = [row for row in before if (table, row[0]) not in listed]
@@ -71,7 +77,9 @@ def test_merging_customers_loses_and_orphans_no_order(spark, messy_dir, output_d
         for order in read_tables(messy_dir)["shop_orders"]
     ]
     assert_same_rows(Store(spark, output_dir).read("shop_orders"), moved)
-    assert_same_rows(audit_foreign_keys(spark, output_dir), expected_by_sql("audit_foreign_keys", messy_dir))
+    assert_same_rows(
+        audit_foreign_keys(spark, output_dir), expected_by_sql("audit_foreign_keys", messy_dir)
+    )
 
 
 def test_only_totals_that_cannot_be_stored_stay_wrong(spark, messy_dir, output_dir):
@@ -83,7 +91,9 @@ def test_only_totals_that_cannot_be_stored_stay_wrong(spark, messy_dir, output_d
 
 
 def test_the_summary_counts_what_the_single_audits_list(spark, messy_dir):
-    expected = Counter(row["constraint_name"] for row in expected_by_sql("audit_check_constraints", messy_dir))
+    expected = Counter(
+        row["constraint_name"] for row in expected_by_sql("audit_check_constraints", messy_dir)
+    )
     for audit, allowed in [("audit_unique_keys", 1), ("audit_foreign_keys", 0)]:
         for row in expected_by_sql(audit, messy_dir):
             expected[row["constraint_name"]] += row["row_count"] - allowed
@@ -110,7 +120,8 @@ def test_a_refresh_equals_a_rebuild_and_keeps_the_old_files(spark, messy_dir, ou
 
     record_direct_status_changes(spark, messy_dir, tmp_path / "edited")
     rebuilt = tuples(daily.daily_sales(spark, tmp_path / "edited"))
-    assert tuples(daily.read_daily_sales(spark, output_dir, date(1900, 1, 1), date(2100, 1, 1))) == rebuilt
+    refreshed = daily.read_daily_sales(spark, output_dir, date(1900, 1, 1), date(2100, 1, 1))
+    assert tuples(refreshed) == rebuilt
     first, last = date(2026, 2, 28), date(2026, 4, 1)
     in_range = [row for row in rebuilt if first <= row[0] <= last]
     assert tuples(daily.read_daily_sales(spark, output_dir, first, last)) == in_range
@@ -127,7 +138,9 @@ def test_a_date_range_is_read_without_the_files_of_other_months(spark, messy_dir
             path.write_bytes(b"not parquet")
 
     first, last = date(2026, 3, 2), date(2026, 3, 31)
-    expected = [row for row in dicts(orders.union(late)) if first <= row["created_at"].date() <= last]
+    expected = [
+        row for row in dicts(orders.union(late)) if first <= row["created_at"].date() <= last
+    ]
     assert_same_rows(copies.read_orders_by_date(spark, output_dir, first, last), expected)
 
 

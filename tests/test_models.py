@@ -22,7 +22,9 @@ SOLD = ("paid", "shipped", "delivered")
 
 def sold_lines(tables):
     sold = {row["order_id"]: row for row in tables["shop_orders"] if row["status"] in SOLD}
-    return [line | sold[line["order_id"]] for line in tables["order_items"] if line["order_id"] in sold]
+    return [
+        line | sold[line["order_id"]] for line in tables["order_items"] if line["order_id"] in sold
+    ]
 
 
 def reported(spark, output_dir, table):
@@ -41,7 +43,9 @@ def test_forecasts(spark, data_dir, sample_dir, output_dir):
         units[line["product_id"], (line["created_at"] - JUNE) // timedelta(28)] += line["quantity"]
     products = [row["product_id"] for row in tables["products"]]
     result = forecast_product_demand(spark, data_dir, output_dir)
-    assert_same_rows(result.drop("forecast_units"), [(p, units[p, -1], units[p, 0]) for p in products])
+    assert_same_rows(
+        result.drop("forecast_units"), [(p, units[p, -1], units[p, 0]) for p in products]
+    )
 
     _, baseline, actual, forecast = np.array(tuples(result)).T
     errors = abs(forecast - actual).sum(), abs(baseline - actual).sum()
@@ -54,7 +58,9 @@ def test_cancellation_probabilities(spark, data_dir, sample_dir, output_dir):
     later = [row for row in read_tables(data_dir)["shop_orders"] if row["created_at"] >= APRIL]
     later.sort(key=lambda row: row["order_id"])
     outcomes = [{"cancelled": True, "delivered": False}.get(row["status"]) for row in later]
-    ids, found, probabilities = zip(*tuples(predict_order_cancellation(spark, data_dir, output_dir)))
+    ids, found, probabilities = zip(
+        *tuples(predict_order_cancellation(spark, data_dir, output_dir))
+    )
     assert (list(ids), list(found)) == ([row["order_id"] for row in later], outcomes)
     assert all(0 <= probability <= 1 for probability in probabilities)
 
@@ -70,7 +76,8 @@ def test_cancellation_probabilities(spark, data_dir, sample_dir, output_dir):
 def test_recommendations(spark, data_dir, sample_dir, output_dir):
     tables, earlier, later = read_tables(data_dir), defaultdict(set), defaultdict(set)
     for line in sold_lines(tables):
-        (earlier if line["created_at"] < APRIL else later)[line["customer_id"]].add(line["product_id"])
+        purchases = earlier if line["created_at"] < APRIL else later
+        purchases[line["customer_id"]].add(line["product_id"])
     buyers = Counter(product for bought in earlier.values() for product in bought)
     active = [row["product_id"] for row in tables["products"] if row["is_active"]]
     active.sort(key=lambda product: (-buyers[product], product))

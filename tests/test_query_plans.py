@@ -55,7 +55,9 @@ def test_a_filter_on_the_summary_view_reaches_both_scans(spark, messy_dir, plan_
 
 
 def test_first_pages_are_cut_before_the_shuffle(spark, messy_dir, plan_of):
-    assert re.search(r"row_number\(\), 20, Partial", plan_of(cluster_orders_by_customer(spark, messy_dir)))
+    assert re.search(
+        r"row_number\(\), 20, Partial", plan_of(cluster_orders_by_customer(spark, messy_dir))
+    )
 
 
 def test_a_hot_key_is_split_when_rows_join_their_own_summary(spark, configure, plan_of):

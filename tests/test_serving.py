@@ -6,7 +6,7 @@ from datetime import UTC, datetime
 import pytest
 
 from stockwright.functions.times import AS_OF
-from stockwright.plans.serving import orders, reservations, statuses
+from stockwright.plans.serving import mixed, orders, reservations, statuses
 from stockwright.session import QUEUE_ROWS, SLICE_ROWS
 from stockwright.sources.store import Store
 from tests.sequential import SequentialShop, attempt, read_payload
@@ -123,7 +123,9 @@ def test_inventory_after_status_updates(spark, data_dir):
 
 def test_expire_pending_orders(spark, data_dir, output_dir):
     shop, expected = SequentialShop(data_dir), []
-    oldest_first = sorted(shop.orders.values(), key=lambda row: (row["created_at"], row["order_id"]))
+    oldest_first = sorted(
+        shop.orders.values(), key=lambda row: (row["created_at"], row["order_id"])
+    )
     for order in oldest_first:
         if order["status"] == "pending" and order["created_at"] < datetime(2026, 9, 10, tzinfo=UTC):
             _, sqlstate, _ = attempt(shop.change_status, order["order_id"], "cancelled", AS_OF)
@@ -135,7 +137,7 @@ def test_expire_pending_orders(spark, data_dir, output_dir):
 
 def test_replay_mixed_requests(spark, data_dir, output_dir):
     shop = SequentialShop(data_dir)
-    assert_same_rows(orders.replay_mixed_requests(spark, data_dir, output_dir), serve_mixed(shop))
+    assert_same_rows(mixed.replay_mixed_requests(spark, data_dir, output_dir), serve_mixed(shop))
     shop.assert_published(Store(spark, output_dir))
 
 
@@ -143,7 +145,7 @@ SERVING_JOBS = [
     (reservations.reserve_stock, SequentialShop.serve_reservations),
     (orders.create_orders, SequentialShop.serve_orders),
     (statuses.update_order_statuses, SequentialShop.serve_statuses),
-    (orders.replay_mixed_requests, serve_mixed),
+    (mixed.replay_mixed_requests, serve_mixed),
 ]
 
 
@@ -151,7 +153,8 @@ SERVING_JOBS = [
 def test_long_queues_and_a_restart_change_nothing(
     spark, messy_dir, output_dir, configure, job, serve
 ):
-    configure({SLICE_ROWS.key: 30, QUEUE_ROWS.key: 20 if job is reservations.reserve_stock else 150})
+    queue_rows = 20 if job is reservations.reserve_stock else 150
+    configure({SLICE_ROWS.key: 30, QUEUE_ROWS.key: queue_rows})
     shop = SequentialShop(messy_dir)
     expected = serve(shop)
     assert_same_rows(job(spark, messy_dir, output_dir), expected)

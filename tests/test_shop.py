@@ -100,8 +100,9 @@ def test_best_sellers_count_sold_orders_on_whole_utc_days(spark, make_store):
     orders += [{"status": status} for status in STATUSES]
     items = [{"order_id": n + 1, "product_id": 1, "quantity": 10**n} for n in range(len(orders))]
     shop = Shop(spark, make_store(shop_orders=orders, order_items=items))
-    assert shop.best_selling_products(date(2026, 3, 1), date(2026, 3, 31)).first().units_sold == 11100110
-    assert shop.best_selling_products(date(2026, 3, 31), date(2026, 3, 31)).first().units_sold == 100
+    first_day, last_day = date(2026, 3, 1), date(2026, 3, 31)
+    assert shop.best_selling_products(first_day, last_day).first().units_sold == 11100110
+    assert shop.best_selling_products(last_day, last_day).first().units_sold == 100
 
 
 def test_competing_requests_never_oversell(spark, make_store, output_dir):
@@ -123,7 +124,12 @@ def test_messages_of_refused_orders(spark, make_store):
     cases = [
         (None, 1, "[]", "customer id, warehouse id and items must not be NULL"),
         (9, 1, line % (1, 1), "items must be a non-empty JSON array"),
-        (9, 1, f"[{{}},{line % (1, 2.5)}]", 'items must be objects with integer "product_id" and "quantity"'),
+        (
+            9,
+            1,
+            f"[{{}},{line % (1, 2.5)}]",
+            'items must be objects with integer "product_id" and "quantity"',
+        ),
         (9, 1, f"[{line % (1, 1)},{{}}]", 'item 2 must have "product_id" and "quantity"'),
         (9, 1, f"[{line % (1, -1)},{{}}]", "item 1: quantity must be positive, got -1"),
         (9, 1, f"[{line % (2, 1)},{line % (2, 3)}]", "product 2 appears more than once in items"),
@@ -143,7 +149,7 @@ def test_messages_of_refused_orders(spark, make_store):
         for customer, warehouse, items, _ in cases
     ]
     refused = classify_order_errors(spark, make_store(**TABLES, stock_requests=requests))
-    assert list(dict(tuples(refused, "request_id", "message")).values()) == [case[-1] for case in cases]
+    assert [row[-1] for row in tuples(refused)] == [case[-1] for case in cases]
 
 
 def test_every_pair_of_statuses(spark, make_store):
@@ -163,14 +169,21 @@ def test_messages_of_refused_status_requests(spark, make_store):
         **TABLES,
         shop_orders=[{}],
         order_items=[{"order_id": 1, "product_id": number} for number in (1, 4)],
-        status_requests=[{"order_id": order_id, "new_status": status} for order_id, status in asked],
+        status_requests=[
+            {"order_id": order_id, "new_status": status} for order_id, status in asked
+        ],
     )
     assert [row[1:] for row in tuples(classify_status_errors(spark, folder))] == [
         ("22023", 400, "INVALID_ARGUMENT", "order id and status must not be NULL"),
         ("22023", 400, "INVALID_ARGUMENT", 'unknown order status "lost"'),
         ("P0002", 404, "NOT_FOUND", "order 9 does not exist"),
         ("JD003", 409, "INVALID_TRANSITION", "order 1 cannot change from pending to shipped"),
-        ("22000", 500, "INTERNAL_ERROR", "order 1: 1 of 2 lines have no inventory row in warehouse 1"),
+        (
+            "22000",
+            500,
+            "INTERNAL_ERROR",
+            "order 1: 1 of 2 lines have no inventory row in warehouse 1",
+        ),
     ]
 
 
@@ -187,7 +200,8 @@ def test_inserts_get_ids_defaults_and_history_and_deletes_cascade(spark, shop):
     ]
     columns = "order_id, product_id, quantity, unit_price"
     shop.insert("order_items", rows_of(spark, columns, "1, 4, 1, 2.5", "2, 1, 1, 2.5"))
-    assert refusal(shop.delete, "products", "product_id = 4") == "23001: order_items_product_id_fkey"
+    on_a_line = refusal(shop.delete, "products", "product_id = 4")
+    assert on_a_line == "23001: order_items_product_id_fkey"
     assert refusal(shop.delete, "customers", "true") == "23001: orders_customer_id_fkey"
 
     shop.delete("shop_orders", "order_id = 1")
@@ -204,7 +218,12 @@ def test_inserts_get_ids_defaults_and_history_and_deletes_cascade(spark, shop):
         ("categories", "name", ["'Toys'", "'toys'"], "23505: categories_name_key"),
         ("categories", "name", ["'  '"], "23514: categories_name_not_blank"),
         ("categories", "description", ["'x'"], "23502: categories_name_not_null"),
-        ("categories", "category_id, name", ["7, 'Toys'"], "428C9: column category_id cannot be written"),
+        (
+            "categories",
+            "category_id, name",
+            ["7, 'Toys'"],
+            "428C9: column category_id cannot be written",
+        ),
         ("inventory", "product_id, warehouse_id", ["1, 1"], "23505: inventory_pkey"),
         ("inventory", "product_id, warehouse_id", ["1, 9"], "23503: inventory_warehouse_id_fkey"),
         (
@@ -216,6 +235,8 @@ def test_inserts_get_ids_defaults_and_history_and_deletes_cascade(spark, shop):
         ("order_items", "quantity, unit_price", ["2000000000, 5"], "22003: line_total"),
     ],
 )
-def test_an_insert_that_breaks_a_rule_is_refused_whole(spark, shop, table, columns, values, expected):
+def test_an_insert_that_breaks_a_rule_is_refused_whole(
+    spark, shop, table, columns, values, expected
+):
     assert refusal(shop.insert, table, rows_of(spark, columns, *values)) == expected
     assert shop.store.location == shop.store.data_dir

@@ -4,7 +4,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from stockwright.sources.scratch import materialize
+from stockwright.sources.scratch import materialize, short_lived
 from stockwright.sources.store import DELETED, Store, appended, merged, whole
 from tests.tables import tuples
 
@@ -46,7 +46,9 @@ def test_one_output_can_be_the_input_of_the_next_job(spark, folder, output_dir,
 def test_a_failed_write_publishes_nothing_and_can_be_repeated(spark, folder, output_dir):
     store = Store(spark, folder, output_dir)
     store.publish({"inventory": restocked(store, 2, 9)})
-    broken = store.read("categories").withColumn("name", F.raise_error(F.lit("lost")).cast("string"))
+    broken = store.read("categories").withColumn(
+        "name", F.raise_error(F.lit("lost")).cast("string")
+    )
     with pytest.raises(PySparkException):
         store.publish({"inventory": restocked(store, 1, 0), "categories": whole(broken)})
 
@@ -72,8 +74,8 @@ def test_many_changes_are_gathered_into_few_folders(spark, folder, output_dir):
         key = step % 4 if step % 3 else 100 + step
         row = spark.range(key, key + 1, numPartitions=1).withColumn("note", F.lit(step))
         deletes = step % 3 == 2
-        change = merged(row.withColumn(DELETED, F.lit(deletes)), ["id"]) if step % 3 else appended(row)
-        store.publish({"notes": change})
+        merge = merged(row.withColumn(DELETED, F.lit(deletes)), ["id"])
+        store.publish({"notes": merge if step % 3 else appended(row)})
         expected[key] = step
         if deletes:
             del expected[key]
@@ -86,3 +88,13 @@ def test_intermediate_tables_go_to_the_shared_folder(spark):
     stored = materialize(spark.range(3))
     assert stored.count() == 3
     assert all(spark.conf.get("spark.checkpoint.dir") in name for name in stored.inputFiles())
+
+
+def test_short_lived_tables_are_removed_and_others_stay(spark):
+    kept, shared = materialize(spark.range(3)), spark.conf.get("spark.checkpoint.dir")
+    before = set(os.listdir(shared))
+    with short_lived():
+        assert materialize(kept).count() == 3
+        assert set(os.listdir(shared)) > before
+    assert set(os.listdir(shared)) == before
+    assert kept.count() == 3

@@ -55,9 +55,10 @@ def run_in_batches(spark, tmp_path, output_dir, monkeypatch):
             if batch and batch[1] == 1:
                 raise ConnectionError("made-up failure before the batch is noted as done")
 
-        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up"):
+        with monkeypatch.context() as patch:
             patch.setattr(Store, "publish", publish_and_crash)
-            job(spark, feed.data_dir, output_dir, files_per_batch=1)
+            with pytest.raises(StreamingQueryException, match="made-up"):
+                job(spark, feed.data_dir, output_dir, files_per_batch=1)
         feed.deliver(rows[2 * third :] + repeats)
         return job(spark, feed.data_dir, output_dir, files_per_batch=1)
 
@@ -90,7 +91,11 @@ def test_every_order_gets_one_creation_row_with_its_own_id(run_in_batches, messy
     [
         (requests.stream_reserve_stock, "stock_requests", SequentialShop.serve_reservations),
         (requests.stream_create_orders, "stock_requests", SequentialShop.serve_orders),
-        (requests.stream_status_updates, "status_requests", lambda shop: shop.serve_statuses(False)),
+        (
+            requests.stream_status_updates,
+            "status_requests",
+            lambda shop: shop.serve_statuses(False),
+        ),
     ],
 )
 def test_requests_are_served_once(spark, run_in_batches, messy_dir, output_dir, job, table, serve):
