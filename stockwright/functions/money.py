@@ -1,5 +1,7 @@
 """Exact amounts of money. Stored amounts have twelve digits; sums get all that Spark has."""
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -29,3 +31,7 @@ def money_sum(amount: Column | str) -> Column:
 
 def cents(amount: str) -> Column:
     return (F.col(amount) * 100).cast("long")
+
+
+def from_cents(whole_cents: Column) -> Column:
+    return (whole_cents.cast("decimal(12,0)") * Decimal("0.01")).cast(MONEY)

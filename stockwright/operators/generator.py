@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockwright import errors
-from stockwright.functions.money import MONEY
+from stockwright.functions.money import from_cents
 from stockwright.functions.statuses import CANCELLED, DELIVERED, PAID, PENDING, SHIPPED, is_open
 from stockwright.functions.times import AS_OF, epoch_micros, instant
 from stockwright.operators.history import creation_rows
@@ -65,9 +65,9 @@ class Generator:
         return {
             "products": kinds.pick(products, self._below(kinds.size, "category", "product_id")),
             "customers": self._customers(),
-            "inventory": reserve_open_demand(shelves, open_orders, _lines_of(open_orders)),
+            "inventory": reserve_open_demand(shelves, open_orders, self._lines(open_orders)),
             "shop_orders": orders,
-            "order_items": _lines_of(orders),
+            "order_items": self._lines(orders),
             "order_status_history": creation_rows(orders, F.col("order_id")),
         }
 
@@ -86,8 +86,9 @@ class Generator:
         tasks = max(self.spark.sparkContext.defaultParallelism, count // _ROWS_PER_TASK)
         return self.spark.range(1, count + 1, numPartitions=tasks).toDF(name)
 
-    def _price(self, product_id: Column) -> Column:
-        return (4.90 + 495 * self._uniform("price", product_id) ** 2).cast(MONEY)
+    def _price_in_cents(self, product_id: Column | str) -> Column:
+        draw = self._uniform("price", product_id)
+        return F.floor(490 + 49_500 * draw * draw + 0.5)
 
     def _products(self) -> DataFrame:
         number = F.col("product_id")
@@ -98,7 +99,7 @@ class Generator:
                 "sku": F.format_string("GEN-%06d", number),
                 "name": F.concat_ws(" ", material, good, number),
                 "description": F.lit(None).cast("string"),
-                "price": self._price(number),
+                "price": from_cents(self._price_in_cents(number)),
                 "is_active": F.lit(True),
                 "created_at": instant(FIRST_SIGN_UP),
             }
@@ -128,10 +129,10 @@ class Generator:
             .when(self._uniform("status", "order_id") < CANCELLED_SHARE, CANCELLED)
             .otherwise(DELIVERED)
         )
-        lines = [self._line(index) for index in range(MAX_LINES)]
-        amounts = (
-            F.when(F.col("line_count") > index, line["quantity"] * line["unit_price"]).otherwise(0)
-            for index, line in enumerate(lines)
+        cents = sum(
+            F.when(F.col("line_count") > index, self._quantity(index)).otherwise(0)
+            * self._price_in_cents(self._product(index))
+            for index in map(F.lit, range(MAX_LINES))
         )
         return (
             self._ids("order_id", count)
@@ -142,30 +143,31 @@ class Generator:
                     "customer_id": buyer,
                 }
             )
-            .withColumns(
-                {
-                    "status": status,
-                    "lines": F.slice(F.array(*lines), 1, F.col("line_count")),
-                    "total_amount": sum(amounts).cast(MONEY),
-                }
+            .withColumns({"status": status, "total_amount": from_cents(cents)})
+        )
+
+    def _lines(self, orders: DataFrame) -> DataFrame:
+        index = F.col("index")
+        indexes = F.sequence(F.lit(0), F.col("line_count") - 1)
+        return (
+            orders.select("order_id", F.explode(indexes).alias("index"))
+            .withColumn("product_id", self._product(index))
+            .select(
+                ((F.col("order_id") - 1) * MAX_LINES + index + 1).alias("order_item_id"),
+                "order_id",
+                "product_id",
+                self._quantity(index).alias("quantity"),
+                from_cents(self._price_in_cents("product_id")).alias("unit_price"),
             )
         )
 
-    def _line(self, index: int) -> Column:
+    def _product(self, index: Column) -> Column:
         # Equal steps that together stay short of one lap through the products never meet.
         step = 1 + self._below((self.size - 1) // (MAX_LINES - 1), "step", "order_id")
-        product_id = 1 + (self._below(self.size, "product", "order_id") + index * step) % self.size
-        quantity = 1 + F.floor(4 * self._uniform(f"quantity {index}", "order_id") ** 3)
-        return F.struct(
-            ((F.col("order_id") - 1) * MAX_LINES + index + 1).alias("order_item_id"),
-            product_id.alias("product_id"),
-            quantity.cast("int").alias("quantity"),
-            self._price(product_id).alias("unit_price"),
-        )
-
+        return 1 + (self._below(self.size, "product", "order_id") + index * step) % self.size
 
-def _lines_of(orders: DataFrame) -> DataFrame:
-    return orders.select("order_id", F.inline("lines"))
+    def _quantity(self, index: Column) -> Column:
+        return (1 + F.floor(4 * self._uniform("quantity", "order_id", index) ** 3)).cast("int")
 
 
 def _between(start: datetime, end: datetime, fraction: Column) -> Column:

@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockwright.operators.joins import join_summary, stack
-from stockwright.operators.ordered import in_order, running_sum
+from stockwright.operators.ordered import MAX_SLICES, in_order, running_sum
 from stockwright.session import QUEUE_ROWS
 from stockwright.sources.scratch import materialize
 
@@ -41,6 +41,7 @@ POSTING = [*TURN, *ACCOUNT, "change", "balance", "checked"]
 # Bounds are tried again as long as they leave at most this share of the postings waiting.
 _GOOD_PROGRESS = 0.6
 _MEDIAN_SAMPLE_SIZE = 1000
+_POSTINGS_PER_TASK = 50_000
 _VERDICTS_PER_BATCH = 10_000
 
 
@@ -83,7 +84,8 @@ def _verdicts(waiting: DataFrame, queue: list[str]) -> DataFrame:
         if not long_count:
             break
         if long_count < count:
-            verdicts.append(_in_sequence(waiting.join(long_queues, queue, "left_anti"), queue))
+            short = waiting.join(long_queues, queue, "left_anti")
+            verdicts.append(_in_sequence(short, count - long_count, queue))
             waiting = materialize(waiting.join(long_queues, queue, "left_semi"))
 
         if count_before_bounds is None or long_count <= _GOOD_PROGRESS * count_before_bounds:
@@ -93,7 +95,7 @@ def _verdicts(waiting: DataFrame, queue: list[str]) -> DataFrame:
         decided = materialize(decided)
         verdicts.append(decided)
         waiting = _still_waiting(waiting, decided)
-    return stack([*verdicts, _in_sequence(waiting, queue)])
+    return stack([*verdicts, _in_sequence(waiting, count, queue)])
 
 
 def _by_bounds(waiting: DataFrame) -> DataFrame:
@@ -139,7 +141,7 @@ def _still_waiting(waiting: DataFrame, decided: DataFrame) -> DataFrame:
     return materialize(contested(materialize(undecided.select(POSTING))))
 
 
-def _in_sequence(waiting: DataFrame, queue: list[str]) -> DataFrame:
+def _in_sequence(waiting: DataFrame, count: int, queue: list[str]) -> DataFrame:
     """Verdicts for queues that are short enough to be served one request after the other."""
     queue_of = itemgetter(*(POSTING.index(name) for name in queue))
     turn_of = itemgetter(*(POSTING.index(name) for name in TURN))
@@ -171,7 +173,7 @@ def _in_sequence(waiting: DataFrame, queue: list[str]) -> DataFrame:
 
     return (
         waiting.select(POSTING)
-        .repartition(*queue)
+        .repartition(min(1 + count // _POSTINGS_PER_TASK, MAX_SLICES), *queue)
         .sortWithinPartitions(*queue, *TURN)
         .mapInArrow(serve_batches, "turn bigint, tie bigint, accepted boolean")
     )

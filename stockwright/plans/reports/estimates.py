@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stockwright.functions.money import MONEY, cents
+from stockwright.functions.money import cents, from_cents
 from stockwright.functions.sketches import distinct_sketch
 from stockwright.functions.statuses import is_sold
 from stockwright.functions.times import utc_month
@@ -46,10 +46,7 @@ def approx_order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFram
     in_cents = F.percentile_approx(
         cents("total_amount"), list(_QUANTILES.values()), _QUANTILE_ACCURACY
     )
-    amounts = (
-        (F.col("cents")[index].cast("decimal(14,0)") / 100).cast(MONEY).alias(name)
-        for index, name in enumerate(_QUANTILES)
-    )
+    amounts = (from_cents(F.col("cents")[n]).alias(name) for n, name in enumerate(_QUANTILES))
     return (
         orders.where(is_sold())
         .groupBy("warehouse_id", utc_month("created_at").alias("sales_month"))

@@ -8,6 +8,10 @@ from pyspark.sql import SparkSession
 SQL_DEFAULTS = {
     # Split a join's hot partition even when the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Rows here are a few ids, so Spark's 256 MB would let tens of millions go to one task.
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
+    # Join by hashing, not sorting, where every partition of one side has turned out this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Spark's default, INT96, has no min/max statistics, so time filters could skip nothing.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # State per order is never expired, so it must not live on the executors' heaps.

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stockwright.session import is_local
 from stockwright.sources import files
 
+_NO_MARKER_FILE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 _cleanup: ContextVar[ExitStack | None] = ContextVar("scratch_cleanup", default=None)
 
 
@@ -36,8 +37,8 @@ def materialize(frame: DataFrame, session: SparkSession | None = None) -> DataFr
     folder = files.TemporaryFolder(spark, shared_folder(spark))
     if cleanup := _cleanup.get():
         cleanup.callback(folder.remove)
-    frame.write.parquet(f"{folder.path}/rows")
-    return spark.read.schema(frame.schema).parquet(f"{folder.path}/rows")
+    frame.write.options(**_NO_MARKER_FILE).parquet(folder.path, mode="append")
+    return spark.read.schema(frame.schema).parquet(folder.path)
 
 
 @contextmanager

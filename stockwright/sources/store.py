@@ -6,12 +6,11 @@ that lists the folders of every table. Readers go by the newest version file, so
 a job's changes or none, and a stopped job leaves only folders that nobody reads.
 """
 
-import json
 import logging
 import uuid
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 
 from pyspark import inheritable_thread_target
@@ -21,8 +20,9 @@ from pyspark.sql.types import StructType
 
 from stockwright.session import apply_defaults
 from stockwright.sources import files
-from stockwright.sources.schemas import FEED_SCHEMAS, SCHEMAS, columns_of
+from stockwright.sources.schemas import SCHEMAS, columns_of
 from stockwright.sources.scratch import shared_folder
+from stockwright.sources.versions import Part, Table, Version, add_version, newest_version
 
 logger = logging.getLogger(__name__)
 
@@ -30,6 +30,9 @@ DELETED = "_deleted"
 # This many changes of one generation are rewritten as one, so streams leave few folders to read.
 _FOLDERS_PER_GENERATION = 8
 
+# The rows of one part, and the key by which they supersede earlier rows, if any.
+_Layer = tuple[DataFrame, list[str]]
+
 
 @dataclass(frozen=True)
 class Change:
@@ -74,14 +77,16 @@ class Store:
         self.spark = spark
         self.data_dir = files.absolute(spark, str(data_dir))
         self._output_dir = output_dir and files.absolute(spark, str(output_dir))
+        self._inputs = newest_version(spark, self.data_dir).tables
 
-        source = self._newest_version(self.data_dir)
-        self._tables = self._inputs = source["tables"] if source else self._plain_tables()
-        self._version, self._batches = 0, {}
-        own = self._output_dir and self._newest_version(self._output_dir)
-        if own:
-            self._tables = own["tables"] | {name: self._inputs[name] for name in FEED_SCHEMAS}
-            self._version, self._batches = own["version"], own["batches"]
+        earlier = newest_version(spark, self._output_dir) if output_dir else Version(0, {}, {})
+        changed = {
+            name: table
+            for name, table in earlier.tables.items()
+            if table.parts[-1].path.startswith(f"{self._output_dir}/{name}/")
+        }
+        # Earlier inputs stay visible, so a later `data_dir` may hold nothing but a new feed.
+        self._version = replace(earlier, tables=earlier.tables | self._inputs | changed)
 
     @property
     def output_dir(self) -> str:
@@ -93,31 +98,29 @@ class Store:
     @property
     def location(self) -> str:
         """The folder to open for reading the store as it is now."""
-        return self.output_dir if self._version else self.data_dir
+        return self.output_dir if self._version.number else self.data_dir
 
     def has(self, table: str) -> bool:
-        return table in self._tables
+        return table in self._version.tables
 
     def has_batch(self, stream: str, batch_id: int) -> bool:
         """Whether a stream's batch was published already, as when it is replayed after a stop."""
-        return batch_id <= self._batches.get(stream, -1)
+        return batch_id <= self._version.batches.get(stream, -1)
 
     def folders(self, table: str) -> list[str]:
         """Where the table's current files are, oldest first."""
-        return [part["path"] for part in self._tables[table]["parts"]]
+        return [part.path for part in self._find(table, self._version.tables).parts]
 
     def input_path(self, table: str) -> str:
         """The one file or folder that holds a table of `data_dir`, for reading it as a stream."""
-        first, *changes = self._inputs[table]["parts"]
+        first, *changes = self._find(table, self._inputs).parts
         if changes:
             raise ValueError(f"{table} in {self.data_dir} has changes, so it is not one folder")
-        if not files.exists(self.spark, first["path"]):
-            raise FileNotFoundError(first["path"])
-        return first["path"]
+        return first.path
 
     def read(self, table: str) -> DataFrame:
-        entry = self._tables[table]
-        rows = self._latest_rows(entry["schema"], entry["parts"])
+        found = self._find(table, self._version.tables)
+        rows = _overlay([(self._scan(found.schema, part), part.key) for part in found.parts])
         return rows.where(~F.col(DELETED)).drop(DELETED) if DELETED in rows.columns else rows
 
     def read_all(self, *tables: str) -> list[DataFrame]:
@@ -132,44 +135,34 @@ class Store:
 
         `batch` names the stream and batch id that the changes come from, for `has_batch`.
         """
-        version = self._version + 1
-        output_dir, folder_name = self.output_dir, f"v{version}-{uuid.uuid4().hex[:12]}"
-
-        def write(table: str) -> dict:
-            return self._write(table, changes[table], f"{output_dir}/{table}/{folder_name}")
-
+        number = self._version.number + 1
+        folder_name = f"v{number}-{uuid.uuid4().hex[:12]}"
+        writes = {}
         with ThreadPoolExecutor(len(changes)) as pool:
-            writes = {
-                table: pool.submit(inheritable_thread_target(self.spark)(write), table)
-                for table in changes
-            }
-        tables = self._tables | {table: done.result() for table, done in writes.items()}
-        batches = self._batches | dict([batch] if batch else [])
-        content = json.dumps({"version": version, "tables": tables, "batches": batches}, indent=1)
-        files.create_text(self.spark, f"{output_dir}/_versions/{version:010d}.json", content)
-        self._version, self._tables, self._batches = version, tables, batches
-        logger.info("published %s as version %s of %s", ", ".join(changes), version, output_dir)
-
-    def _plain_tables(self) -> dict:
-        return {
-            name: {"schema": schema, "parts": [{"path": f"{self.data_dir}/{name}.parquet"}]}
-            for name, schema in SCHEMAS.items()
-        }
-
-    def _newest_version(self, folder: str) -> dict | None:
-        names = files.list_names(self.spark, f"{folder}/_versions")
-        newest = max((name for name in names if name.endswith(".json")), default=None)
-        return newest and json.loads(files.read_text(self.spark, f"{folder}/_versions/{newest}"))
-
-    def _scan(self, schema: str, part: dict) -> DataFrame:
-        declared = f"{schema}, {DELETED} boolean" if part.get("key") else schema
-        return self.spark.read.load(part["path"], part.get("format", "parquet"), declared)
-
-    def _latest_rows(self, schema: str, parts: list[dict]) -> DataFrame:
-        return _overlay([(self._scan(schema, part), part.get("key")) for part in parts])
-
-    def _write(self, table: str, change: Change, path: str) -> dict:
-        """Write one table's change and return the table's entry for the next version."""
+            for table, change in changes.items():
+                write = inheritable_thread_target(self.spark)(self._write)
+                path = f"{self.output_dir}/{table}/{folder_name}"
+                writes[table] = pool.submit(write, table, change, path)
+        version = Version(
+            number,
+            self._version.tables | {table: done.result() for table, done in writes.items()},
+            self._version.batches | dict([batch] if batch else []),
+        )
+        add_version(self.spark, self.output_dir, version)
+        self._version = version
+        logger.info("published %s as version %s of %s", ", ".join(changes), number, self.output_dir)
+
+    def _find(self, table: str, tables: dict[str, Table]) -> Table:
+        if table not in tables:
+            raise FileNotFoundError(f"{self.data_dir} has no table {table}")
+        return tables[table]
+
+    def _scan(self, schema: str, part: Part) -> DataFrame:
+        declared = f"{schema}, {DELETED} boolean" if part.key else schema
+        return self.spark.read.load(part.path, part.file_format, declared)
+
+    def _write(self, table: str, change: Change, path: str) -> Table:
+        """Write one table's change and return the table as the next version lists it."""
         rows = change.rows
         columns = columns_of(table) if table in SCHEMAS else rows.drop(DELETED).columns
         schema = SCHEMAS.get(table) or rows.select(columns).schema.toNullable().toDDL()
@@ -178,44 +171,41 @@ class Store:
             columns = [*columns, deleted.alias(DELETED)]
 
         builds_on_table = change.keeps_earlier_rows and self.has(table)
-        parts = self._tables[table]["parts"] if builds_on_table else []
-        kept, generation = _parts_to_keep(parts)
-        layers = [(self._scan(schema, part), part["key"]) for part in parts[len(kept) :]]
+        parts = self._version.tables[table].parts if builds_on_table else []
+        kept, generation = _parts_to_keep(parts) if parts else ([], None)
+        layers = [(self._scan(schema, part), part.key) for part in parts[len(kept) :]]
         layers.append((rows.select(columns), list(change.key)))
         _overlay(layers).write.save(path, change.file_format, partitionBy=list(change.partition_by))
-        part = {
-            "path": path,
-            "format": change.file_format,
-            "key": max(key for _, key in layers),
-            "generation": generation if change.keeps_earlier_rows else None,
-        }
-        return {"schema": schema, "parts": [*kept, part]}
+        return Table(schema, [*kept, Part(path, change.file_format, _key_of(layers), generation)])
 
 
-def _parts_to_keep(parts: list[dict]) -> tuple[list[dict], int]:
+def _parts_to_keep(parts: list[Part]) -> tuple[list[Part], int]:
     """The parts that a new change leaves alone, and the generation of it and the rest together."""
     peers, generation = _FOLDERS_PER_GENERATION - 1, 0
-    while [part.get("generation") for part in parts[-peers:]] == [generation] * peers:
+    while [part.generation for part in parts[-peers:]] == [generation] * peers:
         parts, generation = parts[:-peers], generation + 1
     return parts, generation
 
 
-def _overlay(layers: list[tuple[DataFrame, list[str] | None]]) -> DataFrame:
+def _key_of(layers: list[_Layer]) -> list[str]:
+    return next((key for _, key in layers if key), [])
+
+
+def _overlay(layers: list[_Layer]) -> DataFrame:
     """All rows of the layers, less those whose key occurs in a later layer that has a key."""
-    key = next((key for _, key in layers if key), None)
-    if key is None or len(layers) == 1:
+    key = _key_of(layers)
+    if not key or len(layers) == 1:
         return reduce(DataFrame.unionByName, (rows for rows, _ in layers))
     aged, newer = [], []
     for age, (rows, has_key) in enumerate(layers):
         flagged = rows if has_key else rows.withColumn(DELETED, F.lit(False))
         aged.append(flagged.withColumn("_layer", F.lit(age)))
-        if has_key:
+        if has_key and age:
             newer.append(aged[-1].select(*key, "_layer"))
-    superseded = [F.col(f"old.{name}") == F.col(f"new.{name}") for name in key]
-    superseded.append(F.col("old._layer") < F.col("new._layer"))
-    return (
-        reduce(DataFrame.unionByName, aged)
-        .alias("old")
-        .join(reduce(DataFrame.unionByName, newer).alias("new"), superseded, "left_anti")
-        .drop("_layer")
-    )
+    everything = reduce(DataFrame.unionByName, aged)
+    if newer:
+        superseded = [F.col(f"old.{name}") == F.col(f"new.{name}") for name in key]
+        superseded.append(F.col("old._layer") < F.col("new._layer"))
+        later_keys = reduce(DataFrame.unionByName, newer).alias("new")
+        everything = everything.alias("old").join(later_keys, superseded, "left_anti")
+    return everything.drop("_layer")

@@ -1,9 +1,13 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
+from functools import cache
 from pathlib import Path
 
 import pytest
 
+from stockwright.jobs import JOBS
 from stockwright.session import BASKET_WIDTH, QUEUE_ROWS, SLICE_ROWS, build_session
+from stockwright.sources.scratch import materialize
 from tests.messy import messy_tables
 from tests.tables import write_tables
 
@@ -46,6 +50,29 @@ def data_dir(request):
     return request.getfixturevalue(f"{request.param}_dir")
 
 
+@pytest.fixture(scope="module")
+def result_of(request, spark):
+    """A job's result on a folder, for tests that take a `job_name`.
+
+    Small jobs mostly wait, so those of all selected tests in a module run side by side.
+    """
+    names = {
+        test.callspec.params["job_name"]
+        for test in request.session.items
+        if test.module is request.module and "result_of" in test.fixturenames
+    }
+
+    def run(name, folder):
+        return materialize(JOBS[name](spark, folder))
+
+    @cache
+    def run_all(folder):
+        with ThreadPoolExecutor(6) as pool:
+            return {name: pool.submit(run, name, folder) for name in sorted(names)}
+
+    return lambda name, folder: run_all(folder)[name].result()
+
+
 @pytest.fixture
 def output_dir(tmp_path):
     return str(tmp_path / "output")

@@ -19,6 +19,6 @@ def empty_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"))
 
 
-@pytest.mark.parametrize("name", sorted(JOBS.keys() - {"generate_large_dataset"}))
-def test_job_runs_on_an_empty_store(spark, empty_dir, name):
-    assert len(JOBS[name](spark, empty_dir).collect()) == FIXED_ROWS.get(name, 0)
+@pytest.mark.parametrize("job_name", sorted(JOBS.keys() - {"generate_large_dataset"}))
+def test_job_runs_on_an_empty_store(result_of, empty_dir, job_name):
+    assert result_of(job_name, empty_dir).count() == FIXED_ROWS.get(job_name, 0)

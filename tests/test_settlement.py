@@ -60,9 +60,9 @@ def test_a_chain_in_which_every_verdict_hangs_on_the_one_before(spark, configure
     configure({QUEUE_ROWS.key: 100})
     served, in_sequence = [], settlement._in_sequence
 
-    def watched(waiting, queue):
+    def watched(waiting, count, queue):
         served.append(waiting.count())
-        return in_sequence(waiting, queue)
+        return in_sequence(waiting, count, queue)
 
     monkeypatch.setattr(settlement, "_in_sequence", watched)
     requests = {(n, 0): {(1, n): -1, (1, n + 1): -1} for n in range(150)}

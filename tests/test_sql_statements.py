@@ -25,24 +25,24 @@ SKEW_AWARE = [
 ]
 
 
-def check_against_sql(spark, name, folder):
-    expected, result = expected_by_sql(name, folder), JOBS[name](spark, folder)
+def assert_matches_sql(result, job_name, folder):
+    expected = expected_by_sql(job_name, folder)
     assert result.columns == list(expected[0])
     assert_same_rows(result, expected)
 
 
-@pytest.mark.parametrize("name", sql_statements())
-def test_job_matches_its_statement(spark, data_dir, name):
-    check_against_sql(spark, name, data_dir)
+@pytest.mark.parametrize("job_name", sql_statements())
+def test_job_matches_its_statement(result_of, data_dir, job_name):
+    assert_matches_sql(result_of(job_name, data_dir), job_name, data_dir)
 
 
-@pytest.mark.parametrize("name", SKEW_AWARE)
-def test_job_matches_its_statement_when_groups_are_split(spark, messy_dir, tiny_limits, name):
-    check_against_sql(spark, name, messy_dir)
+@pytest.mark.parametrize("job_name", SKEW_AWARE)
+def test_job_matches_its_statement_when_groups_are_split(spark, messy_dir, tiny_limits, job_name):
+    assert_matches_sql(JOBS[job_name](spark, messy_dir), job_name, messy_dir)
 
 
 @pytest.mark.parametrize(
-    "name", ["monthly_category_best_sellers", "product_abc_classes", "typical_customer"]
+    "job_name", ["monthly_category_best_sellers", "product_abc_classes", "typical_customer"]
 )
-def test_ranking_matches_its_statement_when_it_is_split(spark, sample_dir, tiny_limits, name):
-    check_against_sql(spark, name, sample_dir)
+def test_ranking_matches_its_statement_when_it_is_split(spark, sample_dir, tiny_limits, job_name):
+    assert_matches_sql(JOBS[job_name](spark, sample_dir), job_name, sample_dir)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from stockwright.sources.scratch import materialize, short_lived
 from stockwright.sources.store import DELETED, Store, appended, merged, whole
-from tests.tables import tuples
+from tests.tables import tuples, write_tables
 
 
 @pytest.fixture
@@ -43,6 +43,20 @@ def test_one_output_can_be_the_input_of_the_next_job(spark, folder, output_dir,
     assert on_hand(Store(spark, output_dir)) == [(1, 5), (2, 9)]
 
 
+def test_a_later_input_replaces_only_what_the_output_has_not_changed(
+    spark, folder, output_dir, tmp_path
+):
+    first = Store(spark, folder, output_dir)
+    first.publish({"inventory": restocked(first, 2, 9)})
+    later_input = write_tables(tmp_path / "later", skip="products", categories=[{"name": "New"}])
+    later = Store(spark, later_input, output_dir)
+    assert on_hand(later) == [(1, 5), (2, 9)]
+    assert tuples(later.read("categories"), "name") == [("New",)]
+    assert later.folders("products") == first.folders("products")
+    with pytest.raises(FileNotFoundError, match="no table products"):
+        Store(spark, later_input).read("products")
+
+
 def test_a_failed_write_publishes_nothing_and_can_be_repeated(spark, folder, output_dir):
     store = Store(spark, folder, output_dir)
     store.publish({"inventory": restocked(store, 2, 9)})
