@@ -35,7 +35,9 @@ def any_null(*columns: str) -> Column:
     return missing
 
 
-def web_error(status: int, code: str, message: Column, sqlstate: Column | None = None) -> Column:
+def web_error(
+    status: Column | int, code: Column | str, message: Column, sqlstate: Column | None = None
+) -> Column:
     """An error as web callers see it: `struct<http_status, error_code, message, sqlstate>`."""
     return F.struct(
         F.lit(status).alias("http_status"),
@@ -47,7 +49,11 @@ def web_error(status: int, code: str, message: Column, sqlstate: Column | None =
 
 def as_web_error(sqlstate: Column, message: Column) -> Column:
     """The web error of a refusal, null without one. Unlisted codes reveal nothing."""
-    error = F.when(sqlstate.isNull(), F.lit(None))
-    for known, (status, code) in HTTP_ERRORS.items():
-        error = error.when(sqlstate == known, web_error(status, code, message, sqlstate))
-    return error.otherwise(web_error(500, "INTERNAL_ERROR", F.lit("Internal server error")))
+    listed = F.lit(list(HTTP_ERRORS))
+    status, code = (
+        F.try_element_at(F.map_from_arrays(listed, F.lit(list(values))), sqlstate)
+        for values in zip(*HTTP_ERRORS.values())
+    )
+    internal = web_error(500, "INTERNAL_ERROR", F.lit("Internal server error"))
+    known = web_error(status, code, message, sqlstate)
+    return F.when(status.isNotNull(), known).when(sqlstate.isNotNull(), internal)

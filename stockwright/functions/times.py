@@ -39,7 +39,7 @@ def on_days(column: str, first: date, last: date) -> Column:
     return not_before & (F.col(column) < F.timestamp_micros(F.lit(end + MICROS_PER_DAY)))
 
 
-def floor_div(number: Column, divisor: int) -> Column:
+def floor_div(number: Column, divisor: Column | int) -> Column:
     """Integer division towards minus infinity, exact for all 64-bit values."""
     return F.call_function("div", number - F.pmod(number, F.lit(divisor)), F.lit(divisor))
 

@@ -12,8 +12,9 @@ from stockwright.functions.statuses import is_sold
 from stockwright.functions.times import floor_div, on_days, utc_date
 from stockwright.sources.scratch import materialize
 
-# Date ranges are covered with aligned blocks of these numbers of days.
-_BLOCK_DAYS = (1, 8, 64, 512)
+# Date ranges are covered with aligned blocks of days, each size this many times the one before.
+_BLOCK_RATIO = 8
+_BLOCK_DAYS = [_BLOCK_RATIO**level for level in range(4)]
 
 
 def sold_lines(
@@ -96,16 +97,16 @@ def sales_per_range(ranges: DataFrame, orders: DataFrame, order_items: DataFrame
     any range needs, and an equi-join then gives every range its blocks, so the lines are read
     once and a long range costs little more than a short one.
     """
-    blocks = materialize(ranges.select("start", "end", F.inline(_covering_blocks())))
+    blocks = materialize(_covering_blocks(ranges))
     first, last = blocks.agg(F.min("start"), F.max("end")).first()
     day = F.unix_date(utc_date("created_at"))
     in_any_range = orders.where(on_days("created_at", first, last) if first else F.lit(False))
-    memberships = (_block(size, floor_div(F.col("day"), size)) for size in _BLOCK_DAYS)
     per_block = (
         sold_lines(in_any_range, order_items, day.alias("day"))
         .groupBy("day", "product_id")
         .agg(*sales_of_lines())
-        .select("product_id", "units_sold", "revenue", F.inline(F.array(*memberships)))
+        .withColumn("block_days", F.explode(F.lit(_BLOCK_DAYS)))
+        .withColumn("block", floor_div(F.col("day"), F.col("block_days")))
         .join(blocks, ["block_days", "block"], "left_semi")
         .groupBy("block_days", "block", "product_id")
         .agg(*summed_sales())
@@ -117,34 +118,27 @@ def sales_per_range(ranges: DataFrame, orders: DataFrame, order_items: DataFrame
     )
 
 
-def _block(size: int, number: Column) -> Column:
-    return F.struct(F.lit(size).alias("block_days"), number.alias("block"))
-
-
-def _covering_blocks() -> Column:
+def _covering_blocks(ranges: DataFrame) -> DataFrame:
     """The largest aligned blocks that together are exactly the days from `start` to `end`."""
     first, after = F.unix_date("start"), F.unix_date("end") + 1
+    size, block = F.col("block_days"), F.col("block")
+    is_largest = size == _BLOCK_DAYS[-1]
+
+    def is_inside(days: Column, number: Column) -> Column:
+        return (number * days >= first) & ((number + 1) * days <= after)
 
-    def inside(size: int, number: Column) -> Column:
-        return (number * size >= first) & ((number + 1) * size <= after)
-
-    def blocks_of(size: int, larger: int | None) -> Column:
-        lowest, highest = floor_div(first, size), floor_div(after, size)
-        if larger is None:
-            numbers = F.filter(F.sequence(lowest, highest), lambda number: inside(size, number))
-        else:
-            # What larger blocks leave uncovered lies within one of them from either end.
-            ratio = larger // size
-            near_ends = F.array_union(
-                F.sequence(lowest, lowest + ratio), F.sequence(highest - ratio, highest)
-            )
-            numbers = F.filter(
-                near_ends,
-                lambda number: inside(size, number) & ~inside(larger, floor_div(number, ratio)),
-            )
-        return F.transform(numbers, lambda number: _block(size, number))
-
-    return F.concat(*map(blocks_of, _BLOCK_DAYS, [*_BLOCK_DAYS[1:], None]))
+    # What larger blocks leave uncovered lies within one of them from either end.
+    lowest, highest = floor_div(first, size), floor_div(after, size)
+    near_ends = F.array_union(
+        F.sequence(lowest, lowest + _BLOCK_RATIO), F.sequence(highest - _BLOCK_RATIO, highest)
+    )
+    candidates = F.when(is_largest, F.sequence(lowest, highest)).otherwise(near_ends)
+    is_covered = ~is_largest & is_inside(size * _BLOCK_RATIO, floor_div(block, _BLOCK_RATIO))
+    return (
+        ranges.withColumn("block_days", F.explode(F.lit(_BLOCK_DAYS)))
+        .withColumn("block", F.explode(candidates))
+        .where(is_inside(size, block) & ~is_covered)
+    )
 
 
 def units_per_product(order_items: DataFrame, *order_columns: str) -> DataFrame:

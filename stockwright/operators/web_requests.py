@@ -1,5 +1,8 @@
 """Routing raw web requests and checking their shape, before any of them touches the store."""
 
+from collections import defaultdict
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +20,7 @@ ROUTES = {
     "reserve": ("POST", "/api/inventory/reserve"),
     "create_order": ("POST", "/api/orders"),
 }
+WRITE_ROUTES = ("reserve", "create_order")
 
 # Ids must survive a JavaScript number, and quantities must fit 32 bits.
 MAX_ID = 2**53 - 1
@@ -29,103 +33,110 @@ _BODY = "customerId string, warehouseId string, productId string, quantity strin
 _ITEM_NUMBERS = "array<struct<productId:string,quantity:string>>"
 _ITEM_NAMES = "array<map<string,string>>"
 
+_AN_ID = f"must be an integer from 1 to {MAX_ID}"
+_A_DATE = "must be given once, as a date written YYYY-MM-DD"
+_NOTHING_ELSE = "must not have additional properties"
 
-def route() -> Column:
-    """The name of a request's route, null if it has none. Case matters."""
-    return F.coalesce(
-        *(
-            F.when(
-                (F.col("http_method") == method) & matches("url_path", path.replace("ID", "[^/]*")),
-                name,
-            )
-            for name, (method, path) in ROUTES.items()
-        )
-    )
+
+class _Shape(NamedTuple):
+    """A route's arguments, null where missing or invalid, and its faults with their messages."""
+
+    arguments: dict[str, Column]
+    faults: list[tuple[Column, str]]
 
 
 def on_route(*names: str) -> Column:
     return F.col("route").isin(*names)
 
 
-def read_web_requests(requests: DataFrame) -> DataFrame:
-    """Give each raw request its `route` and either an `error` or its typed arguments.
+def read_web_requests(requests: DataFrame, *routes: str) -> DataFrame:
+    """Give each distinct request its `route` and either an `error` or its typed arguments.
 
-    The arguments are `customer_id`, `product_id`, `warehouse_id`, `start`, `end`, `limit` and,
-    for both kinds of write, `items` sorted by product. Nothing is URL-decoded.
+    With `routes`, only their requests are kept. Depending on the routes, the arguments are
+    `customer_id`, `product_id`, `warehouse_id`, `start`, `end`, `limit` and, for both kinds of
+    write, `items` sorted by product. Case matters, and nothing is URL-decoded.
     """
-    typed = _with_arguments(requests.withColumn("route", route()))
+    routed = requests.withColumn("route", _route(routes or tuple(ROUTES)))
+    routed = (routed.where(on_route(*routes)) if routes else routed).distinct()
+
+    arguments, faults = defaultdict(list), [F.lit(None)]
+    for route in routes or ROUTES:
+        shape = _SHAPES[route]()
+        for name, value in shape.arguments.items():
+            arguments[name].append(F.when(on_route(route), value))
+        faults += [F.when(on_route(route) & applies, message) for applies, message in shape.faults]
+
+    body = F.when(on_route(*WRITE_ROUTES), F.col("body"))
     url = F.concat_ws("?", "url_path", "url_query")
-    faults = F.coalesce(
-        *(F.when(on_route(*routes) & fault, message) for routes, fault, message in _shape_rules())
-    )
+    no_route = F.format_string("Route %s %s not found", "http_method", url)
+    no_json = F.lit("Body is not valid JSON")
     error = (
-        F.when(
-            F.col("route").isNull(),
-            web_error(
-                404, "ROUTE_NOT_FOUND", F.format_string("Route %s %s not found", "http_method", url)
-            ),
-        )
-        .when(
-            F.col("posted").isNotNull() & ~is_json(F.col("posted")),
-            web_error(400, "BAD_REQUEST", F.lit("Body is not valid JSON")),
-        )
+        F.when(F.col("route").isNull(), web_error(404, "ROUTE_NOT_FOUND", no_route))
+        .when(body.isNotNull() & ~is_json(body), web_error(400, "BAD_REQUEST", no_json))
         .when(F.col("fault").isNotNull(), web_error(400, "VALIDATION_ERROR", F.col("fault")))
     )
-    arguments = ["customer_id", "product_id", "warehouse_id", "start", "end", "limit", "items"]
-    return typed.withColumn("fault", faults).select(
-        *requests.columns, "route", error.alias("error"), *arguments
+    # No valid value holds an escaped quote. Without them, a string cannot pass for a list of items.
+    fields = parse_json(F.regexp_replace(body, r'\\(["\\]|u0022)', "?"), _BODY)
+    return (
+        routed.withColumn("fields", fields)
+        .withColumns({name: F.coalesce(*values) for name, values in arguments.items()})
+        .withColumn("fault", F.coalesce(*faults))
+        .select(*requests.columns, "route", error.alias("error"), *arguments)
     )
 
 
+def _route(names: tuple[str, ...]) -> Column:
+    def fits(method: str, path: str) -> Column:
+        return (F.col("http_method") == method) & matches("url_path", path.replace("ID", "[^/]*"))
+
+    return F.coalesce(*(F.when(fits(*ROUTES[name]), name) for name in names))
+
+
+def _path_id() -> Column:
+    return parse_positive(F.split_part("url_path", F.lit("/"), F.lit(4)), MAX_ID)
+
+
 def _query_value(name: str) -> Column:
     """The value of a name that the query holds exactly once, else null."""
     values = F.regexp_extract_all("url_query", F.lit(rf"(?:\A|&){name}=([^&]*)"), 1)
     return F.when(F.size(values) == 1, F.get(values, 0))
 
 
-def _line(numbers: Column) -> Column:
-    return F.struct(
-        parse_positive(numbers["productId"], MAX_ID).alias("product_id"),
-        parse_positive(numbers["quantity"], MAX_QUANTITY).cast("int").alias("quantity"),
-    )
+def _query_length() -> Column:
+    return F.regexp_count("url_query", F.lit("&")) + 1
 
 
-def _with_arguments(routed: DataFrame) -> DataFrame:
-    """Add every argument that the route takes, null where it is missing or invalid."""
-    posted = F.when(on_route("reserve", "create_order"), F.col("body"))
-    # No valid value holds an escaped quote. Without them, a string cannot pass for a list of items.
-    unquoted = F.regexp_replace(posted, r'\\(["\\]|u0022)', "?")
-    fields = F.col("fields")
-    items_text = F.when(opens_with(fields["items"], "["), fields["items"])
-    is_report = on_route("best_selling")
-    written = routed.withColumns(
-        {
-            "posted": posted,
-            "fields": parse_json(unquoted, _BODY),
-            "path_id": F.split_part("url_path", F.lit("/"), F.lit(4)),
-            "pair_count": F.regexp_count("url_query", F.lit("&")) + 1,
-            "start": F.when(is_report, _query_value("start")),
-            "end": F.when(is_report, _query_value("end")),
-            "limit_text": F.when(is_report, _query_value("limit")),
-            "warehouse_text": F.when(on_route("availability"), _query_value("warehouseId")),
-        }
-    )
+def _customer_orders() -> _Shape:
+    return _Shape({"customer_id": _path_id()}, [(F.isnull("customer_id"), f"params/id {_AN_ID}")])
+
+
+def _availability() -> _Shape:
+    warehouse_id = parse_positive(_query_value("warehouseId"), MAX_ID)
+    faults = [
+        (F.isnull("product_id"), f"params/id {_AN_ID}"),
+        (F.isnull("warehouse_id"), f"querystring/warehouseId {_AN_ID}, given once"),
+        (_query_length() > 1, f"querystring {_NOTHING_ELSE}"),
+    ]
+    return _Shape({"product_id": _path_id(), "warehouse_id": warehouse_id}, faults)
+
+
+def _best_selling() -> _Shape:
+    given_limit = _query_value("limit")
+    limit = parse_positive(F.coalesce(given_limit, F.lit(str(DEFAULT_LIMIT))), MAX_LIMIT)
+    dates = {name: parse_date(_query_value(name)) for name in ("start", "end")}
+    faults = [
+        (F.isnull("start"), f"querystring/start {_A_DATE}"),
+        (F.isnull("end"), f"querystring/end {_A_DATE}"),
+        (F.isnull("limit"), f"querystring/limit must be an integer from 1 to {MAX_LIMIT}"),
+        (_query_length() > F.nvl2(given_limit, F.lit(3), F.lit(2)), f"querystring {_NOTHING_ELSE}"),
+    ]
+    return _Shape(dates | {"limit": limit.cast("int")}, faults)
+
 
-    path_id = F.col("path_id")
-    customer_text = F.when(on_route("customer_orders"), path_id).otherwise(fields["customerId"])
-    limit_text = F.coalesce("limit_text", F.lit(str(DEFAULT_LIMIT)))
-    order_lines = F.sort_array(F.transform(parse_json(items_text, _ITEM_NUMBERS), _line))
-    return written.withColumns(
-        {
-            "customer_id": parse_positive(customer_text, MAX_ID),
-            "product_id": F.when(on_route("availability"), parse_positive(path_id, MAX_ID)),
-            "warehouse_id": parse_positive(F.nvl("warehouse_text", fields["warehouseId"]), MAX_ID),
-            "start": parse_date(F.col("start")),
-            "end": parse_date(F.col("end")),
-            "limit": F.when(is_report, parse_positive(limit_text, MAX_LIMIT).cast("int")),
-            "items": F.when(on_route("reserve"), F.array(_line(fields))).otherwise(order_lines),
-            "item_names": parse_json(items_text, _ITEM_NAMES),
-        }
+def _line(written: Column) -> Column:
+    return F.struct(
+        parse_positive(written["productId"], MAX_ID).alias("product_id"),
+        parse_positive(written["quantity"], MAX_QUANTITY).cast("int").alias("quantity"),
     )
 
 
@@ -133,61 +144,44 @@ def _has_other_names(names: Column, *allowed: str) -> Column:
     return F.exists(names, lambda name: ~name.isin(*allowed))
 
 
-def _shape_rules() -> list[tuple[tuple[str, ...], Column, str]]:
-    """(routes, fault, message) in the order in which a caller is told about them."""
-
-    def lacks(argument: str) -> Column:
-        return F.col(argument).isNull()
-
-    def a_line_lacks(field: str) -> Column:
-        return F.exists("items", lambda line: line[field].isNull())
-
-    def is_odd_item(item: Column) -> Column:
-        return _has_other_names(F.map_keys(item), "productId", "quantity")
-
-    an_id = f"must be an integer from 1 to {MAX_ID}"
-    a_date = "must be given once, as a date written YYYY-MM-DD"
-    nothing_else = "must not have additional properties"
-    lookup, report = ("availability",), ("best_selling",)
-    reserve, order = ("reserve",), ("create_order",)
-    body_names = F.json_object_keys("posted")
-    report_pairs = F.when(F.col("limit_text").isNull(), 2).otherwise(3)
-    return [
-        (("customer_orders",), lacks("customer_id"), f"params/id {an_id}"),
-        (lookup, lacks("product_id"), f"params/id {an_id}"),
-        (lookup, lacks("warehouse_id"), f"querystring/warehouseId {an_id}, given once"),
-        (lookup, F.col("pair_count") > 1, f"querystring {nothing_else}"),
-        (report, lacks("start"), f"querystring/start {a_date}"),
-        (report, lacks("end"), f"querystring/end {a_date}"),
-        (report, lacks("limit"), f"querystring/limit must be an integer from 1 to {MAX_LIMIT}"),
-        (report, F.col("pair_count") > report_pairs, f"querystring {nothing_else}"),
-        (
-            reserve + order,
-            lacks("posted") | ~opens_with(F.col("posted"), "{"),
-            "body must be an object",
-        ),
-        (order, lacks("customer_id"), f"body/customerId {an_id}"),
-        (reserve + order, lacks("warehouse_id"), f"body/warehouseId {an_id}"),
-        (
-            order,
-            lacks("items") | ~F.size("items").between(1, MAX_ITEMS),
-            f"body/items must be an array of 1 to {MAX_ITEMS} objects",
-        ),
-        (reserve + order, a_line_lacks("product_id"), f"productId {an_id}"),
-        (
-            reserve + order,
-            a_line_lacks("quantity"),
-            f"quantity must be an integer from 1 to {MAX_QUANTITY}",
-        ),
-        (
-            reserve,
-            _has_other_names(body_names, "productId", "warehouseId", "quantity"),
-            f"body {nothing_else}",
-        ),
-        (
-            order,
-            _has_other_names(body_names, "customerId", "warehouseId", "items"),
-            f"body {nothing_else}",
-        ),
-        (order, F.exists("item_names", is_odd_item), f"body/items {nothing_else}"),
+def _write(items: Column, *body_names: str) -> _Shape:
+    """What reservations and orders have in common: an object with a warehouse and sound lines."""
+    body = F.col("body")
+    faults = [
+        (body.isNull() | ~opens_with(body, "{"), "body must be an object"),
+        (F.isnull("warehouse_id"), f"body/warehouseId {_AN_ID}"),
+        (_has_other_names(F.json_object_keys(body), *body_names), f"body {_NOTHING_ELSE}"),
+        (F.exists("items.product_id", F.isnull), f"productId {_AN_ID}"),
+        (F.exists("items.quantity", F.isnull), f"quantity must be from 1 to {MAX_QUANTITY}"),
     ]
+    warehouse_id = parse_positive(F.col("fields.warehouseId"), MAX_ID)
+    return _Shape({"warehouse_id": warehouse_id, "items": items}, faults)
+
+
+def _reserve() -> _Shape:
+    return _write(F.array(_line(F.col("fields"))), "productId", "warehouseId", "quantity")
+
+
+def _create_order() -> _Shape:
+    text = F.when(opens_with(F.col("fields.items"), "["), F.col("fields.items"))
+    items = F.sort_array(F.transform(parse_json(text, _ITEM_NUMBERS), _line))
+    item_names = F.flatten(F.transform(parse_json(text, _ITEM_NAMES), F.map_keys))
+    is_list = F.coalesce(F.size("items").between(1, MAX_ITEMS), F.lit(False))
+    faults = [
+        (F.isnull("customer_id"), f"body/customerId {_AN_ID}"),
+        (~is_list, f"body/items must be an array of 1 to {MAX_ITEMS} objects"),
+        (_has_other_names(item_names, "productId", "quantity"), f"body/items {_NOTHING_ELSE}"),
+    ]
+    customer_id = parse_positive(F.col("fields.customerId"), MAX_ID)
+    common = _write(items, "customerId", "warehouseId", "items")
+    return _Shape(common.arguments | {"customer_id": customer_id}, common.faults + faults)
+
+
+_SHAPES = {
+    "health": lambda: _Shape({}, []),
+    "customer_orders": _customer_orders,
+    "availability": _availability,
+    "best_selling": _best_selling,
+    "reserve": _reserve,
+    "create_order": _create_order,
+}

@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 from stockwright.operators import order_intake, sales, stock
 from stockwright.operators import web_responses as responses
 from stockwright.operators.joins import stack
-from stockwright.operators.web_requests import on_route, read_web_requests, route
+from stockwright.operators.web_requests import WRITE_ROUTES, on_route, read_web_requests
 from stockwright.plans.tables import intake_changes, stockroom, take_in
 from stockwright.sources.feeds import not_yet_in
 from stockwright.sources.scratch import materialize
 from stockwright.sources.store import Store, appended, whole
 
-WRITE_ROUTES = ("reserve", "create_order")
+FEED = "api_requests"
 
 
 def validate_api_requests(
@@ -26,8 +26,8 @@ def validate_api_requests(
     Refused requests are published whole as `api_request_quarantine`, with the reason.
     """
     store = Store(spark, data_dir, output_dir)
-    feed = store.read("api_requests")
-    requests = read_web_requests(feed.distinct())
+    feed = store.read(FEED)
+    requests = read_web_requests(feed)
     requests = materialize(requests.select(*feed.columns, "route", "error.*"))
     refused = requests.where(F.col("error_code").isNotNull()).drop("sqlstate")
     store.publish({"api_request_quarantine": whole(refused)})
@@ -39,7 +39,7 @@ def answer_availability_requests(
 ) -> DataFrame:
     """Answer the requests for a product's stock in a warehouse from the stored inventory."""
     store = Store(spark, data_dir, output_dir)
-    lookups = read_web_requests(_logged(store, "availability"))
+    lookups = read_web_requests(store.read(FEED), "availability")
     answered = responses.availability_responses(stock.look_up(lookups, stockroom(store)))
     return _publish_reads(store, "availability_responses", answered)
 
@@ -50,7 +50,7 @@ def answer_customer_order_requests(
     """Answer the requests for a customer's orders from the stored tables, newest order first."""
     store = Store(spark, data_dir, output_dir)
     answered = responses.customer_order_responses(
-        read_web_requests(_logged(store, "customer_orders")),
+        _checked(store.read(FEED), "customer_orders"),
         *store.read_all("customers", "shop_orders", "order_items"),
     )
     return _publish_reads(store, "customer_order_responses", answered)
@@ -65,7 +65,7 @@ def answer_best_selling_requests(
     with rank 0.
     """
     store = Store(spark, data_dir, output_dir)
-    reports = _ranked_reports(store, _checked(_logged(store, "best_selling")))
+    reports = _ranked_reports(store, _checked(store.read(FEED), "best_selling"))
     lines = responses.as_json_lines(responses.best_seller_responses(reports))
     store.publish({"best_selling_responses": whole(lines, file_format="text")})
     places = reports.select("request_id", "error.error_code", F.inline_outer("ranking"))
@@ -84,7 +84,7 @@ def answer_write_requests(
     again. Returns every outcome so far: the stock left by a reservation, or the new order's id.
     """
     store = Store(spark, data_dir, output_dir)
-    requests = _checked(not_yet_in(store, "write_log", _logged(store, *WRITE_ROUTES)))
+    requests = _checked(not_yet_in(store, "write_log", store.read(FEED)), *WRITE_ROUTES)
     intake = take_in(store, responses.write_calls(requests))
     answered = responses.write_responses(requests, intake.decisions)
     log = _publish_writes(store, "write", intake, answered)
@@ -108,7 +108,7 @@ def replay_api_traffic(
     published together with the responses, and a request that has one is not served again.
     """
     store = Store(spark, data_dir, output_dir)
-    requests = _checked(not_yet_in(store, "replay_log", store.read("api_requests").distinct()))
+    requests = _checked(not_yet_in(store, "replay_log", store.read(FEED)))
     writes = requests.where(on_route(*WRITE_ROUTES))
     intake = take_in(store, responses.write_calls(writes))
 
@@ -132,13 +132,10 @@ def replay_api_traffic(
     return log.withColumnRenamed("body", "response")
 
 
-def _logged(store: Store, *routes: str) -> DataFrame:
-    return store.read("api_requests").where(route().isin(*routes)).distinct()
-
-
-def _checked(raw: DataFrame) -> DataFrame:
+def _checked(raw: DataFrame, *routes: str) -> DataFrame:
     """A stored table of requests with their arguments, for jobs that read it more than once."""
-    return materialize(read_web_requests(raw).drop("http_method", "url_path", "url_query", "body"))
+    requests = read_web_requests(raw, *routes)
+    return materialize(requests.drop("http_method", "url_path", "url_query", "body"))
 
 
 def _ranked_reports(store: Store, requests: DataFrame) -> DataFrame:
