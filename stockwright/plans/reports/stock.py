@@ -43,12 +43,13 @@ def product_inventory_summary(
     store = Store(spark, data_dir)
     products, categories, inventory = store.read_all("products", "categories", "inventory")
     catalogue = stock.catalogue(products, categories)
-    stock.with_total_stock(catalogue, inventory).createOrReplaceTempView(SUMMARY_VIEW)
+    summary = stock.with_total_stock(catalogue, inventory)
+    summary.createOrReplaceTempView(SUMMARY_VIEW)
 
     wanted = {"product_id": product_id, "sku": sku, "category": category}
     filters = [F.col(name) == value for name, value in wanted.items() if value is not None]
     if not filters:
-        return spark.table(SUMMARY_VIEW)
+        return summary
     for condition in filters:
         catalogue = catalogue.where(condition)
     return stock.with_total_stock(catalogue, inventory.join(catalogue, "product_id", "left_semi"))

@@ -7,13 +7,43 @@ from stockwright.sources.store import Store
 
 SUMMARY_VIEW = "product_inventory_summary"
 
+# Table functions over the views, by signature. Unlike the calls of `Shop`, they refuse nothing:
+# an unknown id or an empty range gives no rows.
+_TABLE_FUNCTIONS = {
+    "get_customer_orders(buyer BIGINT)": """
+        FROM orders_with_item_count
+        |> WHERE customer_id = buyer
+        |> SELECT order_id, status, total_amount, item_count, created_at
+        |> ORDER BY created_at DESC, order_id DESC
+    """,
+    "get_product_availability(item BIGINT, site BIGINT)": """
+        FROM products
+        |> WHERE product_id = item AND EXISTS (FROM warehouses |> WHERE warehouse_id = site)
+        |> LEFT JOIN (FROM inventory |> WHERE warehouse_id = site) USING (product_id)
+        |> SELECT zeroifnull(quantity_on_hand) AS quantity_on_hand,
+                  zeroifnull(quantity_reserved) AS quantity_reserved,
+                  zeroifnull(quantity_available) AS quantity_available
+    """,
+    "get_best_selling_products(first_day DATE, last_day DATE, places INT)": """
+        FROM sales_per_day
+        |> WHERE sales_date BETWEEN first_day AND last_day
+        |> AGGREGATE sum(units_sold) AS units_sold, sum(revenue) AS revenue GROUP BY product_id
+        |> EXTEND row_number() OVER (ORDER BY units_sold DESC, revenue DESC, product_id) sales_rank
+        |> WHERE sales_rank <= places
+        |> LEFT JOIN products USING (product_id)
+        |> SELECT sales_rank, product_id, sku, name, units_sold, revenue
+    """,
+}
+
 
 def register_views(store: Store) -> None:
     """Register the store's current version as temporary views.
 
     The eight tables keep their names and gain the columns that are never stored:
     `inventory.quantity_available` and `order_items.line_total`, which is null where it overflows.
-    Beside them are `product_inventory_summary`, `orders_with_item_count` and `sales_per_day`.
+    Beside them are `product_inventory_summary`, `orders_with_item_count` and `sales_per_day`, and
+    the table functions `get_customer_orders`, `get_product_availability` and
+    `get_best_selling_products`.
     """
     views = {table: store.read(table) for table in STORE_SCHEMAS}
     orders, items, inventory = views["shop_orders"], views["order_items"], views["inventory"]
@@ -27,3 +57,7 @@ def register_views(store: Store) -> None:
     }
     for name, view in views.items():
         view.createOrReplaceTempView(name)
+    for signature, query in _TABLE_FUNCTIONS.items():
+        store.spark.sql(
+            f"CREATE OR REPLACE TEMPORARY FUNCTION {signature} RETURNS TABLE RETURN {query}"
+        )

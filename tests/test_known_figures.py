@@ -137,6 +137,19 @@ def test_web_responses(spark, loaded_dir):
     assert body["no route"]["error"]["message"] == "Route GET /api/nothing?here=1 not found"
 
 
+def test_table_functions(spark, loaded_dir):
+    def call(function):
+        return Shop(spark, loaded_dir).sql(f"SELECT * FROM {function}").collect()
+
+    listed = call("get_customer_orders(1)")
+    assert [(row.order_id, row.item_count) for row in listed] == [(7, 1), (4, 2), (1, 3)]
+    assert call("get_product_availability(1, 1)") == [(40, 1, 39)]
+    assert call("get_product_availability(1, 3)") == [(0, 0, 0)]
+    assert call("get_product_availability(1, 9)") == []
+    ranking = sorted(call("get_best_selling_products('2026-01-01', '2026-06-30', 3)"))
+    assert [row.sku for row in ranking] == ["OUTD-3003", "OFFC-5003", "ELEC-1003"]
+
+
 def test_the_summary_follows_cancelling_and_shipping(spark, loaded_dir):
     shop = Shop(spark, loaded_dir)
 

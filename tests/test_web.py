@@ -5,11 +5,9 @@ from decimal import Decimal
 
 from stockwright.plans.web import api
 from stockwright.sources.store import Store
-from tests.sequential_web import SequentialWeb
+from tests.sequential_web import SHAPE_ERRORS, SequentialWeb
 from tests.tables import assert_same_rows, dicts, tuples
 
-SHAPE_ERRORS = {"ROUTE_NOT_FOUND", "BAD_REQUEST", "VALIDATION_ERROR"}
-
 
 def assert_same_body(body, wanted):
     if not wanted["error_code"]:
