@@ -18,8 +18,10 @@ _TABLE_FUNCTIONS = {
     """,
     "get_product_availability(item BIGINT, site BIGINT)": """
         FROM products
-        |> WHERE product_id = item AND EXISTS (FROM warehouses |> WHERE warehouse_id = site)
-        |> LEFT JOIN (FROM inventory |> WHERE warehouse_id = site) USING (product_id)
+        |> WHERE product_id = item
+        |> EXTEND site AS warehouse_id
+        |> SEMI JOIN warehouses USING (warehouse_id)
+        |> LEFT JOIN inventory USING (product_id, warehouse_id)
         |> SELECT zeroifnull(quantity_on_hand) AS quantity_on_hand,
                   zeroifnull(quantity_reserved) AS quantity_reserved,
                   zeroifnull(quantity_available) AS quantity_available
