@@ -75,6 +75,9 @@ class SequentialShop:
         self.units = defaultdict(Counter)
         for line in tables["order_items"]:
             self.units[line["order_id"]][line["product_id"]] += line["quantity"]
+        self.orders_of = defaultdict(list)
+        for order in tables["shop_orders"]:
+            self.orders_of[order["customer_id"]].append(order)
         self._last_ids = {}
 
     def feed(self, table, *kinds):
@@ -143,6 +146,7 @@ class SequentialShop:
             created_at=moment,
         )
         self.orders[order["order_id"]], self.units[order["order_id"]] = order, Counter(quantities)
+        self.orders_of[customer].append(order)
         self.record_status(order, "pending", moment)
         for product, quantity in lines:
             self.insert(

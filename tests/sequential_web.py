@@ -102,7 +102,7 @@ class SequentialWeb(SequentialShop):
     def on_customer_orders(self, request, path_id):
         customer = number(path_id)
         require(customer in self.customers, "P0002", f"customer {customer} does not exist")
-        own = [order for order in self.orders.values() if order["customer_id"] == customer]
+        own = self.orders_of[customer]
         own.sort(key=lambda order: (order["created_at"], order["order_id"]), reverse=True)
         listed = [
             {
