@@ -23,7 +23,7 @@ from stockwright.plans.reports.sales import best_selling_products
 from stockwright.plans.views import register_views
 from stockwright.sources import files
 from stockwright.sources.schemas import FEED_SCHEMAS, STORE_SCHEMAS
-from stockwright.sources.scratch import materialize
+from stockwright.sources.scratch import materialize, short_lived
 from stockwright.sources.store import Store, appended, empty_table, whole
 
 
@@ -68,6 +68,7 @@ class Shop:
         answer = _accepted(stock.look_up(lookup, tables.stockroom(self.store)))
         return Row(**{name: answer[name] for name in (*stock.QUANTITIES, "quantity_available")})
 
+    @short_lived()
     def reserve_stock(self, product_id: int, warehouse_id: int, quantity: int) -> int:
         """Reserve units and return how many are still available."""
         request = self._request(
@@ -78,6 +79,7 @@ class Shop:
         self.store.publish(tables.stock_changes(self.store, reserved_units(decision)))
         return remaining
 
+    @short_lived()
     def create_order(self, customer_id: int, warehouse_id: int, items: str | list[dict]) -> int:
         """Create a pending order from lines of product_id and quantity, and return its id."""
         text = json.dumps(items) if isinstance(items, list) else items
@@ -89,6 +91,7 @@ class Shop:
         self.store.publish(tables.intake_changes(self.store, intake))
         return order_id
 
+    @short_lived()
     def update_order_status(self, order_id: int, new_status: str) -> str:
         """Move an order one step along its life cycle and return the status it had."""
         request = self._request("status_requests", order_id=order_id, new_status=new_status)
@@ -118,6 +121,7 @@ class Shop:
         self.store.publish(changes)
         return inserted
 
+    @short_lived()
     def delete(self, table: str, condition: Column | str) -> None:
         """Delete the matching rows and their dependants, or none if other rows still need one."""
         matching = self.store.read(table).where(condition)

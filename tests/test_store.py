@@ -1,10 +1,11 @@
 import os
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from stockwright.sources.scratch import materialize, short_lived
+from stockwright.sources.scratch import materialize, shared_folder, short_lived
 from stockwright.sources.store import DELETED, Store, appended, merged, whole
 from tests.tables import tuples, write_tables
 
@@ -104,6 +105,15 @@ def test_intermediate_tables_go_to_the_shared_folder(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in name for name in stored.inputFiles())
 
 
+def test_a_cluster_never_falls_back_to_a_local_folder():
+    cluster = Mock()
+    cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None
+    cluster.sparkContext.master = "yarn"
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_folder(cluster)
+    cluster.sparkContext.setCheckpointDir.assert_not_called()
+
+
 def test_short_lived_tables_are_removed_and_others_stay(spark):
     kept, shared = materialize(spark.range(3)), spark.conf.get("spark.checkpoint.dir")
     before = set(os.listdir(shared))
