@@ -58,9 +58,9 @@ QUEUE_ROWS = Setting("spark.stockwright.queueRows", 1_000_000)
 BASKET_WIDTH = Setting("spark.stockwright.basketWidth", 128)
 
 
-def apply_defaults(spark: SparkSession) -> None:
+def apply_defaults(spark: SparkSession, defaults: dict[str, str] = SQL_DEFAULTS) -> None:
     """Set the SQL options that the jobs count on, unless the session has chosen its own."""
-    for key, value in SQL_DEFAULTS.items():
+    for key, value in defaults.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
 

@@ -33,14 +33,14 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def create_text(spark: SparkSession, path: str, text: str) -> None:
+def create_file(spark: SparkSession, path: str, content: bytes) -> None:
     """Make a small file appear whole, or raise FileExistsError if the name is taken."""
     folder, name = path.rsplit("/", 1)
     system, target = _locate(spark, path)
     _, draft = _locate(spark, f"{folder}/.{name}.{uuid.uuid4().hex}")
     stream = system.create(draft, False)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
     if system.exists(target) or not system.rename(draft, target):
@@ -48,6 +48,16 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
         raise FileExistsError(path)
 
 
+def change_suffix(spark: SparkSession, folder: str, old: str, new: str) -> None:
+    """Give the files that a writer has just put in `folder` the ending of their real format."""
+    for name in list_names(spark, folder):
+        if name.endswith(old):
+            system, source = _locate(spark, f"{folder}/{name}")
+            _, target = _locate(spark, f"{folder}/{name.removesuffix(old)}{new}")
+            if not system.rename(source, target):
+                raise OSError(f"could not rename {folder}/{name}")
+
+
 class TemporaryFolder:
     """A folder with a new name, which is removed at the latest when the application ends."""
 

@@ -64,4 +64,4 @@ def newest_version(spark: SparkSession, folder: str) -> Version:
 def add_version(spark: SparkSession, folder: str, version: Version) -> None:
     """Make a version the newest, or raise FileExistsError if another writer has its number."""
     path = f"{folder}/{_VERSIONS}/{version.number:010d}.json"
-    files.create_text(spark, path, json.dumps(asdict(version), indent=1))
+    files.create_file(spark, path, json.dumps(asdict(version), indent=1).encode())
