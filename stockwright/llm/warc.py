@@ -1,6 +1,5 @@
 """Writing web pages as deduplicated WARC archives, and salvaging what archives still hold."""
 
-import gzip
 import io
 import logging
 import re
@@ -16,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from stockwright.llm.warc_format import (
+    EMPTY_MEMBER,
     MAX_RECORD_BYTES,
     Gap,
     Record,
@@ -196,7 +196,7 @@ def _as_line(member: bytes) -> bytes:
     Going through Spark's writer commits each file whole, on any file system. That byte is the top
     of the inflated size, so it is 0 below 16 MiB; a larger record is followed by an empty member.
     """
-    return (member + gzip.compress(b"", mtime=0) if member[-1] else member)[:-1]
+    return (member + EMPTY_MEMBER if member[-1] else member)[:-1]
 
 
 def _can_stream(uri: str) -> bool:

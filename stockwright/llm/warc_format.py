@@ -16,6 +16,8 @@ from dataclasses import dataclass, replace
 from typing import BinaryIO
 
 MAX_RECORD_BYTES = 1 << 28
+# Padding, which counts as part of the member before it.
+EMPTY_MEMBER = gzip.compress(b"", mtime=0)
 
 _GZIP_START = b"\x1f\x8b\x08"
 _VERSION_LINE = re.compile(rb"WARC/1\.[01]\r\n")
@@ -127,6 +129,8 @@ class SalvageReader:
             if content.tell() > self._max_record_bytes:
                 raise _Damage("oversized member")
             position += len(data) - len(inflater.unused_data)
+        if self._read(position, len(EMPTY_MEMBER)) == EMPTY_MEMBER:
+            position += len(EMPTY_MEMBER)
         entries = SalvageReader(content, self._max_record_bytes)._scan(inflated=True)
         return (replace(e, offset=start, length=position - start) for e in entries), position
 
