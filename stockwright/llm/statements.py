@@ -6,26 +6,30 @@ WITH RECURSIVE split AS (
         translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
         '[^\x20\x09-\x0D]+') AS words
     FROM documents
-), sets AS (
-    SELECT doc_id, list_distinct([
-        array_to_string(words[i:i + 4], ' ')
-        FOR i IN generate_series(1, greatest(len(words) - 4, least(len(words), 1)))
-    ]) AS shingles
+), places AS (
+    SELECT DISTINCT doc_id, len(words) AS n, unnest(range(len(words))) AS start,
+        unnest(words) AS word
     FROM split
-), postings AS (
-    SELECT DISTINCT doc_id, len(shingles) AS size, unnest(shingles) AS shingle FROM sets
+), sets AS (
+    SELECT DISTINCT doc_id, concat_ws(' ', word, lead(word, 1) OVER w, lead(word, 2) OVER w,
+        lead(word, 3) OVER w, lead(word, 4) OVER w) AS shingle
+    FROM places WINDOW w AS (PARTITION BY doc_id ORDER BY start)
+    QUALIFY start = 0 OR start + 5 <= n
+), postings AS MATERIALIZED (
+    SELECT doc_id, count(*) OVER (PARTITION BY doc_id) AS size, shingle FROM sets
 ), links AS MATERIALIZED (
     SELECT a.doc_id AS one, b.doc_id AS other
     FROM postings a JOIN postings b USING (shingle)
     GROUP BY a.doc_id, b.doc_id, a.size, b.size
     HAVING 100 * count(*) >= 75 * (a.size + b.size - count(*))
 ), reach(doc_id, reached) AS (
-    SELECT doc_id, doc_id FROM sets
+    SELECT doc_id, doc_id FROM split
     UNION
     SELECT other, reached FROM reach JOIN links ON doc_id = one WHERE reached < other
 )
-SELECT doc_id, len(shingles)::BIGINT AS n_shingles, component_id, doc_id = component_id AS kept
-FROM sets JOIN (SELECT doc_id, min(reached) AS component_id FROM reach GROUP BY 1) USING (doc_id)
+SELECT doc_id, coalesce(size, 0) AS n_shingles, component_id, doc_id = component_id AS kept
+FROM split JOIN (SELECT doc_id, min(reached) AS component_id FROM reach GROUP BY 1) USING (doc_id)
+LEFT JOIN (SELECT DISTINCT doc_id, size FROM postings) USING (doc_id)
 """
 
 TEXT_MEASURES = r"""
@@ -34,10 +38,12 @@ WITH split AS (
         regexp_extract_all(body, '[^\x20\x09-\x0D]+') AS words,
         [l FOR l IN string_split(body, chr(10)) IF regexp_matches(l, '[^\x20\x09-\x0D]')] AS lines
     FROM documents
+), places AS (
+    SELECT DISTINCT doc_id, unnest(range(len(words))) AS start, unnest(words) AS word FROM split
 ), windows AS (
-    SELECT DISTINCT doc_id, unnest(generate_series(1, len(words) - 2)) AS start,
-        unnest([words[i:i + 2] FOR i IN generate_series(1, len(words) - 2)]) AS triple
-    FROM split
+    SELECT doc_id, start, word || ' ' || lead(word) OVER w || ' ' || lead(word, 2) OVER w AS triple
+    FROM places WINDOW w AS (PARTITION BY doc_id ORDER BY start)
+    QUALIFY triple IS NOT NULL
 ), repeats AS (
     SELECT doc_id, count(DISTINCT start + step) AS covered
     FROM (FROM windows QUALIFY count(*) OVER (PARTITION BY doc_id, triple) > 1), range(3) t(step)
@@ -73,14 +79,14 @@ WITH split AS (
         translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
         '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
     FROM documents
+), numbered AS (
+    SELECT DISTINCT doc_id, unnest(range(len(words))) AS start, unnest(words) AS word FROM split
 ), starts AS (
-    SELECT DISTINCT doc_id, unnest(range(len(words))) AS start, unnest([
-        CASE WHEN words[i:i + 1] = ['cc', 'by'] THEN 'cc-by'
-            WHEN words[i:i + 2] = ['general', 'public', 'license'] THEN 'gpl'
-            WHEN words[i:i + 2] = ['all', 'rights', 'reserved'] THEN 'reserved' END
-        FOR i IN generate_series(1, len(words))
-    ]) AS name
-    FROM split
+    SELECT doc_id, start, [word, lead(word) OVER w, lead(word, 2) OVER w] AS ahead,
+        CASE WHEN ahead[1:2] = ['cc', 'by'] THEN 'cc-by'
+            WHEN ahead = ['general', 'public', 'license'] THEN 'gpl'
+            WHEN ahead = ['all', 'rights', 'reserved'] THEN 'reserved' END AS name
+    FROM numbered WINDOW w AS (PARTITION BY doc_id ORDER BY start)
 ), places AS (
     SELECT doc_id, count(*) AS n_base, min(start) AS first_word, max(start) AS last_word,
         string_agg(DISTINCT name, ',' ORDER BY name) AS base_labels
