@@ -5,13 +5,14 @@
 3. Each other member is checked against the central members of its nodes. That ties a group of
    near copies of any size into one family with a linear number of checks.
 4. Nodes with few members outside their largest family are compared exhaustively, first by
-   signature and then on the full sets. Larger nodes branch on.
+   sketches and then on the full sets. Larger nodes branch on.
 
 Only ids pass through the trees, and only the texts of candidates are shingled again.
 """
 
 from collections.abc import Iterator
 from fractions import Fraction
+from functools import cache
 from itertools import pairwise
 
 import numpy as np
@@ -30,6 +31,7 @@ from stockwright.operators.joins import stack
 from stockwright.sources.scratch import materialize
 
 _SKETCH = "struct<n_shingles: long, fingerprint: binary, signature: binary>"
+_PARITY_BITS = 4096
 
 
 def group_near_duplicates(
@@ -95,8 +97,8 @@ def _sketch(texts: pa.Array, shingle_words: int, forest: Forest) -> pa.StructArr
     )
 
 
-def _signatures(batch: pa.RecordBatch) -> np.ndarray:
-    return Ragged.of_bytes(batch["signature"]).values.view(np.uint16).reshape(len(batch), -1)
+def _matrix(column: pa.Array, dtype: type = np.uint16) -> np.ndarray:
+    return Ragged.of_bytes(column).values.view(dtype).reshape(len(column), -1)
 
 
 def _link(docs: DataFrame, members: DataFrame, shingle_words: int, forest: Forest) -> DataFrame:
@@ -111,7 +113,9 @@ def _link(docs: DataFrame, members: DataFrame, shingle_words: int, forest: Fores
 
     families = components(confirmed(_anchor_candidates(shared))).toDF("member", "family")
     leaves = _leaves(shared.select("bucket", "member"), members, families, forest)
-    links = confirmed(_leaf_candidates(leaves, members, forest))
+    parities = map_slices("text", lambda part: _parities(part, shingle_words), "binary")
+    profiles = members.join(texts.select("member", parities.alias("parities")), "member")
+    links = confirmed(_leaf_candidates(leaves, profiles, forest))
     return components(links.union(families))
 
 
@@ -129,7 +133,7 @@ def _descend(members: DataFrame, forest: Forest) -> DataFrame:
             else:
                 starts = forest.roots(len(batch))
                 outsiders = np.zeros(len(starts.values), np.int64)
-            origins, nodes = forest.descend(_signatures(batch), starts)
+            origins, nodes = forest.descend(_matrix(batch["signature"]), starts)
             ids = batch["member"].to_numpy()[starts.owners[origins]]
             columns = {"bucket": nodes.view(np.int64), "member": ids, "before": outsiders[origins]}
             yield pa.record_batch(columns)
@@ -168,25 +172,41 @@ def _leaves(nodes: DataFrame, members: DataFrame, families: DataFrame, forest: F
         nodes, depth = _descend(moving, forest), depth + forest.stride
 
 
-def _leaf_candidates(leaves: DataFrame, members: DataFrame, forest: Forest) -> DataFrame:
-    """The pairs in leaves whose sizes and signatures allow a link, each with one of its tiles."""
+def _parities(texts: pa.Array, shingle_words: int) -> pa.Array:
+    """For each text, whether an odd number of its shingles falls on each of `_PARITY_BITS` bits.
+
+    Shared shingles cancel, so two sets differ in at least as many shingles as these do in bits.
+    """
+    sets = shingle_sets(texts, shingle_words)
+    bits = sets.owners * _PARITY_BITS + (sets.values % _PARITY_BITS).view(np.int64)
+    parities = np.zeros(len(sets) * _PARITY_BITS // 8, np.uint8)
+    np.bitwise_xor.at(parities, bits // 8, (1 << bits % 8).astype(np.uint8))
+    return Ragged.of_lengths(parities, np.full(len(sets), _PARITY_BITS // 8)).to_binary()
+
+
+def _leaf_candidates(leaves: DataFrame, profiles: DataFrame, forest: Forest) -> DataFrame:
+    """The pairs whose signatures and parities allow a link, each from the first leaf with both."""
+    most_differing = (1 - forest.threshold) / (1 + forest.threshold)
 
     def screen(batch: pa.RecordBatch, offsets: np.ndarray) -> Iterator[pa.RecordBatch]:
-        signatures = _signatures(batch)
-        ids, sizes = batch["member"].to_numpy(), batch["n_shingles"].to_numpy()
+        signatures, parities = _matrix(batch["signature"]), _matrix(batch["parities"], np.uint64)
+        ids, sizes, leaf = (batch[name].to_numpy() for name in ("member", "n_shingles", "bucket"))
+        leaves_of = cache(lambda row: set(batch["leaves"][row].values.to_numpy().tolist()))
         for left, right in buckets.tile_pairs(batch, offsets):
             alike = (signatures[left] == signatures[right]).sum(axis=1) >= forest.min_agreement
-            smaller, larger = np.sort([sizes[left], sizes[right]], axis=0)
-            possible = alike & (smaller >= np.floor(larger * forest.threshold))
-            if possible.any():
-                low, high = np.sort([ids[left[possible]], ids[right[possible]]], axis=0)
-                places = batch.select(buckets.TILE_KEY).take(left[possible])
-                yield places.append_column("member", high).append_column("partner", low)
-
-    tiled = buckets.tiles(leaves.join(members, "member"), forest.leaf_size)
-    pairs = buckets.map_tiles(tiled, screen, "bucket long, tile long, member long, partner long")
-    first_tile = F.min(F.struct(*buckets.TILE_KEY)).alias("first")
-    return pairs.groupBy("member", "partner").agg(first_tile).select("first.*", "member", "partner")
+            left, right = left[alike], right[alike]
+            differing = np.bitwise_count(parities[left] ^ parities[right]).sum(axis=1)
+            possible = differing <= np.ceil(most_differing * (sizes[left] + sizes[right]))
+            pairs = zip(left[possible].tolist(), right[possible].tolist())
+            if first := [(a, b) for a, b in pairs if min(leaves_of(a) & leaves_of(b)) == leaf[a]]:
+                left, right = np.transpose(first)
+                places = batch.select([*buckets.TILE_KEY, "member"]).take(left)
+                yield places.append_column("partner", pa.array(ids[right]))
+
+    lists = leaves.groupBy("member").agg(F.collect_list("bucket").alias("leaves"))
+    described = leaves.join(profiles.join(lists, "member"), "member")
+    tiled = buckets.tiles(described, forest.leaf_size)
+    return buckets.map_tiles(tiled, screen, "bucket long, tile long, member long, partner long")
 
 
 def _confirm(
