@@ -8,14 +8,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockwright.operators.joins import join_summary, stack
-from stockwright.sources.scratch import materialize
+from stockwright.sources.scratch import materialize, release
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """(node, component) for every node of the two-column `links`, named by its smallest node."""
     edges = _stored_edges(links, *links.columns)
     while not _is_stars(edges):
-        edges = _small_star(_large_star(edges))
+        for step in (_large_star, _small_star):
+            superseded, edges = edges, step(edges)
+            release(superseded)
     centres = edges.select(F.col("low").alias("high"), "low").distinct()
     return stack([edges, centres]).toDF("node", "component")
 

@@ -7,15 +7,23 @@ from pyspark.sql import functions as F
 
 from stockwright.operators.joins import stack
 from stockwright.operators.ordered import in_order, running_sum
+from stockwright.sources.store import recorded_last_id
 
 
-def last_ids(*tables: DataFrame) -> list[int]:
-    """The largest value in each table's first column, 0 for an empty table, found in one job."""
-    maxima = stack(
+def last_ids(*tables: DataFrame, default: int | None = 0) -> list[int]:
+    """The largest value in each table's first column, `default` for an empty table.
+
+    Tables for which the store has no record of it are scanned, all in one job.
+    """
+    found = [recorded_last_id(table) for table in tables]
+    scans = [
         table.agg(F.lit(index).alias("index"), F.max(table.columns[0]).alias("last_id"))
         for index, table in enumerate(tables)
-    )
-    return [row.last_id or 0 for row in sorted(maxima.collect())]
+        if found[index] is None
+    ]
+    for index, last_id in stack(scans).collect() if scans else []:
+        found[index] = default if last_id is None else last_id
+    return found
 
 
 def with_new_ids(

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from stockwright.session import SLICE_ROWS
-from stockwright.sources.scratch import materialize
+from stockwright.sources.scratch import materialize, row_count
 
 # Slices grow beyond their set size before there are more than this many. That bounds the list of
 # hot groups and the slice summaries, whatever the size of the data, so both can be broadcast.
@@ -110,12 +110,12 @@ def in_order(
     pass a stored table with at least as many rows as `no_larger_than`. That one is counted
     instead, and the frame is written to scratch space only if it may need slicing.
     """
-    row_count = (frame if no_larger_than is None else no_larger_than).count()
-    slice_rows = max(SLICE_ROWS.get(frame.sparkSession), row_count // MAX_SLICES)
-    if row_count <= 2 * slice_rows:
+    size = row_count(frame if no_larger_than is None else no_larger_than)
+    slice_rows = max(SLICE_ROWS.get(frame.sparkSession), size // MAX_SLICES)
+    if size <= 2 * slice_rows:
         return _in_one_piece(frame, keys, order, outputs)
     if not keys:
-        return _in_slices(frame, keys, order, outputs, row_count // slice_rows)
+        return _in_slices(frame, keys, order, outputs, size // slice_rows)
 
     if no_larger_than is not None:
         frame = materialize(frame)

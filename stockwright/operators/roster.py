@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockwright.operators.ordered import in_order, position
-from stockwright.sources.scratch import materialize
+from stockwright.sources.scratch import materialize, row_count
 
 
 class Roster:
@@ -12,7 +12,7 @@ class Roster:
 
     def __init__(self, table: DataFrame):
         self._numbered = materialize(in_order(table, [], table.columns[:1], _seat=position()))
-        self.size = self._numbered.count()
+        self.size = row_count(self._numbered)
 
     def pick(self, rows: DataFrame, index: Column) -> DataFrame:
         """Add to each row the columns of the roster's row at `index`, counted from 0."""

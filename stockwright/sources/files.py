@@ -24,6 +24,14 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return [path.getName() for path in paths]
 
 
+def stamp(spark: SparkSession, path: str) -> str:
+    """A summary of a file or folder that changes when files are added to it or it is replaced."""
+    system, location = _locate(spark, path)
+    content, status = system.getContentSummary(location), system.getFileStatus(location)
+    modified = status.getModificationTime() if status.isFile() else None
+    return f"{content.getFileCount()} files, {content.getLength()} bytes, modified {modified}"
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     system, location = _locate(spark, path)
     stream = system.open(location)

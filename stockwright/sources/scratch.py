@@ -4,14 +4,18 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from stockwright.session import is_local
 from stockwright.sources import files
 
 _NO_MARKER_FILE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 _cleanup: ContextVar[ExitStack | None] = ContextVar("scratch_cleanup", default=None)
+_written: WeakKeyDictionary[DataFrame, tuple[files.TemporaryFolder, Observation]]
+_written = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -30,15 +34,30 @@ def materialize(frame: DataFrame, session: SparkSession | None = None) -> DataFr
     """Compute a frame once, write it to scratch space and read it back.
 
     This cuts the lineage like a checkpoint. Being Parquet, the copy also lets later steps read
-    only the columns they need, counts its rows from the footers, and tells the optimizer its
-    true size, so that it is broadcast only if it is really small.
+    only the columns they need, and tells the optimizer its true size, so that it is broadcast only
+    if it is really small.
     """
     spark = session or frame.sparkSession
     folder = files.TemporaryFolder(spark, shared_folder(spark))
     if cleanup := _cleanup.get():
         cleanup.callback(folder.remove)
-    frame.write.options(**_NO_MARKER_FILE).parquet(folder.path, mode="append")
-    return spark.read.schema(frame.schema).parquet(folder.path)
+    observation = Observation()
+    counted = frame.observe(observation, F.count("*").alias("rows"))
+    counted.write.options(**_NO_MARKER_FILE).parquet(folder.path, mode="append")
+    stored = spark.read.schema(frame.schema).parquet(folder.path)
+    _written[stored] = folder, observation
+    return stored
+
+
+def row_count(frame: DataFrame) -> int:
+    """The number of rows. That of a result of `materialize` was taken during its write."""
+    return _written[frame][1].get["rows"] if frame in _written else frame.count()
+
+
+def release(*stored: DataFrame) -> None:
+    """Remove results of `materialize` that nothing will read again."""
+    for frame in stored:
+        _written[frame][0].remove()
 
 
 @contextmanager

@@ -8,21 +8,25 @@ a job's changes or none, and a stopped job leaves only folders that nobody reads
 
 import logging
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass, replace
 from functools import reduce
+from typing import NamedTuple
+from weakref import WeakKeyDictionary
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stockwright.session import apply_defaults
 from stockwright.sources import files
-from stockwright.sources.schemas import SCHEMAS, columns_of
+from stockwright.sources.schemas import SCHEMAS, STORE_SCHEMAS, columns_of, primary_key
 from stockwright.sources.scratch import shared_folder
-from stockwright.sources.versions import Part, Table, Version, add_version, newest_version
+from stockwright.sources.versions import Part, Position, Table, Version, add_version, newest_version
 
 logger = logging.getLogger(__name__)
 
@@ -33,16 +37,30 @@ _FOLDERS_PER_GENERATION = 8
 # The rows of one part, and the key by which they supersede earlier rows, if any.
 _Layer = tuple[DataFrame, list[str]]
 
+_last_ids: WeakKeyDictionary[DataFrame, int | None] = WeakKeyDictionary()
+_step: ContextVar[tuple[str, int] | None] = ContextVar("store_step", default=None)
+
 
 @dataclass(frozen=True)
 class Change:
-    """Rows to publish for one table. Build it with `whole`, `appended` or `merged`."""
+    """Rows to publish for one table. Build it with `whole`, `appended` or `merged`.
+
+    `sources` names the tables that it brings a derived table up to date with.
+    """
 
     rows: DataFrame
     keeps_earlier_rows: bool
     key: Sequence[str] = ()
     partition_by: Sequence[str] = ()
     file_format: str = "parquet"
+    sources: Sequence[str] = ()
+
+
+class Difference(NamedTuple):
+    """Rows to take from a table's earlier state, and rows to add, to arrive at its present one."""
+
+    removed: DataFrame
+    added: DataFrame
 
 
 def whole(rows: DataFrame, **layout) -> Change:
@@ -65,6 +83,21 @@ def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
     return spark.createDataFrame([], schema).limit(0)
 
 
+def recorded_last_id(table: DataFrame) -> int | None:
+    """The largest id of a table that `Store.read` gave, if its version file has it."""
+    return _last_ids.get(table)
+
+
+@contextmanager
+def as_step(sequence: str, number: int) -> Iterator[None]:
+    """Record a publish inside the block as that batch of a sequence, for `Store.has_batch`."""
+    token = _step.set((sequence, number))
+    try:
+        yield
+    finally:
+        _step.reset(token)
+
+
 class Store:
     """The tables in `data_dir`, overlaid with whatever was published to `output_dir` before.
 
@@ -77,16 +110,21 @@ class Store:
         self.spark = spark
         self.data_dir = files.absolute(spark, str(data_dir))
         self._output_dir = output_dir and files.absolute(spark, str(output_dir))
-        self._inputs = newest_version(spark, self.data_dir).tables
+        self._holds_back = False
 
-        earlier = newest_version(spark, self._output_dir) if output_dir else Version(0, {}, {})
+        earlier = newest_version(spark, self._output_dir) if output_dir else Version(0, {})
+        inputs = {
+            name: table
+            for name, table in newest_version(spark, self.data_dir).tables.items()
+            if name in SCHEMAS or not earlier.reloaded
+        }
         changed = {
             name: table
             for name, table in earlier.tables.items()
             if table.parts[-1].path.startswith(f"{self._output_dir}/{name}/")
         }
         # Earlier inputs stay visible, so a later `data_dir` may hold nothing but a new feed.
-        self._version = replace(earlier, tables=earlier.tables | self._inputs | changed)
+        self._version = replace(earlier, tables=earlier.tables | inputs | changed)
 
     @property
     def output_dir(self) -> str:
@@ -109,19 +147,53 @@ class Store:
 
     def folders(self, table: str) -> list[str]:
         """Where the table's current files are, oldest first."""
-        return [part.path for part in self._find(table, self._version.tables).parts]
+        return [part.path for part in self._find(table).parts]
+
+    def position(self, stream: str) -> Position | None:
+        return self._version.positions.get(stream)
+
+    def snapshot(self, table: str) -> Table:
+        """The table as it is now, to be compared with later by `changes_since`."""
+        found = self._find(table)
+        base = found.parts[0].path
+        is_input = base.endswith(f"/{table}.parquet")
+        return replace(found, sources={}, stamp=files.stamp(self.spark, base) if is_input else None)
 
-    def input_path(self, table: str) -> str:
-        """The one file or folder that holds a table of `data_dir`, for reading it as a stream."""
-        first, *changes = self._find(table, self._inputs).parts
-        if changes:
-            raise ValueError(f"{table} in {self.data_dir} has changes, so it is not one folder")
-        return first.path
+    def changes_since(self, table: str, earlier: Table) -> Difference | None:
+        """What was published to a table after `earlier`; None if it was replaced as a whole.
+
+        Appended rows cost no look at the table's base. Rows may be in both halves unchanged.
+        """
+        now = self._find(table)
+        if now.parts[0] != earlier.parts[0]:
+            return None
+        tails = [
+            [part for part in one.parts if part not in other.parts]
+            for one, other in [(earlier, now), (now, earlier)]
+        ]
+        key = next((part.key for part in tails[1] if part.key), None)
+        if not key:
+            return Difference(*(self._rows(replace(now, parts=tail)) for tail in tails))
+        keys = (self._scan(now.schema, part).select(key) for part in tails[1])
+        touched = reduce(DataFrame.unionByName, keys)
+        return Difference(*(self._rows(t).join(touched, key, "left_semi") for t in (earlier, now)))
+
+    def backlog(self, derived: str, *sources: str) -> dict[str, Difference] | None:
+        """The changed sources of a derived table; None if it has to be computed from scratch."""
+        counted = self._find(derived).sources if self.has(derived) else {}
+        found = {}
+        for source in sources:
+            now = self.snapshot(source) if source in counted else None
+            if now is None or counted[source].stamp != now.stamp:
+                return None
+            if counted[source].parts != now.parts:
+                found[source] = self.changes_since(source, counted[source])
+        return found if all(found.values()) else None
 
     def read(self, table: str) -> DataFrame:
-        found = self._find(table, self._version.tables)
-        rows = _overlay([(self._scan(found.schema, part), part.key) for part in found.parts])
-        return rows.where(~F.col(DELETED)).drop(DELETED) if DELETED in rows.columns else rows
+        rows = self._rows(self._find(table))
+        _last_ids[rows] = self._find(table).last_id
+        return rows
 
     def read_all(self, *tables: str) -> list[DataFrame]:
         return [self.read(table) for table in tables]
@@ -130,32 +202,68 @@ class Store:
         """A table that a job keeps for itself, and that does not exist before its first run."""
         return self.read(table) if self.has(table) else empty_table(self.spark, schema)
 
+    def forget(self, *tables: str) -> None:
+        """Go on without these tables, so that the next publish starts them anew."""
+        left = {name: table for name, table in self._version.tables.items() if name not in tables}
+        self._version = replace(self._version, tables=left)
+
     def publish(self, changes: dict[str, Change], batch: tuple[str, int] | None = None) -> None:
         """Write all changes side by side, then make them visible together.
 
         `batch` names the stream and batch id that the changes come from, for `has_batch`.
         """
-        number = self._version.number + 1
-        folder_name = f"v{number}-{uuid.uuid4().hex[:12]}"
+        batch = batch or _step.get()
+        folder_name = f"v{self._version.number + 1}-{uuid.uuid4().hex[:12]}"
         writes = {}
-        with ThreadPoolExecutor(len(changes)) as pool:
+        with ThreadPoolExecutor(max(len(changes), 1)) as pool:
             for table, change in changes.items():
                 write = inheritable_thread_target(self.spark)(self._write)
                 path = f"{self.output_dir}/{table}/{folder_name}"
                 writes[table] = pool.submit(write, table, change, path)
-        version = Version(
-            number,
-            self._version.tables | {table: done.result() for table, done in writes.items()},
-            self._version.batches | dict([batch] if batch else []),
+        self._advance(
+            tables=self._version.tables | {table: done.result() for table, done in writes.items()},
+            batches=self._version.batches | dict([batch] if batch else []),
         )
-        add_version(self.spark, self.output_dir, version)
+        logger.info("wrote %s to %s", ", ".join(changes) or "nothing", self.output_dir)
+
+    def publish_position(self, stream: str, position: Position) -> None:
+        self._advance(positions=self._version.positions | {stream: position})
+
+    def reload(self, tables: dict[str, DataFrame]) -> None:
+        """Replace tables, and drop the old data's logs, derived tables and stream positions."""
+        with self.together():
+            self.forget(*self._version.tables.keys() - SCHEMAS.keys())
+            self._advance(batches={}, positions={}, reloaded=True)
+            self.publish({table: whole(rows) for table, rows in tables.items()})
+
+    @contextmanager
+    def together(self) -> Iterator[None]:
+        """Make all publishes in the block one. Only this object sees them before it ends."""
+        before, was_holding_back, self._holds_back = self._version, self._holds_back, True
+        try:
+            yield
+            staged = self._version
+        finally:
+            self._version, self._holds_back = before, was_holding_back
+        self._advance(**vars(staged))
+
+    def _advance(self, **fields) -> None:
+        version = replace(self._version, **fields)
+        if not self._holds_back:
+            version = replace(version, number=version.number + 1)
+            add_version(self.spark, self.output_dir, version)
         self._version = version
-        logger.info("published %s as version %s of %s", ", ".join(changes), number, self.output_dir)
 
-    def _find(self, table: str, tables: dict[str, Table]) -> Table:
-        if table not in tables:
+    def _find(self, table: str) -> Table:
+        if not self.has(table):
             raise FileNotFoundError(f"{self.data_dir} has no table {table}")
-        return tables[table]
+        return self._version.tables[table]
+
+    def _rows(self, table: Table) -> DataFrame:
+        if not table.parts:
+            return empty_table(self.spark, table.schema)
+        rows = _overlay([(self._scan(table.schema, part), part.key) for part in table.parts])
+        return rows.where(~F.col(DELETED)).drop(DELETED) if DELETED in rows.columns else rows
 
     def _scan(self, schema: str, part: Part) -> DataFrame:
         declared = f"{schema}, {DELETED} boolean" if part.key else schema
@@ -175,8 +283,21 @@ class Store:
         kept, generation = _parts_to_keep(parts) if parts else ([], None)
         layers = [(self._scan(schema, part), part.key) for part in parts[len(kept) :]]
         layers.append((rows.select(columns), list(change.key)))
-        _overlay(layers).write.save(path, change.file_format, partitionBy=list(change.partition_by))
-        return Table(schema, [*kept, Part(path, change.file_format, _key_of(layers), generation)])
+        written, largest = _overlay(layers), Observation()
+        if has_ids := table in STORE_SCHEMAS and len(primary_key(table)) == 1:
+            written = written.observe(largest, F.max(*primary_key(table)).alias("id"))
+        written.write.save(path, change.file_format, partitionBy=list(change.partition_by))
+
+        # Appended rows have new ids, above all others. Merged rows alone say nothing of the rest.
+        ids = [self._find(table).last_id] if builds_on_table else []
+        if has_ids and not (change.key and ids == [None]):
+            ids.append(largest.get["id"])
+        return Table(
+            schema,
+            [*kept, Part(path, change.file_format, _key_of(layers), generation)],
+            max((known for known in ids if known is not None), default=None),
+            {source: self.snapshot(source) for source in change.sources},
+        )
 
 
 def _parts_to_keep(parts: list[Part]) -> tuple[list[Part], int]:

@@ -27,17 +27,44 @@ class Part:
 
 @dataclass(frozen=True)
 class Table:
+    """A table's parts, oldest first, and its largest id where that is known.
+
+    A derived table lists its `sources` as they were when it was computed. Such a snapshot has a
+    `stamp`, by which files that were added to an input folder afterwards are noticed.
+    """
+
     schema: str
     parts: list[Part]
+    last_id: int | None = None
+    sources: dict[str, "Table"] = field(default_factory=dict)
+    stamp: str | None = None
+
+
+@dataclass(frozen=True)
+class Position:
+    """What a stream has been given of a table: the `base` folder and the folders in its `inbox`.
+
+    `run` names its checkpoint, and changes whenever the stream has to start over.
+    """
+
+    run: str
+    table: Table
+    base: str | None
+    inbox: list[str]
 
 
 @dataclass(frozen=True)
 class Version:
-    """All tables of a store, and the last batch that each stream has published to it."""
+    """All tables of a store, and each stream's position and last published batch.
+
+    A store that was `reloaded` no longer takes over logs and derived tables from its input.
+    """
 
     number: int
     tables: dict[str, Table]
-    batches: dict[str, int]
+    batches: dict[str, int] = field(default_factory=dict)
+    positions: dict[str, Position] = field(default_factory=dict)
+    reloaded: bool = False
 
 
 def newest_version(spark: SparkSession, folder: str) -> Version:
@@ -51,14 +78,21 @@ def newest_version(spark: SparkSession, folder: str) -> Version:
             for table, schema in SCHEMAS.items()
             if f"{table}.parquet" in names
         }
-        return Version(0, plain, {})
+        return Version(0, plain)
 
     saved = json.loads(files.read_text(spark, f"{folder}/{_VERSIONS}/{newest}"))
-    tables = {
-        name: Table(table["schema"], [Part(**part) for part in table["parts"]])
-        for name, table in saved["tables"].items()
+    tables = {name: _table(table) for name, table in saved["tables"].items()}
+    positions = {
+        name: Position(**position | {"table": _table(position["table"])})
+        for name, position in saved.get("positions", {}).items()
     }
-    return Version(saved["number"], tables, saved["batches"])
+    return Version(**saved | {"tables": tables, "positions": positions})
+
+
+def _table(saved: dict) -> Table:
+    parts = [Part(**part) for part in saved["parts"]]
+    sources = {name: _table(source) for name, source in saved.get("sources", {}).items()}
+    return Table(**saved | {"parts": parts, "sources": sources})
 
 
 def add_version(spark: SparkSession, folder: str, version: Version) -> None:

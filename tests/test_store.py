@@ -5,8 +5,9 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from stockwright.sources.scratch import materialize, shared_folder, short_lived
-from stockwright.sources.store import DELETED, Store, appended, merged, whole
+from stockwright.operators.identity import last_ids
+from stockwright.sources.scratch import materialize, release, row_count, shared_folder, short_lived
+from stockwright.sources.store import DELETED, Store, appended, merged, recorded_last_id, whole
 from tests.tables import tuples, write_tables
 
 
@@ -99,6 +100,39 @@ def test_many_changes_are_gathered_into_few_folders(spark, folder, output_dir):
     assert len(store.folders("notes")) == 5
 
 
+def test_publishes_made_together_appear_at_once_or_never(spark, folder, output_dir):
+    store = Store(spark, folder, output_dir)
+    with pytest.raises(ConnectionError), store.together():
+        store.publish({"inventory": restocked(store, 1, 0)})
+        raise ConnectionError("made-up failure")
+    with store.together():
+        store.publish({"inventory": restocked(store, 2, 9)})
+        assert on_hand(store) == [(1, 5), (2, 9)] != on_hand(Store(spark, folder, output_dir))
+    assert on_hand(Store(spark, output_dir)) == [(1, 5), (2, 9)]
+
+
+def test_the_last_id_is_recorded_once_it_is_certain(spark, make_store, output_dir):
+    store = Store(spark, make_store(categories=[{}, {}]), output_dir)
+    first = store.read("categories").where("category_id = 1")
+    changes = [
+        (merged(first, ["category_id"]), None, 2),
+        (appended(first.withColumn("category_id", F.lit(3).cast("long"))), 3, 3),
+        (merged(first, ["category_id"]), 3, 3),
+        (appended(first.limit(0)), 3, 3),
+        (whole(first), 1, 1),
+    ]
+    for change, recorded, largest in changes:
+        store.publish({"categories": change})
+        table = Store(spark, output_dir).read("categories")
+        assert (recorded_last_id(table), *last_ids(table)) == (recorded, largest)
+
+
+def test_rows_are_counted_while_they_are_written(spark):
+    stored = [materialize(spark.range(5).where(F.col("id") < limit)) for limit in (0, 3)]
+    release(*stored)
+    assert list(map(row_count, stored)) == [0, 3]
+
+
 def test_intermediate_tables_go_to_the_shared_folder(spark):
     stored = materialize(spark.range(3))
     assert stored.count() == 3
