@@ -5,24 +5,21 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockwright.functions.statuses import STATUSES, is_sold, status_in
-from stockwright.operators import sales
-from stockwright.operators.joins import added_to, stack
-from stockwright.operators.layout import MONTH, between_days, by_month
-from stockwright.sources.scratch import materialize
-from stockwright.sources.store import DELETED, Change, Store, merged, whole
-
-DAILY_SALES = "daily_sales"
-DAILY_KEY = ["sales_date", "product_id"]
-DAILY_MEASURES = ["units_sold", "revenue", "order_count"]
-# The status by which an order is counted in the table, where a refresh has changed that.
-_COUNTED_STATUSES = "daily_sales_statuses"
+from stockwright.functions.statuses import STATUSES, status_in
+from stockwright.operators.layout import MONTH, between_days
+from stockwright.plans.summaries import (
+    DAILY_KEY,
+    DAILY_SALES,
+    rebuilt_daily_sales,
+    updated_daily_sales,
+)
+from stockwright.sources.store import DELETED, Store
 
 
 def daily_sales(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Sum units, revenue and distinct orders per UTC day and product, and publish the table."""
     store = Store(spark, data_dir, output_dir)
-    _rebuild(store)
+    store.publish(rebuilt_daily_sales(store))
     return store.read(DAILY_SALES).drop(MONTH)
 
 
@@ -37,37 +34,26 @@ def refresh_daily_sales(
     """Correct daily sales for orders that were paid or cancelled after their day was summed.
 
     Each order takes the last valid status requested for it, without life-cycle rules. Only the
-    lines of orders that thereby become or cease to be sold are added or subtracted. The table is
-    built first if it does not exist. Returns the rows that were inserted, updated or deleted.
+    lines of orders that thereby become or cease to be sold, or that any job has added or changed
+    since the table was computed, are added or subtracted. The table is built first if it does not
+    exist. Returns the rows that were inserted, updated or deleted.
     """
     store = Store(spark, data_dir, output_dir)
-    if not store.has(_COUNTED_STATUSES):
-        _rebuild(store)
-    flipped = materialize(_orders_that_flip(store))
-    items = store.read("order_items")
-    gained = sales.sales_per_day(flipped, items)
-    lost = sales.sales_per_day(flipped.withColumn("status", F.col("counted_as")), items)
-    deltas = (
-        stack([gained, lost.withColumns({name: -F.col(name) for name in DAILY_MEASURES})])
-        .groupBy(DAILY_KEY)
-        .agg(*sales.summed_sales(), F.sum("order_count").alias("order_count"))
-    )
-    changes = materialize(
-        added_to(store.read(DAILY_SALES), deltas, DAILY_KEY).withColumn(
-            DELETED, F.col("order_count") == 0
-        )
-    )
-    store.publish(
-        {
-            DAILY_SALES: merged_days(changes.select(*DAILY_KEY, *DAILY_MEASURES, DELETED)),
-            _COUNTED_STATUSES: merged(flipped.select("order_id", "status"), ["order_id"]),
-        }
+    if not store.has(DAILY_SALES):
+        store.publish(rebuilt_daily_sales(store))
+    requested = (
+        store.read("status_requests")
+        .where(status_in("new_status", STATUSES))
+        .groupBy("order_id")
+        .agg(F.max_by("new_status", "request_id").alias("counted_as"))
     )
+    update = updated_daily_sales(store, requested)
+    store.publish(update.changes)
 
     old, stays = F.col("before"), ~F.col(DELETED)
     differs = (old["units_sold"] != F.col("units_sold")) | (old["revenue"] != F.col("revenue"))
     action = F.when(old.isNull(), "inserted").when(~stays, "deleted").when(differs, "updated")
-    return changes.select(
+    return update.rows.select(
         *DAILY_KEY,
         action.alias("action"),
         old["units_sold"].alias("old_units"),
@@ -75,42 +61,3 @@ def refresh_daily_sales(
         F.when(stays, F.col("units_sold")).alias("new_units"),
         F.when(stays, F.col("revenue")).alias("new_revenue"),
     ).where(F.col("action").isNotNull())
-
-
-def merged_days(rows: DataFrame) -> Change:
-    """Changed rows of the daily sales table, in the table's layout."""
-    return merged(by_month(rows, *DAILY_KEY), DAILY_KEY, partition_by=[MONTH])
-
-
-def _rebuild(store: Store) -> None:
-    orders, items = store.read_all("shop_orders", "order_items")
-    days = by_month(sales.sales_per_day(orders, items), *DAILY_KEY)
-    store.publish(
-        {
-            DAILY_SALES: whole(days, partition_by=[MONTH]),
-            _COUNTED_STATUSES: whole(orders.select("order_id", "status").limit(0)),
-        }
-    )
-
-
-def _orders_that_flip(store: Store) -> DataFrame:
-    """Orders whose requested `status` and the one they are `counted_as` differ in being sold."""
-    requested = (
-        store.read("status_requests")
-        .where(status_in("new_status", STATUSES))
-        .groupBy("order_id")
-        .agg(F.max_by("new_status", "request_id").alias("requested"))
-    )
-    counted = store.read(_COUNTED_STATUSES).withColumnRenamed("status", "counted_as")
-    return (
-        store.read("shop_orders")
-        .join(requested, "order_id")
-        .join(counted, "order_id", "left")
-        .select(
-            "order_id",
-            "created_at",
-            F.coalesce("counted_as", "status").alias("counted_as"),
-            F.col("requested").alias("status"),
-        )
-        .where(is_sold() != is_sold("counted_as"))
-    )

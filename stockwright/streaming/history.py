@@ -11,7 +11,7 @@ from stockwright.sources.feeds import within_range
 from stockwright.sources.schemas import STOCK_KEY
 from stockwright.sources.scratch import materialize
 from stockwright.sources.store import DELETED, Change, Store, appended, merged, whole
-from stockwright.streaming.runner import publish_batches, read_stream
+from stockwright.streaming.runner import Stream
 from stockwright.streaming.totals import new_totals
 
 HISTORY = "order_status_history"
@@ -38,8 +38,9 @@ def stream_current_order_status(
 ) -> DataFrame:
     """Keep a table of each order's latest status, which a late, older row never overwrites."""
     store = Store(spark, data_dir, output_dir)
+    stream = Stream(store, CURRENT_STATUS, files_per_batch)
     latest = (
-        read_stream(store, HISTORY, files_per_batch)
+        stream.read(HISTORY)
         .groupBy("order_id")
         .agg(latest_row().alias("last"), F.count("*").alias("history_rows"))
         .select(
@@ -50,11 +51,10 @@ def stream_current_order_status(
             "history_rows",
         )
     )
-    publish_batches(
-        store,
-        CURRENT_STATUS,
+    stream.publish_batches(
         latest,
         lambda _, updated: {CURRENT_STATUS: merged(updated, ["order_id"])},
+        [CURRENT_STATUS],
         output_mode="update",
     )
     return store.read(CURRENT_STATUS)
@@ -71,12 +71,13 @@ def stream_open_demand(
     Each history row counts by its own old and new status, so the order of arrival plays no part.
     """
     store = Store(spark, data_dir, output_dir)
+    stream = Stream(store, OPEN_DEMAND, files_per_batch)
     moves = (
-        read_stream(store, HISTORY, files_per_batch)
+        stream.read(HISTORY)
         .select("order_id", stock_movement("old_status", "new_status").alias("movement"))
         .dropna()
     )
-    publish_batches(store, OPEN_DEMAND, moves, _add_demand)
+    stream.publish_batches(moves, _add_demand, [OPEN_DEMAND])
     return store.read(OPEN_DEMAND)
 
 
@@ -112,7 +113,9 @@ def stream_unpaid_order_alerts(
     row of its own arrives. A late row that shows it left in time withdraws the alert.
     """
     store = Store(spark, data_dir, output_dir)
-    publish_batches(store, ALERTS, read_stream(store, HISTORY, files_per_batch), _update_alerts)
+    stream = Stream(store, ALERTS, files_per_batch)
+    own_tables = [ALERTS, _PAYMENT_EVENTS, _WATCHED_ORDERS, _CLOCK]
+    stream.publish_batches(stream.read(HISTORY), _update_alerts, own_tables)
     return store.read(ALERTS)
 
 

@@ -7,12 +7,12 @@ from stockwright.functions.times import utc_week
 from stockwright.operators import history, sales
 from stockwright.operators.joins import stack
 from stockwright.operators.layout import MONTH
-from stockwright.plans.reports.daily import DAILY_KEY, merged_days
+from stockwright.plans.summaries import DAILY_KEY, merged_days
 from stockwright.sources.feeds import within_range
 from stockwright.sources.schemas import SCHEMAS
 from stockwright.sources.scratch import materialize
 from stockwright.sources.store import Change, Store, appended, merged
-from stockwright.streaming.runner import publish_batches, read_stream
+from stockwright.streaming.runner import Stream
 from stockwright.streaming.totals import new_totals
 
 CREATION_HISTORY = "order_creation_history"
@@ -23,9 +23,8 @@ WEEKLY_KEY = ["week_start", "product_id"]
 WEEKLY_PLACES = 10
 
 
-def _arrivals(store: Store, files_per_batch: int | None) -> DataFrame:
-    orders = read_stream(store, "shop_orders", files_per_batch)
-    return orders.select("order_id", "status", "created_at")
+def _arrivals(stream: Stream) -> DataFrame:
+    return stream.read("shop_orders").select("order_id", "status", "created_at")
 
 
 def stream_order_creations(
@@ -36,7 +35,8 @@ def stream_order_creations(
 ) -> DataFrame:
     """Record each arriving order's first status in a history table that starts empty."""
     store = Store(spark, data_dir, output_dir)
-    publish_batches(store, CREATION_HISTORY, _arrivals(store, files_per_batch), _record)
+    stream = Stream(store, CREATION_HISTORY, files_per_batch)
+    stream.publish_batches(_arrivals(stream), _record, [CREATION_HISTORY])
     return store.read(CREATION_HISTORY).select(
         "order_id", "history_id", "old_status", "new_status", "changed_at"
     )
@@ -56,7 +56,8 @@ def stream_daily_sales(
 ) -> DataFrame:
     """Maintain sales per UTC day and product as orders arrive, late ones included."""
     store = Store(spark, data_dir, output_dir)
-    publish_batches(store, LIVE_DAILY_SALES, _arrivals(store, files_per_batch), _add_days)
+    stream = Stream(store, LIVE_DAILY_SALES, files_per_batch)
+    stream.publish_batches(_arrivals(stream), _add_days, [LIVE_DAILY_SALES])
     return store.read(LIVE_DAILY_SALES).drop(MONTH)
 
 
@@ -78,7 +79,8 @@ def stream_weekly_best_sellers(
     that a batch touches are ranked again.
     """
     store = Store(spark, data_dir, output_dir)
-    publish_batches(store, WEEKLY_BEST_SELLERS, _arrivals(store, files_per_batch), _rank_weeks)
+    stream = Stream(store, WEEKLY_BEST_SELLERS, files_per_batch)
+    stream.publish_batches(_arrivals(stream), _rank_weeks, [WEEKLY_SALES, WEEKLY_BEST_SELLERS])
     return store.read(WEEKLY_BEST_SELLERS)
 
 

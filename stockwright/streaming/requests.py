@@ -8,13 +8,13 @@ comes again in any later batch counts once, and none is dropped for being late.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockwright.operators import lifecycle, stock
-from stockwright.operators.joins import added_to
+from stockwright.operators import lifecycle
+from stockwright.plans import summaries
 from stockwright.plans.serving import orders, reservations, statuses
 from stockwright.plans.tables import decided_statuses
 from stockwright.sources.feeds import not_yet_in
-from stockwright.sources.store import Change, Store, appended, merged, whole
-from stockwright.streaming.runner import publish_batches, read_stream
+from stockwright.sources.store import Change, Store, appended
+from stockwright.streaming.runner import Stream
 
 INVENTORY_SUMMARY = "inventory_summary"
 
@@ -27,8 +27,8 @@ def stream_reserve_stock(
 ) -> DataFrame:
     """Decide reservations as they arrive, publishing each batch's decisions with its inventory."""
     store = Store(spark, data_dir, output_dir)
-    feed = read_stream(store, "stock_requests", files_per_batch)
-    publish_batches(store, "reservations", feed, reservations.serve_reservations)
+    stream = Stream(store, "reservations", files_per_batch)
+    stream.publish_batches(stream.read("stock_requests"), reservations.serve_reservations)
     return reservations.reservation_results(store)
 
 
@@ -40,8 +40,8 @@ def stream_create_orders(
 ) -> DataFrame:
     """Take in orders as they arrive, with ids and stock carried from batch to batch."""
     store = Store(spark, data_dir, output_dir)
-    feed = read_stream(store, "stock_requests", files_per_batch)
-    publish_batches(store, "orders", feed, orders.serve_orders)
+    stream = Stream(store, "orders", files_per_batch)
+    stream.publish_batches(stream.read("stock_requests"), orders.serve_orders)
     return orders.order_results(store)
 
 
@@ -56,8 +56,8 @@ def stream_status_updates(
     Each batch publishes the orders' new statuses, a history row per real change, and all decisions.
     """
     store = Store(spark, data_dir, output_dir)
-    feed = read_stream(store, "status_requests", files_per_batch)
-    publish_batches(store, "statuses", feed, _serve_statuses)
+    stream = Stream(store, "statuses", files_per_batch)
+    stream.publish_batches(stream.read("status_requests"), _serve_statuses)
     return statuses.status_results(store)
 
 
@@ -75,36 +75,16 @@ def stream_inventory_summary(
 ) -> DataFrame:
     """Keep every product's total stock current while reservations arrive.
 
-    The summary is built once from the inventory. After that, a batch rewrites only the products
-    whose reservations it has accepted.
+    The summary is built once. After that, only the products are rewritten whose stock or decisions
+    have changed, in a batch or by any other job.
     """
     store = Store(spark, data_dir, output_dir)
-    if not store.has(INVENTORY_SUMMARY):
-        products, inventory = store.read_all("products", "inventory")
-        totals = (
-            stock.with_total_stock(products.select("product_id"), inventory)
-            .drop("warehouse_count")
-            .withColumn("accepted_requests", F.lit(0).cast("long"))
-        )
-        store.publish({INVENTORY_SUMMARY: whole(totals)})
-    feed = read_stream(store, "stock_requests", files_per_batch)
-    publish_batches(store, INVENTORY_SUMMARY, feed, _serve_and_summarize)
-    return store.read(INVENTORY_SUMMARY)
-
-
-def _serve_and_summarize(store: Store, batch: DataFrame) -> dict[str, Change]:
-    changes = reservations.serve_reservations(store, batch)
-    taken = F.sum("quantity")
-    deltas = (
-        changes[reservations.DECISIONS]
-        .rows.where("ok")
-        .groupBy("product_id")
-        .agg(
-            F.lit(0).cast("long").alias("quantity_on_hand"),
-            taken.alias("quantity_reserved"),
-            (-taken).alias("quantity_available"),
-            F.count("*").alias("accepted_requests"),
-        )
-    )
-    updated = added_to(store.read(INVENTORY_SUMMARY), deltas, ["product_id"]).drop("before")
-    return changes | {INVENTORY_SUMMARY: merged(updated, ["product_id"])}
+    stream = Stream(store, INVENTORY_SUMMARY, files_per_batch)
+    feed = stream.read("stock_requests")
+    stream.publish_batches(feed, reservations.serve_reservations, follow_up=_summarize)
+    return summaries.listed_products(store, INVENTORY_SUMMARY)
+
+
+def _summarize(store: Store) -> dict[str, Change]:
+    accepted = {reservations.DECISIONS: {"accepted_requests": F.col("ok").cast("int")}}
+    return summaries.product_totals(store, INVENTORY_SUMMARY, summaries.stock_measures() | accepted)

@@ -1,59 +1,123 @@
 """Running a stream whose batches are published to the store.
 
-Every streaming job reads the files of one table, and later files that appear in its folder. It
-takes what is there and stops; run it again with the same `output_dir` to go on from there.
+A stream follows a table: the files that appear in its input folder, and the rows that jobs append
+to it in the store. It takes what is there and stops; run it again with the same `output_dir` to go
+on from there. In another output folder, or if rows that it has already read were changed or
+removed, it starts over with its own tables empty, so that nothing is ever counted twice.
 """
 
-from collections.abc import Callable
+import uuid
+from collections.abc import Callable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
 from stockwright.sources.schemas import SCHEMAS
 from stockwright.sources.scratch import materialize, short_lived
 from stockwright.sources.store import Change, Store, empty_table
+from stockwright.sources.versions import Position, Table
 
+Changes = dict[str, Change]
 
-def read_stream(store: Store, table: str, files_per_batch: int | None = None) -> DataFrame:
-    """A table of the input folder as a stream, oldest file first, with its declared schema."""
-    reader = store.spark.readStream.schema(SCHEMAS[table])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    # A stream takes a folder or a pattern, and the pattern also fits a table that is one file.
-    parent, name = store.input_path(table).rsplit("/", 1)
-    return reader.parquet(f"{parent}/{{{name}}}")
-
-
-def publish_batches(
-    store: Store,
-    name: str,
-    stream: DataFrame,
-    changes_of: Callable[[Store, DataFrame], dict[str, Change]],
-    output_mode: str = "append",
-) -> None:
-    """Publish the changes that each batch makes, exactly once, until the stream has caught up.
-
-    The batch id is published with the changes. If the job stops after that but before Spark has
-    noted the batch as done, the batch comes again and is passed over.
-    """
-
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        with short_lived():
-            # Even a replayed batch must be computed, or a stateful stream would not save its state.
-            rows = materialize(batch, store.spark)
-            if not store.has_batch(name, batch_id):
-                store.publish(changes_of(store, rows), batch=(name, batch_id))
-
-    query = (
-        stream.writeStream.foreachBatch(publish)
-        .outputMode(output_mode)
-        .option("checkpointLocation", f"{store.output_dir}/_streams/{name}")
-        .trigger(availableNow=True)
-        .start()
-    )
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
-    if not store.has_batch(name, 0):
-        # No file has arrived yet. An empty batch still gives readers the tables.
-        store.publish(changes_of(store, empty_table(store.spark, stream.schema)))
+
+class Stream:
+    """A named stream into a store. `read` its tables, then `publish_batches` of their rows."""
+
+    def __init__(self, store: Store, name: str, files_per_batch: int | None = None):
+        self.store, self._name, self._files_per_batch = store, name, files_per_batch
+        self._folder, self._runs = f"{store.output_dir}/_streams/{name}", []
+
+    def read(self, table: str) -> DataFrame:
+        """A table's rows as a stream, oldest file first, with its declared schema."""
+        key, now = f"{self._name}/{table}", self.store.snapshot(table)
+        earlier = self.store.position(key)
+        position = earlier and self._continued(earlier, table, now) or self._started(table, now)
+        if position != earlier:
+            self.store.publish_position(key, position)
+        self._runs.append(position.run)
+
+        reader = self.store.spark.readStream.schema(SCHEMAS[table])
+        if self._files_per_batch:
+            reader = reader.option("maxFilesPerTrigger", self._files_per_batch)
+        # A stream takes a folder or a pattern, and the pattern also fits a table that is one file.
+        rows = reader.parquet(f"{self._folder}/inbox/{{{','.join(position.inbox) or 'none'}}}")
+        if position.base:
+            parent, name = position.base.rsplit("/", 1)
+            rows = reader.parquet(f"{parent}/{{{name}}}").union(rows)
+        return rows
+
+    def publish_batches(
+        self,
+        rows: DataFrame,
+        changes_of: Callable[[Store, DataFrame], Changes],
+        own_tables: Sequence[str] = (),
+        follow_up: Callable[[Store], Changes] | None = None,
+        output_mode: str = "append",
+    ) -> None:
+        """Publish the changes that each batch makes, exactly once, until the stream has caught up.
+
+        The batch id is published with the changes. If the job stops after that but before Spark has
+        noted the batch as done, the batch comes again and is passed over. `follow_up` brings
+        derived tables up to date: with every batch, and at the end for what other jobs wrote.
+        """
+        store, run = self.store, "-".join(self._runs)
+
+        def apply(batch: DataFrame, batch_id: int | None) -> None:
+            if not batch_id:
+                store.forget(*own_tables)
+            mark = None if batch_id is None else (run, batch_id)
+            if follow_up is None:
+                store.publish(changes_of(store, batch), mark)
+                return
+            with store.together():
+                store.publish(changes_of(store, batch), mark)
+                store.publish(follow_up(store))
+
+        def publish(batch: DataFrame, batch_id: int) -> None:
+            with short_lived():
+                # Even a replayed batch must be computed, or a stream would not save its state.
+                stored = materialize(batch, store.spark)
+                if not store.has_batch(run, batch_id):
+                    apply(stored, batch_id)
+
+        query = (
+            rows.writeStream.foreachBatch(publish)
+            .outputMode(output_mode)
+            .option("checkpointLocation", f"{self._folder}/{run}")
+            .trigger(availableNow=True)
+            .start()
+        )
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
+        if not store.has_batch(run, 0):
+            # No file has arrived yet. An empty batch still gives readers the tables.
+            apply(empty_table(store.spark, rows.schema), None)
+        elif follow_up and (overdue := follow_up(store)):
+            store.publish(overdue)
+
+    def _continued(self, earlier: Position, table: str, now: Table) -> Position | None:
+        """The position with the rows published since in its inbox, if rows were only added."""
+        if earlier.base is None and earlier.table.stamp != now.stamp:
+            return None
+        if earlier.table.parts == now.parts:
+            return earlier
+        difference = self.store.changes_since(table, earlier.table)
+        if difference is None or not difference.removed.exceptAll(difference.added).isEmpty():
+            return None
+        delivery = self._deliver(difference.added.exceptAll(difference.removed))
+        return replace(earlier, table=now, inbox=[*earlier.inbox, delivery])
+
+    def _started(self, table: str, now: Table) -> Position:
+        """A new run. If rows of the table's base were changed, it reads a copy of the table."""
+        run, base = uuid.uuid4().hex, now.parts[0]
+        start = Position(run, replace(now, parts=[base]), base.path, [])
+        return self._continued(start, table, now) or Position(
+            run, now, None, [self._deliver(self.store.read(table))]
+        )
+
+    def _deliver(self, rows: DataFrame) -> str:
+        name = uuid.uuid4().hex
+        rows.write.parquet(f"{self._folder}/inbox/{name}")
+        return name
