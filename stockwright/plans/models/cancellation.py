@@ -11,7 +11,7 @@ from stockwright.functions.statuses import CANCELLED, DELIVERED
 from stockwright.functions.times import SECONDS_PER_DAY, floor_div, instant
 from stockwright.operators.joins import join_summary
 from stockwright.operators.ordered import in_order, running_sum
-from stockwright.plans.models.quality import report_quality
+from stockwright.plans.models.quality import MAX_ITERATIONS, report_quality, require_converged
 from stockwright.sources.scratch import materialize
 from stockwright.sources.store import Store
 
@@ -133,7 +133,8 @@ def _fitted_probability(training: DataFrame) -> Column:
     """Fit the regression and return it as an expression over the feature columns."""
     features = [*_MEASURES, *(f"{group}_odds" for group in _GROUPS)]
     vectors = VectorAssembler(inputCols=features, outputCol="features").transform(training)
-    model = LogisticRegression(regParam=0.001, maxIter=30, tol=1e-4).fit(vectors)
+    model = LogisticRegression(regParam=0.001, maxIter=MAX_ITERATIONS, tol=1e-4).fit(vectors)
+    require_converged(model.summary.totalIterations, "the regression")
     weights = model.coefficients.toArray().tolist()
     terms = (F.col(name) * weight for name, weight in zip(features, weights))
     return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))

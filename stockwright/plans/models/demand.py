@@ -1,4 +1,4 @@
-"""Forecasting demand by exponential smoothing, tuned by backtests on earlier periods."""
+"""Forecasting demand by weighted medians of each product's own past, tuned by backtests."""
 
 from datetime import UTC, datetime, timedelta
 from itertools import product
@@ -7,22 +7,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockwright.functions.times import MICROS_PER_DAY, epoch_micros, floor_div, instant
-from stockwright.operators.ordered import values_at
 from stockwright.operators.sales import sold_lines
 from stockwright.plans.models.quality import report_quality
 from stockwright.sources.scratch import materialize
 from stockwright.sources.store import Store
 
-# A forecast smooths this many periods, and is rehearsed on this many before the cutoff.
-_MEMORY = 12
-_BACKTESTS = 3
-# The settings that the backtests choose from. The smallest absolute error lies at the median,
-# which for sparse sales is below the mean: hence the offset.
-_DECAYS = (0.0, 0.4, 0.6, 0.75, 0.9)
-_SCALES = (0.8, 0.9, 1.0, 1.1)
-_OFFSETS = (0.0, 0.5, 1.0, 1.5)
-# A line teaches at most this many times the quantity that nine lines in ten stay within.
-_BULK_FACTOR = 5
+# The settings that the backtests choose from: how much of its weight a period keeps as it ages by
+# one, and the share of the weight that must reach a forecast. Decay 0 repeats the last period.
+_SETTINGS = [(0.0, 0.5), *product((0.6, 0.75, 0.85, 0.92), (0.35, 0.42, 0.5))]
 
 
 def forecast_product_demand(
@@ -31,20 +23,24 @@ def forecast_product_demand(
     output_dir: str | None = None,
     cutoff: datetime = datetime(2026, 6, 1, tzinfo=UTC),
     days: int = 28,
+    backtests: int = 3,
 ) -> DataFrame:
     """Forecast each product's units in the `days` from `cutoff`, learning only from earlier orders.
 
+    Every earlier order counts with all its units. A median ignores a lone bulk order but follows a
+    steady bulk seller. Its weights are chosen by forecasting the last `backtests` periods.
+
     The result also holds the units that were really sold, and those of the period before as a
     baseline. The summed absolute errors of both are published as `forecast_quality`.
     """
     store = Store(spark, data_dir, output_dir)
     series = _series(*store.read_all("shop_orders", "order_items", "products"), cutoff, days)
-    decay, scale, offset = _best_setting(series)
+    decay, share = map(F.lit, _best_setting(series, backtests))
     forecasts = series.select(
         "product_id",
-        "baseline_units",
-        "actual_units",
-        _forecast(_level(0, decay), scale, offset).cast("double").alias("forecast_units"),
+        _units(F.lit(1)).alias("baseline_units"),
+        _units(F.lit(0)).alias("actual_units"),
+        _forecast(F.lit(0), decay, share).cast("double").alias("forecast_units"),
     )
     errors = (
         F.sum(F.abs(F.col(units) - F.col("actual_units"))).cast("double").alias(name)
@@ -57,60 +53,53 @@ def forecast_product_demand(
 def _series(
     orders: DataFrame, items: DataFrame, products: DataFrame, cutoff: datetime, days: int
 ) -> DataFrame:
-    """One stored row per product, with `past_N` for the Nth period before the cutoff."""
-    periods = _MEMORY + _BACKTESTS
-    created_at = F.col("created_at")
-    in_view = (created_at >= instant(cutoff - timedelta(days * periods))) & (
-        created_at < instant(cutoff + timedelta(days))
-    )
-    since_cutoff = F.unix_micros(created_at) - epoch_micros(cutoff)
-    periods_ago = -floor_div(since_cutoff, days * MICROS_PER_DAY)
-    lines = materialize(
-        sold_lines(orders.where(in_view), items, periods_ago.alias("ago")).select(
-            "product_id", "ago", "quantity"
-        )
-    )
-    ago, quantity = F.col("ago"), F.col("quantity")
-    usual = values_at(lines.where((ago > 0) & (quantity > 0)), [], "quantity", most=(9, 10)).first()
-    tamed = F.least(F.greatest(quantity, F.lit(0)), F.lit(_BULK_FACTOR * (usual.most or 0)))
-    sums = lines.groupBy("product_id").agg(
-        F.sum(F.when(ago == 1, quantity)).alias("baseline_units"),
-        F.sum(F.when(ago == 0, quantity)).alias("actual_units"),
-        *(F.sum(F.when(ago == n, tamed)).alias(f"past_{n}") for n in range(1, periods + 1)),
+    """One stored row per product with its `periods` (units, ago), the most units first.
+
+    The period that begins at the cutoff is 0 periods ago. Those without sales are left out.
+    """
+    since_cutoff = F.unix_micros("created_at") - epoch_micros(cutoff)
+    ago = -floor_div(since_cutoff, days * MICROS_PER_DAY)
+    in_view = orders.where(F.col("created_at") < instant(cutoff + timedelta(days)))
+    periods = (
+        sold_lines(in_view, items, ago.alias("ago"))
+        .groupBy("product_id", "ago")
+        .agg(F.sum("quantity").alias("units"))
+        .groupBy("product_id")
+        .agg(F.sort_array(F.collect_list(F.struct("units", "ago")), asc=False).alias("periods"))
     )
-    return materialize(products.select("product_id").join(sums, "product_id", "left").fillna(0))
+    return materialize(products.select("product_id").join(periods, "product_id", "left"))
 
 
-def _level(target: int, decay: float) -> Column:
-    """The smoothed units of the periods before the one that lies `target` periods ago."""
-    weights = [decay**age for age in range(_MEMORY)]
-    shares = enumerate((weight / sum(weights) for weight in weights), start=target + 1)
-    return F.expr(" + ".join(f"past_{period} * {share}D" for period, share in shares))
+def _units(target: Column) -> Column:
+    matching = F.filter("periods", lambda period: period["ago"] == target)
+    return F.coalesce(F.get(matching["units"], 0), F.lit(0))
 
 
-def _forecast(level: Column, scale: float, offset: float) -> Column:
-    return F.greatest(F.floor(level * scale - offset + 0.5), F.lit(0))
+def _forecast(target: Column, decay: Column, share: Column) -> Column:
+    """The most units that periods before `target` with `share` of the weight have reached."""
 
+    def descend(so_far: Column, period: Column) -> Column:
+        age = period["ago"] - target - 1
+        weight = so_far["weight"] + (1 - decay) * F.pow(decay, age)
+        moved = F.struct(weight.alias("weight"), period["units"].alias("units"))
+        return F.when((age >= 0) & (so_far["weight"] < share), moved).otherwise(so_far)
 
-def _best_setting(series: DataFrame) -> tuple[float, float, float]:
-    """The (decay, scale, offset) with the least absolute error over all products and backtests."""
-    rehearsals = (
-        F.struct(
-            F.lit(decay).alias("decay"),
-            _level(target, decay).alias("level"),
-            F.col(f"past_{target}").alias("outcome"),
-        )
-        for decay, target in product(_DECAYS, range(1, _BACKTESTS + 1))
-    )
-    adjustments = list(product(_SCALES, _OFFSETS))
-    errors = (
-        F.sum(F.abs(_forecast(F.col("level"), *adjustment) - F.col("outcome")))
-        for adjustment in adjustments
+    def conclude(reached: Column) -> Column:
+        return F.when(reached["weight"] >= share, reached["units"])
+
+    start = F.struct(F.lit(0.0).alias("weight"), F.lit(0).cast("long").alias("units"))
+    return F.greatest(F.aggregate("periods", start, descend, conclude), F.lit(0))
+
+
+def _best_setting(series: DataFrame, backtests: int) -> tuple[float, float]:
+    """The (decay, share) with the least absolute error over all products and backtests."""
+    setting, target = F.col("setting"), F.col("target")
+    error = F.abs(_forecast(target, setting[0], setting[1]) - _units(target))
+    scored = (
+        series.withColumn("setting", F.explode(F.lit([list(pair) for pair in _SETTINGS])))
+        .withColumn("target", F.explode(F.sequence(F.lit(1), F.lit(max(backtests, 1)))))
+        .groupBy("setting")
+        .agg(F.sum(error).alias("error"))
     )
-    per_decay = series.select(F.inline(F.array(*rehearsals))).groupBy("decay").agg(F.array(*errors))
-    scored = [
-        (error, (decay, *adjustment))
-        for decay, decay_errors in per_decay.collect()
-        for error, adjustment in zip(decay_errors, adjustments)
-    ]
-    return min(scored)[1] if scored else (0.0, 1.0, 0.0)
+    best = scored.orderBy("error", "setting").first()
+    return tuple(best.setting) if best else _SETTINGS[0]

@@ -9,6 +9,14 @@ from stockwright.sources.store import Store, whole
 
 logger = logging.getLogger(__name__)
 
+MAX_ITERATIONS = 1000
+
+
+def require_converged(iterations: int, model: str) -> None:
+    """Refuse a model whose fit was stopped by `MAX_ITERATIONS` and not by its tolerance."""
+    if iterations >= MAX_ITERATIONS:
+        raise ArithmeticError(f"{model} did not converge in {MAX_ITERATIONS} iterations")
+
 
 def report_quality(store: Store, table: str, metric: str, figures: DataFrame) -> None:
     """Publish and log one row of figures: the `model`'s and the `baseline`'s."""

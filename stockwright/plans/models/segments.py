@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from stockwright.functions.times import AS_OF, instant, utc_date
 from stockwright.operators.sales import purchase_totals
+from stockwright.plans.models.quality import MAX_ITERATIONS, require_converged
 from stockwright.sources.scratch import materialize
 from stockwright.sources.store import Store
 
@@ -40,5 +41,7 @@ def segment_customers(
     points = VectorAssembler(inputCols=list(scaled), outputCol="features").transform(
         buyers.withColumns(scaled)
     )
-    k_means = KMeans(k=segments, seed=seed, maxIter=100, tol=0.01, predictionCol="segment")
-    return k_means.fit(points).transform(points).select(*buyers.columns, "segment")
+    k_means = KMeans(k=segments, seed=seed, maxIter=MAX_ITERATIONS, tol=0.01)
+    model = k_means.setPredictionCol("segment").fit(points)
+    require_converged(model.summary.numIter, "k-means")
+    return model.transform(points).select(*buyers.columns, "segment")

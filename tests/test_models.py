@@ -54,6 +54,30 @@ def test_forecasts(spark, data_dir, sample_dir, output_dir):
     assert data_dir != sample_dir or errors[0] < 0.9 * errors[1]
 
 
+def test_a_steady_bulk_seller_is_followed_and_a_lone_bulk_order_is_not(
+    spark, sample_dir, make_store, output_dir
+):
+    tables = read_tables(sample_dir)
+    tables["products"] += [{"product_id": 1}, {"product_id": 2}]
+    sales = [(day, 1, 100) for day in range(-800, 28)] + [(-40, 2, 5000)]
+    for number, (day, product_id, quantity) in enumerate(sales):
+        moment = JUNE + timedelta(day)
+        tables["shop_orders"].append({"order_id": number, "status": "paid", "created_at": moment})
+        line = {"order_id": number, "product_id": product_id, "quantity": quantity}
+        tables["order_items"].append(line)
+    result = forecast_product_demand(spark, make_store(**tables), output_dir)
+    assert tuples(result.where("product_id < 3")) == [(1, 2800, 2800, 2800), (2, 0, 0, 0)]
+    model_error, baseline_error = reported(spark, output_dir, "forecast_quality")
+    assert model_error < baseline_error
+
+
+def test_a_fit_that_runs_out_of_iterations_fails(spark, messy_dir, monkeypatch):
+    for module in ("quality", "segments"):
+        monkeypatch.setattr(f"stockwright.plans.models.{module}.MAX_ITERATIONS", 1)
+    with pytest.raises(ArithmeticError, match="k-means did not converge"):
+        segment_customers(spark, messy_dir)
+
+
 def test_cancellation_probabilities(spark, data_dir, sample_dir, output_dir):
     later = [row for row in read_tables(data_dir)["shop_orders"] if row["created_at"] >= APRIL]
     later.sort(key=lambda row: row["order_id"])
