@@ -10,7 +10,8 @@ the requests one at a time, in four ways that keep every task small:
   in sequence by one task.
 * In longer queues, running sums give the lowest and highest balance that each posting can meet.
   That decides most requests at once, on all executors.
-* If these bounds decide too few, the earlier half of the queue is settled first. Fewer accounts
+* If these bounds decide too few, a queue is split into the groups of accounts that requests
+  really tie together. Of those still too long, the earlier half is settled first. Fewer accounts
   run out in half the time, so each half is much easier than the whole.
 
 Postings have the columns of `TURN` and `ACCOUNT` and these: `change`, the amount added; `balance`,
@@ -27,16 +28,19 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stockwright.operators.components import connected_components
 from stockwright.operators.joins import join_summary, stack
 from stockwright.operators.ordered import MAX_SLICES, in_order, running_sum
 from stockwright.session import QUEUE_ROWS
-from stockwright.sources.scratch import materialize
+from stockwright.sources.scratch import materialize, row_count
 
 # Two bigints that identify a request and give the order of service.
 TURN = ["turn", "tie"]
 # `measure` says what is counted, `subject_id` for which product or order.
 ACCOUNT = ["warehouse_id", "subject_id", "measure"]
 POSTING = [*TURN, *ACCOUNT, "change", "balance", "checked"]
+# Queues and accounts are named by hashes. Two that collide merely share a queue.
+_WAITING = ["queue", *POSTING]
 
 # Bounds are tried again as long as they leave at most this share of the postings waiting.
 _GOOD_PROGRESS = 0.6
@@ -69,33 +73,45 @@ def settle(postings: DataFrame, queue: Sequence[str] = ("warehouse_id",)) -> Dat
 
     `queue` names the account columns on which all postings of one request agree.
     """
-    verdicts = _verdicts(materialize(postings.select(POSTING)), list(queue))
-    return verdicts.where(~F.col("accepted")).select(TURN)
+    waiting = materialize(postings.withColumn("queue", F.xxhash64(*queue)).select(_WAITING))
+    return _verdicts(waiting, may_split=True).where(~F.col("accepted")).select(TURN)
 
 
-def _verdicts(waiting: DataFrame, queue: list[str]) -> DataFrame:
+def _verdicts(waiting: DataFrame, may_split: bool) -> DataFrame:
     """(turn, tie, accepted) for stored postings. Requests without a row are accepted."""
     limit = QUEUE_ROWS.get(waiting.sparkSession)
     verdicts, count_before_bounds = [], None
-    while (count := waiting.count()) > limit:
-        lengths = waiting.groupBy(queue).count()
+    while (count := row_count(waiting)) > limit:
+        lengths = waiting.groupBy("queue").count()
         long_queues = materialize(lengths.where(F.col("count") > limit))
-        long_count = long_queues.agg(F.sum("count")).first()[0]
-        if not long_count:
+        if not row_count(long_queues):
             break
+        long_count = long_queues.agg(F.sum("count")).first()[0]
         if long_count < count:
-            short = waiting.join(long_queues, queue, "left_anti")
-            verdicts.append(_in_sequence(short, count - long_count, queue))
-            waiting = materialize(waiting.join(long_queues, queue, "left_semi"))
+            short = waiting.join(long_queues, "queue", "left_anti")
+            verdicts.append(_in_sequence(short, count - long_count))
+            waiting = materialize(waiting.join(long_queues, "queue", "left_semi"))
 
         if count_before_bounds is None or long_count <= _GOOD_PROGRESS * count_before_bounds:
             decided, count_before_bounds = _by_bounds(waiting), long_count
+        elif may_split:
+            waiting, may_split = _by_conflict(waiting), False
+            continue
         else:
-            decided, count_before_bounds = _earlier_half(waiting, long_count, queue), None
+            decided, count_before_bounds = _earlier_halves(waiting, long_queues), None
         decided = materialize(decided)
         verdicts.append(decided)
         waiting = _still_waiting(waiting, decided)
-    return stack([*verdicts, _in_sequence(waiting, count, queue)])
+    return stack([*verdicts, _in_sequence(waiting, count)])
+
+
+def _by_conflict(waiting: DataFrame) -> DataFrame:
+    """The postings with a queue for each group of accounts that requests tie together."""
+    accounts = waiting.withColumn("node", F.xxhash64(*ACCOUNT))
+    firsts = accounts.groupBy(TURN).agg(F.min("node").alias("first"))
+    groups = connected_components(join_summary(accounts, firsts, TURN).select("node", "first"))
+    queue = F.coalesce("component", "node").alias("queue")
+    return materialize(accounts.join(groups, "node", "left").select(queue, *POSTING))
 
 
 def _by_bounds(waiting: DataFrame) -> DataFrame:
@@ -116,13 +132,20 @@ def _by_bounds(waiting: DataFrame) -> DataFrame:
     )
 
 
-def _earlier_half(waiting: DataFrame, count: int, queue: list[str]) -> DataFrame:
-    """Verdicts for all requests before the median turn, which depend on no later ones."""
-    drawn = waiting.select(TURN).sample(fraction=min(1.0, _MEDIAN_SAMPLE_SIZE / count), seed=0)
-    sample = sorted(drawn.collect())
-    turn, tie = sample[len(sample) // 2]
-    earlier = waiting.where((F.col("turn") < turn) | (F.col("turn") == turn) & (F.col("tie") < tie))
-    verdicts = _verdicts(materialize(contested(earlier)), queue)
+def _earlier_halves(waiting: DataFrame, lengths: DataFrame) -> DataFrame:
+    """Verdicts for the requests before their queue's median turn, which depend on no later ones."""
+    turn = F.struct(*TURN)
+    is_drawn = F.pmod(F.xxhash64(*TURN, *ACCOUNT), F.col("count")) < _MEDIAN_SAMPLE_SIZE
+    medians = (
+        waiting.join(lengths, "queue")
+        .where(is_drawn)
+        .groupBy("queue")
+        .agg(F.sort_array(F.collect_list(turn)).alias("turns"))
+        .selectExpr("queue", "turns[size(turns) div 2] AS median")
+    )
+    earlier = join_summary(waiting, medians, "queue", "inner").where(turn < F.col("median"))
+    earlier = materialize(earlier.select(_WAITING))
+    verdicts = _verdicts(materialize(contested(earlier)), may_split=False)
     return earlier.select(TURN).distinct().join(verdicts, TURN, "left").fillna({"accepted": True})
 
 
@@ -138,14 +161,14 @@ def _still_waiting(waiting: DataFrame, decided: DataFrame) -> DataFrame:
     undecided = booked.where(F.col("accepted").isNull()).withColumn(
         "balance", F.col("balance") + F.col("booked")
     )
-    return materialize(contested(materialize(undecided.select(POSTING))))
+    return materialize(contested(materialize(undecided.select(_WAITING))))
 
 
-def _in_sequence(waiting: DataFrame, count: int, queue: list[str]) -> DataFrame:
+def _in_sequence(waiting: DataFrame, count: int) -> DataFrame:
     """Verdicts for queues that are short enough to be served one request after the other."""
-    queue_of = itemgetter(*(POSTING.index(name) for name in queue))
-    turn_of = itemgetter(*(POSTING.index(name) for name in TURN))
-    account_of = itemgetter(*(POSTING.index(name) for name in ACCOUNT))
+    queue_of, turn_of, account_of = (
+        itemgetter(*map(_WAITING.index, names)) for names in (["queue"], TURN, ACCOUNT)
+    )
 
     def serve(rows: Iterator[tuple]) -> Iterator[tuple]:
         for _, one_queue in groupby(rows, queue_of):
@@ -172,8 +195,8 @@ def _in_sequence(waiting: DataFrame, count: int, queue: list[str]) -> DataFrame:
             yield pa.record_batch(list(zip(*chunk)), names=[*TURN, "accepted"])
 
     return (
-        waiting.select(POSTING)
-        .repartition(min(1 + count // _POSTINGS_PER_TASK, MAX_SLICES), *queue)
-        .sortWithinPartitions(*queue, *TURN)
+        waiting.select(_WAITING)
+        .repartition(min(1 + count // _POSTINGS_PER_TASK, MAX_SLICES), "queue")
+        .sortWithinPartitions("queue", *TURN)
         .mapInArrow(serve_batches, "turn bigint, tie bigint, accepted boolean")
     )

@@ -60,9 +60,9 @@ def test_a_chain_in_which_every_verdict_hangs_on_the_one_before(spark, configure
     configure({QUEUE_ROWS.key: 100})
     served, in_sequence = [], settlement._in_sequence
 
-    def watched(waiting, count, queue):
+    def watched(waiting, count):
         served.append(waiting.count())
-        return in_sequence(waiting, count, queue)
+        return in_sequence(waiting, count)
 
     monkeypatch.setattr(settlement, "_in_sequence", watched)
     requests = {(n, 0): {(1, n): -1, (1, n + 1): -1} for n in range(150)}
@@ -71,6 +71,20 @@ def test_a_chain_in_which_every_verdict_hangs_on_the_one_before(spark, configure
     assert max(served) <= 100
 
 
+def test_unrelated_products_of_one_warehouse_add_no_steps(spark, configure, monkeypatch):
+    configure({QUEUE_ROWS.key: 100})
+    steps, draw = Counter(), random.Random(1)
+    for products in (4, 40):
+        monkeypatch.setattr(
+            settlement, "materialize", lambda rows: steps.update([products]) or materialize(rows)
+        )
+        changes = (draw.choice([-3, -2, 1, 2]) for _ in range(80 * products))
+        requests = {(n, 0): {(1, n % products): change} for n, change in enumerate(changes)}
+        case = requests, {(1, product): 2 for product in range(products)}
+        assert refused_by_settlement(spark, *case) == refused_by_loop(*case)
+    assert steps[40] == steps[4]
+
+
 def test_accounts_that_cannot_run_out_never_queue(spark):
     rows = [(turn, 0, 1, item, 0, -1, 9 + item, True) for turn in range(10) for item in (0, 1)]
     left = settlement.contested(spark.createDataFrame(rows, SCHEMA))
