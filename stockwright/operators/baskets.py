@@ -12,7 +12,7 @@ from stockwright.operators.joins import join_summary, stack
 from stockwright.operators.ordered import in_order, position
 from stockwright.operators.sales import sold_lines
 from stockwright.session import BASKET_WIDTH
-from stockwright.sources.scratch import materialize
+from stockwright.sources.scratch import materialize, release, row_count
 
 PAIR = ["product_a", "product_b"]
 
@@ -87,13 +87,46 @@ def _pair_occurrences(
     widest_first = Window.partitionBy(*prefix, "product_id").orderBy(F.desc("width"), "order_id")
     widest = wide.withColumn("n", F.row_number().over(widest_first)).where(F.col("n") < min_orders)
     rest = materialize(wide.join(widest, [*basket, "product_id"], "left_anti"))
-    shared = _as_side(rest, basket, "a").join(_as_side(rest, basket, "b"), basket)
+    candidates = stack([narrow, _pairs_by_block(rest, basket)]).select(pair).distinct()
+    return stack([narrow, _baskets_holding(candidates, wide, list(prefix))])
 
-    candidates = stack([narrow, shared.where(F.col("product_a") < F.col("product_b"))])
-    held_by_wide = join_summary(
-        _as_side(wide, basket, "a"), candidates.select(pair).distinct(), pair[:-1], "inner"
-    ).join(_as_side(wide, basket, "b"), [*basket, "product_b"], "left_semi")
-    return stack([narrow, held_by_wide])
+
+def _pairs_by_block(members: DataFrame, basket: list[str]) -> DataFrame:
+    """The pairs of wide baskets. No task makes more than those of two blocks of bounded width."""
+    blocks = F.ceil(F.col("width") / BASKET_WIDTH.get(members.sparkSession))
+
+    def side(own: str, other: str) -> DataFrame:
+        return members.select(
+            *basket,
+            F.col("product_id").alias(f"product_{own}"),
+            F.pmod(F.xxhash64("product_id"), blocks).alias(f"block_{own}"),
+            F.explode(F.sequence(F.lit(0), blocks - 1)).alias(f"block_{other}"),
+        )
+
+    paired = side("a", "b").join(side("b", "a"), [*basket, "block_a", "block_b"])
+    return paired.where(F.col("product_a") < F.col("product_b"))
+
+
+def _baskets_holding(candidates: DataFrame, wide: DataFrame, prefix: list[str]) -> DataFrame:
+    """Each candidate pair once for every wide basket that holds it."""
+    basket = [*prefix, "order_id"]
+    probes = _probes(candidates, wide, prefix)
+    return probes.join(_as_side(wide, basket, "common"), [*basket, "product_common"], "left_semi")
+
+
+def _probes(candidates: DataFrame, wide: DataFrame, prefix: list[str]) -> DataFrame:
+    """Each pair with the wide baskets of its rarer product, so a popular one multiplies nothing."""
+    counts = materialize(wide.groupBy(*prefix, "product_id").count())
+    for side in "ab":
+        counted = counts.toDF(*prefix, f"product_{side}", f"wide_{side}")
+        candidates = candidates.join(counted, [*prefix, f"product_{side}"])
+    a, b, a_is_rarer = F.col("product_a"), F.col("product_b"), F.col("wide_a") <= F.col("wide_b")
+    roles = {
+        "product_rare": F.when(a_is_rarer, a).otherwise(b),
+        "product_common": F.when(a_is_rarer, b).otherwise(a),
+    }
+    rare = _as_side(wide, [*prefix, "order_id"], "rare")
+    return candidates.withColumns(roles).join(rare, [*prefix, "product_rare"])
 
 
 def _as_side(members: DataFrame, basket: list[str], side: str) -> DataFrame:
@@ -167,10 +200,10 @@ def basket_rank(
     The links are never built. A product puts the same share into each of its baskets and gets
     back what the others have put there, so an iteration is linear in the number of members.
     """
-    even = 1 / max(profiles.count(), 1)
+    even = 1 / max(row_count(profiles), 1)
     scores = profiles.select("product_id", "order_count", "weight", F.lit(even).alias("score"))
     share = F.col("score") / F.col("weight")
-    for _ in range(iterations):
+    for iteration in range(iterations):
         pots = members.join(scores, "product_id").groupBy("order_id").agg(F.sum(share).alias("pot"))
         collected = (
             join_summary(members, pots, "order_id", "inner")
@@ -178,9 +211,12 @@ def basket_rank(
             .agg(F.sum("pot").alias("collected"))
         )
         from_others = F.col("collected") - F.col("order_count") * share
+        superseded = scores
         scores = materialize(
             scores.join(collected, "product_id")
             .withColumn("score", (1 - damping) * even + damping * from_others)
             .drop("collected")
         )
+        if iteration:
+            release(superseded)
     return scores.select("product_id", "score")

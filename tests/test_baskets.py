@@ -6,6 +6,7 @@ from itertools import permutations
 
 import pytest
 
+from stockwright.operators import baskets as basket_operators
 from stockwright.operators.components import connected_components
 from stockwright.plans.baskets import affinity
 from stockwright.session import BASKET_WIDTH
@@ -90,6 +91,21 @@ def test_giant_baskets_are_never_expanded_into_pairs(spark, make_store):
     assert tuples(pairs, "product_a", "product_b", "pair_orders") == [(7, 9, 3)]
 
 
+def test_a_product_in_many_wide_baskets_adds_no_work(spark, make_store, configure, monkeypatch):
+    configure({BASKET_WIDTH.key: 4})
+    probed, probes = [], basket_operators._probes
+
+    def counted(*arguments):
+        probed.append(probes(*arguments).count())
+        return probes(*arguments)
+
+    monkeypatch.setattr(basket_operators, "_probes", counted)
+    folder = store_of_baskets(make_store, [[0, 1, *range(9 * n, 9 * n + 8)] for n in range(1, 201)])
+    pairs = affinity.products_bought_together(spark, folder)
+    assert tuples(pairs, "product_a", "product_b", "pair_orders") == [(0, 1, 200)]
+    assert sum(probed) <= 200 * 45
+
+
 def test_partners_in_a_giant_basket_are_counted_without_listing_them(spark, make_store):
     folder = store_of_baskets(make_store, [range(60_000), [7, 9], [9, 70_000], [80_000]])
     ranks = affinity.product_basket_rank(spark, folder, iterations=1)
