@@ -13,8 +13,10 @@ from stockwright.functions.json import document, json_text
 from stockwright.functions.refusals import as_web_error, refuse
 from stockwright.operators import sales
 from stockwright.operators.joins import join_summary, stack
+from stockwright.operators.ordered import in_order, position, running_sum
 from stockwright.operators.payloads import repeated_product_message, smallest_repeated_product
 from stockwright.operators.web_requests import MAX_LIMIT, on_route
+from stockwright.session import SLICE_ROWS
 from stockwright.sources.schemas import STOCK_KEY
 from stockwright.sources.scratch import materialize
 
@@ -100,8 +102,8 @@ def customer_order_responses(
     """Responses that list all of a customer's orders, newest first.
 
     `created` holds further orders with their `item_count` and the `request_id` that made them;
-    only later requests see those. A response is one value, so one customer's orders do meet in
-    one row. Only customers that are asked for are gathered, and each of them once.
+    only later requests see those. Orders are sorted and joined up in slices, once per customer
+    that is asked for. A response is one value, so it is put together from those few slices.
     """
     known = materialize(
         customers.select("customer_id").join(
@@ -115,11 +117,9 @@ def customer_order_responses(
         asked_for = created.join(known, "customer_id", "left_semi")
         listed = stack([listed, asked_for.select(listed.columns)])
 
-    text = json_text(order_document()).alias("text")
-    entry = F.struct("created_at", "order_id", "request_id", text)
-    listings = listed.groupBy("customer_id").agg(
-        F.sort_array(F.collect_list(entry), asc=False).alias("entries")
-    )
+    bound = orders if created is None else stack([orders, created])
+    entries = F.sort_array(F.collect_list(F.struct("place", "request_id", "text")))
+    listings = _listed_slices(listed, bound).groupBy("customer_id").agg(entries.alias("entries"))
     listings = known.withColumn("known", F.lit(True)).join(listings, "customer_id", "left")
 
     def is_visible(order: Column) -> Column:
@@ -135,6 +135,23 @@ def customer_order_responses(
     )
 
 
+def _listed_slices(orders: DataFrame, no_larger_than: DataFrame) -> DataFrame:
+    """The JSON `text` of runs of a customer's orders. One with a `request_id` stands alone."""
+    placed = in_order(
+        orders,
+        ["customer_id"],
+        sales.newest_first(),
+        no_larger_than=no_larger_than,
+        place=position(),
+        run=running_sum(F.col("request_id").isNotNull().cast("int")),
+    )
+    slice_no = F.floor(F.col("place") / SLICE_ROWS.get(orders.sparkSession))
+    texts = F.collect_list(F.struct("place", json_text(order_document()).alias("text")))
+    return placed.groupBy("customer_id", slice_no, "run", "request_id").agg(
+        F.min("place").alias("place"), F.concat_ws(",", F.sort_array(texts)["text"]).alias("text")
+    )
+
+
 def checked_reports(requests: DataFrame) -> DataFrame:
     """Best-seller requests, refusing those whose range runs backwards."""
     backwards = refuse(

@@ -1,12 +1,14 @@
 """Web requests get the responses that serving them one at a time would give."""
 
 import json
+from datetime import timedelta
 from decimal import Decimal
 
 from stockwright.plans.web import api
+from stockwright.session import SLICE_ROWS
 from stockwright.sources.store import Store
 from tests.sequential_web import SHAPE_ERRORS, SequentialWeb
-from tests.tables import assert_same_rows, dicts, tuples
+from tests.tables import NOON, assert_same_rows, dicts, tuples
 
 
 def assert_same_body(body, wanted):
@@ -51,6 +53,25 @@ def test_customer_order_responses(spark, data_dir, output_dir):
     assert_written(spark, output_dir, "customer_order_responses", expected)
 
 
+def test_a_large_customer_s_orders_are_listed_in_slices(spark, make_store, output_dir, configure):
+    configure({SLICE_ROWS.key: 16})
+    listing = {"http_method": "GET", "url_path": "/api/customers/1/orders"}
+    body = '{"customerId":1,"warehouseId":1,"items":[{"productId":1,"quantity":1}]}'
+    ordering = {"http_method": "POST", "url_path": "/api/orders", "body": body}
+    folder = make_store(
+        customers=[{}],
+        products=[{}],
+        warehouses=[{}],
+        inventory=[{"quantity_on_hand": 5}],
+        shop_orders=[{"created_at": NOON + timedelta(n * 7 % 50 - 25)} for n in range(200)],
+        api_requests=[listing, ordering] * 3,
+    )
+    found = tuples(api.replay_api_traffic(spark, folder, output_dir), "request_id", "response")
+    bodies = [json.loads(response) for _, response in found]
+    assert bodies == [row["body"] for row in SequentialWeb(folder).serve()]
+    assert [len(body["orders"]) for body in bodies[::2]] == [200, 201, 202]
+
+
 def test_best_seller_responses(spark, data_dir, output_dir):
     responses, expected = SequentialWeb(data_dir).serve("best_selling"), []
     for row in responses:
