@@ -1,13 +1,14 @@
-"""Inserting into and deleting from any store table under the store's integrity rules.
+"""Inserting, updating and deleting rows of any store table under the store's integrity rules.
 
 The message of a refusal here is the name of the rule that was broken.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
 from stockwright import errors
 from stockwright.functions.money import fits_money, line_total
@@ -16,6 +17,8 @@ from stockwright.functions.statuses import PENDING
 from stockwright.functions.times import instant
 from stockwright.operators import constraints
 from stockwright.operators.identity import last_ids, with_new_ids
+from stockwright.operators.joins import join_summary, stack
+from stockwright.operators.stock import QUANTITIES
 from stockwright.sources.schemas import primary_key
 from stockwright.sources.scratch import materialize
 
@@ -77,7 +80,7 @@ def _value_refusal(table: str, columns: list[str]) -> Column:
             (errors.NOT_NULL_VIOLATION, constraints.not_null_rules(table, columns)),
             (errors.CHECK_VIOLATION, constraints.value_rules(table)),
         ]
-        for name, holds in named.items()
+        for name, holds in sorted(named.items())
     ]
     if table == "order_items":
         rules.insert(0, refuse(~fits_money(line_total()), errors.OUT_OF_RANGE, "line_total"))
@@ -85,13 +88,99 @@ def _value_refusal(table: str, columns: list[str]) -> Column:
 
 
 def _with_orphan_refusal(table: str, rows: DataFrame, tables: Tables) -> DataFrame:
-    rules = [F.lit(None)]
-    for key in constraints.FOREIGN_KEYS:
-        if key.table == table:
-            parents = tables(key.parent).select(key.column, F.lit(True).alias(key.name))
-            rows = rows.join(parents, key.column, "left")
-            rules.append(refuse(F.col(key.name).isNull(), errors.FOREIGN_KEY_VIOLATION, key.name))
-    return rows.withColumn("orphan", F.coalesce(*rules))
+    """Add `orphan` where a parent is missing or has a `refusal`, and whether `parents_exist`."""
+    rules, exist = [F.lit(None)], F.lit(True)
+    for key in sorted(key for key in constraints.FOREIGN_KEYS if key.table == table):
+        parents = tables(key.parent)
+        is_kept = F.col("refusal").isNull() if "refusal" in parents.columns else F.lit(True)
+        rows = rows.join(parents.select(key.column, is_kept.alias(key.name)), key.column, "left")
+        is_lost = ~F.equal_null(key.name, F.lit(True))
+        rules.append(refuse(is_lost, errors.FOREIGN_KEY_VIOLATION, key.name))
+        exist &= F.col(key.name).isNotNull()
+    return rows.withColumns({"orphan": F.coalesce(*rules), "parents_exist": exist})
+
+
+def check_copies(table: str, rows: DataFrame, checked_parents: Tables) -> DataFrame:
+    """A stored table of the rows, each with the `refusal` that an empty table would give it.
+
+    Rows go in by id, which they keep, and only accepted ones hold their key. A refusal is
+    `cascaded` if the row's only fault is that a parent was refused.
+    """
+    checked = _with_orphan_refusal(table, rows, checked_parents).withColumns(
+        {"row_id": F.col(rows.columns[0]), "refusal": _value_refusal(table, rows.columns)}
+    )
+    is_sound = F.coalesce("refusal", "orphan").isNull()
+    for name, key in constraints.unique_keys(table).items():
+        in_use = refuse(F.col("key_taken"), errors.UNIQUE_VIOLATION, name)
+        stored = materialize(checked)
+        checked = constraints.with_key_taken(stored, rows.limit(0), F.struct(*key), is_sound)
+        checked = checked.withColumn("refusal", F.coalesce("refusal", in_use))
+    cascaded = F.col("refusal").isNull() & F.col("orphan").isNotNull() & F.col("parents_exist")
+    refusal = F.coalesce("refusal", "orphan").alias("refusal")
+    return materialize(checked.select(*rows.columns, refusal, cascaded.alias("cascaded")))
+
+
+def check_updates(
+    table: str, rows: DataFrame, values: Mapping[str, Column], tables: Tables
+) -> DataFrame:
+    """A stored table of some of a table's rows, with `values` set unless they have a `refusal`.
+
+    `rows` may have further columns for `values` to draw on. The struct `before` holds the stored
+    row. The whole proposed row must keep the rules, and its keys must not be another row's, either
+    as stored or as proposed, so the outcome does not depend on any order among the rows.
+    """
+    stored = tables(table)
+    if unknown := values.keys() - {*stored.columns, *DERIVED_COLUMNS}:
+        raise errors.Refused(errors.INVALID_ARGUMENT, f"{table} has no column {min(unknown)}")
+    identity = [] if table == "inventory" else primary_key(table)
+    fixed = sorted({*identity, *DERIVED_COLUMNS}.intersection(values))
+    fields = [field for field in stored.schema if field.name in values.keys() - fixed]
+    unwritable = F.coalesce(
+        *(refuse(F.lit(True), errors.GENERATED_COLUMN, name) for name in fixed),
+        *(_conversion_refusal(values[field.name], field) for field in fields),
+        F.lit(None),
+    )
+    proposed = rows.withColumns(
+        {"before": F.struct(*stored.columns), "refusal": unwritable}
+        | {field.name: values[field.name].try_cast(field.dataType) for field in fields}
+    )
+    refusal = F.coalesce("refusal", _value_refusal(table, stored.columns)).alias("refusal")
+    checked = proposed.select(*stored.columns, "before", refusal)
+    for name, key in constraints.unique_keys(table, with_primary=not identity).items():
+        in_use = refuse(F.col("key_shared"), errors.UNIQUE_VIOLATION, name)
+        checked = _with_key_shared(checked, stored, F.struct(*key), primary_key(table))
+        checked = checked.withColumn("refusal", F.coalesce("refusal", in_use)).drop("key_shared")
+    checked = _with_orphan_refusal(table, checked, tables)
+    refusal = F.coalesce("refusal", "orphan")
+    after = F.when(refusal.isNull(), F.struct(*stored.columns)).otherwise(F.col("before"))
+    outcome = checked.select(after.alias("after"), "before", refusal.alias("refusal"))
+    return materialize(outcome.select("after.*", "before", "refusal"))
+
+
+def _conversion_refusal(value: Column, field: StructField) -> Column:
+    """A new value that its column cannot hold. An edit may not take stock beyond 32 bits."""
+    is_lost = value.isNotNull() & value.try_cast(field.dataType).isNull()
+    if field.name in QUANTITIES:
+        fitted = F.col(field.name).try_cast("int").isNotNull()
+        is_lost |= fitted & value.isNotNull() & value.try_cast("int").isNull()
+    is_number = value.cast("string").try_cast("double").isNotNull()
+    return F.coalesce(
+        refuse(is_lost & is_number, errors.OUT_OF_RANGE, field.name),
+        refuse(is_lost, errors.INVALID_NUMBER, field.name),
+    )
+
+
+def _with_key_shared(
+    proposed: DataFrame, stored: DataFrame, key: Column, row_key: list[str]
+) -> DataFrame:
+    holder_before = F.struct(*(F.col("before")[name].alias(name) for name in row_key))
+    claims = [
+        stored.select(key.alias("_key"), F.struct(*row_key).alias("holder")),
+        proposed.select(key.alias("_key"), holder_before.alias("holder")),
+    ]
+    is_shared = (F.min("holder") != F.max("holder")).alias("key_shared")
+    shared = stack(claims).groupBy("_key").agg(is_shared).where("key_shared")
+    return join_summary(proposed.withColumn("_key", key), shared, "_key").drop("_key")
 
 
 def check_deletes(table: str, rows: DataFrame, tables: Tables) -> DataFrame:

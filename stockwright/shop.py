@@ -17,13 +17,14 @@ from stockwright.functions.times import instant
 from stockwright.operators import edits, history, lifecycle, order_intake, stock
 from stockwright.operators.reservations import decide_reservations, reserved_units
 from stockwright.plans import tables
+from stockwright.plans.maintenance.updates import Update, check_update, update_changes
 from stockwright.plans.reports.customers import customer_orders
 from stockwright.plans.reports.history import order_history
 from stockwright.plans.reports.sales import best_selling_products
 from stockwright.plans.views import register_views
 from stockwright.sources import files
 from stockwright.sources.schemas import FEED_SCHEMAS, STORE_SCHEMAS
-from stockwright.sources.scratch import materialize, short_lived
+from stockwright.sources.scratch import materialize, row_count, short_lived
 from stockwright.sources.store import Store, appended, empty_table, whole
 
 
@@ -121,6 +122,18 @@ class Shop:
         self.store.publish(changes)
         return inserted
 
+    @short_lived()
+    def update(self, table: str, condition: Column | str, **values) -> int:
+        """Set columns of the matching rows to values or expressions: in all rows, or in none.
+
+        An order whose status really changes gets a history row. Returns how many rows matched.
+        """
+        update = Update(table, condition, {name: F.lit(value) for name, value in values.items()})
+        checked = check_update(self.store, update)
+        _all_accepted(checked, checked.columns[0])
+        self.store.publish(update_changes(self.store, update, checked, datetime.now(UTC)))
+        return row_count(checked)
+
     @short_lived()
     def delete(self, table: str, condition: Column | str) -> None:
         """Delete the matching rows and their dependants, or none if other rows still need one."""
