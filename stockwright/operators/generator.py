@@ -16,8 +16,11 @@ from stockwright.functions.money import from_cents
 from stockwright.functions.statuses import CANCELLED, DELIVERED, PAID, PENDING, SHIPPED, is_open
 from stockwright.functions.times import AS_OF, epoch_micros, instant
 from stockwright.operators.history import creation_rows
+from stockwright.operators.identity import last_ids
+from stockwright.operators.ordered import in_order, position
 from stockwright.operators.roster import Roster
 from stockwright.operators.stock import reserve_open_demand
+from stockwright.sources.scratch import materialize
 
 FIRST_SIGN_UP = datetime(2023, 1, 1, tzinfo=UTC)
 FIRST_ORDER = datetime(2024, 1, 1, tzinfo=UTC)
@@ -29,6 +32,7 @@ MIN_SIZE = 10
 ORDERS_PER_CUSTOMER = 10
 MAX_LINES = 4
 _ROWS_PER_TASK = 2_000_000
+_IDS = ("product_id", "customer_id", "order_id", "order_item_id", "history_id")
 
 # Made-up words for the names of products and customers.
 _MATERIALS = ("Bamboo", "Canvas", "Copper", "Felt", "Granite", "Linen", "Oak", "Wicker")
@@ -71,6 +75,35 @@ class Generator:
             "order_status_history": creation_rows(orders, F.col("order_id")),
         }
 
+    def additions(self, stored: dict[str, DataFrame]) -> dict[str, DataFrame]:
+        """The same rows as `tables`, renumbered and renamed to go beside those of a store.
+
+        Each kind of id goes on without gaps from the largest that any table holds or refers to.
+        """
+        added = self.tables(stored["categories"], stored["warehouses"])
+        uses = [(rows, name) for rows in stored.values() for name in _IDS if name in rows.columns]
+        largest = last_ids(*(rows.select(name) for rows, name in uses), default=None)
+        offsets = dict.fromkeys(_IDS, 0) | dict(
+            sorted((name, last) for (_, name), last in zip(uses, largest) if last is not None)
+        )
+        # The series number in skus and emails is one that no stored row uses.
+        series = abs(offsets["product_id"])
+        while not (
+            stored["products"].where(F.col("sku").startswith(f"S{series}-")).isEmpty()
+            and stored["customers"].where(F.lower("email").startswith(f"s{series}.")).isEmpty()
+        ):
+            series += 1
+        lines = materialize(added["order_items"].withColumnRenamed("order_item_id", "slot"))
+        added |= {
+            "products": _prefixed(added["products"], "sku", f"S{series}-"),
+            "customers": _prefixed(added["customers"], "email", f"s{series}."),
+            "order_items": in_order(lines, [], ["slot"], order_item_id=position()),
+        }
+        return {
+            table: rows.withColumns({n: F.col(n) + offsets[n] for n in _IDS if n in rows.columns})
+            for table, rows in added.items()
+        }
+
     def _uniform(self, draw: str, *keys: Column | str) -> Column:
         """A number in [0, 1) that is fixed by the seed, the draw's name and the keys."""
         hashed = F.xxhash64(F.lit(self.seed).cast("long"), F.lit(draw), *keys)
@@ -170,6 +203,10 @@ class Generator:
         return (1 + F.floor(4 * self._uniform("quantity", "order_id", index) ** 3)).cast("int")
 
 
+def _prefixed(rows: DataFrame, column: str, prefix: str) -> DataFrame:
+    return rows.withColumn(column, F.concat(F.lit(prefix), column))
+
+
 def _between(start: datetime, end: datetime, fraction: Column) -> Column:
     """The instant `fraction` of the way from `start` to just before `end`."""
     span = epoch_micros(end) - epoch_micros(start)

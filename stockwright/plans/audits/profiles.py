@@ -60,9 +60,13 @@ def approx_column_statistics(
     The figures are published beside the tables as `column_statistics`.
     """
     store = Store(spark, data_dir, output_dir)
+    publish_statistics(store)
+    return store.read("column_statistics")
+
+
+def publish_statistics(store: Store) -> None:
     statistics = stack(_column_statistics(table, store.read(table)) for table in STORE_SCHEMAS)
     store.publish({"column_statistics": whole(statistics)})
-    return store.read("column_statistics")
 
 
 def _column_statistics(name: str, table: DataFrame) -> DataFrame:

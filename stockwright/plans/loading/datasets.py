@@ -1,4 +1,4 @@
-"""Replacing the whole store, with staged or with generated rows."""
+"""Replacing the whole store with staged or generated rows, or adding generated ones to it."""
 
 from datetime import datetime
 
@@ -11,9 +11,10 @@ from stockwright.operators import staging
 from stockwright.operators.generator import MIN_SIZE, Generator
 from stockwright.operators.joins import stack
 from stockwright.operators.order_intake import OrderBook
-from stockwright.operators.stock import reserve_open_demand
-from stockwright.sources.schemas import STORE_SCHEMAS, columns_of
-from stockwright.sources.store import Store, empty_table, whole
+from stockwright.operators.stock import QUANTITIES, reserve_open_demand
+from stockwright.plans.audits.profiles import publish_statistics
+from stockwright.sources.schemas import STOCK_KEY, STORE_SCHEMAS, columns_of
+from stockwright.sources.store import Store, appended, empty_table, merged
 
 
 def reload_dataset(
@@ -23,7 +24,8 @@ def reload_dataset(
 
     Categories and warehouses stay as they are. The other tables start empty, with ids from 1, and
     take products, customers, stock counts and orders in turn; open orders then reserve their
-    stock. Rejected rows go to `reload_quarantine`. Returns row counts and control totals.
+    stock. Rejected rows go to `reload_quarantine`; logs and derived tables of the old data are
+    dropped. Returns row counts and control totals.
     """
     store = Store(spark, data_dir, output_dir)
     rows, categories, warehouses = store.read_all("import_rows", "categories", "warehouses")
@@ -54,11 +56,12 @@ def reload_dataset(
         ),
         "reload_quarantine": staging.quarantined(checked, rows),
     }
-    store.publish({table: whole(frame) for table, frame in tables.items()})
-    return _control_totals(store)
+    store.reload(tables)
+    return control_totals(store)
 
 
-def _control_totals(store: Store) -> DataFrame:
+def control_totals(store: Store) -> DataFrame:
+    """Each store table's `row_count` and, where it has amounts, their sum as `control_total`."""
     totals = {
         "products": money_sum("price"),
         "inventory": money_sum("quantity_reserved"),
@@ -88,9 +91,8 @@ def generate_large_dataset(
     times as many orders. One seed gives the same rows on any cluster. Returns the new orders.
     """
     store = Store(spark, data_dir, output_dir)
-    size = max(MIN_SIZE, store.read("products").count() if size is None else size)
-    tables = Generator(spark, size, seed).tables(*store.read_all("categories", "warehouses"))
-    store.publish({table: whole(frame) for table, frame in tables.items()})
+    tables = _generator(store, size, seed).tables(*store.read_all("categories", "warehouses"))
+    store.reload(tables)
     return tables["shop_orders"].select(
         "order_id",
         "customer_id",
@@ -100,3 +102,41 @@ def generate_large_dataset(
         "line_count",
         "total_amount",
     )
+
+
+def grow_existing_store(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    size: int | None = None,
+    seed: int = 42,
+) -> DataFrame:
+    """Add the rows of `generate_large_dataset` to the stored ones, under new ids, skus and emails.
+
+    Stored rows stay, except that a shelf with open demand reserves exactly that, with enough on
+    hand. The column statistics are renewed in the same publish. Returns the whole new inventory,
+    with what changed on the shelves that were there before.
+    """
+    store = Store(spark, data_dir, output_dir)
+    stored = {table: store.read(table) for table in STORE_SCHEMAS}
+    added = _generator(store, size, seed).additions(stored)
+    rebuilt = reserve_open_demand(*store.read_all("inventory", "shop_orders", "order_items"))
+    shelves = stack([added.pop("inventory"), rebuilt.where("changed AND quantity_reserved > 0")])
+    with store.together():
+        appends = {table: appended(rows) for table, rows in added.items()}
+        store.publish(appends | {"inventory": merged(shelves, STOCK_KEY)})
+        publish_statistics(store)
+
+    before = stored["inventory"].select(*STOCK_KEY, F.struct(*QUANTITIES).alias("before"))
+    changes = (
+        (F.col(name) - F.col("before")[name]).alias(f"{name.removeprefix('quantity_')}_change")
+        for name in QUANTITIES
+    )
+    is_new = F.col("before").isNull().alias("generated")
+    compared = store.read("inventory").join(before, STOCK_KEY, "left")
+    return compared.select(*STOCK_KEY, is_new, *QUANTITIES, *changes)
+
+
+def _generator(store: Store, size: int | None, seed: int) -> Generator:
+    size = store.read("products").count() if size is None else size
+    return Generator(store.spark, max(MIN_SIZE, size), seed)
