@@ -48,7 +48,10 @@ def decide_statuses_without_stock(requests: DataFrame, orders: DataFrame) -> Dat
 
 
 def checked_requests(requests: DataFrame, orders: DataFrame) -> DataFrame:
-    """A stored table of the requests with their order's `stored_status` or their `refusal`."""
+    """A stored table of the requests with their order's `stored_status` or their `refusal`.
+
+    An order with a `placed_at_turn` is known only to requests with a larger id.
+    """
     refusal = F.coalesce(
         refuse(
             any_null("order_id", "new_status"),
@@ -65,8 +68,11 @@ def checked_requests(requests: DataFrame, orders: DataFrame) -> DataFrame:
             F.col("stored_status").isNull(), errors.NOT_FOUND, "order %s does not exist", "order_id"
         ),
     )
-    stored = orders.select("order_id", "warehouse_id", F.col("status").alias("stored_status"))
-    return materialize(requests.join(stored, "order_id", "left").withColumn("refusal", refusal))
+    placed = F.col("placed_at_turn") if "placed_at_turn" in orders.columns else F.lit(None)
+    status = F.when(placed.isNull() | (placed < F.col("request_id")), F.col("status"))
+    located = requests.join(orders, "order_id", "left")
+    located = located.select(*requests.columns, "warehouse_id", status.alias("stored_status"))
+    return materialize(located.withColumn("refusal", refusal))
 
 
 def closing_attempts(checked: DataFrame) -> DataFrame:

@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from stockwright.operators import closings, lifecycle, order_intake, stock
 from stockwright.operators.joins import stack
 from stockwright.operators.settlement import TURN, contested, settle
-from stockwright.sources.scratch import materialize
+from stockwright.sources.scratch import materialize, row_count
+
+Outcome = tuple[order_intake.Intake, lifecycle.StatusUpdates]
 
 
 def decide_together(
@@ -15,15 +17,43 @@ def decide_together(
     customers: DataFrame,
     stockroom: stock.Stockroom,
     book: order_intake.OrderBook,
-) -> tuple[order_intake.Intake, lifecycle.StatusUpdates]:
+    sees_new_orders: bool = False,
+) -> Outcome:
     """Serve both kinds by request_id, so that a cancellation frees stock for later calls only.
 
-    Status requests go first on equal ids, and know only the orders that are in `book`.
+    Status requests go first on equal ids. They know the orders in `book` and, if `sees_new_orders`,
+    those that earlier calls create. Which call gets which order id depends on the requests before
+    it, so the ids are assumed and checked until they hold. Every pass is right up to a later turn
+    than the one before, and one pass is enough unless a request names a new order.
     """
     lines = order_intake.checked_lines(calls, customers, stockroom)
-    checked = lifecycle.checked_requests(status_requests, book.shop_orders)
+    placed = book.shop_orders.limit(0).withColumn("placed_at_turn", F.lit(None).cast("long"))
+    items = book.order_items
+    while True:
+        orders = stack([book.shop_orders, placed])
+        intake, updates = _decide(lines, status_requests, orders, items, stockroom.inventory, book)
+        if not sees_new_orders:
+            return intake, updates
+        created = intake.new_rows.shop_orders.withColumnRenamed("request_id", "placed_at_turn")
+        last_asked = status_requests.groupBy("order_id").agg(F.max("request_id").alias("asked"))
+        named = created.join(last_asked, "order_id").where("placed_at_turn < asked")
+        assumed, placed = placed, materialize(named.select(placed.columns))
+        if row_count(placed) == row_count(assumed) and placed.exceptAll(assumed).isEmpty():
+            return intake, updates
+        items = book.order_items.union(intake.new_rows.order_items.select(book.order_items.columns))
+
+
+def _decide(
+    lines: DataFrame,
+    status_requests: DataFrame,
+    orders: DataFrame,
+    items: DataFrame,
+    inventory: DataFrame,
+    book: order_intake.OrderBook,
+) -> Outcome:
+    checked = lifecycle.checked_requests(status_requests, orders)
     attempts = materialize(lifecycle.closing_attempts(checked))
-    needs = closings.needs_of(attempts, book.order_items, stockroom.inventory)
+    needs = closings.needs_of(attempts, items, inventory)
 
     postings = [
         stock.reserving_postings(lines.where("queues"), stock.AVAILABLE_UNITS),

@@ -27,24 +27,34 @@ def replay_mixed_requests(
     the decisions, and a request that has one is not served again. Returns every decision so far.
     """
     store = Store(spark, data_dir, output_dir)
-    stock_requests = not_yet_in(store, DECISIONS, store.read("stock_requests"), _REQUEST_KEY)
+    store.publish(serve_mixed(store, *store.read_all("stock_requests", "status_requests")))
+    return store.read(DECISIONS).drop("message")
+
+
+def serve_mixed(
+    store: Store,
+    stock_requests: DataFrame,
+    status_requests: DataFrame,
+    sees_new_orders: bool = False,
+) -> dict[str, Change]:
+    """The changes that the requests of both feeds not yet decided make to the store."""
+    stock_requests = not_yet_in(store, DECISIONS, stock_requests, _REQUEST_KEY)
     calls = [
         order_calls(of_kind(stock_requests, "order")),
         reservation_calls(of_kind(stock_requests, "reserve")),
     ]
-    status_requests = store.read("status_requests").withColumn("kind", F.lit("status"))
+    status_requests = status_requests.withColumn("kind", F.lit("status"))
     status_requests = not_yet_in(store, DECISIONS, status_requests, _REQUEST_KEY).distinct()
 
-    book = order_book(store)
+    book, customers = order_book(store), store.read("customers")
     intake, updates = decide_together(
-        stack(calls), status_requests, store.read("customers"), stockroom(store), book
+        stack(calls), status_requests, customers, stockroom(store), book, sees_new_orders
     )
-    store.publish(
+    return (
         {DECISIONS: appended(_all_decisions(intake, updates))}
         | _order_changes(book, intake, updates)
         | stock_changes(store, stack([reserved_units(intake.lines), updates.movements]))
     )
-    return store.read(DECISIONS).drop("message")
 
 
 def _all_decisions(intake: Intake, updates: StatusUpdates) -> DataFrame:
@@ -71,7 +81,7 @@ def _order_changes(book: OrderBook, intake: Intake, updates: StatusUpdates) -> d
             no_larger_than=stack([intake.decisions, updates.decisions]),
         )
     )
-    orders = stack([history.changed_orders(book.shop_orders, new_history), created.shop_orders])
+    orders = history.changed_orders(stack([book.shop_orders, created.shop_orders]), new_history)
     return {
         "shop_orders": merged(orders, ["order_id"]),
         "order_items": appended(created.order_items),
