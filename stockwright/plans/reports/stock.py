@@ -2,7 +2,7 @@
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stockwright.functions.money import money_sum
@@ -89,6 +89,53 @@ def stock_cover(
     )
 
 
+def plan_stock_transfers(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, days: int = 28, periods: int = 3
+) -> DataFrame:
+    """Plan transfers that stock each warehouse for `periods` times its sales of the last `days`.
+
+    Per product, the largest need is served first and draws on the largest spare first, with ties
+    going to the smaller warehouse id. What no warehouse can spare has a null `from_warehouse_id`
+    and is to be bought. Only active products and warehouses take part.
+    """
+    room = stockroom(Store(spark, data_dir))
+    shelves = _in_active_warehouses(room.inventory, room.warehouses)
+    shelves = shelves.join(room.products.where("is_active"), "product_id", "left_semi")
+    sold = stock_cover(spark, data_dir, as_of, days).select(*STOCK_KEY, "units_sold")
+    lack = periods * F.coalesce("units_sold", F.lit(0)) - F.greatest("quantity_available", F.lit(0))
+
+    # Needs and spares are each laid end to end; every stretch between two ends is one transfer.
+    # A product has one row per warehouse, which bounds these windows.
+    product = Window.partitionBy("product_id")
+    largest_first = product.orderBy(F.abs("lack").desc(), "warehouse_id")
+    from_the_end = product.orderBy(F.desc("end"))
+    is_need = F.col("lack") > 0
+
+    def laid_out(side: Column) -> Column:
+        return F.when(side, F.sum(F.when(side, F.abs("lack"))).over(largest_first))
+
+    def covering(side: Column) -> Column:
+        return F.min_by("warehouse_id", F.when(side, F.col("end"))).over(from_the_end)
+
+    stretches = (
+        shelves.join(sold, STOCK_KEY, "full")
+        .withColumn("lack", lack)
+        .where(F.col("lack") != 0)
+        .withColumn("end", F.coalesce(laid_out(is_need), laid_out(~is_need)))
+        .withColumns(
+            {
+                "to_warehouse_id": covering(is_need),
+                "from_warehouse_id": covering(~is_need),
+                "quantity": F.col("end") - F.lead("end", default=0).over(from_the_end),
+            }
+        )
+        .where(F.col("to_warehouse_id").isNotNull() & (F.col("quantity") > 0))
+    )
+    need = ["product_id", "to_warehouse_id"]
+    draw_no = F.row_number().over(Window.partitionBy(need).orderBy("end")).alias("draw_no")
+    return stretches.select(*need, draw_no, "from_warehouse_id", "quantity")
+
+
 def inventory_valuation(
     spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, idle_days: int = 180
 ) -> DataFrame:
