@@ -10,6 +10,7 @@ from stockwright import errors
 from stockwright.functions.money import line_total, money_sum
 from stockwright.functions.statuses import is_sold
 from stockwright.functions.times import floor_div, on_days, utc_date
+from stockwright.operators.layout import MONTH, between_days
 from stockwright.sources.scratch import materialize
 
 # Date ranges are covered with aligned blocks of days, each size this many times the one before.
@@ -24,6 +25,14 @@ def sold_lines(
     return order_items.join(orders.where(is_sold()).select("order_id", *order_columns), "order_id")
 
 
+def _of_days(table: DataFrame, first: date, last: date) -> DataFrame:
+    """Narrow orders or lines to UTC days, as far as their columns allow."""
+    if MONTH in table.columns:
+        return between_days(table, "created_at", first, last)
+    is_dated = "created_at" in table.columns
+    return table.where(on_days("created_at", first, last)) if is_dated else table
+
+
 def sales_of_lines() -> list[Column]:
     """Aggregates over order lines: `units_sold` and `revenue` at purchase prices."""
     return [F.sum("quantity").alias("units_sold"), money_sum(line_total()).alias("revenue")]
@@ -69,7 +78,7 @@ def best_sellers(
     rank = F.row_number().over(Window.orderBy(*best_first())).alias("sales_rank")
     # The second limit restores the order after the join, and bounds the rows that are ranked.
     return (
-        sold_lines(orders.where(on_days("created_at", start, end)), order_items)
+        sold_lines(_of_days(orders, start, end), _of_days(order_items, start, end))
         .groupBy("product_id")
         .agg(*sales_of_lines())
         .orderBy(*best_first())
@@ -149,9 +158,13 @@ def units_per_product(order_items: DataFrame, *order_columns: str) -> DataFrame:
 
 
 def with_item_count(orders: DataFrame, order_items: DataFrame) -> DataFrame:
-    """Add `item_count`, the units on all of the order's lines; 0 without any."""
-    counts = order_items.groupBy("order_id").agg(F.sum("quantity").alias("item_count"))
-    return orders.join(counts, "order_id", "left").fillna(0, ["item_count"])
+    """Add `item_count`, the units on all of the order's lines; 0 without any.
+
+    Where lines carry their order's customer, a filter on it reaches them through the join.
+    """
+    key = [name for name in ("order_id", "customer_id") if name in order_items.columns]
+    counts = order_items.groupBy(key).agg(F.sum("quantity").alias("item_count"))
+    return orders.join(counts, key, "left").fillna(0, ["item_count"])
 
 
 def newest_first() -> list[Column]:

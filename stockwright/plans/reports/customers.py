@@ -11,6 +11,7 @@ from stockwright.functions.statuses import is_sold
 from stockwright.functions.times import floor_div, utc_month
 from stockwright.operators import sales
 from stockwright.operators.ordered import group_sum, in_order, position, values_at
+from stockwright.plans.report_store import book_by
 from stockwright.sources.scratch import materialize
 from stockwright.sources.store import Store
 
@@ -35,7 +36,10 @@ def customer_orders(
     is_wanted = F.col("customer_id") == customer_id
     if customers.where(is_wanted).isEmpty():
         raise errors.Refused(errors.NOT_FOUND, f"customer {customer_id} does not exist")
+    orders, items = book_by(store, "customer_id")
     own = orders.where(is_wanted)
+    if "customer_id" in items.columns:
+        items = items.where(is_wanted)
     return _listing(own, items.join(own, "order_id", "left_semi"), own).orderBy("order_rank")
 
 

@@ -13,6 +13,7 @@ from stockwright.operators.history import CHRONOLOGY, latest_row, with_status_be
 from stockwright.operators.joins import join_summary
 from stockwright.operators.ordered import following, in_order, position, running_sum, values_at
 from stockwright.operators.sales import units_per_product
+from stockwright.plans.report_store import history_by_order
 from stockwright.sources.schemas import STOCK_KEY
 from stockwright.sources.scratch import materialize
 from stockwright.sources.store import Store
@@ -22,9 +23,11 @@ HISTORY = "order_status_history"
 
 def order_history(spark: SparkSession, data_dir: str, order_id: int | None = None) -> DataFrame:
     """Number the status changes of all orders, or of one, with the moment each status ended."""
-    history = Store(spark, data_dir).read(HISTORY)
-    if order_id is not None:
-        history = history.where(F.col("order_id") == order_id)
+    store = Store(spark, data_dir)
+    if order_id is None:
+        history = store.read(HISTORY)
+    else:
+        history = history_by_order(store).where(F.col("order_id") == order_id)
     return in_order(
         history, ["order_id"], CHRONOLOGY, step=position(), ended_at=following("changed_at")
     ).select("order_id", "step", "history_id", "old_status", "new_status", "changed_at", "ended_at")

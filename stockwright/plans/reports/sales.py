@@ -16,6 +16,7 @@ from stockwright.operators.ordered import (
     previous,
     running_sum,
 )
+from stockwright.plans.report_store import book_by
 from stockwright.sources.scratch import materialize
 from stockwright.sources.store import Store
 
@@ -31,10 +32,11 @@ def best_selling_products(
 
     Ties go to the higher revenue, then to the smaller product id. A product that is missing from
     the catalogue keeps its rank. Raises `Refused` for a missing argument, a range that runs
-    backwards or a limit below 1.
+    backwards or a limit below 1. After `build_report_store`, other days' files are not read.
     """
-    tables = Store(spark, data_dir).read_all("shop_orders", "order_items", "products")
-    return sales.best_sellers(*tables, start, end, limit)
+    store = Store(spark, data_dir)
+    orders, items = book_by(store, "created_at")
+    return sales.best_sellers(orders, items, store.read("products"), start, end, limit)
 
 
 def sales_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,39 +1,74 @@
 """The store as seen from Spark SQL."""
 
+from pyspark.sql import DataFrame
+
 from stockwright.functions.money import MONEY, line_total
+from stockwright.functions.statuses import is_sold
+from stockwright.functions.times import MICROS_PER_DAY, utc_month
 from stockwright.operators import sales, stock
+from stockwright.operators.layout import MONTH
+from stockwright.plans.report_store import book_by
 from stockwright.sources.schemas import STORE_SCHEMAS
 from stockwright.sources.store import Store
 
 SUMMARY_VIEW = "product_inventory_summary"
 
-# Table functions over the views, by signature. Unlike the calls of `Shop`, they refuse nothing:
-# an unknown id or an empty range gives no rows.
+# Table functions over the views, by signature. Each has a branch without rows that checks the
+# arguments, so a bad call fails even where its result would be empty.
 _TABLE_FUNCTIONS = {
     "get_customer_orders(buyer BIGINT)": """
-        FROM orders_with_item_count
-        |> WHERE customer_id = buyer
-        |> SELECT order_id, status, total_amount, item_count, created_at
-        |> ORDER BY created_at DESC, order_id DESC
+        SELECT order_id, status, total_amount, item_count, created_at
+        FROM orders_with_item_count WHERE customer_id = buyer
+        UNION ALL
+        SELECT NULL, NULL, NULL, NULL, NULL
+        FROM (SELECT count(*) AS found FROM customers WHERE customer_id = buyer)
+        WHERE CASE
+            WHEN buyer IS NULL THEN raise_error('22023: customer id must not be NULL')
+            WHEN found = 0 THEN raise_error(printf('P0002: customer %s does not exist', buyer))
+            ELSE false END
+        ORDER BY created_at DESC, order_id DESC
     """,
     "get_product_availability(item BIGINT, site BIGINT)": """
-        FROM products
-        |> WHERE product_id = item
-        |> EXTEND site AS warehouse_id
-        |> SEMI JOIN warehouses USING (warehouse_id)
-        |> LEFT JOIN inventory USING (product_id, warehouse_id)
-        |> SELECT zeroifnull(quantity_on_hand) AS quantity_on_hand,
-                  zeroifnull(quantity_reserved) AS quantity_reserved,
-                  zeroifnull(quantity_available) AS quantity_available
+        FROM (
+            SELECT 1 AS product, 0 AS warehouse, 0 AS on_hand, 0 AS reserved
+            FROM products WHERE product_id = item
+            UNION ALL SELECT 0, 1, 0, 0 FROM warehouses WHERE warehouse_id = site
+            UNION ALL SELECT 0, 0, quantity_on_hand, quantity_reserved
+            FROM inventory WHERE product_id = item AND warehouse_id = site
+        )
+        |> AGGREGATE count_if(product = 1) AS products, count_if(warehouse = 1) AS warehouses,
+                     sum(on_hand) AS quantity_on_hand, sum(reserved) AS quantity_reserved
+        |> WHERE CASE
+            WHEN item IS NULL OR site IS NULL
+                THEN raise_error('22023: product id and warehouse id must not be NULL')
+            WHEN products = 0 THEN raise_error(printf('P0002: product %s does not exist', item))
+            WHEN warehouses = 0 THEN raise_error(printf('P0002: warehouse %s does not exist', site))
+            ELSE true END
+        |> SELECT quantity_on_hand, quantity_reserved,
+                  quantity_on_hand - quantity_reserved AS quantity_available
     """,
-    "get_best_selling_products(first_day DATE, last_day DATE, places INT)": """
-        FROM sales_per_day
-        |> WHERE sales_date BETWEEN first_day AND last_day
-        |> AGGREGATE sum(units_sold) AS units_sold, sum(revenue) AS revenue GROUP BY product_id
+    "get_best_selling_products(first_day DATE, last_day DATE, places INT)": f"""
+        FROM sold_lines
+        |> WHERE {MONTH} >= trunc(first_day, 'month') AND {MONTH} <= last_day
+             AND created_at >= timestamp_micros(unix_date(first_day) * {MICROS_PER_DAY})
+             AND created_at < timestamp_micros((unix_date(last_day) + 1) * {MICROS_PER_DAY})
+        |> AGGREGATE sum(quantity) AS units_sold, sum(quantity * unit_price) AS revenue
+           GROUP BY product_id
         |> EXTEND row_number() OVER (ORDER BY units_sold DESC, revenue DESC, product_id) sales_rank
         |> WHERE sales_rank <= places
         |> LEFT JOIN products USING (product_id)
         |> SELECT sales_rank, product_id, sku, name, units_sold, revenue
+        |> UNION ALL (
+            SELECT NULL, NULL, NULL, NULL, NULL, NULL FROM range(1) WHERE CASE
+                WHEN first_day IS NULL OR last_day IS NULL OR places IS NULL
+                    THEN raise_error('22023: start date, end date and limit must not be NULL')
+                WHEN first_day > last_day THEN raise_error(
+                    printf('22023: start date %s is after end date %s',
+                           string(first_day), string(last_day)))
+                WHEN places < 1
+                    THEN raise_error(printf('22023: limit must be at least 1, got %s', places))
+                ELSE false END
+        )
     """,
 }
 
@@ -43,9 +78,9 @@ def register_views(store: Store) -> None:
 
     The eight tables keep their names and gain the columns that are never stored:
     `inventory.quantity_available` and `order_items.line_total`, which is null where it overflows.
-    Beside them are `product_inventory_summary`, `orders_with_item_count` and `sales_per_day`, and
-    the table functions `get_customer_orders`, `get_product_availability` and
-    `get_best_selling_products`.
+    Beside them are `product_inventory_summary`, `orders_with_item_count`, `sold_lines` and
+    `sales_per_day`, and the table functions `get_customer_orders`, `get_product_availability` and
+    `get_best_selling_products`. A call that they refuse fails with a message that has its SQLSTATE.
     """
     views = {table: store.read(table) for table in STORE_SCHEMAS}
     orders, items, inventory = views["shop_orders"], views["order_items"], views["inventory"]
@@ -54,7 +89,8 @@ def register_views(store: Store) -> None:
         "inventory": inventory.select("*", stock.available()),
         "order_items": items.withColumn("line_total", line_total().try_cast(MONEY)),
         SUMMARY_VIEW: stock.with_total_stock(catalogue, inventory),
-        "orders_with_item_count": sales.with_item_count(orders, items),
+        "orders_with_item_count": sales.with_item_count(*book_by(store, "customer_id")),
+        "sold_lines": _dated_lines(*book_by(store, "created_at")),
         "sales_per_day": sales.sales_per_day(orders, items),
     }
     for name, view in views.items():
@@ -63,3 +99,11 @@ def register_views(store: Store) -> None:
         store.spark.sql(
             f"CREATE OR REPLACE TEMPORARY FUNCTION {signature} RETURNS TABLE RETURN {query}"
         )
+
+
+def _dated_lines(orders: DataFrame, items: DataFrame) -> DataFrame:
+    """Sold lines with their order's time and month, joined on those too where lines have them."""
+    if MONTH not in orders.columns:
+        orders = orders.withColumn(MONTH, utc_month("created_at"))
+    sold = orders.where(is_sold()).select("order_id", "created_at", MONTH)
+    return items.join(sold, [name for name in sold.columns if name in items.columns])

@@ -1,8 +1,9 @@
-"""A small, made-up shop whose figures are known, from the first insert to its web responses."""
+"""The sample shop, whose prices, stock and orders are fixed because its figures are known."""
 
 import json
 
 import pytest
+from pyspark.errors import PySparkException
 
 from stockwright.plans.loading.datasets import generate_large_dataset, reload_dataset
 from stockwright.plans.web.api import replay_api_traffic
@@ -145,11 +146,28 @@ def test_table_functions(spark, loaded_dir):
     assert [(row.order_id, row.item_count) for row in listed] == [(7, 1), (4, 2), (1, 3)]
     assert call("get_product_availability(1, 1)") == [(40, 1, 39)]
     assert call("get_product_availability(1, 3)") == [(0, 0, 0)]
-    assert call("get_product_availability(1, 9)") == []
     ranking = sorted(call("get_best_selling_products('2026-01-01', '2026-06-30', 3)"))
     assert [row.sku for row in ranking] == ["OUTD-3003", "OFFC-5003", "ELEC-1003"]
 
 
+@pytest.mark.parametrize(
+    ("call", "message"),
+    [
+        ("get_customer_orders(NULL)", "22023: customer id must not be NULL"),
+        ("get_customer_orders(999)", "P0002: customer 999 does not exist"),
+        ("get_product_availability(1, NULL)", "22023: product id and warehouse id must not"),
+        ("get_product_availability(99, 9)", "P0002: product 99 does not exist"),
+        ("get_product_availability(1, 9)", "P0002: warehouse 9 does not exist"),
+        ("get_best_selling_products(NULL, '2026-01-01', 3)", "22023: start date, end date and"),
+        ("get_best_selling_products('2026-01-02', '2026-01-01', 3)", "22023: .* is after end date"),
+        ("get_best_selling_products('2026-01-01', '2026-06-30', 0)", "22023: limit .* got 0"),
+    ],
+)
+def test_table_functions_refuse_bad_calls(spark, loaded_dir, call, message):
+    with pytest.raises(PySparkException, match=rf"USER_RAISED_EXCEPTION\] {message}"):
+        Shop(spark, loaded_dir).sql(f"SELECT * FROM {call}").collect()
+
+
 def test_the_summary_follows_cancelling_and_shipping(spark, loaded_dir):
     shop = Shop(spark, loaded_dir)
 
