@@ -15,7 +15,8 @@ import pyarrow.compute as pc
 import tiktoken
 from pyspark.sql import DataFrame
 
-from stockwright.llm.columnar import Ragged, joined, map_slices, offsets_of
+from stockwright.llm.columnar import Ragged, joined, map_slices, offsets_of, slices, struct_of
+from stockwright.llm.frames import with_fields
 from stockwright.llm.lexicon import ID_TYPE, LOOKUP_BYTES, Lexicon
 from stockwright.llm.merge_replay import Merges
 
@@ -55,13 +56,14 @@ class ByteEncoder:
     def __init__(self, ranks: dict[bytes, int]):
         self._merges = Merges(ranks)
         self._split = split_pattern()
-        self._lexicon = Lexicon(self._encode_words)
+        self._lexicon = Lexicon()
 
     def __call__(self, texts: pa.Array) -> pa.Array:
         data = Ragged.of_bytes(texts)
         # A space beside a visible ASCII character always starts a piece, so a cut there is safe.
         visible = np.pad((data.values > 0x20) & (data.values < 0x7F), 1)
-        return self._lexicon.encode(data, (data.values == 0x20) & (visible[:-2] | visible[2:]))
+        starts_word = (data.values == 0x20) & (visible[:-2] | visible[2:])
+        return self._lexicon.encode(data, starts_word, self._encode_words)
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
         by_word = [self._split.findall(word) for word in words.cast(pa.string()).to_pylist()]
@@ -72,6 +74,26 @@ class ByteEncoder:
         return joined(ids.take(pieces.indices), offsets_of(by_word.value_lengths()))
 
 
+class ByteDecoder:
+    """Decodes columns of ids, giving null for those that are null, cut off or not all known."""
+
+    def __init__(self, ranks: dict[bytes, int]):
+        by_rank = {rank: token for token, rank in ranks.items()}
+        self._unknown = max(by_rank) + 1
+        self._tokens = pa.array(map(by_rank.get, range(self._unknown + 1)), pa.binary())
+
+    def __call__(self, column: pa.Array) -> pa.Array:
+        data = Ragged.of_bytes(column)
+        is_whole = data.lengths % ID_TYPE.itemsize == 0
+        if not is_whole.all():
+            data = data.where(is_whole[data.owners])
+        ids = Ragged(data.values.view(ID_TYPE), data.offsets // ID_TYPE.itemsize)
+        tokens = self._tokens.take(np.minimum(ids.values, self._unknown))
+        is_known = ids.count(np.asarray(tokens.is_null())) == 0
+        is_valid = is_whole & is_known & np.asarray(column.is_valid())
+        return pc.if_else(is_valid, joined(tokens, ids.offsets), None)
+
+
 def encode_texts(
     docs: DataFrame, ranks_file: str | Path, text_col: str = "text", ids_col: str = "ids"
 ) -> DataFrame:
@@ -96,20 +118,20 @@ def decode_ids(
     The result is null where the ids are null, cut off, or not all in the vocabulary. Rows and
     other columns are treated as in `encode_texts`.
     """
-    by_rank = {rank: token for token, rank in read_ranks(ranks_file).items()}
-    unknown = max(by_rank) + 1
-    vocabulary = pa.array(map(by_rank.get, range(unknown + 1)), pa.binary())
-    shared = encoded.sparkSession.sparkContext.broadcast(vocabulary)
+    decoder = encoded.sparkSession.sparkContext.broadcast(ByteDecoder(read_ranks(ranks_file)))
+    decoded = map_slices(ids_col, lambda ids: decoder.value(ids), "binary")
+    return encoded.withColumn(bytes_col, decoded)
 
-    def decode(column: pa.Array) -> pa.Array:
-        data = Ragged.of_bytes(column)
-        is_whole = data.lengths % ID_TYPE.itemsize == 0
-        if not is_whole.all():
-            data = data.where(is_whole[data.owners])
-        ids = Ragged(data.values.view(ID_TYPE), data.offsets // ID_TYPE.itemsize)
-        tokens = shared.value.take(np.minimum(ids.values, unknown))
-        is_known = ids.count(np.asarray(tokens.is_null())) == 0
-        is_valid = is_whole & is_known & np.asarray(column.is_valid())
-        return pc.if_else(is_valid, joined(tokens, ids.offsets), None)
 
-    return encoded.withColumn(bytes_col, map_slices(ids_col, decode, "binary"))
+def encode_and_decode(docs: DataFrame, ranks_file: str | Path, text_col: str = "text") -> DataFrame:
+    """Add `ids` and `decoded` as the two functions above do, with one Python worker per task."""
+    ranks = read_ranks(ranks_file)
+    codec = docs.sparkSession.sparkContext.broadcast((ByteEncoder(ranks), ByteDecoder(ranks)))
+
+    def both_ways(texts: pa.Array) -> pa.StructArray:
+        encode, decode = codec.value
+        ids = encode(texts)
+        return struct_of(ids=ids, decoded=pa.concat_arrays(list(map(decode, slices(ids)))))
+
+    result = "struct<ids: binary, decoded: binary>"
+    return with_fields(docs, map_slices(text_col, both_ways, result, LOOKUP_BYTES))

@@ -13,25 +13,26 @@ ID_TYPE = np.dtype("<u4")
 # Looking words up costs time in proportion to the lexicon, so it pays to look up many at once.
 LOOKUP_BYTES = 1 << 24
 
+Encoder = Callable[[pa.Array], pa.Array]
+
 
 class Lexicon:
     """Encodes texts word by word. Beyond `max_bytes`, it forgets the words it learned last."""
 
-    def __init__(self, encode_words: Callable[[pa.Array], pa.Array], max_bytes: int = 1 << 25):
-        self._encode_words = encode_words
+    def __init__(self, max_bytes: int = 1 << 25):
         self._max_bytes = max_bytes
         self._words = self._ids = pa.array([], pa.binary())
 
-    def encode(self, texts: Ragged, starts_word: np.ndarray) -> pa.Array:
+    def encode(self, texts: Ragged, starts_word: np.ndarray, encode_new: Encoder) -> pa.Array:
         """The ids of each text, cut into words before the bytes that `starts_word` marks."""
         starts_word[texts.offsets[:-1][texts.lengths > 0]] = True
         starts = np.flatnonzero(starts_word)
         words = Ragged(texts.values, np.r_[starts, len(texts.values)]).to_binary()
         words = words.dictionary_encode()
-        ids = self._look_up(words.dictionary).take(words.indices)
+        ids = self._look_up(words.dictionary, encode_new).take(words.indices)
         return joined(ids, np.searchsorted(starts, texts.offsets))
 
-    def _look_up(self, distinct: pa.Array) -> pa.Array:
+    def _look_up(self, distinct: pa.Array, encode_new: Encoder) -> pa.Array:
         if self._words.nbytes + self._ids.nbytes > self._max_bytes:
             half = len(self._words) // 2
             self._words, self._ids = self._words[:half], self._ids[:half]
@@ -41,6 +42,6 @@ class Lexicon:
         entries[wanted_as[wanted_as >= 0]] = np.flatnonzero(wanted_as >= 0)
         if len(new := distinct.filter(entries < 0)):
             entries[entries < 0] = len(self._words) + np.arange(len(new))
-            self._ids = pa.concat_arrays([self._ids, self._encode_words(new)])
+            self._ids = pa.concat_arrays([self._ids, encode_new(new)])
             self._words = pa.concat_arrays([self._words, new])
         return self._ids.take(entries)

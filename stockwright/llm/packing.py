@@ -75,7 +75,7 @@ class TextEncoder:
         self._tokenizer = Tokenizer.from_file(str(tokenizer_file))
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._lexicon = Lexicon(self._encode_each)
+        self._lexicon = Lexicon()
 
     def __call__(self, texts: pa.Array) -> pa.Array:
         # A model that marks word ends drops white space, so a word's ids depend on nothing else.
@@ -84,7 +84,7 @@ class TextEncoder:
         data = Ragged.of_bytes(texts)
         is_gap = (data.values == 0x20) | (data.values == 0x0A)
         spaced = Ragged(np.where(is_gap, np.uint8(0x20), data.values), data.offsets)
-        return self._lexicon.encode(spaced, is_gap)
+        return self._lexicon.encode(spaced, is_gap, self._encode_each)
 
     def _encode_each(self, texts: pa.Array) -> pa.Array:
         parts = []

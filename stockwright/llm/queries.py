@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockwright.llm.additive_model import AdditiveModel
-from stockwright.llm.byte_bpe import decode_ids, encode_texts
+from stockwright.llm.byte_bpe import encode_and_decode
 from stockwright.llm.embedding_duplicates import group_similar_vectors
 from stockwright.llm.frames import read_table, tokenizer_file
 from stockwright.llm.language_id import LanguageFilters, fit_language_filters, identify_languages
@@ -92,7 +92,7 @@ def bpe_round_trip(
 ) -> DataFrame:
     """Encode every document with byte-level BPE and decode it again, with digests of both."""
     ranks = tokenizer_file(BYTE_RANKS, tokenizer_dir)
-    return decode_ids(encode_texts(_texts(spark, data_dir), ranks).drop("text"), ranks).select(
+    return encode_and_decode(_texts(spark, data_dir), ranks).select(
         "doc_id",
         (F.length("ids") / ID_TYPE.itemsize).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),
