@@ -36,6 +36,7 @@ _PLACED = pa.schema(
 # A sequence id is its partition's number followed by this many bits of a counter. The upper half
 # of the counter's range is for merged leftovers.
 _COUNTER_BITS = 33
+_CALL_BYTES = 1 << 14
 
 
 @dataclass(order=True)
@@ -75,25 +76,38 @@ class TextEncoder:
         self._tokenizer = Tokenizer.from_file(str(tokenizer_file))
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._lexicon = Lexicon()
+        # A model that marks word ends drops white space, so a word's ids depend on nothing else.
+        self._is_word_level = bool(getattr(self._tokenizer.model, "end_of_word_suffix", None))
+        if self._is_word_level:
+            self._lexicon = Lexicon()
+            pieces = self._tokenizer.pre_tokenizer.pre_tokenize_str("a.a,")
+            self._splits_off_stops = len(pieces) == 4
+            self._tokenizer.add_special_tokens(["\n"])
 
     def __call__(self, texts: pa.Array) -> pa.Array:
-        # A model that marks word ends drops white space, so a word's ids depend on nothing else.
-        if not getattr(self._tokenizer.model, "end_of_word_suffix", None):
-            return self._encode_each(texts.fill_null(""))
+        if not self._is_word_level:
+            return self._encode(texts.fill_null("").to_pylist()).to_binary()
         data = Ragged.of_bytes(texts)
-        is_gap = (data.values == 0x20) | (data.values == 0x0A)
-        spaced = Ragged(np.where(is_gap, np.uint8(0x20), data.values), data.offsets)
-        return self._lexicon.encode(spaced, is_gap, self._encode_each)
-
-    def _encode_each(self, texts: pa.Array) -> pa.Array:
-        parts = []
-        for part in slices(texts.cast(pa.string())):
-            encoded = self._tokenizer.encode_batch_fast(part.to_pylist(), add_special_tokens=False)
-            rows = [encoding.ids for encoding in encoded]
-            ids = np.fromiter(chain.from_iterable(rows), ID_TYPE)
-            parts.append(Ragged.of_lengths(ids, list(map(len, rows))).to_binary())
-        return pa.concat_arrays(parts)
+        starts_word = (data.values == ord(" ")) | (data.values == ord("\n"))
+        spaced = np.where(starts_word, np.uint8(ord(" ")), data.values)
+        if self._splits_off_stops:
+            stops = np.flatnonzero((spaced == ord(".")) | (spaced == ord(",")))
+            starts_word[stops] = (spaced[stops - 1] >= ord("a")) & (spaced[stops - 1] <= ord("z"))
+        return self._lexicon.encode(Ragged(spaced, data.offsets), starts_word, self._encode_words)
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """Encode many words in one call, kept apart by line breaks, which none of them contains."""
+        parts = slices(words.cast(pa.string()), _CALL_BYTES)
+        lines = (["\n".join([*part.to_pylist(), ""])] for part in parts)
+        ids = np.concatenate([self._encode(text).values for text in lines])
+        is_break = ids == self._tokenizer.token_to_id("\n")
+        return Ragged(ids, np.r_[0, np.flatnonzero(is_break) + 1]).where(~is_break).to_binary()
+
+    def _encode(self, texts: list[str]) -> Ragged:
+        encoded = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        rows = [encoding.ids for encoding in encoded]
+        ids = np.fromiter(chain.from_iterable(rows), ID_TYPE)
+        return Ragged.of_lengths(ids, list(map(len, rows)))
 
 
 def pack_documents(
