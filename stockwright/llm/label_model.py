@@ -16,7 +16,6 @@ _PRIOR_GOOD_SHARE = 0.8
 _PRIOR_ON_GOOD = 0.995
 _PRIOR_ON_BAD = 0.25
 _PRIOR_DOCUMENTS = 10
-_PRIOR_SHARE_OF_DOCUMENTS = 0.05
 
 _TOLERANCE = 1e-7
 _MAX_STEPS = 10_000
@@ -46,10 +45,17 @@ class LabelModel:
         return 1 / (1 + math.exp(-self.prior_log_odds - evidence))
 
 
-def estimate(ballots: Mapping[tuple[int, ...], int], rules: int) -> LabelModel:
-    """Fit by expectation-maximisation, from the number of documents with each pattern of votes."""
+def estimate(
+    ballots: Mapping[tuple[int, ...], int], rules: int, prior_weight: float = 0.05
+) -> LabelModel:
+    """Fit by expectation-maximisation, from the number of documents with each pattern of votes.
+
+    The prior counts as much as the share `prior_weight` of the documents. That pulls estimates a
+    few points towards it, on purpose: real rules are not independent, and without it a few that
+    always object together can claim the bad class for the one kind of text that they notice.
+    """
     counts = sorted(ballots.items())
-    strength = _PRIOR_DOCUMENTS + _PRIOR_SHARE_OF_DOCUMENTS * sum(ballots.values())
+    strength = _PRIOR_DOCUMENTS + prior_weight * sum(ballots.values())
 
     def share(hits: float, total: float, prior: float) -> float:
         return (hits + strength * prior) / (total + strength)

@@ -1,6 +1,7 @@
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -54,10 +55,14 @@ def test_accuracies_are_recovered_without_labels():
         truth, accuracies = (GOOD, on_good) if draw.random() < 0.6 else (BAD, on_bad)
         votes = (truth if draw.random() < accuracy else -truth for accuracy in accuracies)
         ballots[tuple(ABSTAIN if draw.random() < 0.1 else vote for vote in votes)] += 1
-    model = estimate(ballots, rules=5)
-    assert model.good_share == pytest.approx(0.6, abs=0.05)
-    assert model.accuracy_on_good == pytest.approx(on_good, abs=0.03)
-    assert model.accuracy_on_bad == pytest.approx(on_bad, abs=0.15)
+    model = estimate(ballots, rules=5, prior_weight=0)
+    assert model.good_share == pytest.approx(0.6, abs=0.01)
+    assert model.accuracy_on_good == pytest.approx(on_good, abs=0.01)
+    assert model.accuracy_on_bad == pytest.approx(on_bad, abs=0.01)
+
+    with_prior = estimate(ballots, rules=5)
+    assert np.argsort(with_prior.accuracy_on_good).tolist() == np.argsort(on_good).tolist()
+    assert np.argsort(with_prior.accuracy_on_bad).tolist() == np.argsort(on_bad).tolist()
 
 
 def test_no_python_runs_on_the_documents(spark, sample_dir, capsys):
