@@ -38,13 +38,22 @@ def stock_changes(store: Store, movements: DataFrame) -> dict[str, Change]:
     return {"inventory": merged(moved_stock(store.read("inventory"), movements), STOCK_KEY)}
 
 
-def status_changes(store: Store, changes: DataFrame) -> dict[str, Change]:
-    """New history rows, to be appended, and their orders in the last status, to be merged."""
-    orders = history.changed_orders(store.read("shop_orders"), changes)
-    return {"shop_orders": merged(orders, ["order_id"]), "order_status_history": appended(changes)}
+def status_changes(
+    store: Store, changes: DataFrame, orders: DataFrame | None = None
+) -> dict[str, Change]:
+    """New history rows, to be appended, and their orders in the last status, to be merged.
 
+    `orders` may narrow the stored orders down to a part that holds all changed ones.
+    """
+    orders = store.read("shop_orders") if orders is None else orders
+    changed = history.changed_orders(orders, changes)
+    return {"shop_orders": merged(changed, ["order_id"]), "order_status_history": appended(changes)}
 
-def decided_statuses(store: Store, decisions: DataFrame) -> dict[str, Change]:
+
+def decided_statuses(
+    store: Store, decisions: DataFrame, orders: DataFrame | None = None
+) -> dict[str, Change]:
     """The `status_changes` that stored decisions on status requests lead to."""
     changes, recorded = lifecycle.real_changes(decisions), store.read("order_status_history")
-    return status_changes(store, history.with_history_ids(changes, recorded, ["request_id"]))
+    numbered = history.with_history_ids(changes, recorded, ["request_id"], no_larger_than=decisions)
+    return status_changes(store, numbered, orders)

@@ -1,6 +1,8 @@
 """Request feeds, which deliver at least once, and logs of what was served from them."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +14,9 @@ _ARGUMENTS = {
     "reserve": ["product_id", "warehouse_id", "quantity"],
     "order": ["customer_id", "warehouse_id", "items_json"],
 }
+# A span of at most this many ids lies in a few row groups anyway.
+_NARROW_SPAN = 2_000_000
+_BUCKETS = 64
 
 
 def of_kind(stock_requests: DataFrame, kind: str) -> DataFrame:
@@ -21,12 +26,19 @@ def of_kind(stock_requests: DataFrame, kind: str) -> DataFrame:
 
 
 def within_range(table: DataFrame, rows: DataFrame, column: str) -> DataFrame:
-    """Narrow a table to the range that `column` spans in `rows`, before joining the two.
+    """Narrow a table to the ranges that `column` spans in `rows`, before joining the two.
 
-    Ids rise with arrival, so a small batch spans a narrow range and the scan skips most files.
+    Ids rise with arrival, so a small batch spans a narrow range and the scan skips most files. A
+    wide span of ids is cut into equal buckets, and only the touched stretch of each is kept, so
+    that a few late rows cost a few files and not everything between them.
     """
-    lowest, highest = rows.agg(F.min(column), F.max(column)).first()
-    return table.where(F.col(column).between(F.lit(lowest), F.lit(highest)))
+    value = F.col(column)
+    spans = rows.agg(F.min(value), F.max(value)).collect()
+    lowest, highest = spans[0]
+    if isinstance(lowest, int) and highest - lowest > _NARROW_SPAN:
+        bucket = F.call_function("div", value, F.lit((highest - lowest) // _BUCKETS))
+        spans = rows.groupBy(bucket).agg(F.min(value), F.max(value)).collect()
+    return table.where(reduce(or_, (value.between(*map(F.lit, span[-2:])) for span in spans)))
 
 
 def not_yet_in(

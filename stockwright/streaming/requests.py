@@ -12,7 +12,7 @@ from stockwright.operators import lifecycle
 from stockwright.plans import summaries
 from stockwright.plans.serving import orders, reservations, statuses
 from stockwright.plans.tables import decided_statuses
-from stockwright.sources.feeds import not_yet_in
+from stockwright.sources.feeds import not_yet_in, within_range
 from stockwright.sources.store import Change, Store, appended
 from stockwright.streaming.runner import Stream
 
@@ -63,8 +63,9 @@ def stream_status_updates(
 
 def _serve_statuses(store: Store, batch: DataFrame) -> dict[str, Change]:
     requests = not_yet_in(store, statuses.DECISIONS, batch).distinct()
-    decisions = lifecycle.decide_statuses_without_stock(requests, store.read("shop_orders"))
-    return {statuses.DECISIONS: appended(decisions)} | decided_statuses(store, decisions)
+    named = within_range(store.read("shop_orders"), batch, "order_id")
+    decisions = lifecycle.decide_statuses_without_stock(requests, named)
+    return {statuses.DECISIONS: appended(decisions)} | decided_statuses(store, decisions, named)
 
 
 def stream_inventory_summary(

@@ -11,7 +11,10 @@ from stockwright.plans.reports.customers import customer_orders
 from stockwright.plans.reports.history import order_history
 from stockwright.plans.reports.sales import best_selling_products
 from stockwright.plans.reports.stock import product_inventory_summary
-from tests.tables import assert_same_rows, expected_by_sql
+from stockwright.shop import Shop
+from stockwright.sources.feeds import within_range
+from stockwright.sources.scratch import materialize
+from tests.tables import assert_same_rows, expected_by_sql, tuples
 
 
 @pytest.fixture
@@ -54,6 +57,20 @@ def test_a_filter_on_the_summary_view_reaches_both_scans(spark, messy_dir, plan_
     assert pushed_filters(plan).count("EqualTo(product_id,2)") == 2
 
 
+def test_a_late_row_does_not_widen_the_scan_for_a_batch(spark, plan_of):
+    table = materialize(spark.range(0, 10**9, 10**6))
+    ids = [(5 * 10**6,), (998 * 10**6,), (999 * 10**6,)]
+    narrowed = within_range(table, spark.createDataFrame([*ids, (None,)], "id long"), "id")
+    assert tuples(narrowed) == ids
+    assert "Or(" in pushed_filters(plan_of(narrowed))
+
+
+def test_the_sql_best_sellers_push_the_dates_down(spark, sample_dir, plan_of):
+    call = "SELECT * FROM get_best_selling_products('2026-01-01', '2026-01-31', 3)"
+    pushed = pushed_filters(plan_of(Shop(spark, sample_dir).sql(call)))
+    assert "GreaterThanOrEqual(created_at" in pushed and "LessThan(created_at" in pushed
+
+
 def test_first_pages_are_cut_before_the_shuffle(spark, messy_dir, plan_of):
     assert re.search(
         r"row_number\(\), 20, Partial", plan_of(cluster_orders_by_customer(spark, messy_dir))
