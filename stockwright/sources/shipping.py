@@ -4,6 +4,7 @@ import io
 import zipfile
 from importlib.resources import files as package_files
 from pathlib import Path
+from threading import Lock
 
 from pyspark.sql import SparkSession
 
@@ -11,17 +12,22 @@ from stockwright.sources import files
 from stockwright.sources.scratch import shared_folder
 
 _ARCHIVE = "stockwright.zip"
+_one_at_a_time = Lock()
 
 
 def ship_package(spark: SparkSession) -> None:
     """Add the package's modules to the application's files, unless they came with it."""
     context, root = spark.sparkContext, package_files("stockwright")
-    if not isinstance(root, Path) or any(name.endswith(_ARCHIVE) for name in context.listFiles):
-        return
+    with _one_at_a_time:
+        if isinstance(root, Path) and not any(f.endswith(_ARCHIVE) for f in context.listFiles):
+            path = f"{files.TemporaryFolder(spark, shared_folder(spark)).path}/{_ARCHIVE}"
+            files.create_file(spark, path, _zipped(root))
+            context.addPyFile(path)
+
+
+def _zipped(package: Path) -> bytes:
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w") as archive:
-        for module in sorted(root.rglob("*.py")):
-            archive.writestr(module.relative_to(root.parent).as_posix(), module.read_bytes())
-    path = f"{files.TemporaryFolder(spark, shared_folder(spark)).path}/{_ARCHIVE}"
-    files.create_file(spark, path, content.getvalue())
-    context.addPyFile(path)
+        for module in sorted(package.rglob("*.py")):
+            archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
+    return content.getvalue()

@@ -171,10 +171,11 @@ class Store:
             [part for part in one.parts if part not in other.parts]
             for one, other in [(earlier, now), (now, earlier)]
         ]
-        key = next((part.key for part in tails[1] if part.key), None)
+        differing = tails[0] + tails[1]
+        key = next((part.key for part in differing if part.key), None)
         if not key:
             return Difference(*(self._rows(replace(now, parts=tail)) for tail in tails))
-        keys = (self._scan(now.schema, part).select(key) for part in tails[1])
+        keys = (self._scan(now.schema, part).select(key) for part in differing)
         touched = reduce(DataFrame.unionByName, keys)
         return Difference(*(self._rows(t).join(touched, key, "left_semi") for t in (earlier, now)))
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from stockwright.operators.identity import last_ids
 from stockwright.sources.scratch import materialize, release, row_count, shared_folder, short_lived
+from stockwright.sources.shipping import ship_package
 from stockwright.sources.store import DELETED, Store, appended, merged, recorded_last_id, whole
 from tests.tables import tuples, write_tables
 
@@ -139,6 +140,13 @@ def test_intermediate_tables_go_to_the_shared_folder(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in name for name in stored.inputFiles())
 
 
+def test_the_package_is_shipped_once_from_the_shared_folder(spark):
+    for _ in range(2):
+        ship_package(spark)
+    (shipped,) = spark.sparkContext.listFiles
+    assert spark.conf.get("spark.checkpoint.dir") in shipped
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder():
     cluster = Mock()
     cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None
