@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from stockwright.operators.components import connected_components
 from stockwright.session import Setting
-from stockwright.sources.scratch import materialize
+from stockwright.sources.scratch import materialize, row_count
 
 # The most links that one task contracts in memory.
 TASK_LINKS = Setting("spark.stockwright.taskLinks", 1_000_000)
@@ -33,7 +33,7 @@ def components(links: DataFrame) -> DataFrame:
     there are several shares, their stars are then joined up by distributed star contraction.
     """
     links = materialize(links.toDF("one", "other").where("one != other"))
-    shares = -(-links.count() // TASK_LINKS.get(links.sparkSession))
+    shares = -(-row_count(links) // TASK_LINKS.get(links.sparkSession))
     schema = "member long, component long"
     if shares <= 1:
         return materialize(links.coalesce(1).mapInArrow(_stars, schema))

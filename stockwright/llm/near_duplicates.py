@@ -28,7 +28,7 @@ from stockwright.llm.frames import with_fields
 from stockwright.llm.linkage import components
 from stockwright.llm.words import shingle_sets
 from stockwright.operators.joins import stack
-from stockwright.sources.scratch import materialize
+from stockwright.sources.scratch import materialize, release
 
 _SKETCH = "struct<n_shingles: long, fingerprint: binary, signature: binary>"
 _PARITY_BITS = 4096
@@ -116,7 +116,9 @@ def _link(docs: DataFrame, members: DataFrame, shingle_words: int, forest: Fores
     parities = map_slices("text", lambda part: _parities(part, shingle_words), "binary")
     profiles = members.join(texts.select("member", parities.alias("parities")), "member")
     links = confirmed(_leaf_candidates(leaves, profiles, forest))
-    return components(links.union(families))
+    linked = components(links.union(families))
+    release(shared, texts)
+    return linked
 
 
 def _descend(members: DataFrame, forest: Forest) -> DataFrame:
