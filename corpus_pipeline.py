@@ -12,7 +12,7 @@ from stockwright.llm.language_id import language_of
 from stockwright.llm.near_duplicates import drop_near_duplicates
 from stockwright.llm.quality_classifier import quality_of
 from stockwright.llm.queries import learn_languages, learn_quality, packing_plan
-from stockwright.sources.scratch import materialize
+from stockwright.sources.scratch import materialize, release
 
 MIN_LANGUAGE_SCORE = 0.5
 MIN_QUALITY_SCORE = 0.3
@@ -61,6 +61,8 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to `documents`. Each result is written as Parquet and read again."""
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    for number, (_, stage) in enumerate(STAGES):
+        given, docs = docs, materialize(stage(spark, docs, sf_dir))
+        if number:
+            release(given)
     return docs
