@@ -19,10 +19,10 @@ TILE_KEY = ["bucket", "tile"]
 GroupFunction = Callable[[pa.RecordBatch, np.ndarray], Iterator[pa.RecordBatch]]
 
 
-def shared_buckets(rows: DataFrame, more_than: int = 1) -> DataFrame:
-    """The rows of buckets with `more_than` members, each with its bucket's `size`."""
+def shared_buckets(rows: DataFrame) -> DataFrame:
+    """The rows of buckets with several members, each with its bucket's `size`."""
     sizes = rows.groupBy("bucket").agg(F.count("*").alias("size"))
-    return join_summary(rows, sizes.where(F.col("size") > more_than), "bucket", "inner")
+    return join_summary(rows, sizes.where(F.col("size") > 1), "bucket", "inner")
 
 
 def anchor_votes(shared: DataFrame) -> DataFrame:

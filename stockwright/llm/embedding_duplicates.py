@@ -69,12 +69,11 @@ def group_similar_vectors(
     misses = 1 - recall
     filter_recall = 1 - misses * (1 - _SKETCH_SHARE)
     members = materialize(_decode(distinct, threshold, filter_recall, filter_size, seed))
-    postings = members.select(F.explode("filters").alias("bucket"), "member", "sketch")
-    families = materialize(_families(postings.drop("sketch"), members, threshold, block_rows))
+    sizes = _postings(members).groupBy("bucket").agg(F.count("*").alias("size"))
+    crowded = materialize(sizes.where(F.col("size") > block_rows))
+    families = materialize(_families(members, crowded, threshold))
 
-    labelled = members.join(families.select("member", "family"), "member", "left")
-    postings = labelled.select(F.explode("filters").alias("bucket"), "member", "family", "sketch")
-    tiled = buckets.tiles(buckets.unsettled(postings), block_rows)
+    tiled = _tiles(members.join(families.drop("weight"), "member", "left"), crowded, block_rows)
     suspects = _screen(tiled, sketch_tolerance(threshold, misses * _SKETCH_SHARE))
     verified = _verify(suspects.join(members.drop("sketch"), "member"), threshold)
     found = stack([verified, _family_links(families)])
@@ -138,9 +137,19 @@ def _decode(
     return members.mapInArrow(decode, schema)
 
 
-def _families(
-    postings: DataFrame, members: DataFrame, threshold: float, block_rows: int
-) -> DataFrame:
+def _postings(members: DataFrame, *columns: str) -> DataFrame:
+    return members.select(F.explode("filters").alias("bucket"), "member", *columns)
+
+
+def _tiles(members: DataFrame, crowded: DataFrame, block_rows: int) -> DataFrame:
+    """All postings with their tiles. A filter that is not crowded is one tile as it is."""
+    postings = _postings(members, "family", "sketch")
+    split = buckets.unsettled(postings.join(crowded, "bucket", "left_semi"))
+    whole = postings.join(crowded, "bucket", "left_anti")
+    return stack([buckets.tiles(split, block_rows), whole]).fillna(0, ["tile", "side"])
+
+
+def _families(members: DataFrame, crowded: DataFrame, threshold: float) -> DataFrame:
     """(member, weight, family) for the members of crowded filters that lie close to an anchor."""
 
     @F.arrow_udf("double")
@@ -149,7 +158,7 @@ def _families(
         cosines = [unit(a) @ unit(b) if len(a) == len(b) else -1.0 for a, b in pairs]
         return pa.array(cosines, pa.float64())
 
-    votes = buckets.anchor_votes(materialize(buckets.shared_buckets(postings, block_rows)))
+    votes = buckets.anchor_votes(materialize(_postings(members).join(crowded, "bucket")))
     usual = F.max(F.struct("votes", "anchor"))["anchor"].alias("family")
     anchors = members.groupBy(F.col("member").alias("family")).agg(F.min("vector").alias("centre"))
     anchored = members.join(votes.groupBy("member").agg(usual), "member")
