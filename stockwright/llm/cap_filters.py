@@ -7,7 +7,9 @@ vector's filters can be listed without visiting the others.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from functools import cached_property
 
 import numpy as np
 
@@ -25,7 +27,7 @@ SKETCH_BITS = 128
 
 @dataclass(frozen=True)
 class CapFilters:
-    """`codes` independently rotated product codes, each with `words ** blocks` directions."""
+    """`codes` independent product codes, each with `words ** blocks` directions."""
 
     dimension: int
     blocks: int
@@ -40,7 +42,7 @@ class CapFilters:
     ) -> "CapFilters":
         """Filters that each hold `share` of the sphere and together reach `recall`.
 
-        The number of codes comes from trial pairs exactly at `threshold`. As every code starts
+        The number of codes comes from trial pairs exactly at `threshold`. As decoding starts
         with a random rotation, the outcome holds for any data.
         """
         share = min(share, 1 / 16)
@@ -64,19 +66,28 @@ class CapFilters:
     def size(self) -> int:
         return self.codes * self.words**self.blocks
 
-    def code(self, number: int) -> np.ndarray:
-        """A code's words as vectors of the data's space, by (block, coordinate, word)."""
-        random = np.random.default_rng([self.seed, 0, number])
-        words = unit(random.normal(size=(self.blocks, self.words, self.width // self.blocks)))
-        rotation = np.linalg.qr(random.normal(size=(self.width, self.dimension)))[0]
-        rotated = words @ rotation.reshape(self.blocks, -1, self.dimension)
-        return rotated.transpose(0, 2, 1) / math.sqrt(self.blocks)
+    @cached_property
+    def _rotation(self) -> np.ndarray:
+        random = np.random.default_rng([self.seed, 3])
+        return np.linalg.qr(random.normal(size=(self.width, self.dimension)))[0]
+
+    def scores(self, units: np.ndarray) -> Iterator[np.ndarray]:
+        """For each code, the inner products with all its words, by (block, vector, word).
+
+        Vectors are rotated at random once, and each code deals the coordinates into blocks anew.
+        """
+        rotated = self._rotation @ units.T / math.sqrt(self.blocks)
+        for number in range(self.codes):
+            random = np.random.default_rng([self.seed, 0, number])
+            coordinates = random.permutation(self.width).reshape(self.blocks, -1)
+            words = unit(random.normal(size=(self.blocks, self.words, coordinates.shape[1])))
+            yield rotated[coordinates].mT @ words.mT
 
     def decode(self, units: np.ndarray) -> Ragged:
         """For each unit vector the ascending numbers of all filters that hold it."""
         owners, filters = [], []
-        for number in range(self.codes):
-            rows, directions = _list_decode(units @ self.code(number), self.cap)
+        for number, scores in enumerate(self.scores(units)):
+            rows, directions = _list_decode(scores, self.cap)
             owners.append(rows)
             filters.append(number * self.words**self.blocks + directions)
         owners = np.concatenate(owners)

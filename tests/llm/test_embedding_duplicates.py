@@ -97,11 +97,12 @@ def test_list_decoding_finds_exactly_the_directions_above_the_cap():
     filters = CapFilters(dimension=30, blocks=3, words=5, cap=0.3, codes=2, seed=0)
     directions = np.array(
         [
-            sum(block[:, word] for block, word in zip(filters.code(number), words))
-            for number in range(2)
+            sum(block[:, word] for block, word in zip(code, words))
+            for code in filters.scores(np.eye(30))
             for words in product(range(5), repeat=3)
         ]
     )
+    assert np.linalg.norm(directions, axis=1) == pytest.approx(1)
     vectors = unit(np.random.default_rng(0).normal(size=(50, 30)))
     expected = [np.flatnonzero(directions @ vector >= 0.3).tolist() for vector in vectors]
     assert [row.tolist() for row in filters.decode(vectors)] == expected
