@@ -1,4 +1,5 @@
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from stockwright.sources.scratch import materialize
@@ -39,5 +40,25 @@ def test_each_stage_removes_what_it_should(spark, table, folder_with, with_clash
     assert tuples(pieces.where("start = 0"), "doc_id") == tuples(docs, "doc_id")
 
 
+@pytest.mark.parametrize(
+    ("name", "gone"),
+    [
+        ("language_id", {0, 1, 2, 6}),
+        ("quality_classifier", {0, 1}),
+        ("near_duplicates", {5}),
+        ("packing", set()),
+    ],
+)
+def test_each_stage_takes_odd_rows(spark, odd_docs, odd_rows, folder_with, name, gone):
+    # Excerpts under many ids put every kind of text into the folds that the models learn from.
+    more_ids = F.expr("explode(sequence(doc_id + 100, 2000, 100))")
+    excerpts = odd_docs.withColumn("doc_id", more_ids).withColumn("text", F.expr("left(text, 999)"))
+    docs = odd_docs.union(excerpts).withColumn("lang", F.lit("aa"))
+    labels = [(doc_id, int(doc_id % 100 > 1)) for doc_id in range(2000)]
+    result = dict(corpus_pipeline.STAGES)[name](spark, docs, folder_with(docs, labels))
+    left = {doc_id for (doc_id,) in tuples(result.where("coalesce(doc_id, 0) < 100"), "doc_id")}
+    assert left == {doc_id for doc_id, _ in odd_rows} - gone
+
+
 def test_empty_tables(spark, table, folder_with):
     assert corpus_pipeline.run(spark, folder_with(table([], DOCUMENTS), [])).collect() == []
