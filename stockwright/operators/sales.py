@@ -25,12 +25,25 @@ def sold_lines(
     return order_items.join(orders.where(is_sold()).select("order_id", *order_columns), "order_id")
 
 
-def _of_days(table: DataFrame, first: date, last: date) -> DataFrame:
-    """Narrow orders or lines to UTC days, as far as their columns allow."""
-    if MONTH in table.columns:
-        return between_days(table, "created_at", first, last)
-    is_dated = "created_at" in table.columns
-    return table.where(on_days("created_at", first, last)) if is_dated else table
+def _of_days(orders: DataFrame, items: DataFrame, first: date, last: date) -> list[DataFrame]:
+    """Narrow the scans of orders and their lines to UTC days.
+
+    Lines that are not laid out by time are narrowed to the id range of those days' orders. Ids
+    rise with arrival, so that skips most of their files as well.
+    """
+
+    def by_time(table: DataFrame) -> DataFrame:
+        if MONTH in table.columns:
+            return between_days(table, "created_at", first, last)
+        return table.where(on_days("created_at", first, last))
+
+    orders = by_time(orders)
+    if MONTH in items.columns:
+        return [orders, by_time(items)]
+    # Spark would merge a min and a max into one struct, whose fields do not reach the scan.
+    ids = orders.select("order_id").dropna()
+    lowest, highest = (ids.orderBy(way("order_id")).limit(1).scalar() for way in (F.asc, F.desc))
+    return [orders, items.where(F.col("order_id").between(lowest, highest))]
 
 
 def sales_of_lines() -> list[Column]:
@@ -78,7 +91,7 @@ def best_sellers(
     rank = F.row_number().over(Window.orderBy(*best_first())).alias("sales_rank")
     # The second limit restores the order after the join, and bounds the rows that are ranked.
     return (
-        sold_lines(_of_days(orders, start, end), _of_days(order_items, start, end))
+        sold_lines(*_of_days(orders, order_items, start, end))
         .groupBy("product_id")
         .agg(*sales_of_lines())
         .orderBy(*best_first())

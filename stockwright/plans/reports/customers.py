@@ -12,6 +12,7 @@ from stockwright.functions.times import floor_div, utc_month
 from stockwright.operators import sales
 from stockwright.operators.ordered import group_sum, in_order, position, values_at
 from stockwright.plans.report_store import book_by
+from stockwright.sources.feeds import within_range
 from stockwright.sources.scratch import materialize
 from stockwright.sources.store import Store
 
@@ -38,8 +39,8 @@ def customer_orders(
         raise errors.Refused(errors.NOT_FOUND, f"customer {customer_id} does not exist")
     orders, items = book_by(store, "customer_id")
     own = orders.where(is_wanted)
-    if "customer_id" in items.columns:
-        items = items.where(is_wanted)
+    is_laid_out = "customer_id" in items.columns
+    items = items.where(is_wanted) if is_laid_out else within_range(items, own, "order_id")
     return _listing(own, items.join(own, "order_id", "left_semi"), own).orderBy("order_rank")
 
 

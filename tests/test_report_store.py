@@ -1,7 +1,8 @@
 """Reports give the same rows from the laid-out copies, and read little of them."""
 
-from datetime import date
+from datetime import date, timedelta
 
+import pyarrow.parquet as pq
 import pytest
 
 from stockwright.plans.maintenance.repairs import merge_duplicate_customers
@@ -10,7 +11,7 @@ from stockwright.plans.serving.orders import create_orders
 from stockwright.plans.serving.statuses import record_direct_status_changes
 from stockwright.shop import Shop
 from stockwright.sources.store import Store
-from tests.tables import assert_same_rows, expected_by_sql, read_tables, tuples
+from tests.tables import NOON, arrow_table, assert_same_rows, expected_by_sql, read_tables, tuples
 from tests.test_chains import exported
 
 
@@ -47,6 +48,17 @@ def test_reports_skip_most_rows(spark, sample_dir, output_dir, configure):
         assert tuples(other) == tuples(one) != []
 
 
+def test_without_copies_lines_are_skipped_by_their_order_ids(spark, make_store, configure):
+    orders = [{"customer_id": n // 10, "created_at": NOON + timedelta(n // 10)} for n in range(999)]
+    folder = make_store(customers=[{}], shop_orders=[row | {"status": "paid"} for row in orders])
+    lines = arrow_table("order_items", [{"order_id": n // 9, "product_id": 1} for n in range(9000)])
+    pq.write_table(lines, f"{folder}/order_items.parquet", row_group_size=500)
+    configure({"spark.sql.adaptive.enabled": False, "spark.sql.exchange.reuse": False})
+    shop = Shop(spark, folder)
+    for report in (shop.best_selling_products(NOON.date(), NOON.date()), shop.customer_orders(1)):
+        assert largest_scan(report) < 1000 and not report.isEmpty()
+
+
 @pytest.mark.parametrize("renewed", [False, True])
 def test_later_changes_reach_the_reports(spark, messy_dir, output_dir, tmp_path, renewed):
     build_report_store(spark, messy_dir, output_dir)
