@@ -2,8 +2,8 @@
 
 Each partition keeps a fixed number of windows open. A piece goes into the open window that it
 fills best; if it fits none, the fullest is emitted to make way for a new one. The windows still
-open at the end are the leftovers, and those of neighbouring partitions are merged. Only they are
-shuffled. See Csirik and Johnson, "Bounded Space On-Line Bin Packing: Best Is Better than First".
+open at the end are the leftovers, which are merged across partitions. Only they are shuffled.
+See Csirik and Johnson, "Bounded Space On-Line Bin Packing: Best Is Better than First".
 """
 
 import bisect
@@ -34,7 +34,7 @@ _PLACED = pa.schema(
     ]
 )
 # A sequence id is its partition's number followed by this many bits of a counter. The upper half
-# of the counter's range is for merged leftovers.
+# of the counter's range is for the lot of leftovers with that number.
 _COUNTER_BITS = 33
 _CALL_BYTES = 1 << 14
 
@@ -118,7 +118,7 @@ def pack_documents(
     text_col: str = "text",
     capacity: int = 2048,
     open_windows: int = 256,
-    merge_partitions: int = 32,
+    merge_windows: int = 256,
     store_as: Callable[[Column], Column] = lambda ids: ids,
 ) -> DataFrame:
     """One row per piece: the integer id, start, length, doc_tokens, ids, sequence_id and offset.
@@ -126,14 +126,14 @@ def pack_documents(
     A document is its whole text's ids and then `end_id`. It is cut only where it exceeds
     `capacity`, into full sequences and a rest. A sequence's pieces lie gapless from offset 0. ids
     holds little-endian unsigned 32-bit integers, or what `store_as` makes of them before they are
-    written. One task merges the leftovers of `merge_partitions` partitions, longest piece first.
+    written. Leftovers are merged, longest piece first, in lots that fill about `merge_windows`.
 
     A null text counts as empty and gives `end_id` alone. Repeated rows and rows with a null id are
     packed like any other. Of equally good windows the oldest is taken. Other columns are ignored,
     and an empty table gives an empty result. The layout depends on the partitioning of `docs`.
     """
-    if min(capacity, open_windows, merge_partitions) < 1:
-        raise ValueError("capacity, open_windows and merge_partitions must be at least 1")
+    if min(capacity, open_windows, merge_windows) < 1:
+        raise ValueError("capacity, open_windows and merge_windows must be at least 1")
     encoder = docs.sparkSession.sparkContext.broadcast(TextEncoder(tokenizer_file))
     ending = np.array([end_id], ID_TYPE).tobytes()
 
@@ -151,20 +151,21 @@ def pack_documents(
 
     def merge(key: tuple, pieces: pa.Table) -> pa.Table:
         first_id = (key[0].as_py() << _COUNTER_BITS) + (1 << _COUNTER_BITS - 1)
-        windows = BestFit(capacity, open_windows * merge_partitions, first_id)
+        windows = BestFit(capacity, len(pieces), first_id)
         order = [("length", "descending"), ("sequence_id", "ascending"), ("offset", "ascending")]
         rows = pieces.sort_by(order).to_pylist()
         closed = [window for row in rows for window in windows.place(row, row["length"])]
         return pa.Table.from_pylist(_rows(closed + windows.open), pieces.schema)
 
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    neighbourhood = F.expr(f"shiftright(sequence_id, {_COUNTER_BITS}) div {merge_partitions}")
     placed = texts.mapInArrow(pack, from_arrow_schema(_PLACED))
     placed = materialize(placed.withColumn("ids", store_as(F.col("ids"))))
-    placed = placed.withColumn("neighbourhood", neighbourhood)
-    merged = placed.where("leftover").groupBy("neighbourhood").applyInArrow(merge, placed.schema)
+    leftovers = placed.where("leftover")
+    lots = 1 + (leftovers.agg(F.sum("length")).first()[0] or 0) // (capacity * merge_windows)
+    dealt = leftovers.withColumn("lot", F.pmod(F.xxhash64("sequence_id"), F.lit(lots)))
+    merged = dealt.groupBy("lot").applyInArrow(merge, dealt.schema).drop("lot")
     pieces = placed.where("NOT leftover").unionByName(merged)
-    return pieces.drop("leftover", "neighbourhood").withColumnRenamed("id", id_col)
+    return pieces.drop("leftover").withColumnRenamed("id", id_col)
 
 
 def assemble_sequences(pieces: DataFrame, capacity: int = 2048, pad_id: int = 0) -> DataFrame:

@@ -50,7 +50,7 @@ def test_the_sample_is_packed_whole_and_tightly(spark, sample_dir):
 @pytest.mark.parametrize("name", [queries.WORD_TOKENIZER, "byte_bpe_50k.json"])
 def test_odd_rows(odd_docs, odd_rows, name):
     file = tokenizer_file(name)
-    pieces = pack_documents(odd_docs, file, 1, capacity=500, open_windows=2, merge_partitions=2)
+    pieces = pack_documents(odd_docs, file, 1, capacity=500, open_windows=2, merge_windows=2)
     assert_same_rows(
         pieces.select("doc_id", "start", "length", "doc_tokens", "ids"),
         expected_pieces(odd_rows, 500, file),
