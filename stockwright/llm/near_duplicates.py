@@ -81,10 +81,17 @@ def drop_near_duplicates(
     Of rows that repeat both id and text, one stays.
     """
     groups = group_near_duplicates(docs, id_col, text_col, **options)
-    verdicts = groups.groupBy(id_col).agg(F.max("kept").alias("kept"))
-    copies = materialize(verdicts.where(~F.col("kept")).select(id_col))
-    kept = docs.join(copies, docs[id_col] == copies[id_col], "left_anti")
-    return kept.dropDuplicates([id_col, text_col])
+    exceptions = materialize(
+        groups.groupBy(F.col(id_col).alias("id"))
+        .agg(F.max("kept").alias("kept"), F.count("*").alias("rows"))
+        .where("NOT kept OR rows > 1")
+    )
+    single = docs.join(exceptions, docs[id_col].eqNullSafe(exceptions["id"]), "left_anti")
+    repeated = exceptions.where("kept")
+    if repeated.isEmpty():
+        return single
+    again = docs.join(repeated, docs[id_col].eqNullSafe(repeated["id"]), "left_semi")
+    return single.union(again.dropDuplicates([id_col, text_col]))
 
 
 def _sketch(texts: pa.Array, shingle_words: int, forest: Forest) -> pa.StructArray:
