@@ -208,9 +208,10 @@ def _leaf_candidates(leaves: DataFrame, profiles: DataFrame, forest: Forest) ->
             possible = differing <= np.ceil(most_differing * (sizes[left] + sizes[right]))
             pairs = zip(left[possible].tolist(), right[possible].tolist())
             if first := [(a, b) for a, b in pairs if min(leaves_of(a) & leaves_of(b)) == leaf[a]]:
-                left, right = np.transpose(first)
-                places = batch.select([*buckets.TILE_KEY, "member"]).take(left)
-                yield places.append_column("partner", pa.array(ids[right]))
+                # Ordered by id, a pair comes out the same when a lost task is run again.
+                low, high = np.sort(ids[np.transpose(first)], axis=0)
+                places = batch.select(buckets.TILE_KEY).take([a for a, _ in first])
+                yield places.append_column("member", high).append_column("partner", low)
 
     lists = leaves.groupBy("member").agg(F.collect_list("bucket").alias("leaves"))
     described = leaves.join(profiles.join(lists, "member"), "member")
