@@ -2,6 +2,7 @@
 
 import pytest
 
+from stockwright.errors import Refused
 from stockwright.jobs import JOBS
 from tests.tables import write_tables
 
@@ -11,7 +12,9 @@ FIXED_ROWS = {
     "audit_summary": 80,
     "dataset_profile": 8,
     "reload_dataset": 8,
+    "run_trading_week": 8,
 }
+GENERATORS = ["generate_large_dataset", "grow_existing_store"]
 
 
 @pytest.fixture(scope="module")
@@ -19,6 +22,12 @@ def empty_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"))
 
 
-@pytest.mark.parametrize("job_name", sorted(JOBS.keys() - {"generate_large_dataset"}))
+@pytest.mark.parametrize("job_name", sorted(JOBS.keys() - GENERATORS))
 def test_job_runs_on_an_empty_store(result_of, empty_dir, job_name):
     assert result_of(job_name, empty_dir).count() == FIXED_ROWS.get(job_name, 0)
+
+
+@pytest.mark.parametrize("name", GENERATORS)
+def test_generating_needs_a_category_and_a_warehouse(spark, empty_dir, name):
+    with pytest.raises(Refused, match="one category and one warehouse"):
+        JOBS[name](spark, empty_dir)
