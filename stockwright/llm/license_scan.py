@@ -145,7 +145,10 @@ def _blocks(tokens: Column, stride: int) -> Column:
     """The sets of tokens of all blocks that have any."""
 
     def block(start: Column) -> Column:
-        return F.array_compact(F.array_distinct(F.slice(tokens, start, 2 * stride - 1)))
+        # Inside a lambda, `slice` would copy the whole array for every block.
+        places = F.sequence(start, start + 2 * stride - 2)
+        held = F.transform(places, lambda place: F.try_element_at(tokens, place))
+        return F.array_compact(F.array_distinct(held))
 
     starts = F.sequence(F.lit(1), F.greatest(F.size(tokens) - stride, F.lit(1)), F.lit(stride))
     return F.filter(F.transform(starts, block), lambda held: F.size(held) > 0)
