@@ -16,10 +16,10 @@ from stockwright.session import build_session
 _FROM_TEXT = {date: date.fromisoformat, datetime: datetime.fromisoformat}
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: dict[str, Job] = JOBS) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("stockwright", description="Run a job on a shop's tables.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in sorted(JOBS.items()):
+    for name, job in sorted(jobs.items()):
         text = inspect.getdoc(job)
         _add_arguments(commands.add_parser(name, help=text.splitlines()[0], description=text), job)
     return parser
@@ -40,10 +40,10 @@ def _add_arguments(command: argparse.ArgumentParser, job: Job) -> None:
     command.add_argument("--result-format", choices=["parquet", "json", "csv"], default="parquet")
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    parser = build_parser()
+def main(argv: Sequence[str] | None = None, jobs: dict[str, Job] = JOBS) -> None:
+    parser = build_parser(jobs)
     arguments = vars(parser.parse_args(argv))
-    job, master = JOBS[arguments.pop("job")], arguments.pop("master")
+    job, master = jobs[arguments.pop("job")], arguments.pop("master")
     folder, file_format = arguments.pop("result_dir"), arguments.pop("result_format")
     logging.basicConfig(format="%(message)s")
     logging.getLogger("stockwright").setLevel(logging.INFO)

@@ -4,6 +4,7 @@ import importlib
 import inspect
 import pkgutil
 from collections.abc import Callable, Iterator
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -12,14 +13,17 @@ from stockwright import plans, streaming
 Job = Callable[..., DataFrame]
 
 
+def jobs_in(module: ModuleType) -> Iterator[tuple[str, Job]]:
+    for name, function in inspect.getmembers(module, inspect.isfunction):
+        leading = list(inspect.signature(function).parameters)[:2]
+        if leading == ["spark", "data_dir"] and not name.startswith("_"):
+            yield name, function
+
+
 def _find_jobs() -> Iterator[tuple[str, Job]]:
     for package in (plans, streaming):
         for found in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
-            module = importlib.import_module(found.name)
-            for name, function in inspect.getmembers(module, inspect.isfunction):
-                leading = list(inspect.signature(function).parameters)[:2]
-                if leading == ["spark", "data_dir"] and not name.startswith("_"):
-                    yield name, function
+            yield from jobs_in(importlib.import_module(found.name))
 
 
 JOBS: dict[str, Job] = dict(_find_jobs())
