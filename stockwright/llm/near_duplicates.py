@@ -32,6 +32,8 @@ from stockwright.sources.scratch import materialize, release
 
 _SKETCH = "struct<n_shingles: long, fingerprint: binary, signature: binary>"
 _PARITY_BITS = 4096
+# Texts weigh far more than sketches, so a tile is cut this often each way before they are fetched.
+_TEXT_BLOCKS = 4
 
 
 def group_near_duplicates(
@@ -216,7 +218,9 @@ def _leaf_candidates(leaves: DataFrame, profiles: DataFrame, forest: Forest) ->
     lists = leaves.groupBy("member").agg(F.collect_list("bucket").alias("leaves"))
     described = leaves.join(profiles.join(lists, "member"), "member")
     tiled = buckets.tiles(described, forest.leaf_size)
-    return buckets.map_tiles(tiled, screen, "bucket long, tile long, member long, partner long")
+    pairs = buckets.map_tiles(tiled, screen, "bucket long, tile long, member long, partner long")
+    blocks = (F.pmod(F.hash(end), F.lit(_TEXT_BLOCKS)) for end in ("member", "partner"))
+    return pairs.withColumn("tile", F.xxhash64("tile", *blocks))
 
 
 def _confirm(
