@@ -26,7 +26,7 @@ from stockwright.sources.scratch import materialize
 # Runs of small letters, digits and anything beyond ASCII.
 WORD = "[a-z0-9\x80-\U0010ffff]+"
 # The dotted capital I and the Kelvin sign: beyond ASCII, but not so once in lower case.
-_FALSE_CAPITALS = "İK"
+_FALSE_CAPITALS = "\u0130\u212a"
 
 Notices = Sequence[tuple[str, str]]
 

@@ -23,7 +23,7 @@ from tests.tables import assert_same_rows, tuples
 
 FILE = tokenizer_file(queries.BYTE_RANKS)
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-FRAGMENTS = [*"'stre1.é日🙂 \n\t \x1c", "  ", "the", "aaaaa", "....", "ha"]
+FRAGMENTS = [*"'stre1.é日🙂 \n\t\u00a0\x1c", "  ", "the", "aaaaa", "....", "ha"]
 
 
 def packed(ids):

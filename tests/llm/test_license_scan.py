@@ -23,7 +23,7 @@ def test_the_sample_matches_sql_and_gains_labels(spark, sample_dir, by_sql):
 
 
 def test_odd_rows(table, odd_rows, with_clashes, by_sql):
-    texts = ["CC-BY cc cc by, All\nRIGHTS (reserved)", "écc by ALL RİGHTS RESERVED cc by cc"]
+    texts = ["CC-BY cc cc by, All\nRIGHTS (reserved)", "écc by ALL RİGHTS RESERVED cc\u00a0by cc"]
     docs = table([*odd_rows, *enumerate(texts, 100)])
     labelled = scan_licenses(with_clashes(docs))
     assert_same_rows(labelled.select(COLUMNS), by_sql(LICENSE_PHRASES, documents=docs))

@@ -12,7 +12,7 @@ from stockwright.llm.token_counts import TokenCounter, count_tokens
 from tests.tables import assert_same_rows, tuples
 
 FILE = tokenizer_file(queries.WORD_TOKENIZER)
-FRAGMENTS = [*"'stredmvlA1.!é́Σ🙂 \n", "<|endoftext|>", "the", "ing", "aaaaaaaaaaaaaaaaaaaaaaa"]
+FRAGMENTS = [*"'stredmvlA1.!é\u0301Σ🙂 \n", "<|endoftext|>", "the", "ing", "a" * 23]
 
 
 @pytest.fixture(scope="module")

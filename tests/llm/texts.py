@@ -53,8 +53,8 @@ ODD_TEXTS = [
     "ONE  two\tThree\nfour",
     "12345 ... !!! 3.14",
     "a\x00b \x00 \x1c\x1f \x7f",
-    "no break wide\u0085next line 　 end ",
-    "İstanbul ΟΔΟΣ Straße K ǅ é ́ J̌ 한국어 日本語のテキスト ²½٣ 🙂👍🏽",
+    "no\u00a0break\u2003wide\u0085next\u2028line \u3000 end ",
+    "İstanbul ΟΔΟΣ Straße \u212a ǅ e\u0301 \u0301 J\u030c 한국어 日本語のテキスト ²½٣ 🙂👍🏽",
     "it's we'll they're 'r 'l 'll' ''s !'s I'VE 'v' don't '",
     "<|endoftext|> a<|startoftext|>b <|ENDOFTEXT|> </w> <|endoftext|",
     "same line\nsame line\n\n \n \nsame line\r\nsame line",
