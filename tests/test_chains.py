@@ -1,7 +1,9 @@
 """Jobs that build on what other jobs have published."""
 
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
+from itertools import pairwise
 
 import pytest
 from pyspark.sql import functions as F
@@ -37,10 +39,23 @@ def assert_daily_sales_equal_a_rebuild(spark, store_dir, folder):
     assert_same_rows(table, expected_by_sql("daily_sales", exported(spark, store_dir, folder)))
 
 
+@pytest.fixture(scope="module")
+def chained(spark, messy_dir, tmp_path_factory):
+    """Each stream's rows from the input and then from that output. They run side by side."""
+    folder = tmp_path_factory.mktemp("chained")
+
+    def run_twice(name):
+        places = [messy_dir, folder / name / "first", folder / name / "second"]
+        return [tuples(JOBS[name](spark, *step)) for step in pairwise(places)]
+
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(run_twice, name) for name in STREAMS}
+
+
 @pytest.mark.parametrize("name", STREAMS)
-def test_a_stream_on_its_own_output_counts_nothing_twice(spark, messy_dir, tmp_path, name):
-    first = tuples(JOBS[name](spark, messy_dir, tmp_path / "first"))
-    assert tuples(JOBS[name](spark, tmp_path / "first", tmp_path / "second")) == first != []
+def test_a_stream_on_its_own_output_counts_nothing_twice(chained, name):
+    first, second = chained[name].result()
+    assert second == first != []
 
 
 def test_streams_follow_rows_that_jobs_add_and_change(spark, messy_dir, output_dir, tmp_path):
