@@ -46,11 +46,11 @@ def update_changes(
     """The rows that really change, and a history row for every order whose status does."""
     table, before = update.table, F.col("before")
     rows = checked.where(~F.struct(*columns_of(table)).eqNullSafe(before))
-    changes = {}
+    changes, sets = {}, list(update.values)
     if table == "inventory" and update.values.keys() & set(STOCK_KEY):
         moved = rows.where(" OR ".join(f"{name} != before.{name}" for name in STOCK_KEY))
         vacated = moved.select("before.*", F.lit(True).alias(DELETED))
-        rows = stack([rows.withColumn(DELETED, F.lit(False)), vacated])
+        rows, sets = stack([rows.withColumn(DELETED, F.lit(False)), vacated]), []
     if table == "shop_orders" and "status" in update.values:
         steps = rows.where(F.col("status") != before["status"]).select(
             "order_id",
@@ -61,7 +61,7 @@ def update_changes(
         recorded = store.read("order_status_history")
         numbered = history.with_history_ids(steps, recorded, ["order_id"], no_larger_than=checked)
         changes["order_status_history"] = appended(numbered)
-    return changes | {table: merged(rows, primary_key(table))}
+    return changes | {table: merged(rows, primary_key(table), sets=sets)}
 
 
 def apply_checked_updates(

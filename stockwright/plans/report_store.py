@@ -131,14 +131,31 @@ def _labelled(rows: DataFrame, orders: DataFrame, copy: Copy) -> DataFrame:
 
 
 def _difference(store: Store, copy: Copy, backlog: dict[str, Difference]) -> Difference:
-    """The ids of a copy's outdated rows, and the rows that it lacks."""
-    key, current = id_column(copy.table), store.read(copy.table)
-    removed, added = backlog.get(copy.table, (current.limit(0),) * 2)
+    """The ids of a copy's outdated rows, and the rows that it lacks.
+
+    After appends and status changes, both follow from the newly published folders alone.
+    """
+    key = id_column(copy.table)
+    removed, added = backlog.get(copy.table, (store.read(copy.table).limit(0),) * 2)
     if copy.table == "order_items":
+        orders = within_range(store.read("shop_orders"), added, "order_id")
+        added = _labelled(added, orders, copy)
         if "shop_orders" in backlog:
-            old, new = (rows.select("order_id", copy.column) for rows in backlog["shop_orders"])
-            moved = old.exceptAll(new).union(new.exceptAll(old))
-            lines = within_range(current, moved, "order_id").join(moved, "order_id", "left_semi")
-            added = added.unionByName(lines).distinct()
-        added = _labelled(added, within_range(store.read("shop_orders"), added, "order_id"), copy)
-    return Difference(removed.select(key).union(added.select(key)), added)
+            added = added.unionByName(_moved_lines(store, copy, backlog["shop_orders"])).distinct()
+    outdated = added.select(key)
+    if store.columns_set(copy.name, copy.table) is None:
+        outdated = outdated.union(removed.select(key))
+    return Difference(outdated, added)
+
+
+def _moved_lines(store: Store, copy: Copy, orders: Difference) -> DataFrame:
+    """The lines whose order has arrived, gone or moved to another place in the layout."""
+    lines, altered = store.read(copy.table), store.columns_set(copy.name, "shop_orders")
+    only_gained_lines = store.columns_set(copy.name, copy.table) == set()
+    if only_gained_lines and altered is not None and copy.column not in altered:
+        orphans = store.read(copy.name).where(F.col(copy.column).isNull()).select(lines.columns)
+        return orphans.join(orders.added.select("order_id", copy.column), "order_id")
+    old, new = (rows.select("order_id", copy.column) for rows in orders)
+    moved = old.exceptAll(new).union(new.exceptAll(old))
+    lines = within_range(lines, moved, "order_id").join(moved, "order_id", "left_semi")
+    return _labelled(lines, new, copy)

@@ -83,7 +83,7 @@ def _order_changes(book: OrderBook, intake: Intake, updates: StatusUpdates) -> d
     )
     orders = history.changed_orders(stack([book.shop_orders, created.shop_orders]), new_history)
     return {
-        "shop_orders": merged(orders, ["order_id"]),
+        "shop_orders": merged(orders, ["order_id"], sets=["status"]),
         "order_items": appended(created.order_items),
         "order_status_history": appended(new_history),
     }

@@ -46,8 +46,8 @@ def status_changes(
     `orders` may narrow the stored orders down to a part that holds all changed ones.
     """
     orders = store.read("shop_orders") if orders is None else orders
-    changed = history.changed_orders(orders, changes)
-    return {"shop_orders": merged(changed, ["order_id"]), "order_status_history": appended(changes)}
+    changed = merged(history.changed_orders(orders, changes), ["order_id"], sets=["status"])
+    return {"shop_orders": changed, "order_status_history": appended(changes)}
 
 
 def decided_statuses(

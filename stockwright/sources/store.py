@@ -45,7 +45,8 @@ _step: ContextVar[tuple[str, int] | None] = ContextVar("store_step", default=Non
 class Change:
     """Rows to publish for one table. Build it with `whole`, `appended` or `merged`.
 
-    `sources` names the tables that it brings a derived table up to date with.
+    `sources` names the tables that it brings a derived table up to date with. A merge that deletes
+    nothing and alters only some columns of stored rows may name them in `sets`.
     """
 
     rows: DataFrame
@@ -54,6 +55,7 @@ class Change:
     partition_by: Sequence[str] = ()
     file_format: str = "parquet"
     sources: Sequence[str] = ()
+    sets: Sequence[str] = ()
 
 
 class Difference(NamedTuple):
@@ -177,7 +179,13 @@ class Store:
             return Difference(*(self._rows(replace(now, parts=tail)) for tail in tails))
         keys = (self._scan(now.schema, part).select(key) for part in differing)
         touched = reduce(DataFrame.unionByName, keys)
-        return Difference(*(self._rows(t).join(touched, key, "left_semi") for t in (earlier, now)))
+        removed, added = (self._rows(t).join(touched, key, "left_semi") for t in (earlier, now))
+        return Difference(removed, added if tails[0] else self._rows(replace(now, parts=tails[1])))
+
+    def columns_set(self, derived: str, source: str) -> set[str] | None:
+        """The columns altered in a derived table's source, if it has otherwise only gained rows."""
+        counted, now = self._find(derived).sources[source].parts, self._find(source).parts
+        return _columns_set(now[len(counted) :]) if now[: len(counted)] == counted else None
 
     def backlog(self, derived: str, *sources: str) -> dict[str, Difference] | None:
         """The changed sources of a derived table; None if it has to be computed from scratch."""
@@ -293,9 +301,11 @@ class Store:
         ids = [self._find(table).last_id] if builds_on_table else []
         if has_ids and not (change.key and ids == [None]):
             ids.append(largest.get["id"])
+        own = Part(path, key=list(change.key), sets=list(change.sets))
+        sets = sorted(_columns_set([*parts[len(kept) :], own]) or [])
         return Table(
             schema,
-            [*kept, Part(path, change.file_format, _key_of(layers), generation)],
+            [*kept, Part(path, change.file_format, _key_of(layers), generation, sets)],
             max((known for known in ids if known is not None), default=None),
             {source: self.snapshot(source) for source in change.sources},
         )
@@ -309,6 +319,11 @@ def _parts_to_keep(parts: list[Part]) -> tuple[list[Part], int]:
     return parts, generation
 
 
+def _columns_set(parts: list[Part]) -> set[str] | None:
+    merges = [part.sets for part in parts if part.key]
+    return set().union(*merges) if all(merges) else None
+
+
 def _key_of(layers: list[_Layer]) -> list[str]:
     return next((key for _, key in layers if key), [])
 

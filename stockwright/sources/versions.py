@@ -15,14 +15,16 @@ _VERSIONS = "_versions"
 class Part:
     """One file or folder of a table.
 
-    With a `key`, its rows supersede those of earlier parts. `generation` counts how often the
-    changes in it were gathered into one folder; a table's base has none and is never rewritten.
+    With a `key`, its rows supersede those of earlier parts: in any way, or only in the columns
+    that it `sets`. `generation` counts how often the changes in it were gathered into one folder; a
+    table's base has none and is never rewritten.
     """
 
     path: str
     file_format: str = "parquet"
     key: list[str] = field(default_factory=list)
     generation: int | None = None
+    sets: list[str] = field(default_factory=list)
 
 
 @dataclass(frozen=True)

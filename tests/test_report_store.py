@@ -7,6 +7,7 @@ import pytest
 
 from stockwright.plans.maintenance.repairs import merge_duplicate_customers
 from stockwright.plans.report_store import COPIES, build_report_store
+from stockwright.plans.serving.mixed import replay_mixed_requests
 from stockwright.plans.serving.orders import create_orders
 from stockwright.plans.serving.statuses import record_direct_status_changes
 from stockwright.shop import Shop
@@ -37,15 +38,18 @@ def largest_scan(frame):
     )
 
 
-def test_reports_skip_most_rows(spark, sample_dir, output_dir, configure):
+@pytest.mark.parametrize("changed", [False, True])
+def test_reports_skip_most_rows(spark, sample_dir, output_dir, configure, changed):
     build_report_store(spark, sample_dir, output_dir)
+    if changed:
+        replay_mixed_requests(spark, sample_dir, output_dir)
     configure({"spark.sql.adaptive.enabled": False, "spark.sql.exchange.reuse": False})
     order, day = read_tables(sample_dir)["shop_orders"][5000], date(2026, 3, 5)
     arguments = order["customer_id"], order["order_id"], day, day
     plain, laid_out = (reports(Shop(spark, path), *arguments) for path in (sample_dir, output_dir))
     for one, other in zip(plain, laid_out):
         assert 4 * largest_scan(other) < largest_scan(one)
-        assert tuples(other) == tuples(one) != []
+        assert changed or tuples(other) == tuples(one) != []
 
 
 def test_without_copies_lines_are_skipped_by_their_order_ids(spark, make_store, configure):
@@ -59,6 +63,19 @@ def test_without_copies_lines_are_skipped_by_their_order_ids(spark, make_store,
         assert largest_scan(report) < 1000 and not report.isEmpty()
 
 
+def test_lines_that_came_first_go_with_their_order(spark, make_store, output_dir):
+    folder = make_store(
+        customers=[{}], warehouses=[{}], order_items=[{"order_id": 1, "product_id": 7}] * 2
+    )
+    build_report_store(spark, folder, output_dir)
+    shop, columns = Shop(spark, folder, output_dir), ["row_id", "customer_id", "warehouse_id"]
+    shop.insert("shop_orders", spark.createDataFrame([(1, 1, 1)], columns))
+    shop.update("shop_orders", "true", status="paid")
+    sold = shop.best_selling_products(date(2000, 1, 1), date(2200, 1, 1))
+    assert tuples(sold, "product_id", "units_sold") == [(7, 2)]
+    assert tuples(shop.customer_orders(1), "status", "item_count") == [("paid", 2)]
+
+
 @pytest.mark.parametrize("renewed", [False, True])
 def test_later_changes_reach_the_reports(spark, messy_dir, output_dir, tmp_path, renewed):
     build_report_store(spark, messy_dir, output_dir)
