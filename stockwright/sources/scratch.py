@@ -4,6 +4,7 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
+from threading import Thread
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -13,6 +14,7 @@ from stockwright.session import is_local
 from stockwright.sources import files
 
 _NO_MARKER_FILE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+_EVENT_SECONDS = 10
 _cleanup: ContextVar[ExitStack | None] = ContextVar("scratch_cleanup", default=None)
 _written: WeakKeyDictionary[DataFrame, tuple[files.TemporaryFolder, Observation]]
 _written = WeakKeyDictionary()
@@ -51,7 +53,17 @@ def materialize(frame: DataFrame, session: SparkSession | None = None) -> DataFr
 
 def row_count(frame: DataFrame) -> int:
     """The number of rows. That of a result of `materialize` was taken during its write."""
-    return _written[frame][1].get["rows"] if frame in _written else frame.count()
+    figures = observed(_written[frame][1]) if frame in _written else {}
+    return figures["rows"] if figures else frame.count()
+
+
+def observed(observation: Observation) -> dict:
+    """The figures of a finished write; none if a busy application has dropped their event."""
+    figures = {}
+    waiter = Thread(target=lambda: figures.update(observation.get), daemon=True)
+    waiter.start()
+    waiter.join(_EVENT_SECONDS)
+    return dict(figures)
 
 
 def release(*stored: DataFrame) -> None:

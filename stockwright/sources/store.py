@@ -25,7 +25,7 @@ from pyspark.sql.types import StructType
 from stockwright.session import apply_defaults
 from stockwright.sources import files
 from stockwright.sources.schemas import SCHEMAS, STORE_SCHEMAS, columns_of, primary_key
-from stockwright.sources.scratch import shared_folder
+from stockwright.sources.scratch import observed, shared_folder
 from stockwright.sources.versions import Part, Position, Table, Version, add_version, newest_version
 
 logger = logging.getLogger(__name__)
@@ -298,9 +298,10 @@ class Store:
         written.write.save(path, change.file_format, partitionBy=list(change.partition_by))
 
         # Appended rows have new ids, above all others. Merged rows alone say nothing of the rest.
-        ids = [self._find(table).last_id] if builds_on_table else []
-        if has_ids and not (change.key and ids == [None]):
-            ids.append(largest.get["id"])
+        earlier, ids = self._find(table).last_id if builds_on_table else None, []
+        says_nothing = builds_on_table and earlier is None and _key_of(layers)
+        if has_ids and not says_nothing and (figures := observed(largest)):
+            ids = [earlier, figures["id"]]
         own = Part(path, key=list(change.key), sets=list(change.sets))
         sets = sorted(_columns_set([*parts[len(kept) :], own]) or [])
         return Table(

@@ -1,11 +1,14 @@
 import os
+from threading import Event
 from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from stockwright.operators.identity import last_ids
+from stockwright.sources import scratch
 from stockwright.sources.scratch import materialize, release, row_count, shared_folder, short_lived
 from stockwright.sources.shipping import ship_package
 from stockwright.sources.store import DELETED, Store, appended, merged, recorded_last_id, whole
@@ -116,7 +119,8 @@ def test_the_last_id_is_recorded_once_it_is_certain(spark, make_store, output_di
     store = Store(spark, make_store(categories=[{}, {}]), output_dir)
     first = store.read("categories").where("category_id = 1")
     changes = [
-        (merged(first, ["category_id"]), None, 2),
+        *[(merged(first, ["category_id"]), None, 2)] * 7,
+        (appended(first.limit(0)), None, 2),
         (appended(first.withColumn("category_id", F.lit(3).cast("long"))), 3, 3),
         (merged(first, ["category_id"]), 3, 3),
         (appended(first.limit(0)), 3, 3),
@@ -134,6 +138,12 @@ def test_rows_are_counted_while_they_are_written(spark):
     assert list(map(row_count, stored)) == [0, 3]
 
 
+def test_a_count_whose_event_never_arrives_is_taken_again(spark, monkeypatch):
+    monkeypatch.setattr(scratch, "_EVENT_SECONDS", 0.01)
+    monkeypatch.setattr(Observation, "get", property(lambda _: Event().wait()))
+    assert row_count(materialize(spark.range(4))) == 4
+
+
 def test_intermediate_tables_go_to_the_shared_folder(spark):
     stored = materialize(spark.range(3))
     assert stored.count() == 3
