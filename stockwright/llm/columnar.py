@@ -114,11 +114,15 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 
 def slices(column: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[pa.Array]:
-    """Cut a column between rows into parts of about `slice_bytes`. No value is ever split."""
+    """Cut a column between rows into parts of about `slice_bytes`. No value is ever split.
+
+    Afterwards Arrow's spare memory goes back to the system, as an idle worker would hold on to it.
+    """
     overhead_per_row = 64
     sizes = pc.binary_length(column).fill_null(0).to_numpy() + overhead_per_row
     cuts = np.flatnonzero(np.diff(np.cumsum(sizes, dtype=np.int64) // slice_bytes)) + 1
-    return (column[start:end] for start, end in pairwise([0, *cuts.tolist(), len(column)]))
+    yield from (column[start:end] for start, end in pairwise([0, *cuts.tolist(), len(column)]))
+    pa.default_memory_pool().release_unused()
 
 
 def struct_of(**fields) -> pa.StructArray:
