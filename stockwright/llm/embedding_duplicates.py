@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from stockwright.llm import buckets
 from stockwright.llm.cap_filters import CapFilters, rescaled, sketch_tolerance, unit
-from stockwright.llm.columnar import Ragged
+from stockwright.llm.columnar import Ragged, mix
 from stockwright.llm.linkage import components, lowest_reachable
 from stockwright.operators.joins import join_summary, stack
 from stockwright.sources.scratch import materialize
@@ -178,18 +178,30 @@ def _family_links(families: DataFrame) -> DataFrame:
 
 
 def _screen(tiled: DataFrame, tolerance: int) -> DataFrame:
-    """The rows of tiles whose sketch is close to that of a row they have to be compared with."""
+    """The rows of tiles whose sketch is close to that of a row they have to be compared with.
+
+    Close members meet in many filters, but a pair counts only in the first. Of the tiles in which
+    a member has the same close partners, it therefore stays in that of the lowest filter alone.
+    """
 
     def screen(batch: pa.RecordBatch, offsets: np.ndarray) -> Iterator[pa.RecordBatch]:
         bits = Ragged.of_bytes(batch["sketch"]).values.view(np.uint64)
         planes = np.ascontiguousarray(bits.reshape(len(batch), -1).T)
-        passed = np.zeros(len(batch), bool)
+        names = mix(mix(batch["member"].to_numpy().view(np.uint64)) + planes[0])
+        passed, company = np.zeros(len(batch), bool), mix(names)
         for left, right in buckets.tile_pairs(batch, offsets):
             close = sum(np.bitwise_count(p[left] ^ p[right]) for p in planes) <= tolerance
-            passed[left[close]] = passed[right[close]] = True
-        yield batch.drop_columns("sketch").filter(passed)
-
-    return buckets.map_tiles(tiled, screen, tiled.drop("sketch").schema.toDDL())
+            left, right = left[close], right[close]
+            passed[left] = passed[right] = True
+            company[left] += names[right]
+            company[right] += names[left]
+        places = batch.drop_columns("sketch").append_column("company", company.view(np.int64))
+        yield places.filter(passed)
+
+    close = buckets.map_tiles(tiled, screen, f"{tiled.drop('sketch').schema.toDDL()}, company long")
+    first = F.min(F.struct(*buckets.TILE_KEY, "side", "family")).alias("first")
+    firsts = close.repartition("member").groupBy("member", "company").agg(first)
+    return firsts.select("member", "first.*").distinct()
 
 
 def _verify(suspects: DataFrame, threshold: float) -> DataFrame:

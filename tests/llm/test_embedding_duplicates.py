@@ -20,6 +20,19 @@ def near(centres, cosine, random):
     return cosine * centres + math.sqrt(1 - cosine**2) * aside
 
 
+@pytest.fixture
+def verified(monkeypatch):
+    """For each search, how many vectors were sent to tiles to be verified."""
+    counts, verify = [], embedding_duplicates._verify
+
+    def counted(suspects, threshold):
+        counts.append(suspects.count())
+        return verify(suspects, threshold)
+
+    monkeypatch.setattr(embedding_duplicates, "_verify", counted)
+    return counts
+
+
 def test_the_sample_matches_brute_force(spark, sample_dir, by_sql):
     expected = by_sql(SIMILAR_VECTOR_GROUPS, embeddings=read_table(spark, sample_dir, "embeddings"))
     assert_same_rows(queries.embedding_duplicates(spark, sample_dir), expected)
@@ -46,21 +59,22 @@ def test_recall_just_above_the_threshold_and_no_link_just_below(table):
     assert len(dropped) >= 990
 
 
-def test_a_large_tight_group_is_counted_without_comparing_its_pairs(table, monkeypatch):
+def test_a_large_tight_group_is_counted_without_comparing_its_pairs(table, verified):
     random = np.random.default_rng(2)
     vectors = near(unit(np.ones((1200, 64))), 0.997, random)
-    verified, verify = [], embedding_duplicates._verify
-
-    def counted(suspects, threshold):
-        verified.append(suspects.count())
-        return verify(suspects, threshold)
-
-    monkeypatch.setattr(embedding_duplicates, "_verify", counted)
     found = group_similar_vectors(table(enumerate(vectors.tolist()), SCHEMA))
     assert tuples(found.groupBy("n_links", "component_id").count()) == [(1199, 0, 1200)]
     assert verified == [0]
 
 
+def test_a_pair_that_shares_many_filters_is_verified_once(table, verified):
+    centres = np.eye(256)[:20]
+    vectors = np.vstack([centres, near(centres, 0.99, np.random.default_rng(3))])
+    found = group_similar_vectors(table(enumerate(vectors.tolist()), SCHEMA))
+    assert tuples(found) == [(n, 1, n % 20, n < 20) for n in range(40)]
+    assert verified == [40]
+
+
 def test_odd_rows(table, with_clashes):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [1.0, -math.inf]] * 2
     rows = [
