@@ -75,7 +75,9 @@ def group_similar_vectors(
 
     tiled = _tiles(members.join(families.drop("weight"), "member", "left"), crowded, block_rows)
     suspects = _screen(tiled, sketch_tolerance(threshold, misses * _SKETCH_SHARE))
-    verified = _verify(suspects.join(members.drop("sketch"), "member"), threshold)
+    fetched = suspects.join(members.select("member", "weight", "vector", "filters"), "member")
+    # An id may stand for several vectors, of which only some lie in the filter.
+    verified = _verify(fetched.where(F.array_contains("filters", F.col("bucket"))), threshold)
     found = stack([verified, _family_links(families)])
     found = materialize(found.groupBy("member", "label").agg(F.sum("links").alias("links")))
 

@@ -103,6 +103,12 @@ def test_odd_rows(table, with_clashes):
     )
 
 
+def test_one_id_with_vectors_of_two_lengths(table):
+    rows = [(1, [1.0, 0.0]), (1, [0.0, 1.0, 0.0]), (2, [1.0, 0.1])]
+    found = group_similar_vectors(table(rows, SCHEMA))
+    assert tuples(found) == [(1, 1, 1, True), (1, 1, 1, True), (2, 1, 1, False)]
+
+
 def test_an_empty_table(table):
     assert group_similar_vectors(table([], SCHEMA)).count() == 0
 
