@@ -24,7 +24,7 @@ from stockwright.llm.cap_filters import CapFilters, rescaled, sketch_tolerance,
 from stockwright.llm.columnar import Ragged, mix
 from stockwright.llm.linkage import components, lowest_reachable
 from stockwright.operators.joins import join_summary, stack
-from stockwright.sources.scratch import materialize
+from stockwright.sources.scratch import materialize, release
 
 # The part of the allowed misses that is spent on the sketches; the filters get the rest.
 _SKETCH_SHARE = 0.1
@@ -69,6 +69,7 @@ def group_similar_vectors(
     misses = 1 - recall
     filter_recall = 1 - misses * (1 - _SKETCH_SHARE)
     members = materialize(_decode(distinct, threshold, filter_recall, filter_size, seed))
+    release(distinct)
     sizes = _postings(members).groupBy("bucket").agg(F.count("*").alias("size"))
     crowded = materialize(sizes.where(F.col("size") > block_rows))
     families = materialize(_families(members, crowded, threshold))
@@ -82,7 +83,7 @@ def group_similar_vectors(
     found = materialize(found.groupBy("member", "label").agg(F.sum("links").alias("links")))
 
     groups = (
-        distinct.join(found.groupBy("member").agg(F.sum("links").alias("links")), "member", "left")
+        members.join(found.groupBy("member").agg(F.sum("links").alias("links")), "member", "left")
         .join(components(found.select("member", "label")), "member", "left")
         .select(
             "fingerprint",
@@ -134,9 +135,8 @@ def _decode(
                     sketches = pa.array(map(bytes, design.sketches(units)), pa.binary())
                     yield part.append_column("filters", filters).append_column("sketch", sketches)
 
-    members = distinct.drop("fingerprint")
-    schema = f"{members.schema.toDDL()}, filters array<long>, sketch binary"
-    return members.mapInArrow(decode, schema)
+    schema = f"{distinct.schema.toDDL()}, filters array<long>, sketch binary"
+    return distinct.mapInArrow(decode, schema)
 
 
 def _postings(members: DataFrame, *columns: str) -> DataFrame:
@@ -160,10 +160,13 @@ def _families(members: DataFrame, crowded: DataFrame, threshold: float) -> DataF
         cosines = [unit(a) @ unit(b) if len(a) == len(b) else -1.0 for a, b in pairs]
         return pa.array(cosines, pa.float64())
 
-    votes = buckets.anchor_votes(materialize(_postings(members).join(crowded, "bucket")))
+    postings = materialize(_postings(members).join(crowded, "bucket"))
     usual = F.max(F.struct("votes", "anchor"))["anchor"].alias("family")
-    anchors = members.groupBy(F.col("member").alias("family")).agg(F.min("vector").alias("centre"))
-    anchored = members.join(votes.groupBy("member").agg(usual), "member")
+    chosen = materialize(buckets.anchor_votes(postings).groupBy("member").agg(usual))
+    anchored = materialize(members.select("member", "weight", "vector").join(chosen, "member"))
+    release(postings, chosen)
+    # Anchors lie in crowded filters themselves, so no other vector has to move.
+    anchors = anchored.groupBy(F.col("member").alias("family")).agg(F.min("vector").alias("centre"))
     half_angle = math.sqrt((1 + threshold) / 2)
     close = cosine("vector", "centre") >= half_angle + _RIM
     tested = join_summary(anchored, anchors, "family", "inner").withColumn("close", close)
