@@ -92,7 +92,10 @@ def write_archives(
 
 
 def read_archives(
-    spark: SparkSession, path: str, max_record_bytes: int = MAX_RECORD_BYTES
+    spark: SparkSession,
+    path: str,
+    max_record_bytes: int = MAX_RECORD_BYTES,
+    split_bytes: int = 4 * MAX_RECORD_BYTES,
 ) -> DataFrame:
     """Every sound record and every damaged stretch of the `.warc` and `.warc.gz` files at `path`.
 
@@ -100,24 +103,31 @@ def read_archives(
     and its payload. A stretch that is quarantined has instead `damage`, the check that failed;
     reading goes on at the next valid member or version line. No files, or empty ones, give no rows.
 
-    Files are streamed where PyArrow can reach them. From any other store, Spark loads each whole.
+    Files are streamed where PyArrow can reach them, by one task for every `split_bytes`; the rows
+    do not depend on that. From any other store, Spark loads each whole.
     """
+    if split_bytes < 1:
+        raise ValueError("split_bytes must be at least 1")
     found = spark.read.format("binaryFile").load(path, pathGlobFilter="*.{warc,warc.gz}")
-    columns = ["path"] if _can_stream(files.absolute(spark, path)) else ["path", "content"]
+    if _can_stream(files.absolute(spark, path)):
+        splits = _splits(found, split_bytes)
+    else:
+        splits = found.selectExpr("path", "0 AS start", "length AS end", "content")
 
     def salvage(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, size = [], 0
-        for archive in (archive for batch in batches for archive in batch.to_pylist()):
-            with _open(**archive) as file:
-                for entry in SalvageReader(file, max_record_bytes):
-                    rows.append(_entry_row(archive["path"], entry))
+        for split in (split for batch in batches for split in batch.to_pylist()):
+            with _open(split["path"], split.get("content")) as file:
+                reader = SalvageReader(file, max_record_bytes)
+                for entry in reader.between(split["start"], split["end"]):
+                    rows.append(_entry_row(split["path"], entry))
                     size += len(rows[-1].get("payload", b"")) + 1024
                     if size >= _BATCH_BYTES:
                         yield pa.RecordBatch.from_pylist(rows, _ENTRY)
                         rows, size = [], 0
         yield pa.RecordBatch.from_pylist(rows, _ENTRY)
 
-    return found.select(columns).mapInArrow(salvage, from_arrow_schema(_ENTRY))
+    return splits.mapInArrow(salvage, from_arrow_schema(_ENTRY))
 
 
 def quarantined(entries: DataFrame) -> DataFrame:
@@ -207,7 +217,18 @@ def _can_stream(uri: str) -> bool:
     return True
 
 
-def _open(path: str, content: bytes | None = None) -> io.BytesIO | pa.NativeFile:
+def _splits(archives: DataFrame, split_bytes: int) -> DataFrame:
+    """(path, start, end) for byte ranges. Those after a file's first get a partition each."""
+    starts = F.sequence(F.lit(0), F.greatest(F.col("length") - 1, F.lit(0)), F.lit(split_bytes))
+    ranges = archives.select("path", F.explode(starts).alias("start"))
+    ranges = ranges.withColumn("end", F.col("start") + split_bytes)
+    later = ranges.where("start > 0")
+    if count := later.count():
+        return ranges.where("start = 0").union(later.repartitionByRange(count, "path", "start"))
+    return ranges
+
+
+def _open(path: str, content: bytes | None) -> io.BytesIO | pa.NativeFile:
     if content is not None:
         return io.BytesIO(content)
     system, name = pyarrow.fs.FileSystem.from_uri(quote(path, safe=":/@"))

@@ -13,6 +13,7 @@ import zlib
 from base64 import b32encode
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, replace
+from itertools import dropwhile, takewhile
 from typing import BinaryIO
 
 MAX_RECORD_BYTES = 1 << 28
@@ -85,8 +86,18 @@ class SalvageReader:
     def __iter__(self) -> Iterator[Record | Gap]:
         return self._scan(inflated=False)
 
-    def _scan(self, inflated: bool) -> Iterator[Record | Gap]:
-        position, gap = 0, None
+    def between(self, start: int, end: int) -> Iterator[Record | Gap]:
+        """The entries that begin in a byte range, so that several tasks can share a file.
+
+        The search begins one longest unit earlier. It is therefore in step by `start`, even if it
+        first falls into a record whose payload is an archive itself.
+        """
+        lead_in = self._max_record_bytes + 2 * _MAX_HEADER_BYTES
+        entries = self._scan(inflated=False, position=max(start - lead_in, 0))
+        return takewhile(lambda e: e.offset < end, dropwhile(lambda e: e.offset < start, entries))
+
+    def _scan(self, inflated: bool, position: int = 0) -> Iterator[Record | Gap]:
+        gap = None
         while position < self._size:
             is_member = not inflated and self._read(position, len(_GZIP_START)) == _GZIP_START
             try:

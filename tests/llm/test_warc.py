@@ -7,7 +7,7 @@ from itertools import pairwise
 
 import pytest
 
-from stockwright.llm import queries, warc
+from stockwright.llm import queries, warc, warc_format
 from stockwright.llm.frames import read_table
 from stockwright.llm.statements import ARCHIVED_PAGES
 from stockwright.llm.warc import page_index, quarantined, read_archives, write_archives
@@ -117,6 +117,29 @@ def test_one_member_may_hold_many_records_within_the_size_limit():
     assert salvaged(data, max_record_bytes=999) == ([], [Gap(0, len(data), "oversized member")])
 
 
+@pytest.mark.parametrize("step", [97, 1000, 20_000])
+def test_byte_ranges_give_the_entries_of_the_whole_file(units, monkeypatch, step):
+    monkeypatch.setattr(warc_format, "_MAX_HEADER_BYTES", 400)
+    # Stored without compression, the inner archive's units pass every check where they lie.
+    nested = compressed_record(FIELDS, b"".join(units[:4]), level=0)
+    kinds = [*units, nested, gzip.decompress(nested), units[0][:99], bytes(7000)]
+    data = b"".join(random.Random(0).choices(kinds, k=60))
+    reader = SalvageReader(io.BytesIO(data), max_record_bytes=3000)
+    ranges = (reader.between(start, start + step) for start in range(0, len(data), step))
+    assert [entry for entries in ranges for entry in entries] == list(reader)
+
+
+def test_a_large_file_is_shared_between_tasks(spark, table, tmp_path):
+    rows = [(n, "http://example.com", prose(n)) for n in range(40)]
+    write_archives(table(rows, PAGES).coalesce(1), str(tmp_path / "archives"))
+    (file,) = tmp_path.glob("archives/*.warc.gz")
+    entries = read_archives(spark, str(file), split_bytes=file.stat().st_size // 4 + 1)
+    assert entries.selectExpr("spark_partition_id()").distinct().count() == 4
+    sizes = tuples(page_index(entries), "page_id", "payload_bytes")
+    assert sizes == [(n, len(prose(n))) for n in range(40)]
+    assert quarantined(entries).isEmpty()
+
+
 def test_an_empty_table(spark, table, tmp_path):
     write_archives(table([], PAGES), str(tmp_path / "archives"))
     assert page_index(read_archives(spark, str(tmp_path / "archives"))).collect() == []
