@@ -5,10 +5,10 @@ A basket is the set of products in a sold order. Its rows (order_id, product_id)
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stockwright.operators.joins import join_summary, stack
+from stockwright.operators.joins import join_summary, repeated_join, stack
 from stockwright.operators.ordered import in_order, position
 from stockwright.operators.sales import sold_lines
 from stockwright.session import BASKET_WIDTH
@@ -161,35 +161,72 @@ def product_profiles(members: DataFrame) -> DataFrame:
 def partner_counts(members: DataFrame, profiles: DataFrame) -> DataFrame:
     """`partner_count`: how many other products share a basket with each product.
 
-    Baskets become bitmaps over the products, in words of 64 with the popular products together.
     A product's partners are those of its widest basket, whose size is known, plus the bits that
-    its other baskets add. The widest basket is therefore never expanded.
+    the bitmaps of its other baskets add. The widest basket is therefore never expanded. Other wide
+    baskets are expanded only for one leader of all products that lie in the same wide ones.
     """
+    bitmaps = _bitmaps(members, profiles)
+    is_wide = F.col("width") > BASKET_WIDTH.get(members.sparkSession)
+    leaders = materialize(_leaders(members.where(is_wide)))
+    widest = profiles.join(leaders, "product_id", "left").select(
+        "product_id",
+        F.coalesce("leader", "product_id").alias("leader"),
+        F.col("widest.order_id").alias("widest_id"),
+    )
+    others = members.join(widest, "product_id").where(F.col("order_id") != F.col("widest_id"))
+
+    leading = others.where(is_wide & (F.col("product_id") == F.col("leader")))
+    wide_words = _beyond_widest(leading, bitmaps).where(F.col("added") != 0)
+    wide_words = materialize(wide_words.select("leader", "word", F.col("added").alias("bits")))
+    per_leader = wide_words.groupBy("leader").agg(F.sum(F.bit_count("bits")).alias("partners"))
+
+    in_widest = profiles.select("product_id", (F.col("widest.width") - 1).alias("partners"))
+    in_wide = join_summary(leaders, per_leader, "leader", "inner").drop("leader")
+    in_narrow = (
+        _beyond_widest(others.where(~is_wide), bitmaps)
+        .join(wide_words, ["leader", "word"], "left")
+        .select("product_id", F.bit_count(_without("added", "bits")).alias("partners"))
+    )
+    shares = stack([in_widest, in_wide, in_narrow])
+    return shares.groupBy("product_id").agg(F.sum("partners").alias("partner_count"))
+
+
+def _bitmaps(members: DataFrame, profiles: DataFrame) -> DataFrame:
+    """(order_id, word, bits): baskets in words of 64 products, with the popular ones together."""
     ranked = in_order(profiles, [], [-F.col("order_count"), "product_id"], rank=position())
     bits = ranked.select(
         "product_id",
         F.shiftright("rank", 6).alias("word"),
         F.expr("shiftleft(1L, int(rank & 63))").alias("bit"),
     )
-    bitmaps = materialize(
+    return materialize(
         members.join(bits, "product_id")
         .groupBy("order_id", "word")
         .agg(F.bit_or("bit").alias("bits"))
     )
-    widest = profiles.select("product_id", F.col("widest.order_id").alias("widest_id"))
-    added = F.col("others").bitwiseAND(F.bitwise_not(F.coalesce("bits", F.lit(0))))
-    beyond_widest = (
-        members.join(widest, "product_id")
-        .where(F.col("order_id") != F.col("widest_id"))
-        .join(bitmaps, "order_id")
-        .groupBy("product_id", F.col("widest_id").alias("order_id"), "word")
+
+
+def _leaders(members: DataFrame) -> DataFrame:
+    """(product_id, leader): the smallest product whose baskets have the same 128-bit hash."""
+    halves = [F.bit_xor(F.xxhash64(F.lit(half), "order_id")) for half in range(2)]
+    hashed = members.groupBy("product_id").agg(F.struct(*halves).alias("baskets"))
+    firsts = hashed.groupBy("baskets").agg(F.min("product_id").alias("leader"))
+    return join_summary(hashed, firsts, "baskets", "inner").drop("baskets")
+
+
+def _beyond_widest(others: DataFrame, bitmaps: DataFrame) -> DataFrame:
+    """Per product and word, the bits `added` by these baskets to those of its widest."""
+    return (
+        others.join(bitmaps, "order_id")
+        .groupBy("product_id", "leader", F.col("widest_id").alias("order_id"), "word")
         .agg(F.bit_or("bits").alias("others"))
         .join(bitmaps, ["order_id", "word"], "left")
-        .select("product_id", F.bit_count(added).alias("partners"))
+        .select("product_id", "leader", "word", _without("others", "bits").alias("added"))
     )
-    in_widest = profiles.select("product_id", (F.col("widest.width") - 1).alias("partners"))
-    both = stack([in_widest, beyond_widest])
-    return both.groupBy("product_id").agg(F.sum("partners").alias("partner_count"))
+
+
+def _without(word: str, taken: str) -> Column:
+    return F.col(word).bitwiseAND(F.bitwise_not(F.coalesce(taken, F.lit(0))))
 
 
 def basket_rank(
@@ -198,25 +235,31 @@ def basket_rank(
     """PageRank `score` over products, each link weighted by the baskets that its ends share.
 
     The links are never built. A product puts the same share into each of its baskets and gets
-    back what the others have put there, so an iteration is linear in the number of members.
+    back what the others have put there, so an iteration is linear in the number of members. These
+    are laid out once by product and once by basket, and from then on only shares and sums move.
     """
     even = 1 / max(row_count(profiles), 1)
     scores = profiles.select("product_id", "order_count", "weight", F.lit(even).alias("score"))
     share = F.col("score") / F.col("weight")
-    for iteration in range(iterations):
-        pots = members.join(scores, "product_id").groupBy("order_id").agg(F.sum(share).alias("pot"))
-        collected = (
-            join_summary(members, pots, "order_id", "inner")
-            .groupBy("product_id")
-            .agg(F.sum("pot").alias("collected"))
-        )
-        from_others = F.col("collected") - F.col("order_count") * share
-        superseded = scores
-        scores = materialize(
-            scores.join(collected, "product_id")
-            .withColumn("score", (1 - damping) * even + damping * from_others)
-            .drop("collected")
-        )
-        if iteration:
-            release(superseded)
+    counted = members.drop("width").join(profiles.select("product_id", "order_count"), "product_id")
+    with (
+        repeated_join(counted, "product_id", "order_count") as to_baskets,
+        repeated_join(members, "order_id", "width") as to_products,
+    ):
+        for iteration in range(iterations):
+            pots = (
+                to_baskets(scores.select("product_id", "order_count", share.alias("share")))
+                .groupBy("order_id")
+                .agg(F.sum("share").alias("pot"), F.count("*").alias("width"))
+            )
+            collected = to_products(pots).groupBy("product_id").agg(F.sum("pot").alias("collected"))
+            from_others = F.col("collected") - F.col("order_count") * share
+            superseded = scores
+            scores = materialize(
+                scores.join(collected, "product_id")
+                .withColumn("score", (1 - damping) * even + damping * from_others)
+                .drop("collected")
+            )
+            if iteration:
+                release(superseded)
     return scores.select("product_id", "score")

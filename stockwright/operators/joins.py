@@ -1,11 +1,14 @@
 """Small helpers for combining frames."""
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stockwright.session import SLICE_ROWS
+
 
 def join_summary(
     rows: DataFrame, summary: DataFrame, key: str | list[str], how: str = "left"
@@ -20,6 +23,34 @@ def join_summary(
     return rows.join(summary.withColumns({n: F.greatest(n, n) for n in names}), names, how)
 
 
+@contextmanager
+def repeated_join(
+    rows: DataFrame, key: str, size: str
+) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function that joins `rows` to one summary after another, while they are shuffled only once.
+
+    On both sides, the column `size` holds the key's number of rows. Those of a hot key are dealt
+    into slices of bounded size, and its summary goes to each. The layout is cached with its
+    lineage, so the share of a lost executor is rebuilt from `rows`.
+    """
+    spark, place = rows.sparkSession, [key, "slice"]
+    slices = F.ceil(F.col(size) / SLICE_ROWS.get(spark))
+    dealt = rows.withColumn("slice", F.pmod(F.xxhash64(*rows.columns), slices)).drop(size)
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    placed = dealt.repartition(partitions, *place).persist()
+
+    def join(summary: DataFrame) -> DataFrame:
+        copies = summary.withColumn("slice", F.explode(F.sequence(F.lit(0), slices - 1)))
+        return placed.join(copies.drop(size), place).drop("slice")
+
+    try:
+        # The planner learns the partitioning of a cached plan only once that has run.
+        placed.count()
+        yield join
+    finally:
+        placed.unpersist()
+
+
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of the frames, matched by column name. Missing columns are null."""
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)

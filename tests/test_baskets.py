@@ -10,6 +10,7 @@ from stockwright.operators import baskets as basket_operators
 from stockwright.operators.components import connected_components
 from stockwright.plans.baskets import affinity
 from stockwright.session import BASKET_WIDTH
+from stockwright.sources.scratch import materialize
 from tests.tables import assert_same_rows, expected_by_sql, read_tables, tuples
 
 
@@ -110,3 +111,24 @@ def test_partners_in_a_giant_basket_are_counted_without_listing_them(spark, make
     folder = store_of_baskets(make_store, [range(60_000), [7, 9], [9, 70_000], [80_000]])
     ranks = affinity.product_basket_rank(spark, folder, iterations=1)
     assert Counter(tuples(ranks, "partner_count")) == {(59_999,): 59_999, (60_000,): 1, (1,): 1}
+
+
+def test_overlapping_wide_baskets_are_expanded_once(spark, configure, monkeypatch):
+    configure({BASKET_WIDTH.key: 4})
+    draw = random.Random(2)
+    narrow = [draw.sample(range(350), draw.randint(2, 4)) for _ in range(300)]
+    baskets = [range(200), range(100, 290), range(150, 300), *narrow]
+    rows = [(number, product) for number, basket in enumerate(baskets) for product in basket]
+    members = spark.createDataFrame(rows, "order_id long, product_id long")
+    members = materialize(basket_operators.with_width(members))
+    expanded, expand = [], basket_operators._beyond_widest
+
+    def counted(others, bitmaps):
+        expanded.append(others.where("width > 4").count())
+        return expand(others, bitmaps)
+
+    monkeypatch.setattr(basket_operators, "_beyond_widest", counted)
+    found = basket_operators.partner_counts(members, basket_operators.product_profiles(members))
+    pairs = {pair for basket in baskets for pair in permutations(basket, 2)}
+    assert dict(tuples(found)) == Counter(product for product, _ in pairs)
+    assert sum(expanded) == 4
