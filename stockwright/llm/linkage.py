@@ -26,6 +26,22 @@ def lowest_reachable(count: int, left: np.ndarray, right: np.ndarray) -> np.ndar
     return labels
 
 
+def connect(left: np.ndarray, right: np.ndarray) -> Iterator[bool]:
+    """For each link in turn, whether it joins two nodes that the earlier links left apart."""
+    parents = {}
+
+    def root(node: int) -> int:
+        while (parent := parents.get(node, node)) != node:
+            parents[node] = parents.get(parent, parent)
+            node = parents[node]
+        return node
+
+    for ends in zip(left.tolist(), right.tolist()):
+        low, high = sorted(map(root, ends))
+        parents[high] = low
+        yield low != high
+
+
 def components(links: DataFrame) -> DataFrame:
     """(member, component) for every id in the two-column `links`, named by its smallest id.
 

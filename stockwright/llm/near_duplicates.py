@@ -6,6 +6,8 @@
    near copies of any size into one family with a linear number of checks.
 4. Nodes with few members outside their largest family are compared exhaustively, first by
    sketches and then on the full sets. Larger nodes branch on.
+5. Of the pairs that the sketches allow, the closest that connect their members are checked first.
+   The others are listed only where one of those fails and their ends are still apart.
 
 Only ids pass through the trees, and only the texts of candidates are shingled again.
 """
@@ -13,7 +15,7 @@ Only ids pass through the trees, and only the texts of candidates are shingled a
 from collections.abc import Iterator
 from fractions import Fraction
 from functools import cache
-from itertools import pairwise
+from itertools import compress, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -25,10 +27,10 @@ from stockwright.llm import buckets
 from stockwright.llm.chosen_path import Forest
 from stockwright.llm.columnar import Ragged, map_slices, slices, struct_of
 from stockwright.llm.frames import with_fields
-from stockwright.llm.linkage import components
+from stockwright.llm.linkage import components, connect
 from stockwright.llm.words import shingle_sets
 from stockwright.operators.joins import stack
-from stockwright.sources.scratch import materialize, release
+from stockwright.sources.scratch import materialize, release, row_count
 
 _SKETCH = "struct<n_shingles: long, fingerprint: binary, signature: binary>"
 _PARITY_BITS = 4096
@@ -120,12 +122,25 @@ def _link(docs: DataFrame, members: DataFrame, shingle_words: int, forest: Fores
     def confirmed(candidates: DataFrame) -> DataFrame:
         return _confirm(candidates, texts, shingle_words, forest.threshold)
 
+    def profiles(of: DataFrame) -> DataFrame:
+        parities = map_slices("text", lambda part: _parities(part, shingle_words), "binary")
+        return members.join(of.select("member", parities.alias("parities")), "member")
+
     families = components(confirmed(_anchor_candidates(shared))).toDF("member", "family")
     leaves = _leaves(shared.select("bucket", "member"), members, families, forest)
-    parities = map_slices("text", lambda part: _parities(part, shingle_words), "binary")
-    profiles = members.join(texts.select("member", parities.alias("parities")), "member")
-    links = confirmed(_leaf_candidates(leaves, profiles, forest))
+    closest = materialize(_leaf_candidates(leaves, profiles(texts), forest, spanning=True))
+    links = materialize(confirmed(closest))
     linked = components(links.union(families))
+
+    failed = closest.where("stands_in").join(links, ["member", "partner"], "left_anti")
+    doubtful = materialize(failed.select("bucket").distinct())
+    if row_count(doubtful):
+        nodes = leaves.select("bucket", "member").join(doubtful, "bucket", "left_semi")
+        nodes = nodes.join(linked.toDF("member", "family"), "member", "left")
+        nodes = materialize(buckets.unsettled(nodes))
+        held = texts.join(nodes.select("member").distinct(), "member")
+        others = _leaf_candidates(nodes, profiles(held), forest)
+        linked = components(confirmed(others).union(linked))
     release(shared, texts)
     return linked
 
@@ -195,30 +210,52 @@ def _parities(texts: pa.Array, shingle_words: int) -> pa.Array:
     return Ragged.of_lengths(parities, np.full(len(sets), _PARITY_BITS // 8)).to_binary()
 
 
-def _leaf_candidates(leaves: DataFrame, profiles: DataFrame, forest: Forest) -> DataFrame:
-    """The pairs whose signatures and parities allow a link, each from the first leaf with both."""
-    most_differing = (1 - forest.threshold) / (1 + forest.threshold)
+def _leaf_candidates(
+    leaves: DataFrame, profiles: DataFrame, forest: Forest, spanning: bool = False
+) -> DataFrame:
+    """The pairs whose signatures and parities allow a link, each from the first leaf with both.
+
+    With `spanning`, a tile leaves out the pairs that its closer ones would connect, and so gives
+    fewer pairs than it has members. Each pair of a tile that has left some out `stands_in`.
+    """
+    parts, whole = Fraction(str(forest.threshold)).as_integer_ratio()
 
     def screen(batch: pa.RecordBatch, offsets: np.ndarray) -> Iterator[pa.RecordBatch]:
         signatures, parities = _matrix(batch["signature"]), _matrix(batch["parities"], np.uint64)
         ids, sizes, leaf = (batch[name].to_numpy() for name in ("member", "n_shingles", "bucket"))
-        leaves_of = cache(lambda row: set(batch["leaves"][row].values.to_numpy().tolist()))
+        found = [np.empty((3, 0), np.int64)]
         for left, right in buckets.tile_pairs(batch, offsets):
             alike = (signatures[left] == signatures[right]).sum(axis=1) >= forest.min_agreement
             left, right = left[alike], right[alike]
-            differing = np.bitwise_count(parities[left] ^ parities[right]).sum(axis=1)
-            possible = differing <= np.ceil(most_differing * (sizes[left] + sizes[right]))
-            pairs = zip(left[possible].tolist(), right[possible].tolist())
-            if first := [(a, b) for a, b in pairs if min(leaves_of(a) & leaves_of(b)) == leaf[a]]:
-                # Ordered by id, a pair comes out the same when a lost task is run again.
-                low, high = np.sort(ids[np.transpose(first)], axis=0)
-                places = batch.select(buckets.TILE_KEY).take([a for a, _ in first])
-                yield places.append_column("member", high).append_column("partner", low)
+            differing = np.bitwise_count(parities[left] ^ parities[right]).sum(1, dtype=np.int64)
+            both = (sizes[left] + sizes[right]).astype(object)
+            possible = differing <= both * (whole - parts) // (whole + parts)
+            found.append(np.stack([left, right, differing])[:, possible])
+        left, right, differing = np.concatenate(found, axis=1)
+        # Ordered by id, the pairs come out the same when a lost task is run again.
+        low, high = np.sort([ids[left], ids[right]], axis=0)
+        tile = np.searchsorted(offsets, left, "right")
+        order = np.lexsort([high, low, differing, tile])
+
+        leaves_of = cache(lambda row: set(batch["leaves"][row].values.to_numpy().tolist()))
+        families, chosen, stands_in = buckets.family_labels(batch), [], []
+        for pairs in np.split(order, np.flatnonzero(np.diff(tile[order])) + 1):
+            ends = zip(pairs.tolist(), left[pairs].tolist(), right[pairs].tolist())
+            kept = first = [n for n, a, b in ends if min(leaves_of(a) & leaves_of(b)) == leaf[a]]
+            if spanning:
+                kept = list(compress(first, connect(families[left[first]], families[right[first]])))
+            chosen += kept
+            stands_in += [len(kept) < len(first)] * len(kept)
+        if chosen:
+            places = {name: batch[name].take(left[chosen]) for name in buckets.TILE_KEY}
+            columns = {"member": high[chosen], "partner": low[chosen], "stands_in": stands_in}
+            yield pa.record_batch(places | columns)
 
     lists = leaves.groupBy("member").agg(F.collect_list("bucket").alias("leaves"))
     described = leaves.join(profiles.join(lists, "member"), "member")
     tiled = buckets.tiles(described, forest.leaf_size)
-    pairs = buckets.map_tiles(tiled, screen, "bucket long, tile long, member long, partner long")
+    schema = "bucket long, tile long, member long, partner long, stands_in boolean"
+    pairs = buckets.map_tiles(tiled, screen, schema)
     blocks = (F.pmod(F.hash(end), F.lit(_TEXT_BLOCKS)) for end in ("member", "partner"))
     return pairs.withColumn("tile", F.xxhash64("tile", *blocks))
 
