@@ -2,16 +2,28 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
 
 from stockwright.functions.times import on_days, utc_month
+from stockwright.session import TASK_ROWS
 
 # The column that tables laid out by time are partitioned by.
 MONTH = "month"
 
 _ROWS_PER_FILE = 5_000_000
+# Fewer rows than this are not worth a task of their own, even if a core is idle.
+_FEW_ROWS = 50_000
+
+
+def task_count(spark: SparkSession, rows: int) -> int:
+    """How many tasks must share that many rows, so that a task's memory does not grow with them.
+
+    Spark sizes tasks by compressed bytes. A few ids take some twenty times as much in a hash table.
+    """
+    side_by_side = min(spark.sparkContext.defaultParallelism, rows // _FEW_ROWS)
+    return max(-(-rows // TASK_ROWS.get(spark)), side_by_side, 1)
 
 
 def clustered(table: DataFrame, column: str, row_id: str) -> DataFrame:
@@ -25,14 +37,20 @@ def clustered(table: DataFrame, column: str, row_id: str) -> DataFrame:
     return table.repartitionByRange(file_count, column, row_id).sortWithinPartitions(column, row_id)
 
 
-def by_month(rows: DataFrame, column: str, tie_breaker: str) -> DataFrame:
+def in_ranges(rows: DataFrame, tasks: int | None, *columns: str) -> DataFrame:
+    """Rows in that many ranges of the columns, or in as many as Spark chooses."""
+    return rows.repartitionByRange(tasks, *columns) if tasks else rows.repartitionByRange(*columns)
+
+
+def by_month(rows: DataFrame, column: str, tie_breaker: str, tasks: int | None = None) -> DataFrame:
     """Rows in ranges of a date or time, with the `MONTH` column to partition them by."""
+    return with_month(in_ranges(rows, tasks, column, tie_breaker), column, tie_breaker)
+
+
+def with_month(rows: DataFrame, column: str, tie_breaker: str) -> DataFrame:
+    """`by_month` for rows that already lie in such ranges."""
     month = F.trunc(column, "month") if _is_date(rows, column) else utc_month(column)
-    return (
-        rows.repartitionByRange(column, tie_breaker)
-        .withColumn(MONTH, month)
-        .sortWithinPartitions(MONTH, column, tie_breaker)
-    )
+    return rows.withColumn(MONTH, month).sortWithinPartitions(MONTH, column, tie_breaker)
 
 
 def between_days(table: DataFrame, column: str, first: date, last: date) -> DataFrame:

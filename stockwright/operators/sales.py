@@ -103,13 +103,22 @@ def best_sellers(
     )
 
 
-def sales_per_day(orders: DataFrame, order_items: DataFrame) -> DataFrame:
-    """Units, revenue and distinct orders per UTC `sales_date` and product."""
-    return (
-        sold_lines(orders, order_items, utc_date("created_at").alias("sales_date"))
-        .groupBy("sales_date", "product_id")
-        .agg(*sales_of_lines(), F.count_distinct("order_id").alias("order_count"))
-    )
+def sales_per_day(
+    orders: DataFrame, order_items: DataFrame, tasks: int | None = None, by_range: bool = False
+) -> DataFrame:
+    """Units, revenue and distinct orders per UTC `sales_date` and product.
+
+    There are nearly as many sums as lines, so summing before the shuffle saves little and fills
+    the memory. With `tasks`, the lines are first dealt out to that many by day and product, hashed
+    or `by_range`, and the sums stay where they are taken.
+    """
+    key = ["sales_date", "product_id"]
+    lines = sold_lines(orders, order_items, utc_date("created_at").alias("sales_date"))
+    if tasks:
+        deal = lines.repartitionByRange if by_range else lines.repartition
+        lines = deal(tasks, *key)
+    order_count = F.count_distinct("order_id").alias("order_count")
+    return lines.groupBy(key).agg(*sales_of_lines(), order_count)
 
 
 def sales_per_range(ranges: DataFrame, orders: DataFrame, order_items: DataFrame) -> DataFrame:

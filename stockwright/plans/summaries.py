@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from stockwright.functions.statuses import is_sold
 from stockwright.operators import sales
 from stockwright.operators.joins import added_to, stack
-from stockwright.operators.layout import MONTH, by_month
+from stockwright.operators.layout import MONTH, by_month, task_count, with_month
 from stockwright.sources.feeds import within_range
 from stockwright.sources.scratch import materialize
 from stockwright.sources.store import DELETED, Change, Difference, Store, empty_table, merged, whole
@@ -85,7 +85,9 @@ def merged_days(rows: DataFrame, **options) -> Change:
 
 def rebuilt_daily_sales(store: Store) -> dict[str, Change]:
     """Daily sales from all orders, by their stored statuses."""
-    days = by_month(sales.sales_per_day(*store.read_all(*_DAILY_SOURCES)), *DAILY_KEY)
+    orders, items = store.read_all(*_DAILY_SOURCES)
+    tasks = task_count(store.spark, items.count())
+    days = with_month(sales.sales_per_day(orders, items, tasks, by_range=True), *DAILY_KEY)
     return {
         DAILY_SALES: whole(days, partition_by=[MONTH], sources=_DAILY_SOURCES),
         _OVERRIDES: whole(empty_table(store.spark, _OVERRIDE_SCHEMA)),
