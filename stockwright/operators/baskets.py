@@ -8,10 +8,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stockwright.operators.joins import join_summary, repeated_join, stack
+from stockwright.operators.joins import join_summary, stack
+from stockwright.operators.layout import task_count
 from stockwright.operators.ordered import in_order, position
+from stockwright.operators.pooling import pooled_shares
 from stockwright.operators.sales import sold_lines
-from stockwright.session import BASKET_WIDTH
+from stockwright.session import BASKET_WIDTH, SLICE_ROWS
 from stockwright.sources.scratch import materialize, release, row_count
 
 PAIR = ["product_a", "product_b"]
@@ -159,13 +161,58 @@ def product_profiles(members: DataFrame) -> DataFrame:
 
 
 def partner_counts(members: DataFrame, profiles: DataFrame) -> DataFrame:
-    """`partner_count`: how many other products share a basket with each product.
+    """`partner_count`: how many other products share a basket with each product."""
+    in_wide = F.col("widest.width") > BASKET_WIDTH.get(members.sparkSession)
+    listed = _listed_partners(members, profiles, in_wide)
+    if profiles.where(in_wide).isEmpty():
+        return listed
+    theirs = members.join(profiles.where(in_wide), "product_id", "left_semi")
+    needed = join_summary(members, theirs.select("order_id").distinct(), "order_id", "left_semi")
+    bitmaps = _bitmaps(needed, profiles)
+    return stack([listed, _mapped_partners(members, profiles.where(in_wide), bitmaps)])
+
+
+def _listed_partners(members: DataFrame, profiles: DataFrame, in_wide: Column) -> DataFrame:
+    """`partner_count` of the products that are not `in_wide` baskets.
+
+    A basket travels to its products as one list, and pairs exist only in the task that counts
+    them. The partners of a popular product are hashed into slices, which are counted apart.
+    """
+    spark, slices = members.sparkSession, F.col("slices")
+    needed = F.when(in_wide, 0).otherwise(F.ceil(F.col("weight") / SLICE_ROWS.get(spark)))
+    exceptions = profiles.select("product_id", needed.alias("slices")).where(slices != 1)
+    pair_count = profiles.where(~in_wide).agg(F.sum("weight")).first()[0] or 0
+
+    def slice_of(partner: Column) -> Column:
+        return F.pmod(F.xxhash64(partner), slices)
+
+    is_sliced = slices.isNotNull()
+    met = F.when(is_sliced, F.array_distinct(F.transform("partners", slice_of)))
+    in_slice = F.filter("partners", lambda partner: slice_of(partner) == F.col("slice"))
+    return (
+        members.where(F.col("width") <= BASKET_WIDTH.get(spark))
+        .repartition(task_count(spark, row_count(members)), "order_id")
+        .withColumn("partners", F.collect_list("product_id").over(Window.partitionBy("order_id")))
+        .join(materialize(exceptions), "product_id", "left")
+        .where(~slices.eqNullSafe(0))
+        .withColumn("slice", F.explode_outer(met))
+        .withColumn("partners", F.when(is_sliced, in_slice).otherwise(F.col("partners")))
+        .repartition(task_count(spark, pair_count), "product_id", "slice")
+        .select("product_id", "slice", F.explode("partners").alias("partner"))
+        .where(F.col("partner") != F.col("product_id"))
+        .distinct()
+        .groupBy("product_id")
+        .agg(F.count("*").alias("partner_count"))
+    )
+
+
+def _mapped_partners(members: DataFrame, profiles: DataFrame, bitmaps: DataFrame) -> DataFrame:
+    """`partner_count` of the products in `profiles`, given the bitmaps of all their baskets.
 
     A product's partners are those of its widest basket, whose size is known, plus the bits that
     the bitmaps of its other baskets add. The widest basket is therefore never expanded. Other wide
     baskets are expanded only for one leader of all products that lie in the same wide ones.
     """
-    bitmaps = _bitmaps(members, profiles)
     is_wide = F.col("width") > BASKET_WIDTH.get(members.sparkSession)
     leaders = materialize(_leaders(members.where(is_wide)))
     widest = profiles.join(leaders, "product_id", "left").select(
@@ -236,23 +283,14 @@ def basket_rank(
 
     The links are never built. A product puts the same share into each of its baskets and gets
     back what the others have put there, so an iteration is linear in the number of members. These
-    are laid out once by product and once by basket, and from then on only shares and sums move.
+    are laid out once, and from then on only shares and sums move.
     """
     even = 1 / max(row_count(profiles), 1)
     scores = profiles.select("product_id", "order_count", "weight", F.lit(even).alias("score"))
     share = F.col("score") / F.col("weight")
-    counted = members.drop("width").join(profiles.select("product_id", "order_count"), "product_id")
-    with (
-        repeated_join(counted, "product_id", "order_count") as to_baskets,
-        repeated_join(members, "order_id", "width") as to_products,
-    ):
+    with pooled_shares(members) as pool:
         for iteration in range(iterations):
-            pots = (
-                to_baskets(scores.select("product_id", "order_count", share.alias("share")))
-                .groupBy("order_id")
-                .agg(F.sum("share").alias("pot"), F.count("*").alias("width"))
-            )
-            collected = to_products(pots).groupBy("product_id").agg(F.sum("pot").alias("collected"))
+            collected = pool(scores.select("product_id", share.alias("share")))
             from_others = F.col("collected") - F.col("order_count") * share
             superseded = scores
             scores = materialize(

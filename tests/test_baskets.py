@@ -8,8 +8,9 @@ import pytest
 
 from stockwright.operators import baskets as basket_operators
 from stockwright.operators.components import connected_components
+from stockwright.operators.pooling import pooled_shares
 from stockwright.plans.baskets import affinity
-from stockwright.session import BASKET_WIDTH
+from stockwright.session import BASKET_WIDTH, SLICE_ROWS, TASK_ROWS
 from stockwright.sources.scratch import materialize
 from tests.tables import assert_same_rows, expected_by_sql, read_tables, tuples
 
@@ -132,3 +133,26 @@ def test_overlapping_wide_baskets_are_expanded_once(spark, configure, monkeypatc
     pairs = {pair for basket in baskets for pair in permutations(basket, 2)}
     assert dict(tuples(found)) == Counter(product for product, _ in pairs)
     assert sum(expanded) == 4
+
+
+def test_pooling_moves_nothing_by_basket(spark, configure, capsys):
+    configure({TASK_ROWS.key: 20, "spark.sql.autoBroadcastJoinThreshold": -1})
+    members = spark.range(600).selectExpr("id div 3 order_id", "id % 6 product_id", "3 width")
+    with pooled_shares(materialize(members)) as pool:
+        collected = pool(spark.range(6).selectExpr("id product_id", "double(id) share"))
+        assert tuples(collected) == [(n, 300 if n < 3 else 1200) for n in range(6)]
+        collected.select("*").explain()
+    moves = [line for line in capsys.readouterr().out.splitlines() if "ENSURE_REQUIREMENTS" in line]
+    assert len(moves) == 3 and not any("order_id" in line for line in moves)
+
+
+@pytest.mark.parametrize("width", [4, 128])
+def test_ranks_are_the_same_however_the_work_is_split(spark, make_store, configure, width):
+    draw = random.Random(3)
+    narrow = [[0, *draw.sample(range(1, 90), draw.randint(1, 3))] for _ in range(150)]
+    folder = store_of_baskets(make_store, [range(20, 60), range(50, 58), *narrow])
+    expected = tuples(affinity.product_basket_rank(spark, folder, iterations=2))
+    partners = Counter(product for product, _ in basket_counts(folder)[1])
+    assert {product: count for product, count, _ in expected} == partners
+    configure({TASK_ROWS.key: 20, SLICE_ROWS.key: 16, BASKET_WIDTH.key: width})
+    assert_same_rows(affinity.product_basket_rank(spark, folder, iterations=2), expected)
