@@ -14,7 +14,7 @@ from stockwright.operators import sales
 from stockwright.operators.joins import added_to, stack
 from stockwright.operators.layout import MONTH, by_month, task_count, with_month
 from stockwright.sources.feeds import within_range
-from stockwright.sources.scratch import materialize
+from stockwright.sources.scratch import materialize, row_count
 from stockwright.sources.store import DELETED, Change, Difference, Store, empty_table, merged, whole
 
 DAILY_SALES = "daily_sales"
@@ -78,9 +78,9 @@ def listed_products(store: Store, table: str) -> DataFrame:
     return store.read(table).where(F.col("listed") > 0).drop("listed")
 
 
-def merged_days(rows: DataFrame, **options) -> Change:
+def merged_days(rows: DataFrame, tasks: int | None = None, **options) -> Change:
     """Changed rows of a table of daily sales, in that table's layout."""
-    return merged(by_month(rows, *DAILY_KEY), DAILY_KEY, partition_by=[MONTH], **options)
+    return merged(by_month(rows, *DAILY_KEY, tasks), DAILY_KEY, partition_by=[MONTH], **options)
 
 
 def rebuilt_daily_sales(store: Store) -> dict[str, Change]:
@@ -111,6 +111,7 @@ def updated_daily_sales(store: Store, statuses: DataFrame) -> SalesUpdate:
     table = store.read(DAILY_SALES).drop(MONTH)
     backlog = store.backlog(DAILY_SALES, *_DAILY_SOURCES)
     if backlog is None:
+        tasks = task_count(store.spark, max(table.count(), items.count()))
         lost = table
     else:
         earlier = store.read(_OVERRIDES)
@@ -121,21 +122,22 @@ def updated_daily_sales(store: Store, statuses: DataFrame) -> SalesUpdate:
             materialize(within_range(rows, touched, "order_id").join(touched, "order_id"))
             for rows in (orders, items)
         )
-        lost = _sales(
-            _as_before(orders, backlog.get("shop_orders"), "order_id"),
-            _as_before(items, backlog.get("order_items"), "order_item_id"),
-            earlier,
-        )
+        old_orders = _as_before(orders, backlog.get("shop_orders"), "order_id")
+        old_items = _as_before(items, backlog.get("order_items"), "order_item_id")
+        tasks = task_count(store.spark, row_count(old_items) + row_count(items))
+        lost = _sales(old_orders, old_items, earlier, tasks)
     negated = lost.withColumns({name: -F.col(name) for name in DAILY_MEASURES})
     deltas = materialize(
-        stack([_sales(orders, items, overrides), negated])
+        stack([_sales(orders, items, overrides, tasks), negated])
+        .repartition(tasks, *DAILY_KEY)
         .groupBy(DAILY_KEY)
         .agg(*sales.summed_sales(), F.sum("order_count").alias("order_count"))
         .where(" OR ".join(f"{name} != 0" for name in DAILY_MEASURES))
     )
     totals = added_to(within_range(table, deltas, "sales_date"), deltas, DAILY_KEY)
     rows = materialize(totals.withColumn(DELETED, F.col("order_count") == 0))
-    days = merged_days(rows.drop("before"), sources=_DAILY_SOURCES)
+    tasks = task_count(store.spark, row_count(rows))
+    days = merged_days(rows.drop("before"), tasks, sources=_DAILY_SOURCES)
     return SalesUpdate(rows, {DAILY_SALES: days, _OVERRIDES: whole(overrides)})
 
 
@@ -145,7 +147,7 @@ def _as_before(rows: DataFrame, difference: Difference | None, key: str) -> Data
     return stack([rows.join(difference.added, key, "left_anti"), difference.removed])
 
 
-def _sales(orders: DataFrame, items: DataFrame, overrides: DataFrame) -> DataFrame:
+def _sales(orders: DataFrame, items: DataFrame, overrides: DataFrame, tasks: int) -> DataFrame:
     counted = orders.join(overrides, "order_id", "left")
     status = F.coalesce("counted_as", "status")
-    return sales.sales_per_day(counted.withColumn("status", status), items)
+    return sales.sales_per_day(counted.withColumn("status", status), items, tasks)

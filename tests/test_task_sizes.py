@@ -32,3 +32,11 @@ def test_daily_sales(spark, busy_day, output_dir):
     found = JOBS["daily_sales"](spark, folder, output_dir)
     assert_same_rows(found, expected_by_sql("daily_sales", folder))
     assert_written_by_small_tasks(output_dir, "daily_sales")
+
+
+def test_refreshed_daily_sales(spark, busy_day, output_dir):
+    requests = [{"order_id": n, "new_status": "cancelled"} for n in range(1, 11)]
+    folder = busy_day(status_requests=requests)
+    found = JOBS["refresh_daily_sales"](spark, folder, output_dir)
+    assert_same_rows(found, expected_by_sql("refresh_daily_sales", folder))
+    assert_written_by_small_tasks(output_dir, "daily_sales", LINES + LINES // 2)
