@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from stockwright.functions.times import utc_week
 from stockwright.operators import history, sales
 from stockwright.operators.joins import stack
-from stockwright.operators.layout import MONTH
+from stockwright.operators.layout import MONTH, task_count
 from stockwright.plans.summaries import DAILY_KEY, merged_days
 from stockwright.sources.feeds import within_range
 from stockwright.sources.schemas import SCHEMAS
@@ -63,8 +63,10 @@ def stream_daily_sales(
 
 def _add_days(store: Store, orders: DataFrame) -> dict[str, Change]:
     items = within_range(store.read("order_items"), orders, "order_id")
-    deltas = sales.sales_per_day(orders, items)
-    return {LIVE_DAILY_SALES: merged_days(new_totals(store, LIVE_DAILY_SALES, deltas, DAILY_KEY))}
+    tasks = task_count(store.spark, items.count())
+    deltas = sales.sales_per_day(orders, items, tasks)
+    totals = new_totals(store, LIVE_DAILY_SALES, deltas, DAILY_KEY)
+    return {LIVE_DAILY_SALES: merged_days(totals, tasks)}
 
 
 def stream_weekly_best_sellers(

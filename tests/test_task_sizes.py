@@ -40,3 +40,10 @@ def test_refreshed_daily_sales(spark, busy_day, output_dir):
     found = JOBS["refresh_daily_sales"](spark, folder, output_dir)
     assert_same_rows(found, expected_by_sql("refresh_daily_sales", folder))
     assert_written_by_small_tasks(output_dir, "daily_sales", LINES + LINES // 2)
+
+
+def test_streamed_daily_sales(spark, busy_day, output_dir):
+    folder = busy_day()
+    found = JOBS["stream_daily_sales"](spark, folder, output_dir)
+    assert_same_rows(found, expected_by_sql("daily_sales", folder))
+    assert_written_by_small_tasks(output_dir, "live_daily_sales")
