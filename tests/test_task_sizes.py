@@ -47,3 +47,8 @@ def test_streamed_daily_sales(spark, busy_day, output_dir):
     found = JOBS["stream_daily_sales"](spark, folder, output_dir)
     assert_same_rows(found, expected_by_sql("daily_sales", folder))
     assert_written_by_small_tasks(output_dir, "live_daily_sales")
+
+
+def test_daily_sales_of_the_live_store(spark, busy_day, output_dir):
+    JOBS["stream_live_store"](spark, busy_day(), output_dir)
+    assert_written_by_small_tasks(output_dir, "daily_sales")
