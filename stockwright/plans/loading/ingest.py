@@ -74,7 +74,7 @@ def merge_stock_counts(
     rows, *tables, inventory = store.read_all("import_rows", "products", "warehouses", "inventory")
     checked = staging.check_stock_counts(rows, *tables, inventory)
     result = materialize(staging.merge_counts(inventory, staging.accepted(checked)))
-    rejected = staging.quarantined(checked, rows)
+    rejected = staging.quarantined(checked, _staged(store, "stock"))
     store.publish({"inventory": whole(result), "stock_quarantine": whole(rejected)})
     return result.select(*STOCK_KEY, *QUANTITIES, available(), "action")
 
@@ -90,14 +90,17 @@ def upsert_products(
     rows, products, categories = store.read_all("import_rows", "products", "categories")
     checked = staging.check_product_updates(rows, categories, as_of)
     result = materialize(staging.merge_products(products, staging.accepted(checked)))
-    rejected = staging.quarantined(checked, rows)
+    rejected = staging.quarantined(checked, _staged(store, "product"))
     store.publish({"products": whole(result), "catalogue_quarantine": whole(rejected)})
     return result.select("product_id", "sku", "category_id", "name", "price", "is_active", "action")
 
 
+def _staged(store: Store, entity: str) -> DataFrame:
+    return store.read("import_rows").where(F.col("entity") == entity)
+
+
 def _waiting(store: Store, entity: str) -> DataFrame:
-    rows = store.read("import_rows").where(F.col("entity") == entity)
-    return not_yet_in(store, f"{entity}_load_log", rows, ["row_id"])
+    return not_yet_in(store, f"{entity}_load_log", _staged(store, entity), ["row_id"])
 
 
 def _load(
@@ -105,7 +108,7 @@ def _load(
 ) -> DataFrame:
     """Publish the changes with the entity's log and quarantine, and return the whole log."""
     values = (F.when(F.col("refusal").isNull(), F.col(name)).alias(name) for name in logged)
-    rejected = staging.quarantined(checked, store.read("import_rows"))
+    rejected = staging.quarantined(checked, _staged(store, entity))
     records = {
         f"{entity}_load_log": appended(checked.select("row_id", "refusal.sqlstate", *values)),
         f"{entity}_quarantine": appended(rejected),

@@ -112,7 +112,7 @@ def updated_daily_sales(store: Store, statuses: DataFrame) -> SalesUpdate:
     backlog = store.backlog(DAILY_SALES, *_DAILY_SOURCES)
     if backlog is None:
         tasks = task_count(store.spark, max(table.count(), items.count()))
-        lost = table
+        totals = _compared(table, _sales(orders, items, overrides, tasks))
     else:
         earlier = store.read(_OVERRIDES)
         differing = [earlier.exceptAll(overrides), overrides.exceptAll(earlier)]
@@ -126,21 +126,29 @@ def updated_daily_sales(store: Store, statuses: DataFrame) -> SalesUpdate:
         old_items = _as_before(items, backlog.get("order_items"), "order_item_id")
         tasks = task_count(store.spark, row_count(old_items) + row_count(items))
         lost = _sales(old_orders, old_items, earlier, tasks)
-    negated = lost.withColumns({name: -F.col(name) for name in DAILY_MEASURES})
-    deltas = materialize(
-        stack([_sales(orders, items, overrides, tasks), negated])
-        .repartition(tasks, *DAILY_KEY)
-        .groupBy(DAILY_KEY)
-        .agg(*sales.summed_sales(), F.sum("order_count").alias("order_count"))
-        .where(" OR ".join(f"{name} != 0" for name in DAILY_MEASURES))
-    )
-    totals = added_to(within_range(table, deltas, "sales_date"), deltas, DAILY_KEY)
+        negated = lost.withColumns({name: -F.col(name) for name in DAILY_MEASURES})
+        deltas = materialize(
+            stack([_sales(orders, items, overrides, tasks), negated])
+            .repartition(tasks, *DAILY_KEY)
+            .groupBy(DAILY_KEY)
+            .agg(*sales.summed_sales(), F.sum("order_count").alias("order_count"))
+            .where(" OR ".join(f"{name} != 0" for name in DAILY_MEASURES))
+        )
+        totals = added_to(within_range(table, deltas, "sales_date"), deltas, DAILY_KEY)
     rows = materialize(totals.withColumn(DELETED, F.col("order_count") == 0))
     tasks = task_count(store.spark, row_count(rows))
     days = merged_days(rows.drop("before"), tasks, sources=_DAILY_SOURCES)
     return SalesUpdate(rows, {DAILY_SALES: days, _OVERRIDES: whole(overrides)})
 
 
+def _compared(table: DataFrame, rebuilt: DataFrame) -> DataFrame:
+    """The rebuilt sums that differ from the table's, with those `before`; 0 for rows now gone."""
+    old = table.select(*DAILY_KEY, F.struct(*DAILY_MEASURES).alias("before"))
+    sums = {name: F.coalesce(name, F.lit(0)) for name in DAILY_MEASURES}
+    both = rebuilt.join(old, DAILY_KEY, "full").withColumns(sums)
+    return both.where(~F.struct(*DAILY_MEASURES).eqNullSafe(F.col("before")))
+
+
 def _as_before(rows: DataFrame, difference: Difference | None, key: str) -> DataFrame:
     if difference is None:
         return rows

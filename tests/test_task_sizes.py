@@ -6,7 +6,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from stockwright.jobs import JOBS
+from stockwright.plans import summaries
 from stockwright.session import TASK_ROWS
+from stockwright.sources.store import Store, whole
 from tests.tables import assert_same_rows, expected_by_sql
 
 LINES, LIMIT = 600, 100
@@ -52,3 +54,22 @@ def test_streamed_daily_sales(spark, busy_day, output_dir):
 def test_daily_sales_of_the_live_store(spark, busy_day, output_dir):
     JOBS["stream_live_store"](spark, busy_day(), output_dir)
     assert_written_by_small_tasks(output_dir, "daily_sales")
+
+
+def test_daily_sales_after_their_lines_were_replaced(spark, busy_day, output_dir, monkeypatch):
+    store = Store(spark, busy_day(), output_dir)
+    store.publish(summaries.rebuilt_daily_sales(store))
+    lines = store.read("order_items").replace({0: 1, 2: LINES}, subset=["product_id"])
+    store.publish({"order_items": whole(lines)})
+    readers, materialize = [], summaries.materialize
+
+    def watched(frame):
+        readers.append(any("/daily_sales/" in file for file in frame.inputFiles()))
+        return materialize(frame)
+
+    monkeypatch.setattr(summaries, "materialize", watched)
+    store.publish(summaries.current_daily_sales(store))
+    found = store.read("daily_sales").select("product_id", "units_sold", "revenue", "order_count")
+    assert_same_rows(found, [(1, 2, 2, 2), *((n, 1, 1, 1) for n in range(3, LINES + 1))])
+    assert_written_by_small_tasks(output_dir, "daily_sales", LINES + 4)
+    assert sum(readers) == 1
