@@ -10,17 +10,18 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stockwright.functions.times import instant
-from stockwright.operators.joins import stack
+from stockwright.operators.joins import join_summary, stack
+from stockwright.operators.layout import task_count
 from stockwright.operators.ordered import group_sum, in_order, position
 from stockwright.operators.sales import sold_lines
 from stockwright.plans.models.quality import report_quality
-from stockwright.sources.scratch import materialize
+from stockwright.sources.scratch import materialize, row_count
 from stockwright.sources.store import Store
 
 PURCHASE = ["customer_id", "product_id"]
 # Everyone's taste starts out as the general one, with the weight of this many purchases.
 _PRIOR_PURCHASES = 3.0
-_PLACES_PER_PAGE = 100_000
+_CHARTS = {"overall": [], "category": ["category_id"]}
 
 
 def recommend_products(
@@ -49,7 +50,7 @@ def recommend_products(
         .agg(F.count("*").alias("purchases"))
         .join(customers, "customer_id", "left_semi")
     )
-    candidates = materialize(_candidates(tastes, charts, count).join(bought, PURCHASE, "left_anti"))
+    candidates = _candidates(tastes, bought, charts, count)
     suggestions = materialize(_best(candidates, F.desc("score"), count))
 
     lists = {"model": suggestions, "baseline": _best(candidates, F.col("overall_rank"), count)}
@@ -75,7 +76,7 @@ def _charts(bought: DataFrame, products: DataFrame) -> DataFrame:
         .select("product_id", "category_id", F.coalesce("buyers", F.lit(0)).alias("buyers"))
     )
     most_bought = [-F.col("buyers"), "product_id"]
-    for chart, keys in [("overall", []), ("category", ["category_id"])]:
+    for chart, keys in _CHARTS.items():
         active = in_order(
             active,
             keys,
@@ -86,33 +87,60 @@ def _charts(bought: DataFrame, products: DataFrame) -> DataFrame:
     return materialize(active)
 
 
-def _candidates(tastes: DataFrame, charts: DataFrame, count: int) -> DataFrame:
-    """Every product that can be among a customer's best `count`, with its `score`.
+def _candidates(tastes: DataFrame, bought: DataFrame, charts: DataFrame, count: int) -> DataFrame:
+    """Every new product that can be among a customer's best `count`, with its `score`.
 
-    Scores fall down each chart, and a customer has bought no more of a chart's products than they
-    have purchases there. So the best new ones lie within that many places plus `count`.
+    Scores fall down each chart, so these are the first `count` that the customer has not bought,
+    overall and in each category of their taste. They are spelled out in the task that ranks them.
     """
-
-    def head_of(chart: str, rows: DataFrame, *keys: str) -> DataFrame:
-        # Places are listed a page at a time, so a customer who has bought it all is spread out.
-        last, page = F.col("purchases") + count, F.col("page")
-        pages = F.sequence(F.lit(1), last, F.lit(_PLACES_PER_PAGE))
-        places = F.sequence(page, F.least(page + _PLACES_PER_PAGE - 1, last))
-        return (
-            rows.withColumn("page", F.explode(pages))
-            .repartition("customer_id", "page")
-            .select("customer_id", *keys, F.explode(places).alias(f"{chart}_rank"))
-            .join(charts, [*keys, f"{chart}_rank"])
+    entry, ranks = ["chart", "place"], ["category_id", "overall_rank", "category_rank"]
+    ranked = materialize(bought.join(charts, "product_id").select("customer_id", *ranks))
+    totals = tastes.select("customer_id", F.lit(0).alias("purchases")).distinct()
+    wanted = materialize(
+        stack(
+            _free_places(chart, rows, ranked, count)
+            for chart, rows in [("overall", totals), ("category", tastes.dropna())]
         )
+    )
+
+    def places(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("place", F.explode("places")).drop("places")
 
-    totals = tastes.groupBy("customer_id").agg(F.sum("purchases").alias("purchases"))
-    heads = stack([head_of("overall", totals), head_of("category", tastes, "category_id")])
-    own_taste = F.coalesce("purchases", F.lit(0)) * F.col("category_share")
-    score = own_taste + _PRIOR_PURCHASES * F.col("overall_share")
+    entries = stack(
+        charts.withColumns({"chart": _chart_name(chart), "place": F.col(f"{chart}_rank")})
+        for chart in _CHARTS
+    )
+    heads = materialize(entries.join(places(wanted).select(entry).distinct(), entry))
+    # A product from the overall chart that suits the customer's taste also comes from the chart of
+    # its category, and has its full score there.
+    score = F.col("purchases") * F.col("category_share") + _PRIOR_PURCHASES * F.col("overall_share")
+    tasks = task_count(charts.sparkSession, row_count(wanted) * count)
     return (
-        heads.join(tastes, ["customer_id", "category_id"], "left")
-        .select(*PURCHASE, "overall_rank", score.alias("score"))
-        .distinct()
+        places(wanted.repartition(tasks, "customer_id"))
+        .join(heads, entry)
+        .groupBy(*PURCHASE, "overall_rank")
+        .agg(F.max(score).alias("score"))
+    )
+
+
+def _chart_name(chart: str) -> Column:
+    return F.concat_ws(" ", F.lit(chart), *_CHARTS[chart])
+
+
+def _free_places(chart: str, tastes: DataFrame, ranked: DataFrame, count: int) -> DataFrame:
+    """For each taste, the first `count` `places` of a `chart` that the customer has not bought."""
+    owner, rank = ["customer_id", *_CHARTS[chart]], f"{chart}_rank"
+    taken = (
+        in_order(ranked.select(*owner, rank), owner, [rank], taken=position())
+        .withColumn("free_above", F.col(rank) - F.col("taken"))
+        .where(F.col("free_above") < count)
+    )
+    # Each taken place with fewer than n free ones above it moves the n-th free one down.
+    moved = (n + F.count_if(F.col("free_above") < n) for n in range(1, count + 1))
+    free = taken.groupBy(owner).agg(F.array(*moved).cast("array<long>").alias("places"))
+    places = F.coalesce("places", F.sequence(F.lit(1), F.lit(count))).alias("places")
+    return join_summary(tastes, free, owner).select(
+        "customer_id", "purchases", _chart_name(chart).alias("chart"), places
     )
 
 
