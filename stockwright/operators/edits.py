@@ -3,7 +3,7 @@
 The message of a refusal here is the name of the rule that was broken.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -104,20 +104,43 @@ def check_copies(table: str, rows: DataFrame, checked_parents: Tables) -> DataFr
     """A stored table of the rows, each with the `refusal` that an empty table would give it.
 
     Rows go in by id, which they keep, and only accepted ones hold their key. A refusal is
-    `cascaded` if the row's only fault is that a parent was refused.
+    `cascaded` if the row's only fault is that a parent was refused. All rows are stored once, and
+    only those that may share a key move on to compete for it.
     """
-    checked = _with_orphan_refusal(table, rows, checked_parents).withColumns(
-        {"row_id": F.col(rows.columns[0]), "refusal": _value_refusal(table, rows.columns)}
+    keys = constraints.unique_keys(table)
+    stored = materialize(
+        _with_orphan_refusal(table, _with_contested(rows, keys.values()), checked_parents)
+        .withColumn("refusal", _value_refusal(table, rows.columns))
+        .select(*rows.columns, "refusal", "orphan", "parents_exist", "contested")
     )
-    is_sound = F.coalesce("refusal", "orphan").isNull()
-    for name, key in constraints.unique_keys(table).items():
-        in_use = refuse(F.col("key_taken"), errors.UNIQUE_VIOLATION, name)
-        stored = materialize(checked)
-        checked = constraints.with_key_taken(stored, rows.limit(0), F.struct(*key), is_sound)
-        checked = checked.withColumn("refusal", F.coalesce("refusal", in_use))
     cascaded = F.col("refusal").isNull() & F.col("orphan").isNotNull() & F.col("parents_exist")
-    refusal = F.coalesce("refusal", "orphan").alias("refusal")
-    return materialize(checked.select(*rows.columns, refusal, cascaded.alias("cascaded")))
+    refusal = F.coalesce("refusal", "orphan")
+    verdict = [*rows.columns, refusal.alias("refusal"), cascaded.alias("cascaded")]
+    if not keys:
+        return stored.select(verdict)
+
+    rivals = stored.where("contested").withColumn("row_id", F.col(rows.columns[0]))
+    for name, key in keys.items():
+        in_use = refuse(F.col("key_taken"), errors.UNIQUE_VIOLATION, name)
+        rivals = constraints.with_key_taken(rivals, rows.limit(0), F.struct(*key), refusal.isNull())
+        rivals = materialize(rivals.withColumn("refusal", F.coalesce("refusal", in_use)))
+    return stack(part.select(verdict) for part in (stored.where("NOT contested"), rivals))
+
+
+def _with_contested(rows: DataFrame, keys: Iterable[list[Column]]) -> DataFrame:
+    """Add `contested`, which is true at least for the rows that share one of the keys.
+
+    Rows are matched by a key's first part alone. For order lines that is their parent's id, so one
+    shuffle serves both lookups.
+    """
+    flagged = rows.withColumn("contested", F.lit(False))
+    for first, *others in keys:
+        repeated = rows.groupBy(first.alias("_part"), *others).count().where(F.col("count") > 1)
+        parts = materialize(repeated.select("_part").distinct())
+        contested = F.col("contested") | F.col("_part").isNotNull() | first.isNull()
+        flagged = flagged.join(parts, first == F.col("_part"), "left")
+        flagged = flagged.withColumn("contested", contested).drop("_part")
+    return flagged
 
 
 def check_updates(

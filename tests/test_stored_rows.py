@@ -3,6 +3,7 @@
 import pytest
 
 from stockwright.jobs import JOBS
+from stockwright.operators import edits
 from stockwright.plans.models import recommendations
 from stockwright.sources.scratch import materialize, row_count
 from tests.tables import assert_same_rows
@@ -38,3 +39,20 @@ def test_candidates_are_ranked_without_being_stored(spark, make_store, rows_stor
     expected = [(n, rank, product) for n in people for rank, product in enumerate(new, 1)]
     assert_same_rows(JOBS["recommend_products"](spark, folder), expected)
     assert max(sizes) == len(expected)
+
+
+def test_only_lines_that_may_share_a_key_are_stored_twice(spark, make_store, rows_stored_by):
+    pairs = [(order, product) for order in range(1, 51) for product in range(1, 5)]
+    pairs += [(1, 1), (2, 9), (2, 9)]
+    folder = make_store(
+        categories=[{}],
+        warehouses=[{}],
+        customers=[{}],
+        products=[{"sku": f"SKU-{n}"} for n in range(4)],
+        shop_orders=[{}] * 50,
+        order_items=[{"order_id": order, "product_id": product} for order, product in pairs],
+    )
+    sizes = rows_stored_by(edits)
+    rejected = JOBS["enforce_store_constraints"](spark, folder).select("row_id", "sqlstate")
+    assert_same_rows(rejected, [(201, "23505"), (202, "23503"), (203, "23503")])
+    assert sum(sizes) < 1.5 * len(pairs)
