@@ -10,7 +10,7 @@ from stockwright import errors
 from stockwright.functions.money import line_total, money_sum
 from stockwright.functions.statuses import is_sold
 from stockwright.functions.times import floor_div, on_days, utc_date
-from stockwright.operators.layout import MONTH, between_days
+from stockwright.operators.layout import MONTH, between_days, task_count
 from stockwright.sources.scratch import materialize
 
 # Date ranges are covered with aligned blocks of days, each size this many times the one before.
@@ -127,23 +127,32 @@ def sales_per_range(ranges: DataFrame, orders: DataFrame, order_items: DataFrame
     Each range is covered by a few aligned blocks of days. Sales are summed once per block that
     any range needs, and an equi-join then gives every range its blocks, so the lines are read
     once and a long range costs little more than a short one.
+
+    Each step has as many tasks as its rows need. Once summed by day, no product has many rows, so
+    the later sums are taken within tasks that hold whole products.
     """
     blocks = materialize(_covering_blocks(ranges))
     first, last = blocks.agg(F.min("start"), F.max("end")).first()
     day = F.unix_date(utc_date("created_at"))
     in_any_range = orders.where(on_days("created_at", first, last) if first else F.lit(False))
-    per_block = (
+    tasks, block = task_count(orders.sparkSession, order_items.count()), ["block_days", "block"]
+    per_block = materialize(
         sold_lines(in_any_range, order_items, day.alias("day"))
+        .repartition(tasks, "day", "product_id")
         .groupBy("day", "product_id")
         .agg(*sales_of_lines())
+        .repartition(tasks, "product_id")
         .withColumn("block_days", F.explode(F.lit(_BLOCK_DAYS)))
         .withColumn("block", floor_div(F.col("day"), F.col("block_days")))
-        .join(blocks, ["block_days", "block"], "left_semi")
-        .groupBy("block_days", "block", "product_id")
+        .join(blocks, block, "left_semi")
+        .groupBy(*block, "product_id")
         .agg(*summed_sales())
     )
+    sizes = per_block.groupBy(block).count().join(blocks, block)
+    terms = sizes.agg(F.sum("count")).first()[0] or 0
     return (
-        per_block.join(blocks, ["block_days", "block"])
+        per_block.repartition(task_count(orders.sparkSession, terms), "product_id")
+        .join(blocks, block)
         .groupBy("start", "end", "product_id")
         .agg(*summed_sales())
     )

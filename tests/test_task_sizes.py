@@ -4,14 +4,22 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from stockwright.jobs import JOBS
+from stockwright.operators import sales
 from stockwright.plans import summaries
 from stockwright.session import TASK_ROWS
 from stockwright.sources.store import Store, whole
-from tests.tables import assert_same_rows, expected_by_sql
+from tests.tables import assert_same_rows, expected_by_sql, tuples
 
 LINES, LIMIT = 600, 100
+# A web request made up for the tests.
+REPORT = {
+    "http_method": "GET",
+    "url_path": "/api/reports/best-selling",
+    "url_query": "start=2026-03-01&end=2026-03-31&limit=2",
+}
 
 
 @pytest.fixture
@@ -73,3 +81,23 @@ def test_daily_sales_after_their_lines_were_replaced(spark, busy_day, output_dir
     assert_same_rows(found, [(1, 2, 2, 2), *((n, 1, 1, 1) for n in range(3, LINES + 1))])
     assert_written_by_small_tasks(output_dir, "daily_sales", LINES + 4)
     assert sum(readers) == 1
+
+
+@pytest.fixture
+def sums_per_task(monkeypatch):
+    """How many sums each task brings to a ranking."""
+    sizes, rank = [], sales.top_sellers
+
+    def counted(sums, *others):
+        tasks = sums.withColumn("task", F.spark_partition_id())
+        sizes.extend(size for _, size in tuples(tasks.groupBy("task").count()))
+        return rank(sums, *others)
+
+    monkeypatch.setattr(sales, "top_sellers", counted)
+    return sizes
+
+
+def test_best_seller_requests(spark, busy_day, sums_per_task):
+    found = JOBS["answer_best_selling_requests"](spark, busy_day(api_requests=[REPORT]))
+    assert tuples(found, "sales_rank", "product_id") == [(1, 0), (2, 1)]
+    assert sum(sums_per_task) == LINES and max(sums_per_task) <= 1.5 * LIMIT
