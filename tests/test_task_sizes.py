@@ -101,3 +101,9 @@ def test_best_seller_requests(spark, busy_day, sums_per_task):
     found = JOBS["answer_best_selling_requests"](spark, busy_day(api_requests=[REPORT]))
     assert tuples(found, "sales_rank", "product_id") == [(1, 0), (2, 1)]
     assert sum(sums_per_task) == LINES and max(sums_per_task) <= 1.5 * LIMIT
+
+
+def test_best_sellers_in_replayed_traffic(spark, busy_day, sums_per_task):
+    found = JOBS["replay_api_traffic"](spark, busy_day(api_requests=[REPORT]))
+    assert tuples(found, "http_status") == [(200,)]
+    assert sum(sums_per_task) == LINES and max(sums_per_task) <= 1.5 * LIMIT
