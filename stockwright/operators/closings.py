@@ -12,7 +12,7 @@ from stockwright import errors
 from stockwright.functions.refusals import refuse
 from stockwright.functions.statuses import CANCELLED, SHIPPED
 from stockwright.operators import stock
-from stockwright.operators.joins import join_summary, stack
+from stockwright.operators.joins import join_summary, lookup_side, stack
 from stockwright.operators.settlement import POSTING, TURN, contested, settle
 from stockwright.sources.schemas import STOCK_KEY
 from stockwright.sources.scratch import materialize
@@ -25,7 +25,7 @@ def needs_of(attempts: DataFrame, order_items: DataFrame, inventory: DataFrame)
         join_summary(order_items, orders, "order_id", "inner")
         .groupBy("order_id", *STOCK_KEY)
         .agg(F.sum("quantity").alias("units"))
-        .join(inventory, STOCK_KEY, "left")
+        .join(lookup_side(inventory), STOCK_KEY, "left")
     )
 
 

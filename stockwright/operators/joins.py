@@ -7,7 +7,18 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockwright.session import SLICE_ROWS
+from stockwright.session import SLICE_ROWS, TASK_ROWS
+from stockwright.sources.scratch import row_count
+
+
+def lookup_side(table: DataFrame) -> DataFrame:
+    """A stored table to join to, by sorting if it has more rows than one task should hold.
+
+    Spark broadcasts by compressed size, and millions of ids fit into a few megabytes of Parquet.
+    Every task would then work on a hash table of all of them, some eighty times that size. A
+    sorted join holds only the task's own share, can spill, and has its hot keys split.
+    """
+    return table.hint("merge") if row_count(table) > TASK_ROWS.get(table.sparkSession) else table
 
 
 def join_summary(

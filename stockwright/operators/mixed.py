@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockwright.operators import closings, lifecycle, order_intake, stock
-from stockwright.operators.joins import stack
+from stockwright.operators.joins import lookup_side, stack
 from stockwright.operators.settlement import TURN, contested, settle
 from stockwright.sources.scratch import materialize, row_count
 
@@ -63,7 +63,7 @@ def _decide(
     at_risk = materialize(contested(stack(postings)))
     closes = F.col("order_id").isNotNull()
     closing = closings.attempt_postings(attempts, at_risk.where(closes).drop(*TURN))
-    refused = materialize(settle(stack([at_risk.where(~closes), closing])))
+    refused = lookup_side(materialize(settle(stack([at_risk.where(~closes), closing]))))
 
     updates = lifecycle.conclude(checked, closings.first_passed(attempts, needs, refused), needs)
     movements = materialize(updates.movements)

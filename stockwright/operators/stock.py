@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from stockwright import errors
 from stockwright.functions.refusals import any_null, refuse
 from stockwright.functions.statuses import is_open
-from stockwright.operators.joins import stack
+from stockwright.operators.joins import lookup_side, stack
 from stockwright.operators.ordered import in_order, running_sum
 from stockwright.sources.schemas import STOCK_KEY
 
@@ -47,8 +47,8 @@ def with_stock(rows: DataFrame, stockroom: Stockroom) -> DataFrame:
     )
     return (
         rows.join(warehouses, "warehouse_id", "left")
-        .join(products, "product_id", "left")
-        .join(stockroom.inventory, STOCK_KEY, "left")
+        .join(lookup_side(products), "product_id", "left")
+        .join(lookup_side(stockroom.inventory), STOCK_KEY, "left")
         .fillna(0, QUANTITIES)
     )
 
@@ -179,7 +179,8 @@ def moved_stock(inventory: DataFrame, movements: DataFrame, how: str = "inner")
     )
     reserved, released, shipped = map(F.col, kinds)
     return (
-        inventory.join(sums, STOCK_KEY, how)
+        lookup_side(inventory)
+        .join(sums, STOCK_KEY, how)
         .fillna(0, kinds)
         .withColumn("quantity_on_hand", F.col("quantity_on_hand") - shipped)
         .withColumn("quantity_reserved", F.col("quantity_reserved") + reserved - released - shipped)

@@ -52,7 +52,7 @@ class Setting:
 
 # Rows per slice when a hot group is cut up for a window function.
 SLICE_ROWS = Setting("spark.stockwright.sliceRows", 250_000)
-# Rows that one task sums up in memory.
+# Rows that one task sums up or looks up in memory.
 TASK_ROWS = Setting("spark.stockwright.taskRows", 500_000)
 # The longest queue of competing stock postings that one task serves in sequence.
 QUEUE_ROWS = Setting("spark.stockwright.queueRows", 1_000_000)

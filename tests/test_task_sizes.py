@@ -1,9 +1,11 @@
-"""Sums are taken in as many tasks as their rows need."""
+"""Sums are taken in as many tasks as their rows need, and no task holds a long table whole."""
 
+import re
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from stockwright.jobs import JOBS
@@ -107,3 +109,46 @@ def test_best_sellers_in_replayed_traffic(spark, busy_day, sums_per_task):
     found = JOBS["replay_api_traffic"](spark, busy_day(api_requests=[REPORT]))
     assert tuples(found, "http_status") == [(200,)]
     assert sum(sums_per_task) == LINES and max(sums_per_task) <= 1.5 * LIMIT
+
+
+@pytest.fixture
+def wide_store(make_store, configure):
+    """A store with one warehouse, and more products, stock and customers than a task may hold."""
+    configure({TASK_ROWS.key: LIMIT})
+    return lambda **tables: make_store(
+        warehouses=[{}],
+        products=[{}] * 2 * LIMIT,
+        customers=[{}] * 2 * LIMIT,
+        inventory=[{"quantity_on_hand": 5, "quantity_reserved": 1}] * 2 * LIMIT,
+        shop_orders=[{"status": "paid"}],
+        order_items=[{"order_id": 1, "product_id": 1}],
+        **tables,
+    )
+
+
+@pytest.fixture
+def broadcast_tables(monkeypatch, configure, capsys):
+    """A function that names the input tables which the writes so far were planned to broadcast."""
+    configure({"spark.sql.maxMetadataStringLength": 1000})
+    start = DataFrameWriter.__init__
+
+    def explained(writer, frame):
+        frame.explain()
+        start(writer, frame)
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", explained)
+    scan = r"BroadcastExchange.*\n(?:.*- (?:Project|Filter) .*\n)*.*FileScan.*/(\w+)\.parquet\]"
+    return lambda: set(re.findall(scan, capsys.readouterr().out))
+
+
+def test_the_live_store_broadcasts_no_long_stock_table(spark, wide_store, broadcast_tables):
+    reserve = {"kind": "reserve", "product_id": 2, "warehouse_id": 1, "quantity": 3}
+    folder = wide_store(
+        stock_requests=[reserve] * 2 * LIMIT,
+        status_requests=[{"order_id": 1, "new_status": "shipped"}],
+    )
+    found = JOBS["stream_live_store"](spark, folder)
+    assert broadcast_tables() & {"inventory", "products", "warehouses"} == {"warehouses"}
+    touched = [(1, 4, 0, 4, 0, 1, 1, 1), (2, 5, 4, 1, 0, 0, 0, 0)]
+    others = [(n, 5, 1, 4, 0, 0, 0, 0) for n in range(3, 2 * LIMIT + 1)]
+    assert_same_rows(found, touched + others)
