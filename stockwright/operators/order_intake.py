@@ -17,7 +17,7 @@ from stockwright.functions.statuses import PENDING
 from stockwright.operators import stock
 from stockwright.operators.history import creation_rows
 from stockwright.operators.identity import last_ids
-from stockwright.operators.joins import stack
+from stockwright.operators.joins import lookup_side, stack
 from stockwright.operators.ordered import in_order, running_sum
 from stockwright.operators.payloads import read_payloads
 from stockwright.operators.reservations import argument_refusal
@@ -105,7 +105,7 @@ def checked_lines(calls: DataFrame, customers: DataFrame, stockroom: stock.Stock
     )
     items = F.when(F.col("refusal").isNull(), F.col("items"))
     lines = (
-        calls.join(known, "customer_id", "left")
+        calls.join(lookup_side(known), "customer_id", "left")
         .withColumn("refusal", F.coalesce("refusal", stranger))
         .select(*_CALL, "refusal", F.posexplode_outer(items).alias("line_index", "item"))
         .select(*_CALL, "refusal", "line_index", "item.product_id", "item.quantity")

@@ -152,3 +152,17 @@ def test_the_live_store_broadcasts_no_long_stock_table(spark, wide_store, broadc
     touched = [(1, 4, 0, 4, 0, 1, 1, 1), (2, 5, 4, 1, 0, 0, 0, 0)]
     others = [(n, 5, 1, 4, 0, 0, 0, 0) for n in range(3, 2 * LIMIT + 1)]
     assert_same_rows(found, touched + others)
+
+
+def test_replayed_traffic_broadcasts_no_long_table(spark, wide_store, broadcast_tables):
+    # Web requests made up for the test.
+    body = '{"customerId":7,"warehouseId":1,"items":[{"productId":2,"quantity":3}]}'
+    order = {"http_method": "POST", "url_path": "/api/orders", "body": body}
+    lookup = REPORT | {"url_path": "/api/products/2/availability", "url_query": "warehouseId=1"}
+    folder = wide_store(api_requests=[order, order, lookup, REPORT])
+    found = JOBS["replay_api_traffic"](spark, folder)
+    looked_up = {"customers", "inventory", "products", "warehouses"}
+    assert broadcast_tables() & looked_up == {"warehouses"}
+    assert tuples(found, "request_id", "http_status") == [(1, 201), (2, 409), (3, 200), (4, 200)]
+    bodies = dict(tuples(found, "request_id", "response"))
+    assert '"quantityAvailable":1}' in bodies[3] and '"sku":"SKU-1"' in bodies[4]
